@@ -1,0 +1,18 @@
+"""Choosing the words that a text model gets weights for."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def frequent_terms(rows: DataFrame, terms: Column, max_terms: int, min_rows: int) -> tuple[dict[str, int], int]:
+    """The ``max_terms`` words in most rows, each with its row count, and the number of rows that have a word list.
+
+    ``terms`` is an array of distinct, non-empty words. Those in fewer than ``min_rows`` rows are left out.
+    """
+    every_row = ""
+    counts = rows.select(F.explode(F.array_prepend(terms, every_row)).alias("term")).groupBy("term").count()
+    top = dict(counts.orderBy(F.desc("count"), "term").limit(max_terms + 1).collect())
+    num_rows = top.pop(every_row, 0)
+    return {term: count for term, count in top.items() if count >= min_rows}, num_rows

@@ -6,6 +6,7 @@ text is written once. Without, they are stored as pending, for :func:`enrich_pen
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from casemart.operators.enrichment import Enricher, enrich_missing, with_pending_enrichment
 from casemart.plans.warehouse import Warehouse
 from casemart.runtime import local_rows, run_together, show, spread
-from casemart.sources.csv_files import MALFORMED, file_names, read_csv
+from casemart.sources.csv_files import MALFORMED, CsvFolder
 from casemart.sources.tables import Table
 
 
@@ -26,34 +27,34 @@ def build(warehouse: Warehouse, landing: str, enricher: Enricher) -> None:
 
 def replace_with_files(warehouse: Warehouse, landing: str, enricher: Enricher | None = None) -> None:
     """Start the raw table over, with the CSV files in ``landing`` as load 0."""
-    records = read_csv(warehouse.spark, landing)
+    folder = CsvFolder(warehouse.spark, landing)
+    records = folder.read()
     run_together(
         warehouse.spark,
-        lambda: warehouse.files.replace(_name_rows(warehouse, file_names(records))),
+        lambda: warehouse.files.replace(_name_rows(warehouse, folder.sizes)),
         lambda: _store_records(warehouse, records, 0, enricher, replace=True),
     )
 
 
 def append_files(warehouse: Warehouse, landing: str, enricher: Enricher | None = None, load_no: int = 0) -> int | None:
     """Append the CSV files in ``landing`` that no load has taken yet; see :func:`append_records`."""
-    records = read_csv(warehouse.spark, landing)
-    return append_records(warehouse, records, file_names(records), enricher, load_no)
+    folder = CsvFolder(warehouse.spark, landing)
+    return append_records(warehouse, folder.sizes, folder.read, enricher, load_no)
 
 
 def append_records(
-    warehouse: Warehouse, records: DataFrame, offered: list[str], enricher: Enricher | None = None, load_no: int = 0
+    warehouse: Warehouse,
+    offered: Collection[str],
+    read: Callable[[Collection[str]], DataFrame],
+    enricher: Enricher | None = None,
+    load_no: int = 0,
 ) -> int | None:
-    """Append, as one load, the ``records`` of those ``offered`` files whose names no load has taken yet.
+    """``read`` those ``offered`` files whose names no load has taken yet, and append their records as one load.
 
     The load gets ``load_no`` or the next free number, whichever is higher. That number is returned, or None if
     there is no new file. A load first claims its files by name. If it is interrupted after that, the next call
     finishes it with exactly those files before it looks for new ones.
     """
-
-    def store(names: list[str], number: int) -> None:
-        chosen = records if len(names) == len(offered) else records.where(F.col("file_name").isin(*names))
-        _store_records(warehouse, chosen, number, enricher)
-
     claimed = warehouse.files.parts()
     new = offered
     if claimed:
@@ -62,7 +63,7 @@ def append_records(
             unfinished = _names(warehouse.files.read_part(claimed[-1]))
             gone = sorted(set(unfinished) - set(offered))
             if not gone:
-                store(unfinished, claimed[-1])
+                _store_records(warehouse, read(unfinished), claimed[-1], enricher)
             elif new:
                 raise FileNotFoundError(f"Load {claimed[-1]} must be finished first, which needs the files {gone}.")
     if not new:
@@ -70,7 +71,7 @@ def append_records(
 
     load_no = max([load_no, *(number + 1 for number in [*claimed, *warehouse.raw.parts()])])
     warehouse.files.put(_name_rows(warehouse, new), load_no)
-    store(new, load_no)
+    _store_records(warehouse, read(new), load_no, enricher)
     return load_no
 
 
@@ -136,7 +137,7 @@ def _enriched(rows: DataFrame, enricher: Enricher | None) -> DataFrame:
     return enrich_missing(spread(rows, "row_id"), enricher) if enricher else with_pending_enrichment(rows)
 
 
-def _name_rows(warehouse: Warehouse, names: list[str]) -> DataFrame:
+def _name_rows(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
     return local_rows(warehouse.spark, [(name,) for name in names], "file_name string").coalesce(1)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casemart.model import DESCRIPTIVE_FIELDS, DIMENSIONS, LENGTH_LIMITS
 from casemart.operators import load_audits, quality
 from casemart.operators.reviews import admitted, clean_reviews, screen_loads
+from casemart.operators.spelling import variant_groups
 from casemart.operators.star import attach_keys
 from casemart.plans import silver
 from casemart.queries.inputs import new_warehouse
@@ -64,3 +65,9 @@ def resent_review_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def late_arrival_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each delta load changed the figures of years that had been reported already."""
     return load_audits.restated_years(admitted(screen_loads(read_reviews(spark, sf_dir))))
+
+
+def member_variant_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sub-category spellings that differ by chains of typos, with one proposed spelling per group."""
+    columns = {"diagnosis": "diagnosis_sub_category", "treatment": "treatment_sub_category"}
+    return variant_groups(clean_reviews(read_history(spark, sf_dir)), columns)

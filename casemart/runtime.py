@@ -63,11 +63,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A session setting such as ``10MB``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return estimated_bytes(rows) <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return estimated_bytes(rows) <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemart.functions.membership import keep_listed
 from casemart.functions.text import tokens
 from casemart.operators.lookup import lookup
 from casemart.runtime import collect_at_most, materialize
@@ -41,6 +42,10 @@ class SearchBatch:
         rows = collect_at_most(self.searches.select(F.explode("terms")), self.max_inline_terms)
         return None if rows is None else sorted({term for (term,) in rows})
 
+    def searched(self, words: str) -> Column:
+        """The array column ``words``, less those words that are known to be in no search."""
+        return F.col(words) if self.terms is None else keep_listed(words, self.terms)
+
     def by_term(self) -> DataFrame:
         """A row per search and ``term``, with the search's filters and the number of terms ``required``."""
         required = F.when(F.col("needs_all"), F.size("terms")).otherwise(1).alias("required")
@@ -56,8 +61,7 @@ class SearchBatch:
             paired = rows.join(by_term, "term")
         else:
             paired = lookup(rows, materialize(by_term), ["term"])
-        passes = [F.isnull(wanted) | (F.col(wanted) == F.col(name)) for name, wanted in self.filters.items()]
-        return paired.where(reduce(and_, passes, F.lit(True)))
+        return paired.where(passes_filters(self.filters))
 
     def matches(self, rows: DataFrame, text: str = "findings") -> DataFrame:
         """Each row once per search that it matches, with ``search_id`` and the number of ``matched_terms``.
@@ -65,12 +69,18 @@ class SearchBatch:
         A row meets a search through every term they share and is kept only for the first of them. That takes no
         aggregation, so it needs no shuffle and no streaming state.
         """
-        words = tokens(text) if self.terms is None else F.filter(tokens(text), lambda word: word.isin(*self.terms))
+        held = rows.withColumn("_held", tokens(text)).withColumn("_held", F.array_distinct(self.searched("_held")))
         # With a plain explode, Spark would add a filter on the array that tokenizes each text a second time.
-        held = rows.withColumn("_held", F.array_distinct(words)).withColumn("term", F.explode_outer("_held"))
+        held = held.withColumn("term", F.explode_outer("_held"))
         shared = F.array_intersect("_held", "terms")
         return (
             self.join_terms(held, self.by_term())
             .where((F.col("term") == F.array_min(shared)) & (F.size(shared) >= F.col("required")))
             .select("search_id", *rows.columns, F.size(shared).alias("matched_terms"))
         )
+
+
+def passes_filters(filters: Mapping[str, str]) -> Column:
+    """For a row paired with a search: whether each attribute equals the value asked for, if one is."""
+    tests = [F.isnull(wanted) | (F.col(wanted) == F.col(attribute)) for attribute, wanted in filters.items()]
+    return reduce(and_, tests, F.lit(True))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.membership import keep_listed, one_of
 from casemart.functions.text import term_counts, tokens
 from casemart.model import text_columns
 from casemart.runtime import collect_at_most, local_rows, materialize, run_together, spread
@@ -90,8 +91,7 @@ class SearchIndex:
         newest = max(self.segments(), default=-1)
         entries, counts = self._entries.read(through=newest), self._terms.read(through=newest)
         if terms is not None:
-            wanted = F.col("term").isin(*terms)
-            entries, counts = entries.where(wanted), counts.where(wanted | (F.col("term") == ANY_TERM))
+            entries, counts = entries.where(one_of("term", terms)), counts.where(one_of("term", [ANY_TERM, *terms]))
         sums = [F.sum(name).alias(name) for name in ("num_documents", "num_occurrences")]
         return Postings(entries, counts.groupBy("term").agg(*sums))
 
@@ -127,14 +127,14 @@ def fetch_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
     few = collect_at_most(hits, MAX_FILTERED_HITS)
     if few is None:
         return materialize(hits).join(documents, DOCUMENT_KEY)
-    wanted = documents.where(f"row_id IN ({', '.join(str(hit.row_id) for hit in few) or 'NULL'})")
+    wanted = documents.where(one_of("row_id", {hit.row_id for hit in few}))
     return F.broadcast(local_rows(hits.sparkSession, few, hits.schema)).join(wanted, DOCUMENT_KEY)
 
 
 def _entries(documents: DataFrame, text: str, terms: Sequence[str] | None = None, norms: bool = True) -> DataFrame:
     kept = [name for name in documents.columns if name != text]
     words = documents.select(*kept, tokens(text).alias("_words"))
-    listed = F.col("_words") if terms is None else F.filter("_words", lambda word: word.isin(*terms))
+    listed = F.col("_words") if terms is None else keep_listed("_words", terms)
     counted = words.withColumns({"length": F.size("_words"), "_listed": term_counts(listed)})
 
     norm = F.lit(None).cast("double")

@@ -1,7 +1,8 @@
 """Reading review CSV: from a landing folder, as a stream of that folder, or from file texts held in a column.
 
-The format is the same everywhere. The header and empty lines are skipped, and fields bind by position,
-untrimmed. A quoted field may hold commas, line breaks and doubled quotes; a backslash is plain text.
+The format is the same everywhere. The header line and empty lines are skipped, and fields bind by position,
+untrimmed. Lines end in LF or CRLF. A quoted field may hold commas, line breaks and doubled quotes; a backslash is
+plain text.
 
 Every reader returns ``file_name``, the named fields and ``malformed_record``. The last is null for a sound
 record and holds the text of one with too few or too many fields.
@@ -10,13 +11,16 @@ record and holds the text of one with too few or too many fields.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from collections.abc import Collection, Sequence
+from functools import cached_property
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.membership import one_of
 from casemart.model import REVIEW_FIELDS, text_columns
+from casemart.runtime import materialize, size_setting
 from casemart.sources.folders import literal_path
 
 # Field values that mean "missing", whether quoted or not.
@@ -25,47 +29,104 @@ NULL_TOKENS = ("NULL", "null", "")
 MALFORMED = "malformed_record"
 
 _RECORD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-# A parser that skips unused columns cannot count a record's fields.
-_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "multiLine": "true", "columnPruning": "false"}
+_FILE_OPTIONS = {
+    **_RECORD_OPTIONS,
+    "header": "true",
+    "multiLine": "true",
+    # Left to guess the line end, Spark is misled by a line break in the header and rewrites those inside quotes.
+    "lineSep": "\n",
+    # A parser that skips unused columns cannot count a record's fields.
+    "columnPruning": "false",
+}
 
 # One record: anything but a line end, except that quotes may enclose line ends.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+)++'
+_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)++'
 
 _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*\.csv"
 _ESCAPED_NAME = r"escaped-(.*)\.csv"
 
 
-def read_csv(spark: SparkSession, folder: str, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
-    """The records of the files in ``folder``. A filter on ``file_name`` leaves the other files unopened."""
-    files = spark.read.schema(text_columns([*fields, MALFORMED])).options(**_FILE_OPTIONS).csv(literal_path(folder))
-    return files.select(_file_name().alias("file_name"), *_field_values(fields), MALFORMED)
+class CsvFolder:
+    """The CSV files that a folder holds when it is first looked at."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[str] = REVIEW_FIELDS):
+        self.spark = spark
+        self.fields = fields
+        self._path = literal_path(path)
+
+    @cached_property
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each non-empty file, by name. No file is opened for this."""
+        listing = self.spark.read.format("binaryFile").load(self._path)
+        return dict(listing.select(_file_name(), "length").collect())
+
+    def read(self, names: Collection[str] | None = None) -> DataFrame:
+        """The records of the named files, or of all. However uneven the files are, the records are spread evenly.
+
+        Spark's reader cannot split a file whose fields may hold line breaks. So a file that exceeds
+        ``spark.sql.files.maxPartitionBytes`` is read by many tasks as lines, which are then joined into records.
+        """
+        sizes = {name: self.sizes[name] for name in (self.sizes if names is None else names)}
+        task_bytes = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        small = {name: size for name, size in sizes.items() if size <= task_bytes}
+
+        reader = self.spark.read.schema(text_columns([*self.fields, MALFORMED])).options(**_FILE_OPTIONS)
+        records = _file_records(reader.csv(self._path), self.fields).where(one_of("file_name", small))
+        cores = self.spark.sparkContext.defaultParallelism
+        if max(small.values(), default=0) * cores > sum(small.values()):
+            records = records.repartition(cores)
+        if large := sizes.keys() - small:
+            records = records.unionByName(_parse_records(self._split_records(large), self.fields))
+        return records
+
+    def _split_records(self, names: Collection[str]) -> DataFrame:
+        """A line starts a record if the quotes before it in its file are even in number."""
+        lines = self.spark.read.text(self._path, lineSep="\n").select(
+            _file_name(),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("text"),
+            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        )
+        lines = lines.where(one_of("file_name", names))
+        in_file = Window.partitionBy("file_name").orderBy("block")
+        blocks = lines.groupBy("file_name", "block").agg(F.sum("quotes").alias("own"))
+        blocks = blocks.select("file_name", "block", (F.sum("own").over(in_file) - F.col("own")).alias("earlier"))
+
+        in_block = Window.partitionBy("file_name", "block").orderBy("place")
+        pieces = materialize(
+            lines.withColumn("place", F.monotonically_increasing_id())
+            .join(materialize(blocks), ["file_name", "block"])
+            .withColumn("so_far", F.col("earlier") + F.sum("quotes").over(in_block))
+            .withColumn("piece", F.count_if((F.col("so_far") - F.col("quotes")) % 2 == 0).over(in_block))
+            .groupBy("file_name", "block", "piece")
+            .agg(_joined_lines("place"), ((F.col("piece") > 0) & (F.max("so_far") % 2 == 0)).alias("whole"))
+            .withColumn("place", F.struct("block", "piece"))
+        )
+        # Only the first and the last piece of a block can be part of a record that crosses its border.
+        stitched = (
+            pieces.where("NOT whole")
+            .withColumn("record_no", F.count_if(F.col("piece") > 0).over(in_file.orderBy("place")))
+            .groupBy("file_name", "record_no")
+            .agg(_joined_lines("place"), F.min("place").alias("place"))
+        )
+        return (
+            pieces.where("whole")
+            .unionByName(stitched, allowMissingColumns=True)
+            .where("(place.block > 0 OR place.piece > 1) AND text NOT IN ('', '\\r')")
+            .select("file_name", _without_carriage_return("text").alias("record"))
+        )
 
 
 def stream_csv(spark: SparkSession, folder: str, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """The records of files that appear in ``folder/load_no=N/``, as a stream, with that ``load_no``."""
     schema = f"{text_columns([*fields, MALFORMED])}, load_no int"
-    files = spark.readStream.schema(schema).options(**_FILE_OPTIONS).csv(literal_path(folder))
-    return files.select("load_no", _file_name().alias("file_name"), *_field_values(fields), MALFORMED)
+    return _file_records(spark.readStream.schema(schema).options(**_FILE_OPTIONS).csv(literal_path(folder)), fields)
 
 
 def parse_csv(files: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """The records of whole files given as rows of ``file_name`` and ``content``."""
     records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "record")
-    return parse_records(files.select("file_name", records).where("position > 0"), fields)
-
-
-def parse_records(records: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
-    """Split rows of ``file_name`` and ``record``, the text of one record, into their fields."""
-    parsed = F.from_csv("record", text_columns([*fields, MALFORMED]), _RECORD_OPTIONS)
-    # Unpacking with a generator parses each record once and whole, whichever fields are used later.
-    unpacked = records.select("file_name", F.inline(F.array(parsed)))
-    return unpacked.select("file_name", *_field_values(fields), MALFORMED)
-
-
-def file_names(records: DataFrame) -> list[str]:
-    """The names of the files behind :func:`read_csv`, also of those without a record."""
-    stored = (unquote(uri.rpartition("/")[2]) for uri in records.inputFiles())
-    return [unquote(escaped[1]) if (escaped := re.fullmatch(_ESCAPED_NAME, name)) else name for name in stored]
+    return _parse_records(files.select("file_name", records).where("position > 0"), fields)
 
 
 def storable_name(file_name: str) -> str:
@@ -78,12 +139,33 @@ def storable_name(file_name: str) -> str:
     return f"escaped-{quote(file_name, safe='')}.csv"
 
 
+def _file_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    # Of a CRLF, the parser leaves the CR: at the end of the last field, or as the only field of an empty line.
+    empty_line = F.col(MALFORMED).eqNullSafe("") & F.col(fields[0]).eqNullSafe("\r")
+    records = files.select(_file_name(), "*").where(~empty_line)
+    return _with_nulls(records.withColumn(fields[-1], _without_carriage_return(fields[-1])), fields)
+
+
+def _parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    parsed = F.from_csv("record", text_columns([*fields, MALFORMED]), _RECORD_OPTIONS)
+    # Unpacking with a generator parses each record once and whole, whichever fields are used later.
+    return _with_nulls(records.select("file_name", F.inline(F.array(parsed))), fields)
+
+
+def _with_nulls(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return records.withColumns({field: F.when(~one_of(field, NULL_TOKENS), F.col(field)) for field in fields})
+
+
 def _file_name() -> Column:
     stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     escaped = rf"\A{_ESCAPED_NAME}\z"
-    return F.coalesce(F.when(stored.rlike(escaped), F.try_url_decode(F.regexp_extract(stored, escaped, 1))), stored)
+    original = F.when(stored.rlike(escaped), F.try_url_decode(F.regexp_extract(stored, escaped, 1)))
+    return F.coalesce(original, stored).alias("file_name")
+
+
+def _without_carriage_return(text: str) -> Column:
+    return F.when(F.col(text).endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(F.col(text))
 
 
-def _field_values(fields: Sequence[str]) -> list[Column]:
-    missing = [F.lit(token) for token in NULL_TOKENS]
-    return [F.when(~F.col(field).isin(missing), F.col(field)).alias(field) for field in fields]
+def _joined_lines(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")

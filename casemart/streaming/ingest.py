@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casemart.functions.membership import one_of
 from casemart.operators.enrichment import Enricher
 from casemart.plans import bronze
 from casemart.plans.loads import finish_loads
 from casemart.plans.warehouse import Warehouse
-from casemart.runtime import checkpoint as cut_lineage
+from casemart.runtime import materialize
 from casemart.sources.csv_files import stream_csv
 from casemart.streaming.triggers import DEFAULT_FRESHNESS, start
 
@@ -25,11 +29,14 @@ def start_ingest(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        # A batch cannot be read file by file, so it is parsed once and kept for the several writes.
-        records = cut_lineage(batch)
+        # A batch cannot be read file by file, so it is parsed once, evened out and kept for the several writes.
+        records = materialize(batch.hint("rebalance"))
         for load_no, names in sorted(records.groupBy("load_no").agg(F.collect_set("file_name")).collect()):
-            upload = records.where(F.col("load_no") == load_no)
-            bronze.append_records(warehouse, upload, names, enricher, load_no)
+            bronze.append_records(warehouse, names, partial(_upload, records, load_no), enricher, load_no)
         finish_loads(warehouse)
 
     return start(stream_csv(warehouse.spark, landing).writeStream.foreachBatch(apply), checkpoint, freshness)
+
+
+def _upload(records: DataFrame, load_no: int, names: Collection[str]) -> DataFrame:
+    return records.where((F.col("load_no") == load_no) & one_of("file_name", names))
