@@ -1,4 +1,4 @@
-"""NumPy on the Arrow batches of a task, for the matrix arithmetic that SQL expressions do badly."""
+"""NumPy on the Arrow batches of a task, for the counting and matrix arithmetic that SQL expressions do slowly."""
 
 from __future__ import annotations
 
@@ -40,11 +40,23 @@ def best_matches(seekers: np.ndarray, targets: np.ndarray, count: int) -> tuple[
     return places, products
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The tokens of a column of lower-cased texts, as ``functions.text.tokens`` finds them.
+
+    Returns the distinct words and, for every token in order, its row and its place among those words.
+    """
+    # Putting single spaces between the words first is far faster than matching each word.
+    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"[^ \p{L}\p{N}]+", " "))
+    words = pc.list_flatten(pieces)
+    is_word = pc.binary_length(words).to_numpy() > 0
+    encoded = words.filter(is_word).dictionary_encode()
+    return encoded.dictionary, _row_of_elements(pieces)[is_word], encoded.indices.to_numpy().astype(np.int64)
+
+
 def term_positions(column: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For a column of word lists: the row and the place in ``vocabulary`` of each word that has one."""
     places = pc.index_in(pc.list_flatten(column), vocabulary).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(column)), pc.list_value_length(column).fill_null(0).to_numpy())
-    return rows[places >= 0], places[places >= 0]
+    return _row_of_elements(column)[places >= 0], places[places >= 0]
 
 
 def list_column(matrix: np.ndarray) -> pa.Array:
@@ -81,6 +93,10 @@ def sum_over_batches(
     return result
 
 
+def _row_of_elements(lists: pa.Array) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def _add_slices(total: np.ndarray, slices: pa.RecordBatch) -> None:
     for start, numbers in zip(slices["start"].to_pylist(), slices["numbers"], strict=True):
         total.reshape(-1)[start : start + _SLICE_SIZE] += np.frombuffer(numbers.as_buffer())

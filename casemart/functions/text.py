@@ -40,25 +40,6 @@ def positions(array: Column) -> Column:
     return F.when(F.size(array) > 0, F.sequence(F.lit(0), F.size(array) - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def term_counts(words: Column) -> Column:
-    """``array<struct<term, tf>>``: each distinct word and how often it occurs, counted within the row."""
-
-    def count_runs(ordered: Column) -> Column:
-        run_ends = F.filter(positions(ordered), lambda i: ~F.get(ordered, i).eqNullSafe(F.get(ordered, i + 1)))
-        return let(
-            run_ends,
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    F.get(ordered, end).alias("term"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("tf"),
-                ),
-            ),
-        )
-
-    return let(F.sort_array(words), count_runs)
-
-
 def is_negated(words: Column, position: Column) -> Column:
     """Whether a negator stands shortly before ``words[position]``, whatever punctuation lies between."""
     before = [F.get(words, position - distance).isin(*NEGATORS) for distance in range(1, NEGATION_REACH + 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ from casemart.runtime import union_all
 MEAN_DECIMALS = 12
 
 
+class Totals(NamedTuple):
+    """A report's number of rows, and the reviews that they add up to; None if there is no row."""
+
+    rows: int
+    reviews: int | None
+
+
 def outcome_report(facts: DataFrame, report: Report) -> DataFrame:
     """One report. ``num_reviews`` counts every fact, while ``avg_sentiment`` skips those without a sentiment."""
     return facts.groupBy(*report.keys).agg(*_measures())
@@ -42,12 +50,10 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items())
 
 
-def report_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``report``, its ``num_rows`` and the ``num_reviews`` that they add up to, which is null if it is empty."""
-    return union_all(
-        rows.agg(F.lit(name).alias("report"), F.count("*").alias("num_rows"), F.sum("num_reviews").alias("num_reviews"))
-        for name, rows in reports.items()
-    )
+def report_totals(stacked: DataFrame, reports: Sequence[Report]) -> dict[str, Totals]:
+    """The totals of each of the ``stacked`` reports, by name."""
+    found = stacked.groupBy("report").agg(F.count("*"), F.sum("num_reviews")).collect()
+    return {report.name: Totals(0, None) for report in reports} | {name: Totals(*totals) for name, *totals in found}
 
 
 def _measures() -> list[Column]:

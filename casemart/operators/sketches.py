@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.text import let, tokens
+from casemart.batches import split_words
+from casemart.runtime import materialize
 
 # HyperLogLog with 2 ** 16 registers has a standard error of 0.4% and takes at most 64 KB.
 ID_SKETCH_BITS = 16
@@ -16,9 +20,6 @@ ID_SKETCH_BITS = 16
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 
-# The tasks' phrase sketches are merged in this many groups first, so that no task merges them all.
-MERGE_GROUPS = 256
-
 
 def summarize_ids(load: DataFrame) -> DataFrame:
     """One row for a load: its ``num_records`` and a sketch of its distinct non-null ``ids``."""
@@ -49,29 +50,29 @@ def sentiment_quantiles(facts: DataFrame, keys: Sequence[str], quantiles: Mappin
 def frequent_phrases(rows: DataFrame, text: str = "findings", share: float = 0.001) -> DataFrame:
     """Each two-word ``phrase`` that makes up at least ``share`` of all such phrases, with its ``occurrences``.
 
-    Every task counts into a frequent-items sketch of fixed size, so the long tail of rare phrases is never
-    shuffled. A count is too high by at most an eighth of ``share`` of the total, and never too low; phrases that
-    fall short of ``share`` by no more than that may be reported too.
+    This is lossy counting (Manku and Motwani, VLDB 2002). Each batch of texts is counted exactly, and passes on
+    only the phrases above an eighth of ``share`` of its own total, so the long tail is never shuffled. A phrase is
+    credited with that threshold for every batch that left it out. Its count is therefore never too low, and too high
+    by at most an eighth of ``share`` of the total; a phrase that falls short by no more may be reported too.
     """
 
-    def neighbours(words: Column) -> Column:
-        following = F.slice(words, 2, F.array_size(words))
-        return F.transform(following, lambda word, i: F.concat(F.get(words, i), F.lit(" "), word))
-
-    # A sketch that tracks m items overcounts by less than 4 / m of the total.
-    tracked, reported = math.ceil(32 / share), math.ceil(2 / share)
-    phrases = rows.select(F.explode(let(tokens(text), neighbours)).alias("phrase"))
-    sketches = (
-        phrases.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked})").alias("sketch"), F.count("*").alias("total"))
-    )
-    # Grouped by a constant, an input without phrases gives no row rather than an empty sketch, which Spark rejects.
-    merged = sketches.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
-    )
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, row_of, word_ids = split_words(batch["text"])
+            pairs = (word_ids[:-1] * len(words) + word_ids[1:])[row_of[:-1] == row_of[1:]]
+            threshold = math.floor(len(pairs) * share / 8)
+            distinct, counts = np.unique(pairs, return_counts=True)
+            first, second = np.divmod(distinct[counts > threshold], len(words))
+            phrases = pc.binary_join_element_wise(words.take(first), words.take(second), pa.scalar(" ", words.type))
+            excess = pa.MapArray.from_arrays([0, len(phrases)], phrases, counts[counts > threshold] - threshold)
+            yield pa.record_batch({"total": [len(pairs)], "threshold": [threshold], "excess": excess})
+
+    schema = "total bigint, threshold bigint, excess map<string, bigint>"
+    summaries = materialize(rows.select(F.lower(text).alias("text")).mapInArrow(count_batches, schema))
+    total, credit = (value or 0 for value in summaries.agg(F.sum("total"), F.sum("threshold")).first())
     return (
-        merged.select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .where(F.try_divide("count", "total") >= share)
-        .select(F.col("item").alias("phrase"), F.col("count").alias("occurrences"))
+        summaries.select(F.explode("excess").alias("phrase", "excess"))
+        .groupBy("phrase")
+        .agg((F.sum("excess") + credit).alias("occurrences"))
+        .where(F.col("occurrences") >= share * total)
     )

@@ -53,7 +53,8 @@ def new_members(
             )
             for dimension in dimensions
         )
-        unseen = members.subtract(stored.select(*members.columns))
+        member = F.struct(*members.columns)
+        unseen = members.join(stored.select(member.alias("stored")), member == F.col("stored"), "left_anti")
         numbered, highest = run_together(
             cleaned.sparkSession,
             lambda: number_groups(unseen, "dimension", columns),

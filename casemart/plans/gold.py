@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.model import REPORTS
-from casemart.operators.reports import outcome_reports, report_columns, report_totals
+from casemart.operators.reports import Totals, outcome_reports, report_columns, report_totals, stack_reports
 from casemart.plans.warehouse import AUDIT_SCHEMA, Warehouse
 from casemart.runtime import checkpoint, local_rows, run_together, show
 
@@ -28,29 +29,32 @@ def build(warehouse: Warehouse) -> None:
 def refresh(warehouse: Warehouse, load_no: int, replace: bool = False) -> dict[str, int]:
     """Rebuild the reports as of ``load_no``, audit their totals before and after, and return their row counts.
 
-    The audit is stored only if every report adds up to the number of facts. It marks the load as finished.
+    The reports are published only if each adds up to the number of facts. The audit is stored last, and marks the
+    load as finished.
     """
-    facts = warehouse.star(*report_columns(REPORTS), "sentiment", through=load_no)
-    groups, before, fact_rows = run_together(
-        warehouse.spark,
-        lambda: checkpoint(outcome_reports(facts, REPORTS)),
-        lambda: _totals(warehouse),
-        warehouse.fact.read(through=load_no).count,
-    )
+
+    def regroup() -> tuple[DataFrame, dict[str, Totals]]:
+        facts = warehouse.star(*report_columns(REPORTS), "sentiment", through=load_no)
+        groups = checkpoint(outcome_reports(facts, REPORTS))
+        return groups, report_totals(groups, REPORTS)
+
+    def totals_so_far() -> dict[str, Totals]:
+        # An interrupted run may have published some reports of this load already.
+        earlier = None if replace else load_no - 1
+        stored = {report.name: table.read_as_of(earlier) for report, table in warehouse.reports.items()}
+        return report_totals(stack_reports(stored), REPORTS)
+
+    count_facts = warehouse.fact.read(through=load_no).count
+    (groups, after), before, fact_rows = run_together(warehouse.spark, regroup, totals_so_far, count_facts)
+    for name, totals in after.items():
+        if (totals.reviews or 0) != fact_rows:
+            raise ReportMismatchError(f"As of load {load_no}, {name} counts {totals.reviews} of {fact_rows} facts.")
+
     writes = [
         partial(table.replace, groups.where(F.col("report") == report.name), load_no)
         for report, table in warehouse.reports.items()
     ]
     run_together(warehouse.spark, *writes)
-
-    after = _totals(warehouse)
-    for name, (_, reviews) in after.items():
-        if (reviews or 0) != fact_rows:
-            raise ReportMismatchError(f"After load {load_no}, {name} counts {reviews} reviews of {fact_rows} facts.")
     audit = [(name, *before[name], *after[name], fact_rows) for name in after]
     warehouse.audits.put(local_rows(warehouse.spark, audit, AUDIT_SCHEMA).coalesce(1), load_no, replace)
-    return {name: rows for name, (rows, _) in after.items()}
-
-
-def _totals(warehouse: Warehouse) -> dict[str, tuple[int, int | None]]:
-    return {name: (rows, reviews) for name, rows, reviews in report_totals(warehouse.report_tables()).collect()}
+    return {name: totals.rows for name, totals in after.items()}

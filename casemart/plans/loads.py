@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators.enrichment import Enricher
 from casemart.plans import bronze, gold, silver
 from casemart.plans.warehouse import Warehouse
-from casemart.runtime import run_together
+from casemart.runtime import run_in_stages, run_together
 
 
 def build_warehouse(spark: SparkSession, landing: str, root: str, enricher: Enricher) -> Warehouse:
@@ -33,10 +36,14 @@ def load_files(warehouse: Warehouse, landing: str, enricher: Enricher, load_no:
     return applied
 
 
-def load_rows(warehouse: Warehouse, rows: DataFrame, load_no: int, enricher: Enricher) -> None:
-    """Apply reviews that are already a DataFrame as load ``load_no``. Applying a load twice changes nothing."""
-    bronze.append_rows(warehouse, rows, load_no, enricher)
-    finish_loads(warehouse)
+def load_rows(warehouse: Warehouse, loads: Mapping[int, DataFrame], enricher: Enricher) -> None:
+    """Apply loads of reviews that are DataFrames already, by ascending number. Applying one twice changes nothing."""
+
+    def append(load_no: int) -> None:
+        if load_no in loads:
+            bronze.append_rows(warehouse, loads[load_no], load_no, enricher)
+
+    _advance(warehouse, loads, append)
 
 
 def finish_loads(warehouse: Warehouse) -> None:
@@ -44,12 +51,17 @@ def finish_loads(warehouse: Warehouse) -> None:
 
     This needs nothing but the stored tables, so it is also how an interrupted load is recovered.
     """
+    _advance(warehouse, ())
 
-    def model_and_report() -> None:
-        finished = max(warehouse.audits.parts(), default=-1)
-        for load_no in warehouse.raw.parts():
-            if load_no > finished:
-                silver.add_load(warehouse, load_no)
-                gold.refresh(warehouse, load_no)
 
-    run_together(warehouse.spark, model_and_report, lambda: bronze.refresh_index(warehouse))
+def _advance(warehouse: Warehouse, new_loads: Iterable[int], *first_stages: Callable[[int], None]) -> None:
+    """In a backlog of loads, one is reported while the next is modelled and a third is enriched."""
+    finished = max(warehouse.audits.parts(), default=-1)
+
+    def report(load_no: int) -> None:
+        if load_no > finished:
+            gold.refresh(warehouse, load_no)
+
+    due = sorted({*new_loads, *(load_no for load_no in warehouse.raw.parts() if load_no > finished)})
+    run_in_stages(warehouse.spark, due, *first_stages, partial(silver.add_load, warehouse), report)
+    bronze.refresh_index(warehouse)

@@ -1,7 +1,7 @@
 """The silver layer: a star of five dimensions and one insert-only fact table.
 
-A full build is the same as applying each load in turn to empty tables. Every step skips the tables that already
-have its load, so an interrupted load is finished by running it again.
+A full build is the same as applying each load in turn to empty tables. Keys that were given are never given
+anew, and no step can double a row, so an interrupted load is finished by running it again.
 """
 
 from __future__ import annotations
@@ -34,15 +34,25 @@ def rebuild_star(warehouse: Warehouse) -> None:
 def catch_up(warehouse: Warehouse) -> None:
     """Take the raw loads into the star that it lacks, wholly or in part."""
     for load_no in warehouse.raw.parts():
-        if not (warehouse.fact.reaches(load_no) and warehouse.rejects.reaches(load_no)):
-            add_load(warehouse, load_no)
+        add_load(warehouse, load_no)
 
 
 def add_load(warehouse: Warehouse, load_no: int, replace: bool = False) -> None:
-    """Take one stored raw load into the star. Members come first, so that every fact finds its keys."""
+    """Store each row of one raw load either as a fact or as a reject with its reason.
+
+    The facts are written last: after the members, so that each finds its keys, and as the mark of a finished load.
+    """
+    if warehouse.fact.reaches(load_no) and not replace:
+        return
     rows = warehouse.raw.read_part(load_no)
-    extend_dimensions(warehouse, rows, load_no, replace=replace)
-    append_facts(warehouse, rows, load_no, replace)
+
+    def screen() -> DataFrame:
+        screened = screen_load(rows, None if replace or not warehouse.fact.parts() else warehouse.fact.read())
+        warehouse.rejects.put(rejected(screened), load_no, replace)
+        return admitted(screened)
+
+    facts, _ = run_together(warehouse.spark, screen, lambda: extend_dimensions(warehouse, rows, load_no, replace=replace))
+    warehouse.fact.put(attach_keys(facts, warehouse.members()), load_no, replace)
 
 
 def extend_dimensions(
@@ -66,22 +76,6 @@ def extend_dimensions(
     run_together(warehouse.spark, *writes)
 
 
-def append_facts(warehouse: Warehouse, rows: DataFrame, load_no: int, replace: bool = False) -> None:
-    """Store each of a load's enriched raw ``rows`` either as a fact or as a reject with its reason."""
-    due = [table for table in (warehouse.fact, warehouse.rejects) if replace or not table.reaches(load_no)]
-    if not due:
-        return
-    has_earlier = not replace and any(part < load_no for part in warehouse.fact.parts())
-    screened = screen_load(rows, warehouse.fact.read(through=load_no - 1) if has_earlier else None)
-    writes = {
-        warehouse.fact: lambda: warehouse.fact.put(
-            attach_keys(admitted(screened), warehouse.members(through=load_no)), load_no, replace
-        ),
-        warehouse.rejects: lambda: warehouse.rejects.put(rejected(screened), load_no, replace),
-    }
-    run_together(warehouse.spark, *[writes[table] for table in due])
-
-
 def run_checks(warehouse: Warehouse, replace: bool = False) -> DataFrame:
     """Check id uniqueness, row counts and null foreign keys; store the figures under the latest load and log them."""
     tables = warehouse.star_tables()

@@ -121,9 +121,8 @@ def gold_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    warehouse, enricher = new_warehouse(spark), word_list(spark, folder)
-    for load_no, rows in read_loads(spark, folder).items():
-        load_rows(warehouse, rows, load_no, enricher)
+    warehouse = new_warehouse(spark)
+    load_rows(warehouse, read_loads(spark, folder), word_list(spark, folder))
     return warehouse
 
 

@@ -7,8 +7,10 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from functools import reduce
+from itertools import product
 from typing import Any
 
 import pyarrow as pa
@@ -19,9 +21,6 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger("casemart")
 
-# Below this many stored bytes per core, a scan has too few splits to keep every core busy.
-SMALL_INPUT_BYTES_PER_CORE = 8 << 20
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -58,11 +57,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size of ``rows``: file sizes for stored data, and a generous guess after a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def size_setting(spark: SparkSession, key: str) -> int:
     """A session setting such as ``10MB``, in bytes."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
@@ -70,14 +64,23 @@ def size_setting(spark: SparkSession, key: str) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Their size is the optimizer's: that of the files for stored data, and a generous guess after a join.
+    """
+    size = _plan_bytes(rows._jdf.queryExecution().optimizedPlan())
+    return size <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give a small input one partition per core before costly per-row work. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * SMALL_INPUT_BYTES_PER_CORE:
+    """Give a small input one partition per core before costly per-row work.
+
+    An input whose scan has a split for every core is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    source = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    if _plan_bytes(source) >= cores * size_setting(spark, "spark.sql.files.openCostInBytes"):
         return rows
     return rows.repartition(cores, *keys)
 
@@ -113,9 +116,34 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return [future.result() for future in running]
 
 
+def run_in_stages(spark: SparkSession, items: Sequence, *stages: Callable[[Any], None]) -> None:
+    """Pass ``items`` in order through all ``stages``, each of which works on its next item while the later ones do.
+
+    After an error, neither that item nor a later one gets past the failed stage, and the error is raised.
+    """
+
+    def step(stage: Callable[[Any], None], item: Any, prerequisites: list[Future]) -> None:
+        for prerequisite in prerequisites:
+            prerequisite.result()
+        stage(item)
+
+    steps: dict[tuple[int, int], Future] = {}
+    with ExitStack() as stack:
+        workers = [stack.enter_context(ThreadPoolExecutor(1)) for _ in stages]
+        for (i, item), (s, stage) in product(enumerate(items), enumerate(stages)):
+            before = [steps[earlier] for earlier in ((i - 1, s), (i, s - 1)) if earlier in steps]
+            steps[i, s] = workers[s].submit(inheritable_thread_target(spark)(step), stage, item, before)
+    for finished in steps.values():
+        finished.result()
+
+
 def show(title: str, rows: DataFrame, limit: int = 10) -> list[Row]:
     """Log any ``limit`` rows for the person running a job, and return them."""
     head = rows.limit(limit).collect()
     lines = [" | ".join(f"{value!s:.40}".replace("\n", " ") for value in row) for row in [rows.columns, *head]]
     log.info("%s\n  %s", title, "\n  ".join(lines))
     return head
+
+
+def _plan_bytes(plan: Any) -> int:
+    return int(str(plan.stats().sizeInBytes()))

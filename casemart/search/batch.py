@@ -6,13 +6,14 @@ from collections.abc import Mapping
 from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.membership import keep_listed
 from casemart.functions.text import tokens
+from casemart.model import text_columns
 from casemart.operators.lookup import lookup
-from casemart.runtime import collect_at_most, materialize
+from casemart.runtime import collect_at_most, local_rows, materialize
 
 # In a query, this asks for all of its words instead of any. The word itself is never searched for.
 ALL_WORDS = " AND "
@@ -36,6 +37,13 @@ class SearchBatch:
         needs_all = F.coalesce(F.col("query_text").contains(ALL_WORDS), F.lit(False)) & (F.size(terms) > 0)
         self.searches = searches.withColumns({"terms": terms, "needs_all": needs_all})
 
+    @classmethod
+    def of_one(cls, spark: SparkSession, query: str, wanted: Mapping[str, str]) -> SearchBatch:
+        """A single search, number 0, for rows whose attributes have the ``wanted`` values."""
+        filters = {attribute: f"wanted_{attribute}" for attribute in wanted}
+        schema = f"search_id bigint, {text_columns(['query_text', *filters.values()])}"
+        return cls(local_rows(spark, [(0, query, *map(str, wanted.values()))], schema), filters)
+
     @cached_property
     def terms(self) -> list[str] | None:
         """The distinct terms of all searches, to filter by; None if the batch is too large for that."""
@@ -69,9 +77,12 @@ class SearchBatch:
         A row meets a search through every term they share and is kept only for the first of them. That takes no
         aggregation, so it needs no shuffle and no streaming state.
         """
-        held = rows.withColumn("_held", tokens(text)).withColumn("_held", F.array_distinct(self.searched("_held")))
-        # With a plain explode, Spark would add a filter on the array that tokenizes each text a second time.
-        held = held.withColumn("term", F.explode_outer("_held"))
+        # For a nullable array or a plain explode, Spark would add a filter that tokenizes each text a second time.
+        held = (
+            rows.withColumn("_held", tokens(F.coalesce(text, F.lit(""))))
+            .withColumn("_held", F.array_distinct(self.searched("_held")))
+            .withColumn("term", F.explode_outer("_held"))
+        )
         shared = F.array_intersect("_held", "terms")
         return (
             self.join_terms(held, self.by_term())

@@ -3,49 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.functions.membership import keep_listed, one_of
-from casemart.functions.text import term_counts, tokens
+from casemart.functions.membership import one_of
 from casemart.model import text_columns
-from casemart.runtime import collect_at_most, local_rows, materialize, run_together, spread
+from casemart.runtime import collect_at_most, local_rows, materialize, run_together
+from casemart.search.postings import DOCUMENT_KEY, Postings, invert, list_schema
 from casemart.sources.tables import Table
 
 # The review columns that searches may filter on, compared as they arrived.
 FILTER_ATTRIBUTES = ("diagnosis_category", "report_year")
 
-# A segment is one batch of indexed rows; ``row_id`` need only be unique within it.
-DOCUMENT_KEY = ["row_id", "segment"]
-
-# Every document that has a token is also listed under this term, which no text can produce, with its length as
-# the count. The term's statistics are thus those of the whole corpus.
-ANY_TERM = ""
-
 # Up to this many hits are fetched by a filter that lets Parquet skip all other row groups.
 MAX_FILTERED_HITS = 1_000
 
-
-@dataclass(frozen=True)
-class Postings:
-    """What scoring needs to know about a corpus.
-
-    ``entries`` has a row per term and document: the document's key, attributes, ``length`` and vector ``norm``,
-    and the term's count ``tf``. ``statistics`` has ``num_documents`` and ``num_occurrences`` per term.
-    """
-
-    entries: DataFrame
-    statistics: DataFrame
+# Parquet skips whole pages, so short pages let a search read little besides its own terms' lists.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class SearchIndex:
     """An index of one text column, with raw text ``attributes`` to filter on. It grows by whole segments.
 
-    Indexing shuffles no postings: each task counts its own documents' terms and writes them sorted by term. A
-    common word therefore loads all tasks evenly, and a search reads only the Parquet pages of its own terms.
-    Nothing stored about a document depends on the others, so adding a segment leaves earlier ones alone.
+    Every file holds its posting lists sorted by term, so a search reads only the pages of its own terms. Nothing
+    stored about a document depends on the others, so adding a segment leaves the earlier ones alone.
     """
 
     def __init__(
@@ -54,18 +36,13 @@ class SearchIndex:
         self.spark = spark
         self.text = text
         self.attributes = tuple(attributes)
-        counts = "row_id bigint, tf int, length int, norm double"
-        self._documents = Table(
-            spark, f"{path}/documents", f"row_id bigint, {text_columns([*attributes, text])}", "segment"
-        )
-        self._entries = Table(spark, f"{path}/postings", f"{text_columns(['term', *attributes])}, {counts}", "segment")
-        self._terms = Table(
-            spark, f"{path}/terms", "term string, num_documents bigint, num_occurrences bigint", "segment"
-        )
+        stored = f"row_id bigint, {text_columns([*attributes, text])}"
+        self._documents = Table(spark, f"{path}/documents", stored, "segment")
+        self._lists = Table(spark, f"{path}/postings", list_schema(attributes), "segment", _SHORT_PAGES)
 
     def segments(self) -> list[int]:
-        """The searchable segments. A segment's term counts are written last and make it visible."""
-        return self._terms.parts()
+        """The searchable segments: those whose documents and postings are both stored."""
+        return sorted(set(self._lists.parts()) & set(self._documents.parts()))
 
     def build(self, rows: DataFrame, segment: int = 0) -> None:
         """Create or replace the index. Each row, identified by ``row_id``, is a document of its own."""
@@ -73,53 +50,36 @@ class SearchIndex:
 
     def add(self, rows: DataFrame, segment: int) -> None:
         """Index further rows. Segments go in ascending order; one that is already there is skipped."""
-        if not self._terms.reaches(segment):
+        if all(stored < segment for stored in self.segments()):
             self._write(rows, segment, replace=False)
 
+    def postings(self, terms: Sequence[str] | None = None) -> Postings:
+        """The stored postings of ``terms``, or of all terms."""
+        return Postings(self._lists.read(through=max(self.segments(), default=-1)), terms)
+
     def vocabulary(self) -> DataFrame:
         """Per ``term``: ``num_documents``, the ``new_documents`` added since the build, and ``num_occurrences``."""
-        built = min(self.segments(), default=0)
-        counts = self._terms.read().where(F.col("term") != ANY_TERM)
-        return counts.groupBy("term").agg(
+        is_new = F.col("segment") > min(self.segments(), default=0)
+        per_segment = self.postings().statistics("segment")
+        return per_segment.groupBy("term").agg(
             F.sum("num_documents").alias("num_documents"),
-            F.sum(F.when(F.col("segment") > built, F.col("num_documents")).otherwise(0)).alias("new_documents"),
+            F.sum(F.when(is_new, F.col("num_documents")).otherwise(0)).alias("new_documents"),
             F.sum("num_occurrences").alias("num_occurrences"),
         )
 
-    def postings(self, terms: Sequence[str] | None = None) -> Postings:
-        """The stored postings of ``terms``, or of all terms."""
-        newest = max(self.segments(), default=-1)
-        entries, counts = self._entries.read(through=newest), self._terms.read(through=newest)
-        if terms is not None:
-            entries, counts = entries.where(one_of("term", terms)), counts.where(one_of("term", [ANY_TERM, *terms]))
-        sums = [F.sum(name).alias(name) for name in ("num_documents", "num_occurrences")]
-        return Postings(entries, counts.groupBy("term").agg(*sums))
-
     def fetch(self, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the named stored ``columns``, the text or attributes, to ``hits``."""
         if unknown := set(columns) - {self.text, *self.attributes}:
             raise ValueError(f"The index does not store {sorted(unknown)}.")
-        return fetch_documents(hits, self._documents.read().select(*DOCUMENT_KEY, *columns))
+        return fetch_documents(hits, self._documents.read().select(*DOCUMENT_KEY, *columns)) if columns else hits
 
     def _write(self, rows: DataFrame, segment: int, replace: bool) -> None:
-        documents = rows.select("row_id", *self.attributes, self.text)
-        entries = _entries(spread(documents, "row_id"), self.text).sortWithinPartitions("term")
+        lists = invert(rows, self.text, self.attributes).sortWithinPartitions("term")
         run_together(
             self.spark,
-            lambda: self._entries.put(entries, segment, replace),
-            lambda: self._documents.put(documents, segment, replace),
+            lambda: self._lists.put(lists, segment, replace),
+            lambda: self._documents.put(rows, segment, replace),
         )
-        self._terms.put(_statistics(self._entries.read_part(segment)), segment, replace)
-
-
-def scan_postings(documents: DataFrame, terms: Sequence[str] | None, text: str = "findings", norms: bool = True) -> Postings:
-    """The postings of ``terms`` from one pass over unindexed ``documents``, whose other columns are kept.
-
-    For a single batch of searches this is cheaper than building an index. Without ``norms``, no cosine can be
-    computed, but the documents' other words need not be counted either.
-    """
-    entries = materialize(_entries(spread(documents, "row_id").withColumn("segment", F.lit(0)), text, terms, norms))
-    return Postings(entries, _statistics(entries))
 
 
 def fetch_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
@@ -129,23 +89,3 @@ def fetch_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
         return materialize(hits).join(documents, DOCUMENT_KEY)
     wanted = documents.where(one_of("row_id", {hit.row_id for hit in few}))
     return F.broadcast(local_rows(hits.sparkSession, few, hits.schema)).join(wanted, DOCUMENT_KEY)
-
-
-def _entries(documents: DataFrame, text: str, terms: Sequence[str] | None = None, norms: bool = True) -> DataFrame:
-    kept = [name for name in documents.columns if name != text]
-    words = documents.select(*kept, tokens(text).alias("_words"))
-    listed = F.col("_words") if terms is None else keep_listed("_words", terms)
-    counted = words.withColumns({"length": F.size("_words"), "_listed": term_counts(listed)})
-
-    norm = F.lit(None).cast("double")
-    if norms:
-        every = F.col("_listed") if terms is None else F.when(F.size("_listed") > 0, term_counts(F.col("_words")))
-        norm = F.sqrt(F.aggregate(every["tf"], F.lit(0.0), lambda total, tf: total + F.pow(F.log(tf) + 1, 2)))
-
-    whole = F.struct(F.lit(ANY_TERM).alias("term"), F.col("length").alias("tf"))
-    entries = F.inline(F.when(F.col("length") > 0, F.concat(F.array(whole), F.col("_listed"))))
-    return counted.withColumn("norm", norm).select(*kept, "length", "norm", entries)
-
-
-def _statistics(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("term").agg(F.count("*").alias("num_documents"), F.sum("tf").alias("num_occurrences"))

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.operators.ordering import best_first, top_per_group
-from casemart.runtime import local_rows
 from casemart.search.batch import SearchBatch
-from casemart.search.index import ANY_TERM, DOCUMENT_KEY, Postings, SearchIndex
+from casemart.search.index import SearchIndex
+from casemart.search.postings import DOCUMENT_KEY, Postings
 
 # BM25's term saturation and length normalization (Robertson and Zaragoza, 2009).
 BM25_K1 = 1.2
@@ -39,11 +38,8 @@ def search(
         raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {index.attributes}.")
     if limit < 1:
         raise ValueError("The limit must be at least 1.")
-    batch = SearchBatch(local_rows(index.spark, [(0, query)], "search_id bigint, query_text string"))
-    postings = index.postings(batch.terms)
-    for attribute, value in (filters or {}).items():
-        postings = replace(postings, entries=postings.entries.where(F.col(attribute) == str(value)))
-    hits = index.fetch(hybrid_hits(score_matches(postings, batch), limit), columns)
+    batch = SearchBatch.of_one(index.spark, query, filters or {})
+    hits = index.fetch(hybrid_hits(score_matches(index.postings(batch.terms), batch), limit), columns)
     return hits.select("hit_rank", *DOCUMENT_KEY, *columns, "cosine_similarity", "text_match")
 
 
@@ -55,7 +51,7 @@ def score_matches(postings: Postings, batch: SearchBatch) -> DataFrame:
     tf = F.col("tf")
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.col("mean_length"))
     return (
-        batch.join_terms(postings.entries, _term_weights(postings.statistics, batch))
+        batch.join_terms(postings.entries(), _term_weights(postings, batch))
         .groupBy("search_id", "required", *DOCUMENT_KEY)
         .agg(
             F.sum(F.col("idf") * (BM25_K1 + 1) * tf / (tf + saturation)).alias("text_match"),
@@ -99,15 +95,15 @@ def reorder_hits(hits: DataFrame, score: str, limit: int = 10) -> DataFrame:
     return best_hits(hits.withColumn("search_id", F.lit(0)), score, limit).drop("search_id")
 
 
-def _term_weights(statistics: DataFrame, batch: SearchBatch) -> DataFrame:
-    corpus = statistics.where(F.col("term") == ANY_TERM).select("num_documents", "num_occurrences").collect()
-    num_documents, num_tokens = corpus[0] if corpus else (1, 1)
+def _term_weights(postings: Postings, batch: SearchBatch) -> DataFrame:
+    num_documents, num_tokens = postings.corpus_size()
+    mean_length = num_tokens / num_documents if num_documents else 1.0
     holding = F.coalesce("num_documents", F.lit(0))
     idf = F.log1p((num_documents - holding + 0.5) / (holding + 0.5))
     query_norm = F.sqrt(F.sum(idf * idf).over(Window.partitionBy("search_id")))
     return (
         batch.by_term()
-        .join(statistics, "term", "left")
-        .withColumns({"idf": idf, "unit_idf": idf / query_norm, "mean_length": F.lit(num_tokens / num_documents)})
+        .join(postings.statistics(), "term", "left")
+        .withColumns({"idf": idf, "unit_idf": idf / query_norm, "mean_length": F.lit(mean_length)})
         .drop("terms", "num_documents", "num_occurrences")
     )

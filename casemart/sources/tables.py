@@ -14,6 +14,7 @@ one writer at a time.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import cached_property
 from typing import NamedTuple
 
@@ -39,11 +40,20 @@ class Table:
     If ``part_column`` is given, every row also stores the number of the part that brought it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, part_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        part_column: str | None = None,
+        write_options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.part_column = part_column
         self._declared = schema
+        self._last_scan: tuple[list[str], DataFrame | None] = [], None
+        self._write_options = {**(write_options or {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
     @cached_property
     def schema(self) -> StructType:
@@ -68,6 +78,13 @@ class Table:
         """The rows of one part; none if it is not stored."""
         return self._scan([path for stored, path in self._live_folders().items() if stored == part])
 
+    def read_as_of(self, part: int | None) -> DataFrame:
+        """The table as it was before its latest writes of parts after ``part``, even if those replaced it."""
+        writes = self._writes("*/_SUCCESS")
+        while writes and part is not None and writes[-1].part > part:
+            writes.pop()
+        return self._scan(list(_replay(writes).values()))
+
     def put(self, rows: DataFrame, part: int, replace: bool = False) -> None:
         """Store ``rows`` as ``part``, instead of what it held. With ``replace``, the other parts go too.
 
@@ -79,7 +96,7 @@ class Table:
             f" AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
         ]
-        writer = rows.selectExpr(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.selectExpr(*columns).write.options(**self._write_options)
         writer.parquet(f"{self._folder.path}/{number:06d}-{'replace' if replace else 'put'}-{part}")
 
     def replace(self, rows: DataFrame, part: int = 0) -> None:
@@ -98,12 +115,7 @@ class Table:
         return Folder(self.spark, self.path)
 
     def _live_folders(self) -> dict[int, str]:
-        live: dict[int, str] = {}
-        for write in self._writes("*/_SUCCESS"):
-            if write.replaces:
-                live.clear()
-            live[write.part] = write.path
-        return live
+        return _replay(self._writes("*/_SUCCESS"))
 
     def _writes(self, pattern: str) -> list[_Write]:
         names = (_FOLDER_NAME.fullmatch(found.split("/")[0]) for found in self._folder.find(pattern))
@@ -116,7 +128,12 @@ class Table:
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return local_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(literal_path, paths))
+        # A finished folder never changes, so the same folders need not be listed again.
+        listed_paths, rows = self._last_scan
+        if paths != listed_paths:
+            rows = self.spark.read.schema(self.schema).parquet(*map(literal_path, paths))
+            self._last_scan = paths, rows
+        return rows
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -124,3 +141,12 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _replay(writes: list[_Write]) -> dict[int, str]:
+    live: dict[int, str] = {}
+    for write in writes:
+        if write.replaces:
+            live.clear()
+        live[write.part] = write.path
+    return live

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.model import REVIEW_FIELDS, text_columns
 from casemart.runtime import local_rows
 from casemart.sources.datasets import SCHEMAS
+from casemart.sources.tables import Table
 
 DUCKDB_TYPES = {
     "BIGINT": "bigint",
@@ -40,6 +43,44 @@ PLAIN_REVIEW = {
 }
 REVIEW_SCHEMA = f"row_id bigint, load_no int, {text_columns(REVIEW_FIELDS)}"
 
+HISTORY_CSV = """c1,c2,c3,c4,c5,c6,c7,c8,c9,c10,c11
+MN-1,2016,Cardiac,Failure,Surgery,Bypass,Overturned,Necessity,51-64,Male,"Heart failure, ""severe"".
+Surgery was necessary."
+MN-2,2016, Cardiac ,Failure,Surgery,Bypass,Upheld,Necessity,51-64,Male,Surgery complications. Not necessary.
+MN-3,2001,Cardiac,NULL,Pharmacy,null,Upheld,Experimental,,,""
+MN-4,2000,Cardiac,Unspecified,Pharmacy,,Upheld,Experimental,21-30,Female,Unproven.
+MN-5,,Ortho,Knee,Surgery,Bypass,Upheld,Necessity,21-30,Female,No year.
+MN-6,2005,Ortho,"  ",Surgery,Bypass,Overturned,Necessity,21-30,Female,Effective.
+MN-6,2005,Ortho,"  ",Surgery,Bypass,Overturned,Necessity,21-30,Female,Effective.
+"""
+DELTA_CSV = """c1,c2,c3,c4,c5,c6,c7,c8,c9,c10,c11
+SAM-1,2018,Neuro,Spine,Surgery,Fusion,Overturned,Urgent,65+,Female,Neurology advised surgery.
+SAM-2,2016,Ortho,,Surgery,Bypass,Upheld,Necessity,51-64,Male,Partial key.
+SAM-3,2018,cut short
+MN-1,2016,Cardiac,Failure,Surgery,Bypass,Upheld,Necessity,51-64,Male,Resent with a new outcome.
+,2016,Cardiac,Failure,Surgery,Bypass,Upheld,Necessity,51-64,Male,No id.
+"""
+
+
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def interrupt_write(table_name: str, after: bool = False) -> Iterator[None]:
+    """Make the job crash just before, or just after, it writes to the named table."""
+    put = Table.put
+
+    def crashing_put(table: Table, *arguments: object, **options: object) -> None:
+        crashes = table.path.endswith(f"/{table_name}")
+        if after or not crashes:
+            put(table, *arguments, **options)
+        if crashes:
+            raise Interrupted(table_name)
+
+    with mock.patch.object(Table, "put", crashing_put):
+        yield
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
