@@ -53,12 +53,32 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, _row_of_elements(pieces)[is_word], encoded.indices.to_numpy().astype(np.int64)
 
 
+def known_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For a column of lower-cased texts: each distinct pair of a row and a word's place in ``vocabulary``, in order."""
+    words, row_of, word_ids = split_words(texts)
+    places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()[word_ids]
+    return distinct_pairs(row_of[places >= 0], places[places >= 0])
+
+
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2 ** 31, in ascending order."""
+    packed = np.sort(first.astype(np.int64) << 32 | second)
+    return np.divmod(packed[np.diff(packed, prepend=-1) != 0], 1 << 32)
+
+
 def term_positions(column: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For a column of word lists: the row and the place in ``vocabulary`` of each word that has one."""
     places = pc.index_in(pc.list_flatten(column), vocabulary).fill_null(-1).to_numpy()
     return _row_of_elements(column)[places >= 0], places[places >= 0]
 
 
+def rows_holding(lists: pa.Array, value: str | int) -> np.ndarray:
+    """The mask of the rows whose list holds ``value``."""
+    mask = np.zeros(len(lists), bool)
+    mask[_row_of_elements(lists)[np.asarray(pc.equal(pc.list_flatten(lists), value))]] = True
+    return mask
+
+
 def list_column(matrix: np.ndarray) -> pa.Array:
     """The rows of ``matrix`` as a column of arrays."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

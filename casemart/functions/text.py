@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_CHARACTER = r"[\p{L}\p{N}]"
-SENTENCE = r"[^.!?\n]+[.!?]*"
+
+# A sentence runs from one of . ! ? or a line feed to the next, keeps its closing marks, and holds a letter or number.
+SENTENCE = rf"(?<![^.!?\n])[^.!?\n\p{{L}}\p{{N}}]*+{WORD_CHARACTER}[^.!?\n]*+[.!?]*+"
 
 # A word's weight is reversed if one of these stands among the NEGATION_REACH tokens before it.
 NEGATORS = ("no", "not", "never", "without")
@@ -78,23 +80,22 @@ def damped_sentiment(weight: Column) -> Column:
     return weight / F.sqrt(weight * weight + SENTIMENT_DAMPING)
 
 
-def sentences(text: Column | str) -> Column:
-    """The trimmed sentences that hold a letter or number. They end at ``.``, ``!``, ``?`` or a line feed."""
-    worded = F.filter(F.regexp_extract_all(text, F.lit(SENTENCE), 0), lambda piece: piece.rlike(WORD_CHARACTER))
-    return F.transform(worded, lambda sentence: F.trim(sentence))
+def count_sentences(text: Column | str) -> Column:
+    """The number of sentences, repeats included."""
+    return F.regexp_count(text, F.lit(SENTENCE))
 
 
-def opening_and_closing(sentence_array: Column) -> Column:
-    """The first and the last sentence, joined by a space; all of them if there are fewer than two.
+def opening_and_closing(text: Column | str) -> Column:
+    """The first and the last sentence, trimmed and joined by a space; all of them if there are fewer than two.
 
     Findings open with the patient, condition and treatment and close with the ruling, so these two sentences
     say what the case was about and how it ended.
     """
-    closing = F.when(F.size(sentence_array) > 1, F.element_at(sentence_array, -1))
-    return F.when(sentence_array.isNotNull(), F.concat_ws(" ", F.get(sentence_array, 0), closing))
+    # One match takes the first sentence from the front and the last from the back; no sentence holds a line feed.
+    ends = F.split(F.regexp_replace(text, rf"(?s)\A(?:.*?({SENTENCE})(?:.*({SENTENCE}))?)?.*", "$1\n$2"), "\n")
+    return F.trim(F.array_join(F.transform(ends, lambda sentence: F.trim(sentence)), " "))
 
 
 def condense(text: Column) -> Column:
     """The two-sentence summary, or the text itself in the rare case that joining them would lengthen it."""
-    summary = let(sentences(text), opening_and_closing)
-    return let(summary, lambda short: F.when(F.length(short) <= F.length(text), short).otherwise(text))
+    return let(opening_and_closing(text), lambda short: F.when(F.length(short) <= F.length(text), short).otherwise(text))

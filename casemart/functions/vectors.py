@@ -17,13 +17,3 @@ def is_usable(vector: Column | str, size: int = EMBEDDING_SIZE) -> Column:
     # array_contains is null, not false, for an array with a null in it.
     all_numbers = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
     return (F.array_size(vector) == size) & all_numbers & (magnitude > 0) & (magnitude < math.inf)
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product, in double precision."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda sum_, x: sum_ + x)
-
-
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine of the angle between two usable vectors."""
-    return dot(left, right) / (F.sqrt(dot(left, left)) * F.sqrt(dot(right, right)))

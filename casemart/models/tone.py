@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.batches import sum_over_batches, term_positions
-from casemart.functions.text import condense, tokens
+from casemart.batches import known_words, sum_over_batches
+from casemart.functions.text import condense
 from casemart.operators.vocabulary import frequent_terms
-from casemart.runtime import local_rows, materialize, spread
+from casemart.runtime import local_rows, materialize
 from casemart.sources.tables import Table
 
 # The ratings that count: negative, neutral and positive.
@@ -46,16 +46,16 @@ class ToneModel:
 
     def fit(self, rated: DataFrame, text: str = "findings", max_terms: int = 1_000, min_texts: int = 3) -> None:
         """Learn from the rows that have both a text and a ``mean_tone``, and store the weights."""
-        usable = spread(rated.select(text, "mean_tone").dropna())
-        training = materialize(usable.select(_terms(text).alias("terms"), _fold(text).alias("fold"), "mean_tone"))
-        frequencies, num_rows = frequent_terms(training, F.col("terms"), max_terms, min_texts)
+        usable = rated.select(text, "mean_tone").dropna()
+        training = materialize(usable.select(F.lower(text).alias("text"), _fold(text).alias("fold"), "mean_tone"))
+        frequencies, num_rows = frequent_terms(training, "text", max_terms, min_texts)
         vocabulary = pa.array(frequencies, pa.string())
         width = len(vocabulary) + 2
 
         def add_products(total: np.ndarray, batch: pa.RecordBatch) -> None:
             # A row is its words, a one for the intercept, and its rating.
             design = np.zeros((len(batch), width))
-            row, place, value = _features(batch["terms"], vocabulary)
+            row, place, value = _features(batch["text"], vocabulary)
             design[row, place], design[:, -2], design[:, -1] = value, 1, batch["mean_tone"].to_numpy()
             for fold in range(FOLDS):
                 in_fold = design[batch["fold"].to_numpy() == fold]
@@ -74,24 +74,20 @@ class ToneModel:
         vocabulary, weights = pa.array(stored, pa.string()), np.array([*stored.values()]).reshape(-1, FOLDS)
 
         @F.arrow_udf("double")
-        def predict(terms: pa.Array, folds: pa.Array) -> pa.Array:
+        def predict(texts: pa.Array, folds: pa.Array) -> pa.Array:
             fold = folds.to_numpy()
-            row, place, value = _features(terms, vocabulary)
-            tone = intercepts[fold] + np.bincount(row, value * weights[place, fold[row]], len(terms))
-            return pa.array(tone.clip(-1, 1), mask=np.asarray(terms.is_null()))
+            row, place, value = _features(texts, vocabulary)
+            tone = intercepts[fold] + np.bincount(row, value * weights[place, fold[row]], len(texts))
+            return pa.array(tone.clip(-1, 1), mask=np.asarray(texts.is_null()))
 
-        return rows.withColumn("sentiment", predict(_terms(text), _fold(text)))
-
-
-def _terms(text: str) -> Column:
-    return F.array_distinct(tokens(text))
+        return rows.withColumn("sentiment", predict(F.lower(text), _fold(text)))
 
 
 def _fold(text: str) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(FOLDS))
 
 
-def _features(terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of the entries of the texts' word vectors, which have length 1."""
-    row, place = term_positions(terms, vocabulary)
+    row, place = known_words(texts, vocabulary)
     return row, place, np.bincount(row)[row] ** -0.5

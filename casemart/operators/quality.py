@@ -105,7 +105,11 @@ def column_rules(rows: DataFrame, length_limits: Mapping[str, int]) -> DataFrame
 
 
 def file_defects(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Per ``file_name`` in ``files``, how often it is listed and what is wrong with its parsed ``records``."""
+    """Per ``file_name`` in ``files``, its number of ``uploads`` and what is wrong with the records of one of them.
+
+    ``records`` are those of all uploads. Uploads of one name are equal, so dividing the counts spares their text
+    the shuffle that dropping the copies would take.
+    """
     sound = F.col(MALFORMED).isNull()
     flags = {
         "num_records": F.lit(True),
@@ -113,10 +117,10 @@ def file_defects(files: DataFrame, records: DataFrame) -> DataFrame:
         "null_ids": sound & F.isnull("reference_id"),
         "unusable_years": sound & F.isnull(parse_year("report_year")),
     }
-    listed = files.select("file_name", F.lit(True).alias("uploads"))
+    listed = files.select("file_name", F.lit(True).alias("is_upload"))
     flagged = records.select("file_name", *[flag.alias(name) for name, flag in flags.items()])
-    counts = [F.count_if(name).alias(name) for name in ("uploads", *flags)]
-    return union_all([listed, flagged]).groupBy("file_name").agg(*counts)
+    counts = [F.expr(f"count_if({name}) DIV count_if(is_upload)").alias(name) for name in flags]
+    return union_all([listed, flagged]).groupBy("file_name").agg(F.count_if("is_upload").alias("uploads"), *counts)
 
 
 def _one_row_each(rows: DataFrame, label: str, aggregates: Mapping[str, Sequence[Column]]) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.hashing import DIGEST, digest
 from casemart.operators.components import connected_components
 from casemart.operators.lookup import lookup
-from casemart.runtime import materialize
+from casemart.runtime import materialize, spread
 
 
 def variant_groups(cleaned: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -40,12 +41,10 @@ def _links(spellings: DataFrame) -> DataFrame:
     word = F.col("word")
 
     def pattern(place: Column, replaced: int) -> Column:
-        # 128 bits stand for the pattern, so that a long value is not shuffled once per character.
-        parts = ["dimension", place, F.left(word, place), F.substr(word, place + 1 + replaced)]
-        return F.struct(F.xxhash64(*parts).alias("high"), F.xxhash64(*reversed(parts)).alias("low"))
+        # A digest stands for the pattern, so that a long value is not shuffled once per character.
+        return F.struct(*digest("dimension", place, F.left(word, place), F.substr(word, place + 1 + replaced)))
 
-    places = spellings.select("node", "dimension", F.lower("spelling").alias("word")).withColumn(
-        "place", F.explode(F.sequence(F.lit(0), F.length(word)))
-    )
+    words = spread(spellings, "node").select("node", "dimension", F.lower("spelling").alias("word"))
+    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(word))))
     patterns = places.select("node", F.inline(F.array(*[pattern(F.col("place"), replaced) for replaced in (0, 1)])))
-    return patterns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("high", "low")).alias("b"))
+    return patterns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy(*DIGEST)).alias("b"))

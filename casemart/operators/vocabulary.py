@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemart.batches import distinct_pairs, split_words
+
+_EVERY_TEXT = ""
+
 
-def frequent_terms(rows: DataFrame, terms: Column, max_terms: int, min_rows: int) -> tuple[dict[str, int], int]:
-    """The ``max_terms`` words in most rows, each with its row count, and the number of rows that have a word list.
+def frequent_terms(rows: DataFrame, text: str, max_terms: int, min_texts: int) -> tuple[dict[str, int], int]:
+    """The ``max_terms`` words in most texts, each with its number of texts, and the number of all texts.
 
-    ``terms`` is an array of distinct, non-empty words. Those in fewer than ``min_rows`` rows are left out.
+    Words in fewer than ``min_texts`` texts are left out.
     """
-    every_row = ""
-    counts = rows.select(F.explode(F.array_prepend(terms, every_row)).alias("term")).groupBy("term").count()
-    top = dict(counts.orderBy(F.desc("count"), "term").limit(max_terms + 1).collect())
-    num_rows = top.pop(every_row, 0)
-    return {term: count for term, count in top.items() if count >= min_rows}, num_rows
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, row_of, word_ids = split_words(batch["text"])
+            terms = pa.concat_arrays([words, pa.array([_EVERY_TEXT], words.type)])
+            counts = np.bincount(distinct_pairs(row_of, word_ids)[1])
+            yield pa.record_batch({"term": terms, "texts": np.append(counts, len(batch))})
+
+    texts = rows.select(F.lower(text).alias("text")).dropna()
+    counts = texts.mapInArrow(count_batches, "term string, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
+    top = dict(counts.orderBy(F.desc("texts"), "term").limit(max_terms + 1).collect())
+    num_texts = top.pop(_EVERY_TEXT, 0)
+    return {term: count for term, count in top.items() if count >= min_texts}, num_texts

@@ -40,9 +40,8 @@ def refresh(warehouse: Warehouse, load_no: int, replace: bool = False) -> dict[s
 
     def totals_so_far() -> dict[str, Totals]:
         # An interrupted run may have published some reports of this load already.
-        earlier = None if replace else load_no - 1
-        stored = {report.name: table.read_as_of(earlier) for report, table in warehouse.reports.items()}
-        return report_totals(stack_reports(stored), REPORTS)
+        earlier = {report.name: table.read_before(load_no) for report, table in warehouse.reports.items()}
+        return report_totals(stack_reports(warehouse.report_tables() if replace else earlier), REPORTS)
 
     count_facts = warehouse.fact.read(through=load_no).count
     (groups, after), before, fact_rows = run_together(warehouse.spark, regroup, totals_so_far, count_facts)

@@ -68,6 +68,17 @@ class Warehouse:
         dimensions = {dimension.table_name: rows for dimension, rows in self.members().items()}
         return {"raw": self.raw.read(), "fact": self.fact.read(), **dimensions}
 
+    def tables(self) -> dict[str, Table]:
+        """Every table outside the search index, by a name such as ``silver_fact``."""
+        tables = [self.files, self.quarantine, self.raw, *self.dimensions.values(), self.fact, self.rejects, self.checks]
+        tables += [*self.reports.values(), self.audits]
+        return {"_".join(table.path.split("/")[-2:]): table for table in tables}
+
+    def create_views(self) -> None:
+        """Make the :meth:`tables`, as they are now, available to ``spark.sql`` as temporary views."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def report_tables(self) -> dict[str, DataFrame]:
         """The rows of the reports, by name."""
         return {report.name: table.read() for report, table in self.reports.items()}

@@ -12,7 +12,6 @@ from casemart.operators.spelling import variant_groups
 from casemart.operators.star import attach_keys
 from casemart.plans import silver
 from casemart.queries.inputs import new_warehouse
-from casemart.runtime import spread
 from casemart.sources.csv_files import parse_csv
 from casemart.sources.datasets import HISTORY_LOAD, read_dataset, read_history, read_reviews
 
@@ -42,8 +41,7 @@ def check_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def check_csv_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The defects of every uploaded CSV file, found before anything is loaded."""
     uploads = read_dataset(spark, sf_dir, "staged_files")
-    files = spread(uploads.select("file_name", "content"), "file_name").dropDuplicates(["file_name"])
-    return quality.file_defects(uploads, parse_csv(files))
+    return quality.file_defects(uploads, parse_csv(uploads))
 
 
 def check_delta_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -96,6 +96,16 @@ def newest_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     return newest.select("dimension", "surrogate_key", "load_no", "value_1", "value_2")
 
 
+def fact_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Insert each load's unseen reviews into the stored star; returns the facts with their surrogate keys."""
+    warehouse = new_warehouse(spark)
+    for load_no, rows in read_loads(spark, sf_dir).items():
+        bronze.append_rows(warehouse, rows, load_no)
+    silver.catch_up(warehouse)
+    keys = [dimension.key for dimension in model.DIMENSIONS]
+    return warehouse.fact.read().select("load_no", "row_id", "reference_id", *keys)
+
+
 def fact_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine every raw review that the loads keep out of the fact table; returns them with the reason."""
     rejects = replace_table(rejected(screen_loads(read_reviews(spark, sf_dir))), scratch_path(spark, "rejects"))

@@ -12,6 +12,7 @@ from casemart.queries.common_sql import (
     uploaded,
     year,
 )
+from casemart.queries.layers_sql import FOREIGN_KEYS
 from casemart.queries.text_sql import ENRICHMENT
 
 # Needs FACTS.
@@ -71,6 +72,8 @@ SELECT dimension, surrogate_key, load_no, value_1, value_2 FROM members
 QUALIFY row_number() OVER (PARTITION BY dimension ORDER BY surrogate_key DESC)
     <= CASE dimension WHEN 'patient' THEN 1 WHEN 'review' THEN 4 WHEN 'date' THEN 6 ELSE 10 END"""
 
+FACT_APPEND = f"WITH {ALL_LOADS}, {FACTS}, {MEMBERS} SELECT load_no, row_id, reference_id, {FOREIGN_KEYS} FROM facts"
+
 FACT_REJECTS = f"""
 WITH {ALL_LOADS}, {FACTS}, {SCREENED}
 SELECT load_no, row_id, reference_id, report_year, reason FROM screened WHERE reason IS NOT NULL"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart import model
 from casemart.model import REVIEW_FIELDS, Dimension, Report
@@ -14,8 +15,10 @@ from casemart.plans.loads import build_warehouse
 from casemart.plans.warehouse import Warehouse
 from casemart.queries.inputs import land_history, new_warehouse, scored_facts, word_list
 from casemart.runtime import scratch_path
-from casemart.sources.datasets import HISTORY_LOAD, read_history
+from casemart.sources.csv_files import MALFORMED, CsvFolder
+from casemart.sources.datasets import HISTORY_LOAD, read_dataset, read_history
 from casemart.sources.tables import replace_table
+from casemart.sources.uploads import deliver
 
 
 def bronze_layer_build(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,6 +51,26 @@ def warehouse_full_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return row_counts(warehouse.star_tables() | warehouse.report_tables())
 
 
+def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record of every uploaded CSV file as the loads see it; the fields of a malformed one are null."""
+    landing = scratch_path(spark, "landing")
+    deliver(read_dataset(spark, sf_dir, "staged_files"), landing)
+    sound = F.isnull(MALFORMED)
+    fields = [F.when(sound, F.col(field)).alias(field) for field in REVIEW_FIELDS]
+    return CsvFolder(spark, landing).read().select("file_name", *fields, MALFORMED)
+
+
+def star_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored historical facts joined back to all five dimensions, as one wide table for ad-hoc analysis."""
+    periods = ["report_year", "decade", "four_year_bin"]
+    return _unenriched_star(spark, sf_dir).star("row_id", "reference_id", *periods, *model.DESCRIPTIVE_FIELDS)
+
+
+def warehouse_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The figures that a build stores about its star: id uniqueness, row counts and null foreign keys."""
+    return silver.run_checks(_unenriched_star(spark, sf_dir)).drop("load_no")
+
+
 def dim_diagnosis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One surrogate key per diagnosis category and sub-category."""
     return _stored_dimension(spark, sf_dir, model.DIAGNOSIS)
@@ -94,6 +117,13 @@ def _with_enriched_history(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def _unenriched_star(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    bronze.append_rows(warehouse, read_history(spark, folder), HISTORY_LOAD)
+    silver.rebuild_star(warehouse)
+    return warehouse
+
+
 def _stored_dimension(spark: SparkSession, folder: str, dimension: Dimension) -> DataFrame:
     warehouse = new_warehouse(spark)
     silver.extend_dimensions(warehouse, read_history(spark, folder), HISTORY_LOAD, [dimension], replace=True)

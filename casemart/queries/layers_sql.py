@@ -1,5 +1,6 @@
 """What the jobs in :mod:`casemart.queries.layers` return, in DuckDB's SQL."""
 
+from casemart.model import DESCRIPTIVE_FIELDS
 from casemart.queries.common_sql import (
     DATE_COLUMNS,
     FACTS,
@@ -39,6 +40,11 @@ FOREIGN_KEYS = f"""
     {_key("review", "review_type", "determination")},
     (SELECT date_sk FROM dates WHERE dates.report_year = facts.report_year) AS date_sk"""
 
+_STAR_SIZES = """
+SELECT 'raw' AS table_name, count(*) AS row_count FROM raw
+UNION ALL SELECT 'fact', count(*) FROM facts
+UNION ALL SELECT 'dim_' || dimension, count(load_no) FROM key_rules LEFT JOIN members USING (dimension) GROUP BY ALL"""
+
 BRONZE_LAYER_BUILD = f"""
 WITH {uploaded("load_no = 0")}, {ENRICHMENT}
 SELECT file_name, {FIELDS}, sentiment, summary FROM raw LEFT JOIN enrichment USING (findings)"""
@@ -54,11 +60,29 @@ SELECT reported.* EXCLUDE (load_no, findings), {MEASURES} FROM reported LEFT JOI
 
 WAREHOUSE_FULL_BUILD = f"""
 WITH {uploaded("load_no = 0")}, {FACTS}, {MEMBERS}, {REPORTED}
-SELECT 'raw' AS table_name, count(*) AS row_count FROM raw
-UNION ALL SELECT 'fact', count(*) FROM facts
-UNION ALL SELECT 'dim_' || dimension, count(load_no) FROM key_rules LEFT JOIN members USING (dimension) GROUP BY ALL
+{_STAR_SIZES}
 UNION ALL SELECT report, count(load_no) FROM report_names LEFT JOIN report_groups USING (report) GROUP BY ALL"""
 
+CSV_SCAN = f"""
+WITH {uploaded()}
+SELECT file_name, {FIELDS}, NULL AS malformed_record FROM raw
+UNION ALL BY NAME SELECT file_name, record AS malformed_record FROM records WHERE len(fields) <> 11"""
+
+STAR_JOIN = f"""
+WITH {HISTORY}, {FACTS}, {MEMBERS}
+SELECT row_id, reference_id, report_year, decade, four_year_bin, {", ".join(DESCRIPTIVE_FIELDS)}
+FROM facts JOIN dates USING (report_year)"""
+
+WAREHOUSE_CHECKS = f"""
+WITH {HISTORY}, {FACTS}, {MEMBERS},
+ids AS (SELECT count(*) AS total, count(DISTINCT reference_id) AS distinct_ids FROM raw)
+SELECT 'Reference_ID Uniqueness Check' AS check_name,
+    unnest(['total_records', 'unique_reference_ids', 'duplicates']) AS subject,
+    unnest([total, distinct_ids, total - distinct_ids]) AS value
+FROM ids
+UNION ALL SELECT 'Row Counts', * FROM ({_STAR_SIZES})
+UNION ALL SELECT 'Null Foreign Keys', 'NULL ' || upper(dimension[1]) || dimension[2:] || '_SK', 0 FROM key_rules"""
+
 DIM_DIAGNOSIS = _dimension("diagnosis", "diagnosis_category", "diagnosis_sub_category")
 DIM_TREATMENT = _dimension("treatment", "treatment_category", "treatment_sub_category")
 DIM_PATIENT = _dimension("patient", "age_range", "patient_gender")

@@ -21,7 +21,7 @@ def adjusted_overturn_odds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def overturn_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How likely each delta review was to be overturned, judged from history alone, beside what happened."""
+    """How likely each delta review was to be overturned, going by history alone, beside what happened."""
     model = OverturnModel(spark, scratch_path(spark, "overturn-model"))
     model.fit(clean_reviews(read_history(spark, sf_dir)))
     scored = model.predict(clean_reviews(read_dataset(spark, sf_dir, "review_deltas")))

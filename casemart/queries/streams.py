@@ -8,11 +8,10 @@ from casemart.model import REVIEW_FIELDS
 from casemart.queries.inputs import new_warehouse, saved_searches, word_list
 from casemart.queries.searches import history_index
 from casemart.runtime import scratch_path
-from casemart.sources.datasets import SCHEMAS, read_dataset, read_history, split_loads, stream_dataset
-from casemart.sources.tables import Table
+from casemart.sources.datasets import read_dataset, read_history, split_loads, stream_dataset
 from casemart.sources.uploads import deliver
 from casemart.streaming.ingest import start_ingest
-from casemart.streaming.reviews import ALERT_SCHEMA, start_alerts, start_enrichment, start_index_refresh
+from casemart.streaming.reviews import enriched_reviews, search_alerts, start_index_refresh
 from casemart.streaming.totals import ArrivalMonitor, LiveOutcomeCounts
 
 
@@ -35,19 +34,16 @@ def search_index_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Enrich the delta reviews as they arrive."""
-    schema = f"{SCHEMAS['review_deltas']}, sentiment double, summary string"
-    table, checkpoint = Table(spark, scratch_path(spark, "enriched"), schema), scratch_path(spark, "checkpoint")
-    enricher = word_list(spark, sf_dir)
-    start_enrichment(_deltas(spark, sf_dir), enricher, table, checkpoint, freshness=None).awaitTermination()
-    return table.read().select("row_id", "load_no", "reference_id", "sentiment", "summary")
+    enriched = enriched_reviews(_deltas(spark, sf_dir), word_list(spark, sf_dir), scratch_path(spark, "enriched"))
+    enriched.start(freshness=None).awaitTermination()
+    return enriched.read().select("row_id", "load_no", "reference_id", "sentiment", "summary")
 
 
 def stream_search_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raise an alert whenever an arriving delta review matches a saved search."""
-    table, checkpoint = Table(spark, scratch_path(spark, "alerts"), ALERT_SCHEMA), scratch_path(spark, "checkpoint")
-    searches = saved_searches(spark, sf_dir)
-    start_alerts(_deltas(spark, sf_dir), searches, table, checkpoint, freshness=None).awaitTermination()
-    return table.read()
+    alerts = search_alerts(_deltas(spark, sf_dir), saved_searches(spark, sf_dir), scratch_path(spark, "alerts"))
+    alerts.start(freshness=None).awaitTermination()
+    return alerts.read()
 
 
 def stream_gold_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from casemart.functions.text import opening_and_closing, sentences
+from casemart.functions.text import count_sentences, opening_and_closing
 from casemart.queries.inputs import word_list
 from casemart.runtime import spread
 from casemart.sources.datasets import read_history
@@ -19,9 +18,12 @@ def text_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def text_summarize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every review's findings in two of their own sentences: the case and the ruling."""
-    split = spread(read_history(spark, sf_dir), "row_id").select("row_id", sentences("findings").alias("sentences"))
-    return split.select(
-        "row_id",
-        F.array_size("sentences").alias("num_sentences"),
-        opening_and_closing(F.col("sentences")).alias("summary"),
+    return spread(read_history(spark, sf_dir), "row_id").select(
+        "row_id", count_sentences("findings").alias("num_sentences"), opening_and_closing("findings").alias("summary")
     )
+
+
+def enrich_all(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sentiment and the summary that a load gives each review."""
+    enriched = word_list(spark, sf_dir)(spread(read_history(spark, sf_dir), "row_id"))
+    return enriched.select("row_id", "reference_id", "sentiment", "summary")

@@ -28,3 +28,7 @@ WITH {HISTORY}, {SCORES} SELECT row_id, sentiment, matched_tokens FROM raw LEFT
 
 TEXT_SUMMARIZE = f"""
 WITH {HISTORY}, {SUMMARIES} SELECT row_id, num_sentences, summary FROM raw LEFT JOIN summaries USING (findings)"""
+
+ENRICH_ALL = f"""
+WITH {HISTORY}, {ENRICHMENT}
+SELECT row_id, reference_id, sentiment, summary FROM raw LEFT JOIN enrichment USING (findings)"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casemart.batches import best_matches, list_column, sum_over_batches, unit_vectors
 from casemart.runtime import local_rows, materialize
-from casemart.search.vectors import nearest_rows, passing_filters
+from casemart.search.vectors import nearest_rows
 
 # The centres travel with every task, so their number is bounded: 16 MB for vectors of 32 numbers.
 MAX_CELLS = 65_536
@@ -67,7 +67,7 @@ class Cells:
         points = vectors.select("row_id", "embedding")
         trials = dict(points.orderBy(F.xxhash64("row_id")).limit(TRIAL_SEARCHES).collect())
         searches = local_rows(vectors.sparkSession, trials.items(), "search_id bigint, embedding array<float>")
-        hits = nearest_rows(points.withColumn("found", F.col("embedding")), searches, passing_filters({}), neighbours + 1)
+        hits = nearest_rows(points.withColumn("found", F.col("embedding")), searches, {}, neighbours + 1)
         pairs = hits.where("row_id <> search_id").select("search_id", "found").toArrow()
         if not len(pairs):
             return 1

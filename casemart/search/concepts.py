@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.batches import list_column, sum_over_batches, term_positions
-from casemart.functions.text import sentences, tokens
+from casemart.batches import distinct_pairs, known_words, list_column, rows_holding, sum_over_batches
+from casemart.functions.text import tokens
 from casemart.functions.vectors import is_usable
+from casemart.operators.ordering import best_first, top_per_group
 from casemart.operators.vocabulary import frequent_terms
-from casemart.runtime import local_rows, materialize, spread, union_all
+from casemart.runtime import local_rows, spread
 from casemart.search.batch import SearchBatch
-from casemart.search.vectors import Candidates, nearest_rows, passing_filters
+from casemart.search.vectors import compare
 from casemart.sources.tables import Table
 
 # Added to both the seen and the expected count of a word pair, so that chance meetings of rare words weigh little.
@@ -39,38 +40,36 @@ class ConceptSpace:
 
     def fit(self, rows: DataFrame, text: str = "findings", max_terms: int = 2_048, min_texts: int = 5) -> None:
         """Learn and store vectors for the ``max_terms`` words in most texts, from all of ``rows``."""
-        split = spread(rows.select(text)).select(sentences(text).alias("sentences"))
-        halves = materialize(split.select(_half(0).alias("even"), _half(1).alias("odd")))
-        frequencies, num_texts = frequent_terms(halves, F.array_union("even", "odd"), max_terms, min_texts)
+        texts = spread(rows.select(text))
+        frequencies, num_texts = frequent_terms(texts, text, max_terms, min_texts)
         vocabulary = pa.array(frequencies, pa.string())
 
         def add_meetings(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            def per_text(half: str) -> list[np.ndarray]:
-                text_of, places = term_positions(batch[half], vocabulary)
-                return np.split(places, np.searchsorted(text_of, np.arange(1, len(batch))))
+            halves = _words_by_half(batch.column(0), vocabulary)
+            for even, odd in zip(halves[::2], halves[1::2], strict=True):
+                np.add.at(total.reshape(-1), np.add.outer(even * len(vocabulary), odd).ravel(), 1.0)
 
-            for even, odd in zip(per_text("even"), per_text("odd"), strict=True):
-                total[even[:, None], odd] += 1
-
-        meetings = sum_over_batches(halves, (len(vocabulary), len(vocabulary)), add_meetings)
+        meetings = sum_over_batches(texts.dropna().select(F.lower(text)), (len(vocabulary),) * 2, add_meetings)
         rarity = np.log((1 + num_texts) / np.array([*frequencies.values()]))
         vectors = _leading_factors(meetings + meetings.T, self.size) * rarity[:, None]
         words = local_rows(self.spark, zip(frequencies, vectors.tolist(), strict=True), self._words.schema)
         self._words.replace(words.coalesce(1))
 
     def embedder(self) -> Callable[[Column | str], Column]:
-        """A function from a column of distinct words to their ``embedding``, all zero if none of them is known."""
+        """A function from a text column to its embeddings. A text without a known word gets the zero vector."""
         words = self._words.read().toArrow()
         vocabulary = words["term"].combine_chunks()
         factors = np.array(words["embedding"].to_pylist()).reshape(-1, self.size).T.copy()
 
         @F.arrow_udf("array<float>")
-        def embed(terms: pa.Array) -> pa.Array:
-            text_of, places = term_positions(terms, vocabulary)
-            sums = [np.bincount(text_of, factor[places], len(terms)) for factor in factors]
+        def embed(texts: pa.Array) -> pa.Array:
+            text_of, places = known_words(texts, vocabulary)
+            sums = [np.bincount(text_of, factor[places], len(texts)) for factor in factors]
             return list_column(np.column_stack(sums).astype(np.float32))
 
-        return embed
+        # Otherwise Spark would embed each text again for a filter on the result.
+        embed_once = embed.asNondeterministic()
+        return lambda text: embed_once(F.lower(text))
 
     def search(self, rows: DataFrame, batch: SearchBatch, text: str = "findings", limit: int = 10) -> DataFrame:
         """Each search's nearest rows within its filters, in two lists of ``limit`` that ``wording`` tells apart.
@@ -78,22 +77,28 @@ class ConceptSpace:
         The ``same`` list holds texts with all of the search's words. The ``other`` list holds texts without them,
         which a keyword search misses and which the literal matches would otherwise crowd out.
         """
-        embed = self.embedder()
-        worded = spread(rows, "row_id").select("row_id", *batch.filters, F.array_distinct(tokens(text)).alias("terms"))
-        usable = is_usable("embedding", self.size)
-        texts = materialize(worded.withColumns({"embedding": embed("terms"), "terms": batch.searched("terms")})).where(usable)
-        searches = materialize(batch.searches.withColumn("embedding", embed("terms"))).where(usable)
-        return union_all(
-            nearest_rows(texts, searches, _by_wording(passing_filters(batch.filters), same), limit).select(
-                "search_id", F.lit("same" if same else "other").alias("wording"), "hit_rank", "row_id", "cosine_similarity"
-            )
-            for same in (True, False)
+        embed, usable = self.embedder(), is_usable("embedding", self.size)
+        texts = (
+            spread(rows, "row_id")
+            .select("row_id", *batch.filters, tokens(text).alias("words"), embed(text).alias("embedding"))
+            .withColumn("words", F.array_distinct(batch.searched("words")))
         )
+        searches = batch.searches.withColumn("embedding", embed(F.array_join("terms", " "))).where(usable)
+        lists = searches.withColumn("wording", F.explode(F.lit(["same", "other"])))
+        key = ["search_id", "wording"]
+        scored = compare(texts.where(usable), lists, batch.filters, limit, _has_the_wording, key)
+        ranked = top_per_group(scored, key, best_first("cosine_similarity", "row_id"), limit, "hit_rank")
+        return ranked.select(*key, "hit_rank", "row_id", "cosine_similarity")
 
 
-def _half(parity: int) -> Column:
-    chosen = F.filter("sentences", lambda _, place: place % 2 == parity)
-    return F.array_distinct(tokens(F.array_join(chosen, " ")))
+def _words_by_half(texts: pa.Array, vocabulary: pa.Array) -> list[np.ndarray]:
+    """The known words of the first text's even sentences, those of its odd ones, and so on for each text."""
+    sentences = pc.split_pattern_regex(texts, r"[.!?\n][^\p{L}\p{N}]*")
+    text_of = pc.list_parent_indices(sentences).to_numpy()
+    half_of = 2 * text_of + (np.arange(len(text_of)) - np.searchsorted(text_of, text_of)) % 2
+    sentence_of, places = known_words(sentences.flatten(), vocabulary)
+    halves, places = distinct_pairs(half_of[sentence_of], places)
+    return np.split(places, np.searchsorted(halves, np.arange(1, 2 * len(texts))))
 
 
 def _leading_factors(meetings: np.ndarray, size: int) -> np.ndarray:
@@ -105,14 +110,6 @@ def _leading_factors(meetings: np.ndarray, size: int) -> np.ndarray:
     return np.pad(factors, [(0, 0), (0, size - factors.shape[1])])
 
 
-def _by_wording(candidates: Candidates, same: bool) -> Candidates:
-    def for_batch(batch: pa.RecordBatch) -> Callable[[dict], np.ndarray]:
-        passes = candidates(batch)
-
-        @cache
-        def holds(term: str) -> np.ndarray:
-            return np.bincount(term_positions(batch["terms"], pa.array([term]))[0], minlength=len(batch)) > 0
-
-        return lambda search: passes(search) & (np.logical_and.reduce([holds(t) for t in search["terms"]]) == same)
-
-    return for_batch
+def _has_the_wording(texts: pa.RecordBatch, search: dict) -> np.ndarray:
+    has_all_words = np.logical_and.reduce([rows_holding(texts["words"], term) for term in search["terms"]])
+    return has_all_words == (search["wording"] == "same")

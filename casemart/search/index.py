@@ -38,7 +38,7 @@ class SearchIndex:
         self.attributes = tuple(attributes)
         stored = f"row_id bigint, {text_columns([*attributes, text])}"
         self._documents = Table(spark, f"{path}/documents", stored, "segment")
-        self._lists = Table(spark, f"{path}/postings", list_schema(attributes), "segment", _SHORT_PAGES)
+        self._lists = Table(spark, f"{path}/postings", list_schema(attributes), "segment", ["term"], _SHORT_PAGES)
 
     def segments(self) -> list[int]:
         """The searchable segments: those whose documents and postings are both stored."""
@@ -52,6 +52,8 @@ class SearchIndex:
         """Index further rows. Segments go in ascending order; one that is already there is skipped."""
         if all(stored < segment for stored in self.segments()):
             self._write(rows, segment, replace=False)
+            for table in self.tables():
+                table.pack()
 
     def postings(self, terms: Sequence[str] | None = None) -> Postings:
         """The stored postings of ``terms``, or of all terms."""
@@ -73,8 +75,12 @@ class SearchIndex:
             raise ValueError(f"The index does not store {sorted(unknown)}.")
         return fetch_documents(hits, self._documents.read().select(*DOCUMENT_KEY, *columns)) if columns else hits
 
+    def tables(self) -> list[Table]:
+        """The stored tables, for housekeeping."""
+        return [self._lists, self._documents]
+
     def _write(self, rows: DataFrame, segment: int, replace: bool) -> None:
-        lists = invert(rows, self.text, self.attributes).sortWithinPartitions("term")
+        lists = invert(rows, self.text, self.attributes)
         run_together(
             self.spark,
             lambda: self._lists.put(lists, segment, replace),

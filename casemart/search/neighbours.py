@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.batches import best_matches, unit_vectors
+from casemart.functions.hashing import DIGEST, digest
 from casemart.operators.lookup import lookup
 from casemart.operators.ordering import top_per_group
 from casemart.runtime import materialize, run_together
@@ -26,11 +27,11 @@ def nearest_neighbours(vectors: DataFrame, label: str, count: int = 5, recall: f
     in the column ``label``. Of many rows with one vector only the first ``count + 1`` are searched; each further
     copy takes its neighbours from those, and no row could be nearer.
     """
-    rows = materialize(vectors.select("row_id", F.col(label).alias("label"), "embedding"))
-    kept = materialize(top_per_group(rows, ["embedding"], ["row_id"], count + 1, "copy_no"))
+    rows = materialize(vectors.select("row_id", F.col(label).alias("label"), "embedding", *digest("embedding")))
+    kept = materialize(top_per_group(rows, DIGEST, ["row_id"], count + 1, "copy_no"))
     searched, copied = run_together(
         rows.sparkSession,
-        lambda: _search_cells(kept.drop("copy_no"), count, recall),
+        lambda: _search_cells(kept.drop("copy_no", *DIGEST), count, recall),
         lambda: _further_copies(rows, kept, count),
     )
     return searched.unionByName(copied).select("row_id", "similar_rank", "similar_row_id", "cosine_similarity", "same_label")
@@ -98,18 +99,11 @@ def _best_pairs(seekers: pa.Table, residents: pa.Table, count: int) -> pa.Table:
 
 
 def _further_copies(rows: DataFrame, kept: DataFrame, count: int) -> DataFrame:
-    last_kept = kept.where(F.col("copy_no") == count + 1).select("embedding", F.col("row_id").alias("last_kept"))
-    twins = kept.where(F.col("copy_no") <= count).join(last_kept, "embedding").select(
-        "embedding",
-        "last_kept",
-        F.col("copy_no").alias("similar_rank"),
-        F.col("row_id").alias("similar_row_id"),
-        F.col("label").alias("similar_label"),
+    last = kept.where(F.col("copy_no") == count + 1).selectExpr(*DIGEST, "row_id AS last_kept")
+    first = kept.where(F.col("copy_no") <= count).selectExpr(
+        *DIGEST, "copy_no AS similar_rank", "row_id AS similar_row_id", "label AS similar_label"
     )
-    return (
-        lookup(rows, materialize(twins), ["embedding"])
-        .where("row_id > last_kept")
-        .selectExpr(
-            "row_id", "similar_rank", "similar_row_id", "1D AS cosine_similarity", "label = similar_label AS same_label"
-        )
+    further = lookup(rows.drop("embedding"), materialize(first.join(last, DIGEST)), DIGEST).where("row_id > last_kept")
+    return further.selectExpr(
+        "row_id", "similar_rank", "similar_row_id", "1D AS cosine_similarity", "label = similar_label AS same_label"
     )

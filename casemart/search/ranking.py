@@ -69,17 +69,17 @@ def best_hits(scored: DataFrame, score: str, limit: int = 10) -> DataFrame:
     return top_per_group(scored, ["search_id"], best_first(score, *key), limit, "hit_rank")
 
 
-def hybrid_hits(scored: DataFrame, limit: int = 10) -> DataFrame:
-    """Each search's best matches by fusing their ranks under both scores of :func:`score_matches`."""
-    rankings = F.posexplode(F.array("text_match", "cosine_similarity")).alias("ranking", "score")
-    ranked = top_per_group(
-        scored.select("*", rankings),
-        ["search_id", "ranking"],
-        best_first("score", *DOCUMENT_KEY),
-        max(FUSION_DEPTH, limit),
-        "hit_rank",
-    )
-    return fuse(ranked.select(*scored.columns, "hit_rank"), limit)
+def hybrid_hits(scored: DataFrame, limit: int = 10, own_limit: str | None = None) -> DataFrame:
+    """Each search's best matches by fusing their ranks under both scores of :func:`score_matches`.
+
+    ``own_limit`` may name a column with each search's own limit, which is at most ``limit``.
+    """
+    wanted = F.col(own_limit) if own_limit else F.lit(limit)
+    rankings = scored.select("*", F.posexplode(F.array("text_match", "cosine_similarity")).alias("ranking", "score"))
+    order = best_first("score", *DOCUMENT_KEY)
+    ranked = top_per_group(rankings, ["search_id", "ranking"], order, max(FUSION_DEPTH, limit), "hit_rank")
+    counted = ranked.where(F.col("hit_rank") <= F.greatest(wanted, F.lit(FUSION_DEPTH)))
+    return fuse(counted.select(*scored.columns, "hit_rank"), limit).where(F.col("hit_rank") <= wanted)
 
 
 def fuse(ranked: DataFrame, limit: int = 10) -> DataFrame:

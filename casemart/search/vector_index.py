@@ -5,19 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.membership import one_of
-from casemart.functions.vectors import cosine
 from casemart.model import text_columns
-from casemart.operators.lookup import lookup
-from casemart.runtime import local_rows, materialize, run_together
-from casemart.search.batch import passes_filters
+from casemart.runtime import checkpoint, local_rows, materialize, run_together
 from casemart.search.cells import Cells
 from casemart.search.index import FILTER_ATTRIBUTES
-from casemart.search.ranking import best_hits
-from casemart.search.vectors import compare, passing_filters
+from casemart.search.vectors import compare, nearest_rows
 from casemart.sources.tables import Table
 
 # The index is tuned to find this share of the ten nearest neighbours of its own vectors. Searches then look
@@ -74,21 +71,17 @@ class VectorIndex:
         filters = dict(filters or {})
         if unknown := set(filters) - set(self.attributes):
             raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {self.attributes}.")
-        asked = searches.select("search_id", *filters.values(), F.col("embedding").alias("wanted"))
-        opened = materialize(self._cells_to_open(searches, filters, limit).join(asked, "search_id"))
-        cells = [cell for (cell,) in opened.select("cell").distinct().collect()]
+        opened = self._cells_to_open(searches, filters, limit).groupBy("search_id").agg(F.collect_list("cell").alias("cells"))
+        probing = checkpoint(searches.join(opened, "search_id"))
+        cells = [cell for (cell,) in probing.select(F.explode("cells")).distinct().collect()]
         stored = self._vectors.read().where(one_of("cell", cells))
-        scored = (
-            lookup(stored, opened, ["cell"])
-            .where(passes_filters(filters))
-            .withColumn("cosine_similarity", cosine("embedding", "wanted"))
-        )
-        return best_hits(scored, "cosine_similarity", limit).select("search_id", "hit_rank", "row_id", "cosine_similarity")
+        hits = nearest_rows(stored, probing, filters, limit, lambda rows, search: np.isin(rows["cell"], search["cells"]))
+        return hits.select("search_id", "hit_rank", "row_id", "cosine_similarity")
 
     def _cells_to_open(self, searches: DataFrame, filters: Mapping[str, str], limit: int) -> DataFrame:
         census = self._census.read().join(self._centres.read(), "cell")
         per_cell = (
-            compare(census, searches, passing_filters(filters))
+            compare(census, searches, filters)
             .groupBy("search_id", "cell", "rows_to_search")
             .agg(F.sum("num_rows").alias("num_rows"), F.max("cosine_similarity").alias("nearness"))
         )

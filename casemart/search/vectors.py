@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.batches import unit_vectors
-from casemart.functions.vectors import cosine, is_usable
+from casemart.batches import rows_holding, unit_vectors
+from casemart.functions.vectors import is_usable
 from casemart.operators.lookup import lookup
 from casemart.operators.ordering import SCORE_DECIMALS
 from casemart.runtime import collect_at_most, local_rows, materialize, union_all
@@ -23,59 +23,64 @@ from casemart.search.ranking import FUSION_DEPTH, best_hits, fuse
 # The searches that travel with the tasks of one scan. More searches take more scans.
 SEARCHES_PER_SCAN = 2_000
 
-# Given a batch of rows, a function from a search to the mask of the rows that are its candidates.
-Candidates = Callable[[pa.RecordBatch], Callable[[dict], np.ndarray]]
+# Narrows a search beyond its filters: from a batch of rows and the search's columns to a mask of those rows.
+Restriction = Callable[[pa.RecordBatch, dict], np.ndarray | bool]
 
 
-def passing_filters(filters: Mapping[str, str]) -> Candidates:
-    """Candidates are the rows whose attributes equal the search's non-null ``filters``, as in ``SearchBatch``."""
-
-    def for_batch(batch: pa.RecordBatch) -> Callable[[dict], np.ndarray]:
-        @cache
-        def equals(attribute: str, value: str) -> np.ndarray:
-            return np.asarray(pc.equal(batch[attribute], value).fill_null(False))
-
-        def mask(search: dict) -> np.ndarray:
-            tests = [equals(name, search[wanted]) for name, wanted in filters.items() if search[wanted] is not None]
-            return np.logical_and.reduce([np.ones(len(batch), bool), *tests])
-
-        return mask
-
-    return for_batch
-
-
-def nearest_rows(rows: DataFrame, searches: DataFrame, candidates: Candidates, limit: int = 10) -> DataFrame:
+def nearest_rows(
+    rows: DataFrame,
+    searches: DataFrame,
+    filters: Mapping[str, str],
+    limit: int = 10,
+    restriction: Restriction | None = None,
+) -> DataFrame:
     """Each search's ``limit`` candidates of highest ``cosine_similarity``, with ``hit_rank``; see :func:`compare`."""
-    return best_hits(compare(rows, searches, candidates, limit), "cosine_similarity", limit)
-
-
-def compare(rows: DataFrame, searches: DataFrame, candidates: Candidates, keep: int | None = None) -> DataFrame:
-    """The ``cosine_similarity`` of each search to each of its candidates. Both sides need a usable ``embedding``.
-
-    The rows stay where they are and are multiplied batch by batch with the matrix of searches. With ``keep``, only
-    that many best rows per search and batch leave a task, ties going to the lower ``row_id``.
+    return best_hits(compare(rows, searches, filters, limit, restriction), "cosine_similarity", limit)
+
+
+def compare(
+    rows: DataFrame,
+    searches: DataFrame,
+    filters: Mapping[str, str],
+    keep: int | None = None,
+    restriction: Restriction | None = None,
+    key: Sequence[str] = ("search_id",),
+) -> DataFrame:
+    """The ``cosine_similarity`` of each search to each row that passes its ``filters``, as in ``SearchBatch``.
+
+    Both sides need a usable ``embedding``. The rows stay where they are and are multiplied batch by batch with the
+    matrix of searches. With ``keep``, only that many best rows per search and batch leave a task, ties going to the
+    lower ``row_id``. The result has the rows' other columns and the searches' ``key``.
     """
     carried = rows.drop("embedding")
-    names, schema = carried.columns, f"{carried.schema.toDDL()}, search_id bigint, cosine_similarity double"
+    names = carried.columns
+    schema = f"{carried.schema.toDDL()}, {searches.select(*key).schema.toDDL()}, cosine_similarity double"
+
+    def compare_batch(batch: pa.RecordBatch, page: list[dict]) -> pa.RecordBatch:
+        @cache
+        def passing(attribute: str, wanted: str | None) -> np.ndarray | bool:
+            return wanted is None or np.asarray(pc.equal(batch[attribute], wanted).fill_null(False))
+
+        queries = unit_vectors(pa.array([search["embedding"] for search in page]))
+        picks, scores = [], []
+        for search, cosines in zip(page, queries @ unit_vectors(batch["embedding"]).T, strict=True):
+            mask = np.full(len(batch), restriction is None or restriction(batch, search))
+            for attribute, column in filters.items():
+                mask &= passing(attribute, search[column])
+            chosen = np.flatnonzero(mask)
+            if keep is not None and len(chosen) > keep:
+                chosen = chosen[_best(cosines[chosen], batch["row_id"].to_numpy()[chosen], keep)]
+            picks.append(chosen)
+            scores.append(cosines[chosen].clip(-1, 1))
+        found = batch.select(names).take(np.concatenate(picks))
+        for column in key:
+            found = found.append_column(column, np.repeat([search[column] for search in page], [*map(len, picks)]))
+        return found.append_column("cosine_similarity", np.concatenate(scores))
 
     def scan(page: list[dict]) -> DataFrame:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            queries = unit_vectors(pa.array([search["embedding"] for search in page]))
-            for batch in filter(len, batches):
-                mask = candidates(batch)
-                picks, ids, scores = [], [], []
-                for search, cosines in zip(page, queries @ unit_vectors(batch["embedding"]).T, strict=True):
-                    chosen = np.flatnonzero(mask(search))
-                    if keep is not None and len(chosen) > keep:
-                        chosen = chosen[_best(cosines[chosen], batch["row_id"].to_numpy()[chosen], keep)]
-                    picks.append(chosen)
-                    ids.append(np.full(len(chosen), search["search_id"]))
-                    scores.append(cosines[chosen].clip(-1, 1))
-                found = batch.select(names).take(np.concatenate(picks))
-                found = found.append_column("search_id", pa.array(np.concatenate(ids)))
-                yield found.append_column("cosine_similarity", pa.array(np.concatenate(scores)))
-
-        return rows.mapInArrow(multiply, schema) if page else local_rows(rows.sparkSession, [], schema)
+        if not page:
+            return local_rows(rows.sparkSession, [], schema)
+        return rows.mapInArrow(lambda batches: (compare_batch(batch, page) for batch in batches if len(batch)), schema)
 
     return union_all(scan(page) for page in _pages(searches))
 
@@ -86,18 +91,18 @@ def fused_hits(keyword_matches: DataFrame, vectors: DataFrame, batch: SearchBatc
     A row can be found by its vector alone, unless the search asks for all of its words: then only the keyword
     matches are candidates. A search without a usable embedding is ranked by keywords only.
     """
+
+    def has_the_words(rows: pa.RecordBatch, search: dict) -> np.ndarray | bool:
+        return not search["needs_all"] or rows_holding(rows["matched"], search["search_id"])
+
     depth = max(FUSION_DEPTH, limit)
     matches = materialize(keyword_matches.select("search_id", "row_id", "text_match"))
-    searches = batch.searches.where(is_usable("embedding"))
-    strict = searches.where("needs_all").select("search_id", F.col("embedding").alias("wanted"))
-    among_matches = lookup(matches, strict, ["search_id"]).join(vectors, "row_id")
-    similar = union_all(
-        [
-            compare(vectors, searches.where("NOT needs_all"), passing_filters(batch.filters), depth),
-            among_matches.select("search_id", "row_id", cosine("embedding", "wanted").alias("cosine_similarity")),
-        ]
-    )
-    rankings = [best_hits(matches, "text_match", depth), best_hits(similar, "cosine_similarity", depth)]
+    strict = lookup(matches, batch.searches.where("needs_all").select("search_id"), ["search_id"])
+    rows = vectors.join(strict.groupBy("row_id").agg(F.collect_list("search_id").alias("matched")), "row_id", "left")
+    rankings = [
+        best_hits(matches, "text_match", depth),
+        nearest_rows(rows, batch.searches.where(is_usable("embedding")), batch.filters, depth, has_the_words),
+    ]
     return fuse(union_all(ranking.select("search_id", "row_id", "hit_rank") for ranking in rankings), limit)
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Every load runs the same few hundred generated classes, more than the default cache keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default, a file stream starts one task per file merely to look the file up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

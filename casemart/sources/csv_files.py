@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.membership import one_of
 from casemart.model import REVIEW_FIELDS, text_columns
-from casemart.runtime import materialize, size_setting
+from casemart.runtime import materialize, size_setting, spread
 from casemart.sources.folders import literal_path
 
 # Field values that mean "missing", whether quoted or not.
@@ -28,6 +28,8 @@ NULL_TOKENS = ("NULL", "null", "")
 
 MALFORMED = "malformed_record"
 
+LARGE_CONTENT_BYTES = 4 << 20
+
 _RECORD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 _FILE_OPTIONS = {
     **_RECORD_OPTIONS,
@@ -124,9 +126,15 @@ def stream_csv(spark: SparkSession, folder: str, fields: Sequence[str] = REVIEW_
 
 
 def parse_csv(files: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
-    """The records of whole files given as rows of ``file_name`` and ``content``."""
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "record")
-    return _parse_records(files.select("file_name", records).where("position > 0"), fields)
+    """The records of whole files given as rows of ``file_name`` and ``content``.
+
+    A very large file is only cut into records where it lies; those are dealt out over the tasks to be parsed.
+    """
+    is_large = F.octet_length("content") > LARGE_CONTENT_BYTES
+    cut = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "record")
+    small = spread(files.where(~is_large)).select("file_name", cut)
+    large = files.where(is_large).select("file_name", cut).repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return _parse_records(small.union(large).where("position > 0"), fields)
 
 
 def storable_name(file_name: str) -> str:

@@ -48,6 +48,7 @@ class KeyedTable:
             for name, combine in self.combine.items()
         }
         self._versions.put(changes.join(stored, self.key, "left").withColumns(combined), merge_no)
+        self._versions.pack()
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -2,9 +2,11 @@
 
 Every write goes to a new numbered folder, which counts only once Spark has put its ``_SUCCESS`` file there::
 
-    fact/000001-replace-0/    the table starts over, with part 0
-    fact/000002-put-1/        part 1; the write died, so it is ignored
-    fact/000003-put-1/        part 1
+    fact/000001-replace-0/     the table starts over, with part 0
+    fact/000002-put-1/         part 1; the write died, so it is ignored
+    fact/000003-put-1/         part 1
+    fact/000004-put-2/         part 2
+    fact/000005-put-1-to-2/    parts 1 and 2 again, packed together
 
 So a reader never sees half a write, a job can read a table while it replaces it, and a retry cannot double
 rows. Nothing is ever deleted; :meth:`Table.unused_folders` lists what a retention job may remove. A table has
@@ -14,8 +16,9 @@ one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,20 +27,25 @@ from pyspark.sql.types import IntegerType, StructType
 from casemart.runtime import local_rows
 from casemart.sources.folders import Folder, literal_path
 
-_FOLDER_NAME = re.compile(r"(\d+)-(replace|put)-(-?\d+)")
+# Streams pack their small parts together once there are this many.
+PARTS_PER_PACK = 32
+
+_FOLDER_NAME = re.compile(r"(\d+)-(replace|put)-(\d+)(?:-to-(\d+))?")
 
 
 class _Write(NamedTuple):
     number: int
     replaces: bool
-    part: int
+    first: int
+    last: int
     path: str
 
 
 class Table:
-    """A table with a declared schema, made of numbered parts: one per load, or per batch of a stream.
+    """A table with a declared schema, made of parts numbered from 0: one per load, or per batch of a stream.
 
-    If ``part_column`` is given, every row also stores the number of the part that brought it.
+    If ``part_column`` is given, every row also stores the number of the part that brought it. Each file is sorted
+    by the columns ``sort_by``.
     """
 
     def __init__(
@@ -46,14 +54,16 @@ class Table:
         path: str,
         schema: str | StructType,
         part_column: str | None = None,
+        sort_by: Sequence[str] = (),
         write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.part_column = part_column
         self._declared = schema
-        self._last_scan: tuple[list[str], DataFrame | None] = [], None
+        self._sort_by = sort_by
         self._write_options = {**(write_options or {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        self._last_scan: tuple[list[str], DataFrame | None] = [], None
 
     @cached_property
     def schema(self) -> StructType:
@@ -63,69 +73,92 @@ class Table:
 
     def parts(self) -> list[int]:
         """The numbers of the completely written parts, ascending."""
-        return sorted(self._live_folders())
+        return sorted(self._live())
 
     def reaches(self, part: int) -> bool:
         """Whether ``part`` or a later one is stored. Jobs that write parts in order skip such a part."""
-        return any(stored >= part for stored in self.parts())
+        return any(stored >= part for stored in self._live())
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or only its parts up to ``through``. Later writes do not change the result."""
-        live = self._live_folders()
-        return self._scan([path for part, path in live.items() if through is None or part <= through])
+        return self._scan(self._live().values()) if through is None else self._read_between(0, through)
 
     def read_part(self, part: int) -> DataFrame:
         """The rows of one part; none if it is not stored."""
-        return self._scan([path for stored, path in self._live_folders().items() if stored == part])
+        return self._read_between(part, part)
 
-    def read_as_of(self, part: int | None) -> DataFrame:
-        """The table as it was before its latest writes of parts after ``part``, even if those replaced it."""
+    def read_before(self, part: int) -> DataFrame:
+        """The table as it was before ``part`` and later ones were written, even if those replaced it."""
         writes = self._writes("*/_SUCCESS")
-        while writes and part is not None and writes[-1].part > part:
+        while writes and writes[-1].last >= part:
             writes.pop()
-        return self._scan(list(_replay(writes).values()))
+        return self._scan(_replay(writes).values())
 
     def put(self, rows: DataFrame, part: int, replace: bool = False) -> None:
         """Store ``rows`` as ``part``, instead of what it held. With ``replace``, the other parts go too.
 
         Columns are picked by name and cast to the declared types; a missing one is an error.
         """
-        number = 1 + max((write.number for write in self._writes("*")), default=0)
+        if part < 0:
+            raise ValueError(f"Parts are numbered from 0, not {part}.")
+        packs = [] if replace else [write for write in self._live().values() if write.first < write.last]
+        if any(pack.first <= part <= pack.last for pack in packs):
+            raise ValueError(f"Part {part} of {self.path} is packed with others and cannot be rewritten alone.")
         columns = [
             f"CAST({int(part) if field.name == self.part_column else f'`{field.name}`'}"
             f" AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
         ]
-        writer = rows.selectExpr(*columns).write.options(**self._write_options)
-        writer.parquet(f"{self._folder.path}/{number:06d}-{'replace' if replace else 'put'}-{part}")
+        self._write(rows.selectExpr(*columns), f"{'replace' if replace else 'put'}-{part}")
 
     def replace(self, rows: DataFrame, part: int = 0) -> None:
         """Create the table, or replace all that it holds, with ``rows``."""
         self.put(rows, part, replace=True)
 
+    def pack(self) -> None:
+        """If many parts have been added since the first or the last pack, rewrite them as well-sized files.
+
+        A table without a ``part_column`` could not tell its parts apart afterwards, and is left as it is.
+        """
+        added = [write for _, write in sorted(self._live().items())][1:]
+        loose = list(takewhile(lambda write: write.first == write.last, reversed(added)))
+        if self.part_column and len(loose) >= PARTS_PER_PACK:
+            self._write(self._scan(loose).hint("rebalance"), f"put-{loose[-1].first}-to-{loose[0].last}")
+
     def unused_folders(self) -> list[str]:
         """The folders of superseded and failed writes. A write that may still be running is not listed."""
-        live = set(self._live_folders().values())
-        writes = self._writes("*")
-        newest = max((write.number for write in writes if write.path in live), default=0)
-        return [write.path for write in writes if write.number < newest and write.path not in live]
+        live = set(self._live().values())
+        newest = max((write.number for write in live), default=0)
+        return [write.path for write in self._writes("*") if write.number < newest and write not in live]
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _live_folders(self) -> dict[int, str]:
+    def _live(self) -> dict[int, _Write]:
         return _replay(self._writes("*/_SUCCESS"))
 
     def _writes(self, pattern: str) -> list[_Write]:
         names = (_FOLDER_NAME.fullmatch(found.split("/")[0]) for found in self._folder.find(pattern))
         return sorted(
-            _Write(int(name[1]), name[2] == "replace", int(name[3]), f"{self._folder.path}/{name[0]}")
-            for name in names
-            if name
+            _Write(int(n[1]), n[2] == "replace", int(n[3]), int(n[4] or n[3]), f"{self._folder.path}/{n[0]}")
+            for n in names
+            if n
         )
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _write(self, rows: DataFrame, label: str) -> None:
+        number = 1 + max((write.number for write in self._writes("*")), default=0)
+        ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+        ordered.write.options(**self._write_options).parquet(f"{self._folder.path}/{number:06d}-{label}")
+
+    def _read_between(self, first: int, last: int) -> DataFrame:
+        writes = [write for write in self._live().values() if write.first <= last and write.last >= first]
+        if all(first <= write.first and write.last <= last for write in writes):
+            return self._scan(writes)
+        return self._scan(writes).where(f"`{self.part_column}` BETWEEN {first} AND {last}")
+
+    def _scan(self, writes: Iterable[_Write]) -> DataFrame:
+        paths = sorted({write.path for write in writes})
         if not paths:
             return local_rows(self.spark, [], self.schema)
         # A finished folder never changes, so the same folders need not be listed again.
@@ -143,10 +176,11 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _replay(writes: list[_Write]) -> dict[int, str]:
-    live: dict[int, str] = {}
+def _replay(writes: list[_Write]) -> dict[int, _Write]:
+    """The write that holds each part, after all of ``writes``."""
+    live: dict[int, _Write] = {}
     for write in writes:
         if write.replaces:
             live.clear()
-        live[write.part] = write.path
+        live.update(dict.fromkeys(range(write.first, write.last + 1), write))
     return live

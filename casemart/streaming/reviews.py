@@ -2,41 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from casemart.operators.enrichment import Enricher, enrich_missing
-from casemart.runtime import spread
+from casemart.operators.enrichment import Enricher, enrich_missing, with_pending_enrichment
+from casemart.runtime import local_rows, spread
 from casemart.search.batch import SearchBatch
 from casemart.search.index import SearchIndex
 from casemart.sources.tables import Table
 from casemart.streaming.triggers import DEFAULT_FRESHNESS, start
 
-ALERT_SCHEMA = "search_id bigint, row_id bigint, reference_id string, matched_terms int"
 
+class StreamedTable:
+    """A table under ``path`` to which ``transform`` of each batch of ``reviews`` is appended exactly once."""
 
-def start_enrichment(
-    reviews: DataFrame, enricher: Enricher, table: Table, checkpoint: str, freshness: str | None = DEFAULT_FRESHNESS
-) -> StreamingQuery:
-    """Append each arriving review to ``table`` exactly once, with its sentiment and summary."""
+    def __init__(self, reviews: DataFrame, transform: Callable[[DataFrame], DataFrame], schema: str, path: str):
+        self._reviews = reviews
+        self._transform = transform
+        self._table = Table(reviews.sparkSession, f"{path}/rows", schema, "batch_no")
+        self._checkpoint = f"{path}/checkpoint"
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        if not table.reaches(batch_no):
-            table.put(enrich_missing(spread(batch, "row_id"), enricher), batch_no)
+    def start(self, freshness: str | None = DEFAULT_FRESHNESS) -> StreamingQuery:
+        """Follow the stream from where an earlier run stopped."""
+        return start(self._reviews.writeStream.foreachBatch(self._append), self._checkpoint, freshness)
 
-    return start(reviews.writeStream.foreachBatch(store), checkpoint, freshness)
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._table.read().drop("batch_no")
 
+    def _append(self, batch: DataFrame, batch_no: int) -> None:
+        if not self._table.reaches(batch_no):
+            self._table.put(self._transform(spread(batch, "row_id")), batch_no)
+            self._table.pack()
 
-def start_alerts(
-    reviews: DataFrame, searches: SearchBatch, table: Table, checkpoint: str, freshness: str | None = DEFAULT_FRESHNESS
-) -> StreamingQuery:
-    """Append one alert to ``table``, which has :data:`ALERT_SCHEMA`, per arriving review and search it matches."""
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        if not table.reaches(batch_no):
-            table.put(searches.matches(spread(batch, "row_id")), batch_no)
+def enriched_reviews(reviews: DataFrame, enricher: Enricher, path: str) -> StreamedTable:
+    """Each arriving review with its sentiment and summary."""
+    schema = with_pending_enrichment(reviews).schema.toDDL()
+    return StreamedTable(reviews, lambda batch: enrich_missing(batch, enricher), schema, path)
 
-    return start(reviews.writeStream.foreachBatch(store), checkpoint, freshness)
+
+def search_alerts(reviews: DataFrame, searches: SearchBatch, path: str) -> StreamedTable:
+    """One alert per arriving review and search that it matches."""
+    schema = "search_id bigint, row_id bigint, reference_id string, matched_terms int"
+    needed = reviews.select("row_id", "reference_id", *searches.filters, "findings")
+    return StreamedTable(needed, searches.matches, schema, path)
 
 
 def start_index_refresh(
@@ -48,6 +60,12 @@ def start_index_refresh(
     """
     if not index.segments():
         raise ValueError("Build the index before streaming into it.")
-    first_segment = index.segments()[0] + 1
-    writer = reviews.writeStream.foreachBatch(lambda batch, batch_no: index.add(batch, first_segment + batch_no))
+    # The checkpoint remembers where the index stood when the stream first started.
+    origin = Table(index.spark, f"{checkpoint}/origin", "first_segment int")
+    if not origin.parts():
+        origin.replace(local_rows(index.spark, [(index.segments()[-1] + 1,)], origin.schema))
+    (first_segment,) = origin.read().first()
+
+    needed = reviews.select("row_id", *index.attributes, index.text)
+    writer = needed.writeStream.foreachBatch(lambda batch, batch_no: index.add(batch, first_segment + batch_no))
     return start(writer, checkpoint, freshness)

@@ -28,7 +28,7 @@ class LiveOutcomeCounts:
         self.keys = list(report.keys)
         self._checkpoint = f"{path}/checkpoint"
         counts = f"{report.key_schema}, num_reviews bigint"
-        self._ledger = Table(spark, f"{path}/ledger", f"reference_id string, load_no int, {counts}")
+        self._ledger = Table(spark, f"{path}/ledger", f"reference_id string, load_no int, {counts}", "step")
         self._report = KeyedTable(spark, f"{path}/report", counts, self.keys, {"num_reviews": add})
 
     def seed(self, reviews: DataFrame) -> None:
@@ -50,6 +50,7 @@ class LiveOutcomeCounts:
             self._ledger.put(self._entries(reviews), step)
         changes = self._ledger.read_part(step).groupBy(*self.keys).agg(F.sum("num_reviews").alias("num_reviews"))
         self._report.merge(changes, step)
+        self._ledger.pack()
 
     def _entries(self, reviews: DataFrame) -> DataFrame:
         entry = ["reference_id", "load_no", *self.keys]

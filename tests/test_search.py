@@ -6,13 +6,14 @@ import pytest
 
 from casemart.queries import searches, vectors
 from casemart.queries.common_sql import HISTORY
-from casemart.queries.searches_sql import MATCHES, PASSES_FILTERS, SAVED, fusion_share, rank
+from casemart.queries.searches_sql import MATCHES, PASSES_FILTERS, SAVED, SEARCH_REQUEST_CHECK, fusion_share, rank
 from casemart.runtime import local_rows
 from casemart.search import index as index_module
 from casemart.search.batch import SAVED_FILTERS, SearchBatch
 from casemart.search.concepts import ConceptSpace
 from casemart.search.index import SearchIndex
 from casemart.search.ranking import score_matches, search
+from casemart.search.service import answer_requests
 from casemart.sources.datasets import read_dataset, read_history
 from tests.support import assert_same_rows, data_folder, make_reviews, rows_of, run_sql
 
@@ -85,6 +86,41 @@ def test_packed_responses_hold_the_best_hits_unchanged(spark, folder):
     assert_same_rows(unpacked, run_sql(sql, folder).fetchall())
 
 
+def test_each_request_is_answered_as_if_it_came_alone(spark, index):
+    requests = [
+        {"query": "heart surgery", "columns": ["Diagnosis_Category"], "limit": 150},
+        {"query": "heart surgery", "filter": {"@eq": {"Report_Year": "2016"}}, "limit": 3},
+        {"query": "heart surgery noted", "columns": []},
+        {"query": "unknown"},
+        {"query": "heart", "limit": 0},
+    ]
+    asked = local_rows(spark, enumerate(map(json.dumps, requests)), "search_id bigint, request_json string")
+    answers = [json.loads(row.response_json) for row in sorted(answer_requests(index, asked).collect())]
+
+    def shown(answer: dict) -> list:
+        return [tuple(value for name, value in hit.items() if name != "@scores") for hit in answer["results"]]
+
+    def alone(query: str, columns: list, **options) -> list:
+        return search(index, query, columns, **options).orderBy("hit_rank").select("row_id", *columns).collect()
+
+    assert shown(answers[0]) == alone("heart surgery", ["diagnosis_category"], limit=150)
+    assert shown(answers[1]) == alone("heart surgery", ["findings"], filters={"report_year": "2016"}, limit=3)
+    assert shown(answers[2]) == alone("heart surgery noted", [])
+    assert answers[3:] == [{"results": []}, {"error": "bad_limit"}]
+
+
+def test_the_most_frequent_requests_get_answers(spark, folder):
+    sql = f"""
+    SELECT request_json, count(*), status, max_hits
+    FROM (SELECT DISTINCT * FROM search_calls) JOIN ({SEARCH_REQUEST_CHECK}) USING (call_id)
+    GROUP BY ALL ORDER BY count(*) DESC, min(call_id) LIMIT 20"""
+    limits = {row[:3]: row[3] or 0 for row in run_sql(sql, folder).fetchall()}
+    answers = searches.search_popular_answers(spark, folder).collect()
+    assert_same_rows([row[:3] for row in answers], limits)
+    assert all(len(json.loads(row.response_json).get("results", [])) == row.num_hits <= limits[row[:3]] for row in answers)
+    assert not answers or any(row.num_hits for row in answers)
+
+
 def test_concept_search_finds_a_wording_that_never_meets_the_querys(spark, tmp_path):
     # Made-up findings in which each condition has two names and its own specialists and treatments.
     conditions = [

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batching and the crashes in between."""
 
 from collections.abc import Callable
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,22 +12,24 @@ from casemart.queries import streams_sql
 from casemart.queries.inputs import saved_searches
 from casemart.queries.searches import history_index
 from casemart.search.index import SearchIndex
+from casemart.sources import tables
 from casemart.sources.datasets import SCHEMAS, read_dataset, read_history
-from casemart.sources.tables import Table
 from casemart.streaming.ingest import start_ingest
-from casemart.streaming.reviews import ALERT_SCHEMA, start_alerts, start_enrichment, start_index_refresh
+from casemart.streaming.reviews import enriched_reviews, search_alerts, start_index_refresh
 from casemart.streaming.totals import ArrivalMonitor, LiveOutcomeCounts
 from tests.support import DELTA_CSV, HISTORY_CSV, assert_matches_sql, interrupt_write, rows_of
 
 # The later load comes first, and each load is torn over two arrivals.
 ARRIVALS = ["load_no = 7 AND row_id < 60", "load_no = 2 AND row_id < 60", "row_id >= 60"]
+ENRICHED_COLUMNS = ["row_id", "load_no", "reference_id", "sentiment", "summary"]
 
 
 @pytest.fixture
-def feed(spark, odd_folder, tmp_path) -> Callable:
+def feed(spark, odd_folder, tmp_path, monkeypatch) -> Callable:
     """Run a stream over the arrivals. Each but the first crashes once, just after writing to ``crash_at``."""
+    monkeypatch.setattr(tables, "PARTS_PER_PACK", 2)
 
-    def run(start: Callable[[DataFrame], StreamingQuery], crash_at: str) -> None:
+    def run(start: Callable[[DataFrame], StreamingQuery], crash_at: str) -> DataFrame:
         inbox = str(tmp_path / "inbox")
         for number, arrival in enumerate(ARRIVALS):
             read_dataset(spark, odd_folder, "review_deltas").where(arrival).write.mode("append").parquet(inbox)
@@ -35,25 +38,26 @@ def feed(spark, odd_folder, tmp_path) -> Callable:
                 with interrupt_write(crash_at, after=True), pytest.raises(StreamingQueryException, match="Interrupted"):
                     start(stream).awaitTermination()
             start(stream).awaitTermination()
+        return stream
 
     return run
 
 
-def test_each_review_is_enriched_once(spark, feed, word_list, odd_folder, tmp_path):
-    schema = "row_id bigint, load_no int, reference_id string, sentiment double, summary string"
-    table = Table(spark, f"{tmp_path}/enriched", schema)
-    feed(lambda stream: start_enrichment(stream, word_list, table, f"{tmp_path}/checkpoint", None), "enriched")
-    assert_matches_sql(table.read(), streams_sql.STREAM_ENRICH, odd_folder)
+def test_each_review_is_enriched_once(feed, word_list, odd_folder, tmp_path):
+    enriched = partial(enriched_reviews, enricher=word_list, path=f"{tmp_path}/enriched")
+    stream = feed(lambda stream: enriched(stream).start(None), "rows")
+    assert_matches_sql(enriched(stream).read().select(*ENRICHED_COLUMNS), streams_sql.STREAM_ENRICH, odd_folder)
 
 
 def test_no_alert_is_repeated(spark, feed, odd_folder, tmp_path):
-    table, searches = Table(spark, f"{tmp_path}/alerts", ALERT_SCHEMA), saved_searches(spark, odd_folder)
-    feed(lambda stream: start_alerts(stream, searches, table, f"{tmp_path}/checkpoint", None), "alerts")
-    assert_matches_sql(table.read(), streams_sql.STREAM_SEARCH_ALERTS, odd_folder)
+    alerts = partial(search_alerts, searches=saved_searches(spark, odd_folder), path=f"{tmp_path}/alerts")
+    stream = feed(lambda stream: alerts(stream).start(None), "rows")
+    assert_matches_sql(alerts(stream).read(), streams_sql.STREAM_SEARCH_ALERTS, odd_folder)
 
 
 def test_no_review_is_indexed_twice(spark, feed, odd_folder, tmp_path):
     index = history_index(spark, odd_folder)
+    index.add(read_history(spark, odd_folder).limit(0), 5)
     feed(lambda stream: start_index_refresh(stream, index, f"{tmp_path}/checkpoint", None), "postings")
     assert_matches_sql(index.vocabulary(), streams_sql.SEARCH_INDEX_REFRESH, odd_folder)
 

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from casemart.runtime import local_rows
+from casemart.sources import tables
 from casemart.sources.keyed_tables import KeyedTable
 from casemart.sources.tables import Table, replace_table
 from tests.support import rows_of
@@ -52,6 +53,18 @@ def test_a_failed_write_is_never_seen_and_nothing_is_deleted(spark, table):
     assert all(folder.exists() for folder in unused)
 
 
+def test_packed_parts_read_as_before_from_fewer_files(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_PACK", 3)
+    for part in range(5):
+        table.put(spark.range(part, part + 1, numPartitions=1), part)
+        table.pack()
+    assert table.parts() == [0, 1, 2, 3, 4] and len(table.read().inputFiles()) == 3
+    assert rows_of(table.read_part(2)) == [(2, 2)] and rows_of(table.read(through=1)) == [(0, 0), (1, 1)]
+    assert len(table.unused_folders()) == 3
+    with pytest.raises(ValueError, match="packed"):
+        table.put(spark.range(1), 2)
+
+
 def test_rows_must_have_the_declared_columns(spark, table):
     with pytest.raises(AnalysisException):
         table.put(spark.range(1).toDF("other"), 0)

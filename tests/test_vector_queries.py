@@ -102,7 +102,7 @@ def test_exact_search_gives_the_same_hits_in_several_scans(spark, as_if_large, m
     searches = frame(spark, random_rows(7)).toDF("search_id", "wanted_kind", "embedding")
 
     def hits() -> list:
-        found = exact.nearest_rows(rows, searches, exact.passing_filters({"kind": "wanted_kind"}), limit=3)
+        found = exact.nearest_rows(rows, searches, {"kind": "wanted_kind"}, limit=3)
         return rows_of(found, "search_id", "hit_rank", "row_id")
 
     in_one_scan = hits()
