@@ -66,10 +66,9 @@ def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
     return np.divmod(packed[np.diff(packed, prepend=-1) != 0], 1 << 32)
 
 
-def term_positions(column: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For a column of word lists: the row and the place in ``vocabulary`` of each word that has one."""
-    places = pc.index_in(pc.list_flatten(column), vocabulary).fill_null(-1).to_numpy()
-    return _row_of_elements(column)[places >= 0], places[places >= 0]
+def term_positions(lists: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """The place in ``vocabulary`` of every element of a column of lists. All of them must have one."""
+    return pc.index_in(pc.list_flatten(lists), vocabulary).to_numpy()
 
 
 def rows_holding(lists: pa.Array, value: str | int) -> np.ndarray:

@@ -6,6 +6,7 @@ the whole list at once. Spark turns either form into a hash set and pushes it do
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -31,4 +32,4 @@ def _literal(value: str | int) -> str:
     if not isinstance(value, str):
         return str(int(value))
     # Written as bytes, no text can break out of its quotes.
-    return f"'{value}'" if value.isalnum() else f"CAST(X'{value.encode().hex()}' AS STRING)"
+    return f"'{value}'" if re.fullmatch(r"[\w.-]*", value) else f"CAST(X'{value.encode().hex()}' AS STRING)"

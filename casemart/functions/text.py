@@ -98,4 +98,5 @@ def opening_and_closing(text: Column | str) -> Column:
 
 def condense(text: Column) -> Column:
     """The two-sentence summary, or the text itself in the rare case that joining them would lengthen it."""
-    return let(opening_and_closing(text), lambda short: F.when(F.length(short) <= F.length(text), short).otherwise(text))
+    summary = opening_and_closing(text)
+    return let(summary, lambda short: F.when(F.length(short) <= F.length(text), short).otherwise(text))

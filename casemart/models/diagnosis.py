@@ -46,17 +46,17 @@ class DiagnosisModel:
         counts = materialize(self._words(words, "label").groupBy(*_CLUE, "label").count())
 
         sizes = counts.where(F.col("term") == _ANY_TEXT)
-        total = sizes.agg(F.sum("count")).scalar()
+        shares = sizes.select("label", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("usual_share"))
         usual, with_word = F.col("usual_share"), F.sum("count").over(Window.partitionBy(*_CLUE))
         share = (F.col("count") + PRIOR_ROWS * usual) / (with_word + PRIOR_ROWS)
         clues = (
-            lookup(counts, sizes.select("label", (F.col("count") / total).alias("usual_share")), ["label"], spread_by="term")
+            lookup(counts, shares, ["label"], spread_by="term")
             .withColumn("strength", F.try_divide(share - usual, 1 - usual))
             .where((F.col("count") >= MIN_SUPPORT) & (F.col("strength") > MIN_STRENGTH))
             .select(*_CLUE, "label", (-F.log1p(-F.col("strength")) / _EVIDENCE_UNIT).alias("evidence"))
         )
-        most_frequent = sizes.orderBy(F.desc("count"), "label").limit(1).select(*_CLUE, "label", F.lit(0).alias("evidence"))
-        self._clues.replace(clues.unionByName(most_frequent))
+        most_frequent = sizes.orderBy(F.desc("count"), "label").limit(1)
+        self._clues.replace(clues.union(most_frequent.select(*_CLUE, "label", F.lit(0))))
 
     def suggest(self, rows: DataFrame) -> DataFrame:
         """Add the ``suggestion`` for each ``row_id``. It is null only without a text or without any training row."""

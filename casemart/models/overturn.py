@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.batches import sum_over_batches, term_positions
+from casemart.models.logistic import fit_coefficients
 from casemart.operators.lookup import lookup_all
 from casemart.operators.outcomes import overturn_rates
 from casemart.runtime import collect_at_most, local_rows, materialize
@@ -20,10 +19,6 @@ ATTRIBUTES = ("report_year", "diagnosis_category", "treatment_category", "review
 # The coefficients travel with every task, so a model with more of them is refused.
 MAX_COEFFICIENTS = 2_000_000
 
-# Fitting ends when a step changes no coefficient by more than this.
-TOLERANCE = 1e-4
-MAX_PASSES = 200
-
 _INTERCEPT = "(intercept)"
 
 
@@ -36,108 +31,57 @@ class OverturnModel:
 
     def __init__(self, spark: SparkSession, path: str, attributes: Sequence[str] = ATTRIBUTES):
         self.spark = spark
-        self.attributes = list(attributes)
-        self._table = Table(spark, path, "attribute string, attribute_value string, num_reviews bigint, coefficient double")
+        self._table = Table(spark, path, "term string, attribute string, num_reviews bigint, coefficient double")
+        # A term reads "attribute=value", or just "attribute" for a null.
+        self._terms = {name: F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in attributes}
 
     def fit(self, cleaned: DataFrame, max_coupled: int = 1_000) -> None:
         """Fit to the upheld and overturned ones of the ``cleaned`` reviews, and store the coefficients.
 
-        The reviews are scanned once, to count each combination of values. Newton's method then runs on those counts,
-        with the full curvature for the ``max_coupled`` most frequent values and its diagonal for the rare rest.
+        The reviews are scanned once, to count each combination of values; see :func:`fit_coefficients`.
         """
-        values = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in self.attributes]
         combinations = materialize(
-            overturn_rates(cleaned, *self.attributes).select(
-                F.array(F.lit(_INTERCEPT), *values).alias("terms"), "num_decided", "num_overturned"
-            )
+            overturn_rates(cleaned, *self._terms)
+            .select(F.array(F.lit(_INTERCEPT), *self._terms.values()), "num_decided", "num_overturned")
+            .toDF("terms", "trials", "successes")
         )
-        per_term = combinations.withColumn("term", F.explode("terms")).groupBy("term").sum("num_decided", "num_overturned")
-        counts = collect_at_most(per_term, MAX_COEFFICIENTS)
-        if counts is None:
-            raise ValueError(f"The attributes {self.attributes} have more than {MAX_COEFFICIENTS} values.")
-        counts.sort(key=lambda row: (row.term != _INTERCEPT, -row[1], row.term))
-
-        _, num_decided, num_overturned = counts[0] if counts else (None, 0, 0)
-        base_odds = np.log((num_overturned + 0.5) / (num_decided - num_overturned + 0.5))
-        model = [(_INTERCEPT, None, num_decided, base_odds)]
-        if 0 < num_overturned < num_decided:
-            names, has_value, values = zip(*(row.term.partition("=") for row in counts), strict=True)
-            measure = _objective(combinations, [row.term for row in counts], min(len(counts), max_coupled))
-            coefficients = _minimize(measure, np.unique(names, return_inverse=True)[1], base_odds)
-            model = [
-                (names[n], values[n] if has_value[n] else None, counts[n][1], coefficients[n]) for n in range(len(counts))
-            ]
+        counts = _term_counts(combinations)
+        _, decided, overturned = counts[0] if counts else (_INTERCEPT, 0, 0)
+        base_odds = math.log((overturned + 0.5) / (decided - overturned + 0.5))
+
+        model = [(_INTERCEPT, _INTERCEPT, decided, base_odds)]
+        if 0 < overturned < decided:
+            terms, num_reviews, _ = zip(*counts, strict=True)
+            attributes = [term.partition("=")[0] for term in terms]
+            coefficients = fit_coefficients(combinations, terms, attributes, base_odds, max_coupled)
+            model = zip(terms, attributes, num_reviews, coefficients, strict=True)
         self._table.replace(local_rows(self.spark, model, self._table.schema).coalesce(1))
 
     def odds_ratios(self) -> DataFrame:
         """By how much each attribute value multiplies the odds. There are none unless both outcomes occurred."""
         values = self._table.read().where(F.col("attribute") != _INTERCEPT)
-        return values.withColumn("odds_ratio", F.exp("coefficient")).drop("coefficient")
+        value = F.get(F.split("term", "=", 2), 1).alias("attribute_value")
+        return values.select("attribute", value, "num_reviews", F.exp("coefficient").alias("odds_ratio"))
 
     def predict(self, cleaned: DataFrame) -> DataFrame:
         """Add each review's ``overturn_probability``, which is never null."""
         model = self._table.read()
         log_odds = F.lit(model.where(F.col("attribute") == _INTERCEPT).first().coefficient)
-        keys, tables = {}, []
-        for name in self.attributes:
-            # Wrapped in an array, a null value finds its own coefficient.
-            keys[f"_{name}"] = F.array(F.col(name).cast("string"))
-            its_own = model.where(F.col("attribute") == name).select(F.array("attribute_value"), "coefficient")
+        tables = []
+        for name in self._terms:
+            its_own = model.where(F.col("attribute") == name).select("term", "coefficient")
             tables.append((its_own.toDF(f"_{name}", f"_{name}_effect"), [f"_{name}"]))
             log_odds += F.coalesce(f"_{name}_effect", F.lit(0.0))
-        with_effects = lookup_all(cleaned.withColumns(keys), tables, "left")
-        return with_effects.select(*cleaned.columns, (1 / (1 + F.exp(-log_odds))).alias("overturn_probability"))
-
-
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
-
-
-def _objective(combinations: DataFrame, terms: list[str], coupled: int) -> Objective:
-    """A function from coefficients to the penalized loss and the Newton step. Each call is one Spark pass."""
-    vocabulary, size = pa.array(terms), len(terms)
-    penalized = np.arange(size) > 0
-    borders = [1, 1 + size, 1 + 2 * size]
-
-    def measure(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            loss, slope, diagonal, block = np.split(total, borders)
-            columns = term_positions(batch["terms"], vocabulary)[1].reshape(len(batch), -1).T
-            decided, overturned = batch["num_decided"].to_numpy(), batch["num_overturned"].to_numpy()
-            log_odds = coefficients[columns].sum(axis=0)
-            chance = np.exp(-np.logaddexp(0, -log_odds))
-            curvature = decided * chance * (1 - chance)
-            loss += (decided * np.logaddexp(0, log_odds) - overturned * log_odds).sum()
-            for one in columns:
-                np.add.at(slope, one, decided * chance - overturned)
-                np.add.at(diagonal, one, curvature)
-                for other in columns:
-                    both = (one < coupled) & (other < coupled)
-                    np.add.at(block, one[both] * coupled + other[both], curvature[both])
-
-        loss, slope, diagonal, block = np.split(sum_over_batches(combinations, (borders[-1] + coupled**2,), add_batch), borders)
-        slope += coefficients * penalized
-        step = slope / (diagonal + 1)
-        step[:coupled] = np.linalg.solve(block.reshape(coupled, -1) + np.diag(penalized[:coupled]), slope[:coupled])
-        return loss[0] + (coefficients[penalized] ** 2).sum() / 2, -step
-
-    return measure
-
-
-def _minimize(measure: Objective, attribute_of: np.ndarray, intercept: float) -> np.ndarray:
-    def centred(coefficients: np.ndarray) -> np.ndarray:
-        # Moving an attribute's mean into the intercept changes no prediction and lowers the penalty.
-        means = np.bincount(attribute_of, coefficients) / np.bincount(attribute_of)
-        return np.r_[means.sum(), (coefficients - means[attribute_of])[1:]]
-
-    best = np.r_[intercept, np.zeros(len(attribute_of) - 1)]
-    best_loss, step = measure(best)
-    for _ in range(MAX_PASSES):
-        trial = centred(best + step)
-        if np.abs(trial - best).max() < TOLERANCE:
-            return trial
-        loss, next_step = measure(trial)
-        if loss <= best_loss * (1 + 1e-12):
-            best, best_loss, step = trial, loss, next_step
-        else:
-            step = step / 2
-    raise RuntimeError(f"The fit did not settle in {MAX_PASSES} passes.")
+        with_terms = cleaned.withColumns({f"_{name}": term for name, term in self._terms.items()})
+        probability = (1 / (1 + F.exp(-log_odds))).alias("overturn_probability")
+        return lookup_all(with_terms, tables, "left").select(*cleaned.columns, probability)
+
+
+def _term_counts(combinations: DataFrame) -> list[Row]:
+    """Each term with its trials and successes: the intercept, and then the others from the most frequent down."""
+    sums = [F.sum(name).alias(name) for name in ("trials", "successes")]
+    per_term = combinations.withColumn("term", F.explode("terms")).groupBy("term").agg(*sums)
+    counts = collect_at_most(per_term, MAX_COEFFICIENTS)
+    if counts is None:
+        raise ValueError(f"The attributes have more than {MAX_COEFFICIENTS} values.")
+    return sorted(counts, key=lambda row: (row.term != _INTERCEPT, -row.trials, row.term))

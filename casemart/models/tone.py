@@ -61,7 +61,8 @@ class ToneModel:
                 in_fold = design[batch["fold"].to_numpy() == fold]
                 total[fold] += in_fold.T @ in_fold
 
-        products = sum_over_batches(training.coalesce(1 + num_rows // _ROWS_PER_TASK), (FOLDS, width, width), add_products)
+        tasks = 1 + num_rows // _ROWS_PER_TASK
+        products = sum_over_batches(training.coalesce(tasks), (FOLDS, width, width), add_products)
         others = products.sum(axis=0) - products
         weights = np.linalg.solve(others[:, :-1, :-1] + RIDGE_PENALTY * np.eye(width - 1), others[:, :-1, -1:])
         rows = zip([*frequencies, None], weights[:, :, 0].T.tolist(), strict=True)

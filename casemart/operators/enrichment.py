@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.text import condense, damped_sentiment, is_negated, let, tokens, word_list_totals
 from casemart.operators.lookup import lookup
-from casemart.runtime import collect_at_most, materialize
+from casemart.runtime import collect_at_most, materialize, spread
 
 Enricher = Callable[[DataFrame, str], DataFrame]
 
@@ -77,9 +77,8 @@ class TextModel:
 
     def __call__(self, rows: DataFrame, text: str = "findings") -> DataFrame:
         status = F.when(F.col(text).isNull(), "no_text").when(F.col("error").isNull(), "ok").otherwise("failed")
-        return per_distinct_text(rows.drop("sentiment", "summary", "error"), text, self._ask).withColumn(
-            "status", status
-        )
+        answered = per_distinct_text(rows.drop("sentiment", "summary", "error"), text, self._ask)
+        return answered.withColumn("status", status)
 
     def _ask(self, texts: DataFrame) -> DataFrame:
         model = self.model
@@ -110,7 +109,7 @@ def per_distinct_text(rows: DataFrame, text: str, compute: Callable[[DataFrame],
     """
     keyed = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
     texts = keyed.where(F.col(text).isNotNull()).select("_digest", F.col(text).alias("_text")).distinct()
-    return lookup(keyed, materialize(compute(texts)), ["_digest"], "left").drop("_digest")
+    return lookup(keyed, materialize(compute(spread(texts, "_digest"))), ["_digest"], "left").drop("_digest")
 
 
 def with_pending_enrichment(rows: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def with_pending_enrichment(rows: DataFrame) -> DataFrame:
 def enrich_missing(rows: DataFrame, enricher: Enricher, text: str = "findings") -> DataFrame:
     """Compute both columns anew where ``sentiment`` is null. Other rows keep both, and the enricher skips them."""
     if "sentiment" not in rows.columns:
-        return enricher(rows, text).select(*[name for name in rows.columns if name != "summary"], "sentiment", "summary")
+        return enricher(rows, text).select(*rows.drop("summary").columns, "sentiment", "summary")
     pending = F.col("_kept.sentiment").isNull()
     masked = rows.withColumn("_kept", F.struct("sentiment", "summary")).withColumn(
         "_pending_text", F.when(pending, F.col(text))

@@ -95,7 +95,9 @@ def restated_years(facts: DataFrame) -> DataFrame:
 def table_growth(tables: Mapping[str, DataFrame], loads: Sequence[int]) -> DataFrame:
     """Per load and stored table, the ``added_rows`` (0 if none) and the ``total_rows`` through that load."""
     spark = next(iter(tables.values())).sparkSession
-    stored = [rows.select("load_no", F.lit(name).alias("table_name"), F.lit(1).alias("n")) for name, rows in tables.items()]
+    stored = [
+        rows.select("load_no", F.lit(name).alias("table_name"), F.lit(1).alias("n")) for name, rows in tables.items()
+    ]
     none = local_rows(spark, [(n, name, 0) for n in loads for name in tables], "load_no int, table_name string, n int")
     added = union_all([*stored, none]).groupBy("load_no", "table_name").agg(F.sum("n").alias("added_rows"))
     return added.withColumn("total_rows", F.sum("added_rows").over(Window.partitionBy("table_name").orderBy("load_no")))

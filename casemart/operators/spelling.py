@@ -20,7 +20,8 @@ def variant_groups(cleaned: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     ``proposed_spelling``: the most used of its group, the first in code point order on ties.
     """
     values = [F.struct(F.lit(name).alias("dimension"), F.col(c).alias("spelling")) for name, c in columns.items()]
-    counts = cleaned.select(F.inline(F.array(*values))).groupBy("dimension", "spelling").agg(F.count("*").alias("num_rows"))
+    stacked = cleaned.select(F.inline(F.array(*values)))
+    counts = stacked.groupBy("dimension", "spelling").agg(F.count("*").alias("num_rows"))
     spellings = materialize(counts.withColumn("node", F.monotonically_increasing_id()))
 
     linked = spellings.join(connected_components(_links(spellings)), "node", "left")

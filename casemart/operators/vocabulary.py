@@ -27,8 +27,8 @@ def frequent_terms(rows: DataFrame, text: str, max_terms: int, min_texts: int) -
             counts = np.bincount(distinct_pairs(row_of, word_ids)[1])
             yield pa.record_batch({"term": terms, "texts": np.append(counts, len(batch))})
 
-    texts = rows.select(F.lower(text).alias("text")).dropna()
-    counts = texts.mapInArrow(count_batches, "term string, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts"))
+    per_batch = rows.select(F.lower(text).alias("text")).dropna().mapInArrow(count_batches, "term string, texts bigint")
+    counts = per_batch.groupBy("term").agg(F.sum("texts").alias("texts"))
     top = dict(counts.orderBy(F.desc("texts"), "term").limit(max_terms + 1).collect())
     num_texts = top.pop(_EVERY_TEXT, 0)
     return {term: count for term, count in top.items() if count >= min_texts}, num_texts

@@ -84,7 +84,7 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, load_no: int, enricher: E
         raise ValueError(f"Load {load_no} comes too late: the warehouse has reached load {stored[-1]}.")
     if "file_name" not in rows.columns:
         rows = rows.withColumn("file_name", F.lit(None))
-    warehouse.raw.put(_enriched(rows, enricher), load_no)
+    warehouse.raw.put(_enriched(spread(rows, "row_id") if enricher else rows, enricher), load_no)
 
 
 def enrich_pending(table: Table, enricher: Enricher) -> list[int]:
@@ -95,7 +95,7 @@ def enrich_pending(table: Table, enricher: Enricher) -> list[int]:
     pending = table.read().where("sentiment IS NULL AND (findings IS NOT NULL OR summary IS NOT NULL)")
     loads = sorted(number for (number,) in pending.select(table.part_column).distinct().collect())
     for load_no in loads:
-        table.put(_enriched(table.read_part(load_no), enricher), load_no)
+        table.put(enrich_missing(spread(table.read_part(load_no), "row_id"), enricher), load_no)
     return loads
 
 
@@ -123,8 +123,10 @@ def _store_records(
     warehouse: Warehouse, records: DataFrame, load_no: int, enricher: Enricher | None, replace: bool = False
 ) -> None:
     """Put one load's sound CSV records into the raw table and its malformed ones into quarantine."""
-    sound = records.where(F.isnull(MALFORMED)).withColumn("row_id", F.monotonically_increasing_id())
-    contents = {warehouse.raw: _enriched(sound, enricher), warehouse.quarantine: records.where(F.isnotnull(MALFORMED))}
+    contents = {
+        warehouse.raw: _enriched(records.where(F.isnull(MALFORMED)), enricher),
+        warehouse.quarantine: records.where(F.isnotnull(MALFORMED)),
+    }
     writes = [
         partial(table.put, rows, load_no, replace)
         for table, rows in contents.items()
@@ -134,7 +136,7 @@ def _store_records(
 
 
 def _enriched(rows: DataFrame, enricher: Enricher | None) -> DataFrame:
-    return enrich_missing(spread(rows, "row_id"), enricher) if enricher else with_pending_enrichment(rows)
+    return enrich_missing(rows, enricher) if enricher else with_pending_enrichment(rows)
 
 
 def _name_rows(warehouse: Warehouse, names: Collection[str]) -> DataFrame:

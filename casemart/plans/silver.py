@@ -51,7 +51,8 @@ def add_load(warehouse: Warehouse, load_no: int, replace: bool = False) -> None:
         warehouse.rejects.put(rejected(screened), load_no, replace)
         return admitted(screened)
 
-    facts, _ = run_together(warehouse.spark, screen, lambda: extend_dimensions(warehouse, rows, load_no, replace=replace))
+    extend = partial(extend_dimensions, warehouse, rows, load_no, replace=replace)
+    facts, _ = run_together(warehouse.spark, screen, extend)
     warehouse.fact.put(attach_keys(facts, warehouse.members()), load_no, replace)
 
 
@@ -69,7 +70,7 @@ def extend_dimensions(
     starts_empty = replace or not any(warehouse.dimensions[dimension].parts() for dimension in due)
     added = new_members(clean_reviews(rows), due, None if starts_empty else warehouse.members(due))
     if replace:
-        added |= {dimension: local_rows(warehouse.spark, [], dimension.schema) for dimension in due if dimension not in added}
+        added |= {dimension: local_rows(warehouse.spark, [], dimension.schema) for dimension in due - added.keys()}
     writes = [
         partial(warehouse.dimensions[dimension].put, members, load_no, replace) for dimension, members in added.items()
     ]

@@ -16,7 +16,8 @@ _ENRICHMENT = "sentiment double, summary string"
 _FOREIGN_KEYS = ", ".join(f"{dimension.key} bigint" for dimension in DIMENSIONS)
 
 AUDIT_SCHEMA = (
-    "report string, rows_before bigint, reviews_before bigint, rows_after bigint, reviews_after bigint, fact_rows bigint"
+    "report string, rows_before bigint, reviews_before bigint,"
+    " rows_after bigint, reviews_after bigint, fact_rows bigint"
 )
 
 
@@ -59,9 +60,9 @@ class Warehouse:
 
     def star(self, *columns: str, through: int | None = None) -> DataFrame:
         """The named columns of the facts and their dimensions, now or as of the load ``through``."""
-        needed = [dimension for dimension, table in self.dimensions.items() if set(table.schema.names[1:-1]) & set(columns)]
-        from_dimensions = [name for name in columns if name not in self.fact.schema.names]
-        return resolve_keys(self.fact.read(through), self.members(needed, through), from_dimensions).select(*columns)
+        joined = set(columns) - set(self.fact.schema.names)
+        needed = [dimension for dimension, table in self.dimensions.items() if joined & set(table.schema.names)]
+        return resolve_keys(self.fact.read(through), self.members(needed, through), joined).select(*columns)
 
     def star_tables(self) -> dict[str, DataFrame]:
         """The rows of the raw table, the fact and the dimensions, by table name."""
@@ -70,9 +71,10 @@ class Warehouse:
 
     def tables(self) -> dict[str, Table]:
         """Every table outside the search index, by a name such as ``silver_fact``."""
-        tables = [self.files, self.quarantine, self.raw, *self.dimensions.values(), self.fact, self.rejects, self.checks]
-        tables += [*self.reports.values(), self.audits]
-        return {"_".join(table.path.split("/")[-2:]): table for table in tables}
+        bronze = [self.files, self.quarantine, self.raw]
+        silver = [*self.dimensions.values(), self.fact, self.rejects, self.checks]
+        gold = [*self.reports.values(), self.audits]
+        return {"_".join(table.path.split("/")[-2:]): table for table in bronze + silver + gold}
 
     def create_views(self) -> None:
         """Make the :meth:`tables`, as they are now, available to ``spark.sql`` as temporary views."""

@@ -56,7 +56,8 @@ FROM facts LEFT JOIN enrichment USING (findings)"""
 
 GOLD_LAYER_BUILD = f"""
 WITH {HISTORY}, {FACTS}, {SCORES}, {REPORTED}
-SELECT reported.* EXCLUDE (load_no, findings), {MEASURES} FROM reported LEFT JOIN scores USING (findings) GROUP BY ALL"""
+SELECT reported.* EXCLUDE (load_no, findings), {MEASURES}
+FROM reported LEFT JOIN scores USING (findings) GROUP BY ALL"""
 
 WAREHOUSE_FULL_BUILD = f"""
 WITH {uploaded("load_no = 0")}, {FACTS}, {MEMBERS}, {REPORTED}

@@ -15,7 +15,7 @@ from casemart.functions.text import tokens
 from casemart.functions.vectors import is_usable
 from casemart.operators.ordering import best_first, top_per_group
 from casemart.operators.vocabulary import frequent_terms
-from casemart.runtime import local_rows, spread
+from casemart.runtime import checkpoint, local_rows, materialize, spread
 from casemart.search.batch import SearchBatch
 from casemart.search.vectors import compare
 from casemart.sources.tables import Table
@@ -67,9 +67,7 @@ class ConceptSpace:
             sums = [np.bincount(text_of, factor[places], len(texts)) for factor in factors]
             return list_column(np.column_stack(sums).astype(np.float32))
 
-        # Otherwise Spark would embed each text again for a filter on the result.
-        embed_once = embed.asNondeterministic()
-        return lambda text: embed_once(F.lower(text))
+        return lambda text: embed(F.lower(text))
 
     def search(self, rows: DataFrame, batch: SearchBatch, text: str = "findings", limit: int = 10) -> DataFrame:
         """Each search's nearest rows within its filters, in two lists of ``limit`` that ``wording`` tells apart.
@@ -78,18 +76,27 @@ class ConceptSpace:
         which a keyword search misses and which the literal matches would otherwise crowd out.
         """
         embed, usable = self.embedder(), is_usable("embedding", self.size)
-        texts = (
+        texts = materialize(
             spread(rows, "row_id")
             .select("row_id", *batch.filters, tokens(text).alias("words"), embed(text).alias("embedding"))
             .withColumn("words", F.array_distinct(batch.searched("words")))
-        )
-        searches = batch.searches.withColumn("embedding", embed(F.array_join("terms", " "))).where(usable)
+        ).where(usable)
+        asked = checkpoint(batch.searches.withColumn("embedding", embed(F.array_join("terms", " "))))
+        searches = asked.where(usable).unionByName(self._placed_by_use(asked.where(~usable), texts, batch))
         lists = searches.withColumn("wording", F.explode(F.lit(["same", "other"])))
         key = ["search_id", "wording"]
-        scored = compare(texts.where(usable), lists, batch.filters, limit, _has_the_wording, key)
+        scored = compare(texts, lists, batch.filters, limit, _has_the_wording, key)
         ranked = top_per_group(scored, key, best_first("cosine_similarity", "row_id"), limit, "hit_rank")
         return ranked.select(*key, "hit_rank", "row_id", "cosine_similarity")
 
+    def _placed_by_use(self, searches: DataFrame, texts: DataFrame, batch: SearchBatch) -> DataFrame:
+        """A search whose words are all too rare to have a vector takes the mean of the texts that hold them."""
+        by_term = batch.by_term().join(searches, "search_id", "left_semi")
+        holding = batch.join_terms(texts.withColumn("term", F.explode("words")), by_term)
+        mean = F.expr(f"array({', '.join(f'float(avg(embedding[{n}]))' for n in range(self.size))})")
+        placed = searches.drop("embedding").join(holding.groupBy("search_id").agg(mean.alias("embedding")), "search_id")
+        return placed.where(is_usable("embedding", self.size))
+
 
 def _words_by_half(texts: pa.Array, vocabulary: pa.Array) -> list[np.ndarray]:
     """The known words of the first text's even sentences, those of its odd ones, and so on for each text."""

@@ -34,7 +34,7 @@ def nearest_neighbours(vectors: DataFrame, label: str, count: int = 5, recall: f
         lambda: _search_cells(kept.drop("copy_no", *DIGEST), count, recall),
         lambda: _further_copies(rows, kept, count),
     )
-    return searched.unionByName(copied).select("row_id", "similar_rank", "similar_row_id", "cosine_similarity", "same_label")
+    return copied.unionByName(searched)
 
 
 def _search_cells(rows: DataFrame, count: int, recall: float) -> DataFrame:
@@ -49,11 +49,8 @@ def _search_cells(rows: DataFrame, count: int, recall: float) -> DataFrame:
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_pairs(tile.filter(tile["seeks"]), tile.filter(tile["resides"]), count)
 
-    pairs = (
-        _tiles(visits)
-        .groupBy("cell", "seeker_block", "resident_block")
-        .applyInArrow(best_in_tile, "row_id bigint, similar_row_id bigint, cosine_similarity double, same_label boolean")
-    )
+    schema = "row_id bigint, similar_row_id bigint, cosine_similarity double, same_label boolean"
+    pairs = _tiles(visits).groupBy("cell", "seeker_block", "resident_block").applyInArrow(best_in_tile, schema)
     return top_per_group(pairs, ["row_id"], [F.desc("cosine_similarity"), "similar_row_id"], count, "similar_rank")
 
 

@@ -86,8 +86,9 @@ def fuse(ranked: DataFrame, limit: int = 10) -> DataFrame:
     """Merge stacked rankings into one by ``fused_score``. Rows equal in all but ``hit_rank`` are the same hit."""
     hit = [name for name in ranked.columns if name != "hit_rank"]
     # Each search has only a few ranked rows left, so one shuffle by search serves the sum and the final ranking.
-    fused = ranked.repartition("search_id").groupBy(*hit)
-    return best_hits(fused.agg(F.sum(1 / (FUSION_OFFSET + F.col("hit_rank"))).alias("fused_score")), "fused_score", limit)
+    per_hit = ranked.repartition("search_id").groupBy(*hit)
+    fused = per_hit.agg(F.sum(1 / (FUSION_OFFSET + F.col("hit_rank"))).alias("fused_score"))
+    return best_hits(fused, "fused_score", limit)
 
 
 def reorder_hits(hits: DataFrame, score: str, limit: int = 10) -> DataFrame:

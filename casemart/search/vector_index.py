@@ -6,6 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +60,8 @@ class VectorIndex:
             placed = rows.withColumn("cell", cells.nearest("embedding", 1)[0])
             # Unlike a repartition, a rebalance splits a crowded cell over several tasks.
             self._vectors.replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-            self._census.replace(self._vectors.read().groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows")))
+            census = self._vectors.read().groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows"))
+            self._census.replace(census)
 
         run_together(self.spark, store_centres, store_vectors)
 
@@ -71,11 +73,10 @@ class VectorIndex:
         filters = dict(filters or {})
         if unknown := set(filters) - set(self.attributes):
             raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {self.attributes}.")
-        opened = self._cells_to_open(searches, filters, limit).groupBy("search_id").agg(F.collect_list("cell").alias("cells"))
-        probing = checkpoint(searches.join(opened, "search_id"))
+        probing = checkpoint(searches.join(self._cells_to_open(searches, filters, limit), "search_id"))
         cells = [cell for (cell,) in probing.select(F.explode("cells")).distinct().collect()]
         stored = self._vectors.read().where(one_of("cell", cells))
-        hits = nearest_rows(stored, probing, filters, limit, lambda rows, search: np.isin(rows["cell"], search["cells"]))
+        hits = nearest_rows(stored, probing, filters, limit, _in_opened_cells)
         return hits.select("search_id", "hit_rank", "row_id", "cosine_similarity")
 
     def _cells_to_open(self, searches: DataFrame, filters: Mapping[str, str], limit: int) -> DataFrame:
@@ -88,4 +89,9 @@ class VectorIndex:
         by_nearness = Window.partitionBy("search_id").orderBy(F.desc("nearness"), "cell")
         in_nearer_cells = F.sum("num_rows").over(by_nearness) - F.col("num_rows")
         enough = F.greatest(F.col("rows_to_search") * max(1, limit / TUNED_LIMIT), F.lit(limit))
-        return per_cell.withColumn("open", in_nearer_cells < enough).where("open").select("search_id", "cell")
+        opened = per_cell.withColumn("open", in_nearer_cells < enough).where("open")
+        return opened.groupBy("search_id").agg(F.collect_list("cell").alias("cells"))
+
+
+def _in_opened_cells(rows: pa.RecordBatch, search: dict) -> np.ndarray:
+    return np.isin(rows["cell"], search["cells"])

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casemart.batches import rows_holding, unit_vectors
@@ -20,8 +19,10 @@ from casemart.runtime import collect_at_most, local_rows, materialize, union_all
 from casemart.search.batch import SearchBatch
 from casemart.search.ranking import FUSION_DEPTH, best_hits, fuse
 
-# The searches that travel with the tasks of one scan. More searches take more scans.
-SEARCHES_PER_SCAN = 2_000
+# Up to this many searches travel with the tasks that scan the rows. More are brought to blocks of about TILE_ROWS
+# rows by a shuffle.
+MAX_INLINE_SEARCHES = 2_000
+TILE_ROWS = 10_000
 
 # Narrows a search beyond its filters: from a batch of rows and the search's columns to a mask of those rows.
 Restriction = Callable[[pa.RecordBatch, dict], np.ndarray | bool]
@@ -56,14 +57,14 @@ def compare(
     names = carried.columns
     schema = f"{carried.schema.toDDL()}, {searches.select(*key).schema.toDDL()}, cosine_similarity double"
 
-    def compare_batch(batch: pa.RecordBatch, page: list[dict]) -> pa.RecordBatch:
+    def compare_batch(batch: pa.RecordBatch, asked: list[dict]) -> pa.RecordBatch:
         @cache
         def passing(attribute: str, wanted: str | None) -> np.ndarray | bool:
             return wanted is None or np.asarray(pc.equal(batch[attribute], wanted).fill_null(False))
 
-        queries = unit_vectors(pa.array([search["embedding"] for search in page]))
+        queries = unit_vectors(pa.array([search["embedding"] for search in asked]))
         picks, scores = [], []
-        for search, cosines in zip(page, queries @ unit_vectors(batch["embedding"]).T, strict=True):
+        for search, cosines in zip(asked, queries @ unit_vectors(batch["embedding"]).T, strict=True):
             mask = np.full(len(batch), restriction is None or restriction(batch, search))
             for attribute, column in filters.items():
                 mask &= passing(attribute, search[column])
@@ -74,15 +75,16 @@ def compare(
             scores.append(cosines[chosen].clip(-1, 1))
         found = batch.select(names).take(np.concatenate(picks))
         for column in key:
-            found = found.append_column(column, np.repeat([search[column] for search in page], [*map(len, picks)]))
+            found = found.append_column(column, np.repeat([search[column] for search in asked], [*map(len, picks)]))
         return found.append_column("cosine_similarity", np.concatenate(scores))
 
-    def scan(page: list[dict]) -> DataFrame:
-        if not page:
-            return local_rows(rows.sparkSession, [], schema)
-        return rows.mapInArrow(lambda batches: (compare_batch(batch, page) for batch in batches if len(batch)), schema)
-
-    return union_all(scan(page) for page in _pages(searches))
+    few = collect_at_most(searches, MAX_INLINE_SEARCHES)
+    if few is None:
+        return _in_tiles(rows, searches, compare_batch, schema)
+    if not few:
+        return local_rows(rows.sparkSession, [], schema)
+    inline = [search.asDict() for search in few]
+    return rows.mapInArrow(lambda batches: (compare_batch(batch, inline) for batch in batches if len(batch)), schema)
 
 
 def fused_hits(keyword_matches: DataFrame, vectors: DataFrame, batch: SearchBatch, limit: int = 10) -> DataFrame:
@@ -106,14 +108,24 @@ def fused_hits(keyword_matches: DataFrame, vectors: DataFrame, batch: SearchBatc
     return fuse(union_all(ranking.select("search_id", "row_id", "hit_rank") for ranking in rankings), limit)
 
 
-def _pages(searches: DataFrame) -> Iterator[list[dict]]:
-    few = collect_at_most(searches, SEARCHES_PER_SCAN)
-    if few is not None:
-        yield [search.asDict() for search in few]
-        return
-    pages = math.ceil(searches.count() / SEARCHES_PER_SCAN)
-    for page in range(pages):
-        yield [search.asDict() for search in searches.where(F.pmod(F.xxhash64("search_id"), pages) == page).collect()]
+def _in_tiles(rows: DataFrame, searches: DataFrame, compare_batch: Callable, schema: str) -> DataFrame:
+    """Cut both sides into blocks of bounded size, and give each pair of blocks to a task."""
+    row_blocks, search_blocks = 1 + rows.count() // TILE_ROWS, 1 + searches.count() // MAX_INLINE_SEARCHES
+
+    def tiled(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
+        blocked = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), own_blocks).cast("int"))
+        copied = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        return copied.groupBy("row_block", "search_block")
+
+    def compare_tile(some_rows: pa.Table, some_searches: pa.Table) -> pa.Table:
+        if not (len(some_rows) and len(some_searches)):
+            return pa.table({})
+        (batch,) = some_rows.combine_chunks().to_batches()
+        return pa.table(compare_batch(batch, some_searches.to_pylist()))
+
+    by_rows = tiled(rows, "row_block", row_blocks, "search_block", search_blocks)
+    by_searches = tiled(searches, "search_block", search_blocks, "row_block", row_blocks)
+    return by_rows.cogroup(by_searches).applyInArrow(compare_tile, schema)
 
 
 def _best(scores: np.ndarray, row_ids: np.ndarray, count: int) -> np.ndarray:

@@ -63,7 +63,7 @@ class CsvFolder:
         return dict(listing.select(_file_name(), "length").collect())
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
-        """The records of the named files, or of all. However uneven the files are, the records are spread evenly.
+        """The records of the named files, or of all, each with a ``row_id`` and spread evenly over the tasks.
 
         Spark's reader cannot split a file whose fields may hold line breaks. So a file that exceeds
         ``spark.sql.files.maxPartitionBytes`` is read by many tasks as lines, which are then joined into records.
@@ -74,9 +74,11 @@ class CsvFolder:
 
         reader = self.spark.read.schema(text_columns([*self.fields, MALFORMED])).options(**_FILE_OPTIONS)
         records = _file_records(reader.csv(self._path), self.fields).where(one_of("file_name", small))
+        # Numbered before any shuffle, a record gets the same id when a lost task is run again.
+        records = records.withColumn("row_id", 2 * F.monotonically_increasing_id())
         cores = self.spark.sparkContext.defaultParallelism
         if max(small.values(), default=0) * cores > sum(small.values()):
-            records = records.repartition(cores)
+            records = records.repartition(cores, "row_id")
         if large := sizes.keys() - small:
             records = records.unionByName(_parse_records(self._split_records(large), self.fields))
         return records
@@ -101,7 +103,11 @@ class CsvFolder:
             .withColumn("so_far", F.col("earlier") + F.sum("quotes").over(in_block))
             .withColumn("piece", F.count_if((F.col("so_far") - F.col("quotes")) % 2 == 0).over(in_block))
             .groupBy("file_name", "block", "piece")
-            .agg(_joined_lines("place"), ((F.col("piece") > 0) & (F.max("so_far") % 2 == 0)).alias("whole"))
+            .agg(
+                _joined_lines("place"),
+                (2 * F.min("place") + 1).alias("row_id"),
+                ((F.col("piece") > 0) & (F.max("so_far") % 2 == 0)).alias("whole"),
+            )
             .withColumn("place", F.struct("block", "piece"))
         )
         # Only the first and the last piece of a block can be part of a record that crosses its border.
@@ -109,13 +115,13 @@ class CsvFolder:
             pieces.where("NOT whole")
             .withColumn("record_no", F.count_if(F.col("piece") > 0).over(in_file.orderBy("place")))
             .groupBy("file_name", "record_no")
-            .agg(_joined_lines("place"), F.min("place").alias("place"))
+            .agg(_joined_lines("place"), F.min("place").alias("place"), F.min("row_id").alias("row_id"))
         )
         return (
             pieces.where("whole")
             .unionByName(stitched, allowMissingColumns=True)
             .where("(place.block > 0 OR place.piece > 1) AND text NOT IN ('', '\\r')")
-            .select("file_name", _without_carriage_return("text").alias("record"))
+            .select("file_name", "row_id", _without_carriage_return("text").alias("record"))
         )
 
 
@@ -133,8 +139,8 @@ def parse_csv(files: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFr
     is_large = F.octet_length("content") > LARGE_CONTENT_BYTES
     cut = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "record")
     small = spread(files.where(~is_large)).select("file_name", cut)
-    large = files.where(is_large).select("file_name", cut).repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return _parse_records(small.union(large).where("position > 0"), fields)
+    large = files.where(is_large).select("file_name", cut).repartition("file_name", "position")
+    return _parse_records(small.union(large).where("position > 0").drop("position"), fields)
 
 
 def storable_name(file_name: str) -> str:
@@ -157,7 +163,7 @@ def _file_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     parsed = F.from_csv("record", text_columns([*fields, MALFORMED]), _RECORD_OPTIONS)
     # Unpacking with a generator parses each record once and whole, whichever fields are used later.
-    return _with_nulls(records.select("file_name", F.inline(F.array(parsed))), fields)
+    return _with_nulls(records.select("*", F.inline(F.array(parsed))).drop("record"), fields)
 
 
 def _with_nulls(records: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.runtime import materialize
+from casemart.runtime import fits_broadcast, materialize
 from casemart.sources.tables import Table
 
 Combine = Callable[[Column, Column], Column]
@@ -23,9 +23,7 @@ class KeyedTable:
     All other columns take the new value.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: Mapping[str, Combine]
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: Mapping[str, Combine]):
         self.key = list(key)
         self.combine = combine
         self._versions = Table(spark, path, f"{schema}, supersedes int", "merge_no")
@@ -41,8 +39,13 @@ class KeyedTable:
         if not self._versions.parts():
             self._versions.put(changes.withColumn("supersedes", F.lit(None)), merge_no)
             return
+        versions = self._versions.read()
+        if not fits_broadcast(versions.select(*self.key)):
+            # Written down, a small change is known to be small, and then the table's other keys are not shuffled.
+            changes = materialize(changes)
+            versions = versions.join(changes.select(*self.key), self.key, "left_semi")
         newest = [F.max_by(name, "merge_no").alias(f"_stored_{name}") for name in self.combine]
-        stored = self._versions.read().groupBy(*self.key).agg(F.max("merge_no").alias("supersedes"), *newest)
+        stored = versions.groupBy(*self.key).agg(F.max("merge_no").alias("supersedes"), *newest)
         combined = {
             name: F.when(F.isnull("supersedes"), F.col(name)).otherwise(combine(F.col(f"_stored_{name}"), F.col(name)))
             for name, combine in self.combine.items()
@@ -55,7 +58,7 @@ class KeyedTable:
         versions = self._versions.read()
         if len(self._versions.parts()) > 1:
             # Written down, the superseded keys have a known size, and Spark can spare the full rows a shuffle.
-            superseded = versions.where("supersedes IS NOT NULL").select(*self.key, F.col("supersedes").alias("merge_no"))
+            superseded = versions.select(*self.key, F.col("supersedes").alias("merge_no")).dropna()
             versions = versions.join(materialize(superseded), [*self.key, "merge_no"], "left_anti")
         return versions.select(*self._versions.schema.names[:-2])
 

@@ -14,7 +14,7 @@ from casemart.operators.enrichment import Enricher
 from casemart.plans import bronze
 from casemart.plans.loads import finish_loads
 from casemart.plans.warehouse import Warehouse
-from casemart.runtime import materialize
+from casemart.runtime import materialize, spread
 from casemart.sources.csv_files import stream_csv
 from casemart.streaming.triggers import DEFAULT_FRESHNESS, start
 
@@ -30,7 +30,7 @@ def start_ingest(
 
     def apply(batch: DataFrame, _: int) -> None:
         # A batch cannot be read file by file, so it is parsed once, evened out and kept for the several writes.
-        records = materialize(batch.hint("rebalance"))
+        records = materialize(spread(batch.hint("rebalance")).withColumn("row_id", F.monotonically_increasing_id()))
         for load_no, names in sorted(records.groupBy("load_no").agg(F.collect_set("file_name")).collect()):
             bronze.append_records(warehouse, names, partial(_upload, records, load_no), enricher, load_no)
         finish_loads(warehouse)

@@ -28,7 +28,8 @@ DELTA_LOADS = (2, 7)
 
 LEXICON = {"necessary": 2, "effective": 3, "failure": -2, "náuseas": -1, "never": -1, "plain": 0, "two words": 3}
 
-YEARS = ["2016", "2018", "2017", " 2016", "02016", "2000", "0", "999999999", "1234567890", "+2016", "2016\n", "２０１６", "", None]
+YEARS = ["2016", "2018", "2017", " 2016", "02016", "2000", "0", "999999999"]
+BAD_YEARS = ["1234567890", "+2016", "2016\n", "２０１６", "", None]
 VALUES = [None, "Unspecified", "", "  ", " Heart ", "heart", "Heart\t", "Heart ", "Hearts", "😀", "￮", "x" * 260]
 PHRASES = [
     "Heart failure was noted.",
@@ -41,6 +42,8 @@ PHRASES = [
 ]
 TEXTS = [None, "", "   ", "...", "A.B.", "NULL ", "heart " * 3000]
 
+COLUMNS = ["[]", '"Findings"', '["findings"]', "[null]", '[["Findings"]]', "{}"]
+LIMITS = ["1", "0", "-3", "2.0", "1e1", '"5"', "true", "2147483647", "2147483648"]
 REQUESTS = [
     None,
     "",
@@ -56,7 +59,7 @@ REQUESTS = [
     '{"query": " ?! "}',
     '{"Query": "heart"}',
     ' {"query": "é", "columns": null, "filter": null, "limit": null}\n',
-    *(f'{{"query": "heart", "columns": {c}}}' for c in ("[]", '"Findings"', '["findings"]', "[null]", '[["Findings"]]', "{}")),
+    *(f'{{"query": "heart", "columns": {c}}}' for c in COLUMNS),
     *(
         f'{{"query": "heart AND failure", "columns": ["Report_Year"], "filter": {f}}}'
         for f in (
@@ -73,16 +76,17 @@ REQUESTS = [
             "[]",
         )
     ),
-    *(f'{{"query": "surgery", "limit": {n}}}' for n in ("1", "0", "-3", "2.0", "1e1", '"5"', "true", "2147483647", "2147483648")),
+    *(f'{{"query": "surgery", "limit": {n}}}' for n in LIMITS),
 ]
-HIT = {"Findings": 'A "b"\n', "Diagnosis_Category": None, "Report_Year": " 02016", "@scores": {"text_match": 2}, "more": [1]}
+HIT = {"Findings": 'A "b"\n', "Diagnosis_Category": None, "Report_Year": " 02016", "@scores": {"text_match": 2}}
+ODD_HIT = {"findings": "x", "Report_Year": "FY16", "@scores": {"cosine_similarity": -1e-3}, "more": [1]}
 RESPONSES = [
     None,
     '{"error": "busy"}',
     '{"results": []}',
     '{"results": null}',
     '{"Results": [{}]}',
-    json.dumps({"results": [HIT, {}, None, {"findings": "x", "Report_Year": "FY16", "@scores": {"cosine_similarity": -1e-3}}]}),
+    json.dumps({"results": [HIT, {}, None, ODD_HIT]}),
     json.dumps({"results": [HIT]})[:-1],
     json.dumps({"results": [HIT]}) + "}",
 ]
@@ -101,13 +105,17 @@ def _tables(chance: random.Random) -> dict[str, list[dict]]:
     # Row ids are unique within each table only, and one id, text and vector each hold about a third of the rows.
     history = [_review(chance) | {"row_id": row_id} for row_id in range(-5, 195)]
     deltas = [
-        _review(chance) | {"row_id": n, "load_no": chance.choice(DELTA_LOADS), "landed_at": START - timedelta(minutes=n * n)}
+        _review(chance)
+        | {"row_id": n, "load_no": chance.choice(DELTA_LOADS), "landed_at": START - timedelta(minutes=n * n)}
         for n in range(90)
     ]
     common = _vector(chance)
-    broken = [None, [], [0.0] * 32, common[:31], [*common, 1.0], *([bad, *common[1:]] for bad in (None, math.nan, -math.inf))]
-    vectors = [*broken, [2 * x for x in common], *(chance.choice([common, _vector(chance), _vector(chance)]) for _ in range(185))]
-    queries = [None, "?!", " AND ", "and", "heart", "HEART, heart failure", "heart and x²", "surgery AND 頭痛", "unknown AND heart"]
+    broken = [None, [], [0.0] * 32, common[:31], [*common, 1.0]]
+    broken += [[bad, *common[1:]] for bad in (None, math.nan, -math.inf)]
+    vectors = [*broken, [2 * x for x in common]]
+    vectors += [chance.choice([common, _vector(chance), _vector(chance)]) for _ in range(185)]
+    queries = [None, "?!", " AND ", "and", "heart", "HEART, heart failure"]
+    queries += ["heart and x²", "surgery AND 頭痛", "unknown AND heart"]
     calls = [
         {"call_id": n, "called_at": START, "request_json": request, "response_json": RESPONSES[n % len(RESPONSES)]}
         for n, request in enumerate(REQUESTS)
@@ -118,7 +126,9 @@ def _tables(chance: random.Random) -> dict[str, list[dict]]:
         "review_deltas": deltas,
         "staged_files": files + files[::3],
         "finding_vectors": [{"row_id": n, "embedding": vector} for n, vector in enumerate(vectors, 4)],
-        "finding_ratings": [{"row_id": chance.randrange(60), "tone": chance.choice([-1, 0, 1, 5, None])} for _ in range(120)],
+        "finding_ratings": [
+            {"row_id": chance.randrange(60), "tone": chance.choice([-1, 0, 1, 5, None])} for _ in range(120)
+        ],
         "saved_searches": [
             {
                 "search_id": n,
@@ -139,8 +149,10 @@ def _review(chance: random.Random) -> dict:
         return chance.choice(usual if chance.random() < 0.7 else odd)
 
     return {field: mostly(["Heart", "Bones"], VALUES) for field in REVIEW_FIELDS} | {
-        "reference_id": mostly(["PENDING", f"SAM-{chance.randrange(80)}"], [None, "", " SAM-1", "sam-1", str(chance.random()) * 3]),
-        "report_year": mostly(YEARS[:3], YEARS),
+        "reference_id": mostly(
+            ["PENDING", f"SAM-{chance.randrange(80)}"], [None, "", " SAM-1", "sam-1", str(chance.random()) * 3]
+        ),
+        "report_year": mostly(YEARS[:3], YEARS + BAD_YEARS),
         "determination": mostly(["Upheld", "Overturned"], [None, " Overturned ", "upheld", "Withdrawn"]),
         "findings": mostly([PHRASES[0], " ".join(chance.choices(PHRASES, k=chance.randint(1, 6)))], TEXTS),
     }
@@ -151,17 +163,21 @@ def _vector(chance: random.Random) -> list[float]:
 
 
 def _files(chance: random.Random) -> list[dict]:
-    names = ["plain.csv", "_hidden.csv", ".dot", "a b+c%20d.csv", "x:y[1]*.csv.gz", "é😀.csv", "escaped-plain.csv", "PLAIN.csv", "z"]
+    names = ["plain.csv", "_hidden.csv", ".dot", "a b+c%20d.csv", "x:y[1]*.csv.gz", "é😀.csv"]
+    names += ["escaped-plain.csv", "PLAIN.csv", "z"]
     files = []
     for n, name in enumerate(names):
         end = ("\n", "\r\n")[n % 2]
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=end, quoting=csv.QUOTE_ALL if n % 4 == 1 else csv.QUOTE_MINIMAL)
-        records = [[value or chance.choice(["NULL", "null", ""]) for value in _review(chance).values()] for _ in range(14)]
-        records += [[], [" "], [""], [None] * 11, ["#", *records[0][1:]], records[1][:10], [*records[2], ""], records[3]]
+        missing = ["NULL", "null", ""]
+        records = [[value or chance.choice(missing) for value in _review(chance).values()] for _ in range(14)]
+        records += [[], [" "], [""], [None] * 11]
+        records += [["#", *records[0][1:]], records[1][:10], [*records[2], ""], records[3]]
         chance.shuffle(records)
         writer.writerows([["any", "header\nat all"] if n % 3 else REVIEW_FIELDS, *records])
         content = text.getvalue().removesuffix(end) + end * (n % 3)
         files.append({"file_name": name, "load_no": (0, *DELTA_LOADS)[n // 3], "content": content})
-    files += [{"file_name": "header.csv", "load_no": 0, "content": "a,b"}, {"file_name": "none.csv", "load_no": 7, "content": ""}]
+    files.append({"file_name": "header.csv", "load_no": 0, "content": "a,b"})
+    files.append({"file_name": "none.csv", "load_no": 7, "content": ""})
     return [file | {"landed_at": START} for file in files]

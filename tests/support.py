@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from operator import itemgetter
 from pathlib import Path
 from unittest import mock
 
@@ -89,7 +90,7 @@ def data_folder(scale: str) -> str:
 def make_reviews(spark: SparkSession, *changes: dict) -> DataFrame:
     """One review per entry: a plain one with its own id and ``row_id``, changed as given."""
     reviews = [PLAIN_REVIEW | {"row_id": n, "reference_id": f"R-{n}"} | change for n, change in enumerate(changes)]
-    return local_rows(spark, [[row[name] for name in ("row_id", "load_no", *REVIEW_FIELDS)] for row in reviews], REVIEW_SCHEMA)
+    return local_rows(spark, map(itemgetter("row_id", "load_no", *REVIEW_FIELDS), reviews), REVIEW_SCHEMA)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -22,7 +22,7 @@ def test_a_warehouse_from_first_build_to_queries(spark, odd_folder, tmp_path, ca
 
     (hit,) = map(json.loads, printed("search", root, "neurology AND surgery", "--year", "2018"))
     assert (hit["load_no"], hit["findings"]) == (1, "Neurology advised surgery.")
-    marked = "SELECT count(*) AS n FROM silver_fact JOIN silver_dim_date USING (date_sk) WHERE reference_id LIKE '%SAM%'"
+    marked = "SELECT count(*) n FROM silver_fact JOIN silver_dim_date USING (date_sk) WHERE reference_id LIKE '%SAM%'"
     assert printed("sql", root, marked) == ['{"n":2}']
     assert len(printed("unused", root)) == 3
     # The historical file holds one id twice.

@@ -29,7 +29,7 @@ def uploads(spark, contents: dict):
 
 def parsed(records) -> list:
     """The fields of each sound record, and only the file name of a malformed one."""
-    return in_order((row.file_name,) if row[MALFORMED] is not None else row[:-1] for row in records.collect())
+    return in_order((row.file_name,) if row[MALFORMED] is not None else row[:4] for row in records)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck)
@@ -48,8 +48,9 @@ def test_all_readers_give_back_what_a_csv_writer_wrote(spark, tmp_path_factory,
     deliver(uploads(spark, contents), landing)
     for task_bytes in ("128MB", "23"):
         configure("spark.sql.files.maxPartitionBytes", task_bytes)
-        assert parsed(CsvFolder(spark, landing, FIELDS).read()) == in_order(expected)
-    assert parsed(parse_csv(uploads(spark, contents), FIELDS)) == in_order(expected)
+        records = CsvFolder(spark, landing, FIELDS).read().collect()
+        assert parsed(records) == in_order(expected) and len({row.row_id for row in records}) == len(records)
+    assert parsed(parse_csv(uploads(spark, contents), FIELDS).collect()) == in_order(expected)
 
 
 def test_a_malformed_record_keeps_its_text_whichever_columns_are_read(spark, tmp_path):

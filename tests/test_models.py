@@ -19,7 +19,8 @@ def brute_force_odds(folder: str) -> dict:
     """Plain Newton steps on the dense design matrix, one row per fact."""
     sql = f"""
     WITH {HISTORY}, {FACTS}
-    SELECT determination = 'Overturned', {", ".join(ATTRIBUTES)} FROM facts WHERE determination IN ('Upheld', 'Overturned')"""
+    SELECT determination = 'Overturned', {", ".join(ATTRIBUTES)} FROM facts
+    WHERE determination IN ('Upheld', 'Overturned')"""
     facts = run_sql(sql, folder).fetchall()
     held = [list(zip(ATTRIBUTES, map(str, fact[1:]), strict=True)) for fact in facts]
     column = {value: n for n, value in enumerate({value for values in held for value in values}, 1)}
@@ -56,8 +57,8 @@ def test_a_single_outcome_gives_no_odds_but_still_a_prediction(spark, tmp_path):
 
 def test_overturn_prediction_ranks_later_reviews(spark, folder):
     result = {row.row_id: row for row in predictions.overturn_prediction(spark, folder).collect()}
-    deltas = run_sql(f"SELECT row_id, determination, ({', '.join(ATTRIBUTES)}) FROM ({cleaned('review_deltas')})", folder)
-    deltas = deltas.fetchall()
+    sql = f"SELECT row_id, determination, ({', '.join(ATTRIBUTES)}) FROM ({cleaned('review_deltas')})"
+    deltas = run_sql(sql, folder).fetchall()
 
     assert len(result) == len(deltas)
     by_input = {}
@@ -101,7 +102,8 @@ def test_suggested_diagnoses_mostly_agree_with_the_stated_ones(spark, folder):
     category = clean("diagnosis_category")
     trained = run_sql(f"SELECT DISTINCT {category} FROM review_history WHERE findings IS NOT NULL", folder).fetchall()
     labels = {label for (label,) in trained} - {"Unspecified", ""}
-    deltas = {row[0]: row for row in run_sql(f"SELECT row_id, {category}, findings FROM review_deltas", folder).fetchall()}
+    sent = run_sql(f"SELECT row_id, {category}, findings FROM review_deltas", folder).fetchall()
+    deltas = {row[0]: row for row in sent}
 
     assert sorted(row[:2] for row in result) == sorted(row[:2] for row in deltas.values())
     by_text = {None: None}

@@ -61,11 +61,13 @@ def test_a_search_pushes_its_terms_down_and_counts_without_reading_lists(spark,
 
 
 @pytest.mark.parametrize(
-    "job", [text.text_sentiment, searches.search_outcome_report, outcomes.outcome_terms, estimates.approx_sentiment_quantiles]
+    "job",
+    [text.text_sentiment, searches.search_outcome_report, outcomes.outcome_terms, estimates.approx_sentiment_quantiles],
 )
 def test_findings_are_tokenized_once(spark, plan, configure, odd_folder, job):
     configure("spark.sql.files.openCostInBytes", "1")
-    assert len(re.findall(r"regexp_extract_all\(lower\((?:coalesce\()?(?:findings|_text)", plan(job(spark, odd_folder)))) == 1
+    tokenizing = r"regexp_extract_all\(lower\((?:coalesce\()?(?:findings|_text)"
+    assert len(re.findall(tokenizing, plan(job(spark, odd_folder)))) == 1
 
 
 @pytest.mark.parametrize("job", [searches.search_text_match, vectors.search_vector_exact, outcomes.overturn_hotspots])
@@ -74,7 +76,8 @@ def test_rankings_are_cut_before_their_shuffle(spark, plan, odd_folder, job):
 
 
 @pytest.mark.parametrize(
-    "job", [checks.check_null_keys, checks.resent_review_changes, checks.late_arrival_restatement, outcomes.outcome_terms]
+    "job",
+    [checks.check_null_keys, checks.resent_review_changes, checks.late_arrival_restatement, outcomes.outcome_terms],
 )
 def test_tables_that_grow_are_not_broadcast_beyond_the_threshold(spark, plan, as_if_large, odd_folder, job):
     assert not re.search("Broadcast|Cartesian", plan(job(spark, odd_folder)))

@@ -117,7 +117,8 @@ def test_the_most_frequent_requests_get_answers(spark, folder):
     limits = {row[:3]: row[3] or 0 for row in run_sql(sql, folder).fetchall()}
     answers = searches.search_popular_answers(spark, folder).collect()
     assert_same_rows([row[:3] for row in answers], limits)
-    assert all(len(json.loads(row.response_json).get("results", [])) == row.num_hits <= limits[row[:3]] for row in answers)
+    for row in answers:
+        assert len(json.loads(row.response_json).get("results", [])) == row.num_hits <= limits[row[:3]]
     assert not answers or any(row.num_hits for row in answers)
 
 
@@ -130,6 +131,7 @@ def test_concept_search_finds_a_wording_that_never_meets_the_querys(spark, tmp_p
     ]
     chance, template = random.Random(2), "The member has {}. Notes from {} were read. The plan denied {}."
     findings = [template.format(*map(chance.choice, conditions[n % 3])) for n in range(600)]
+    findings[1] += " Zolmax was tried."
     reviews = local_rows(spark, enumerate(findings), "row_id bigint, findings string")
 
     ConceptSpace(spark, str(tmp_path)).fit(reviews)
@@ -137,6 +139,10 @@ def test_concept_search_finds_a_wording_that_never_meets_the_querys(spark, tmp_p
     assert len(hits) == 20
     assert all({"same": "lumbago", "other": "backache"}[hit.wording] in findings[hit.row_id] for hit in hits)
 
+    hits = ConceptSpace(spark, str(tmp_path)).search(reviews, SearchBatch.of_one(spark, "zolmax", {})).collect()
+    assert [hit.row_id for hit in hits if hit.wording == "same"] == [1]
+    assert [hit.row_id % 3 for hit in hits if hit.wording == "other"] == [1] * 10
+
 
 def test_concept_hits_pass_the_filters_and_are_told_apart_by_wording(spark, folder):
     sql = f"""

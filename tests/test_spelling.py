@@ -55,8 +55,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, as_if_large
     edges = [(n, n + 1) for n in range(150)] + [(1_000, 1_001 + n) for n in range(100)]
     edges += [tuple(chance.sample(range(2_000, 2_200), 2)) for _ in range(80)]
 
-    found = defaultdict(set)
-    for node, component in connected_components(local_rows(spark, edges, "a bigint, b bigint"), max_task_edges).collect():
+    graph, found = local_rows(spark, edges, "a bigint, b bigint"), defaultdict(set)
+    for node, component in connected_components(graph, max_task_edges).collect():
         found[component].add(node)
     assert {node: group for group in found.values() for node in group} == groups_of(edges)
     assert all(component in group for component, group in found.items())

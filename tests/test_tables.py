@@ -75,7 +75,9 @@ def test_replace_table_takes_the_schema_of_its_query(spark, tmp_path):
     assert rows_of(replace_table(spark.range(1).selectExpr("array(id) AS `a b`"), str(tmp_path))) == [([0],)]
 
 
-def test_merges_update_insert_repeat_harmlessly_and_compact(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+def test_merges_update_insert_repeat_harmlessly_and_compact(spark, tmp_path, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     schema = "key string, note string, total bigint"
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], {"total": add})
     merges = [[("a", "first", 1), ("b", "only", 2)], [("a", None, 10), ("c", "new", 3)], [("a", "last", 100)]]

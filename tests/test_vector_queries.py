@@ -60,7 +60,9 @@ def frame(spark, rows):
 
 
 def test_similar_reviews_finds_most_true_neighbours(spark, folder):
-    sql = f"SELECT row_id, {clean('determination')}, embedding FROM review_history JOIN {usable('finding_vectors')} USING (row_id)"
+    sql = f"""
+    SELECT row_id, {clean("determination")}, embedding
+    FROM review_history JOIN {usable("finding_vectors")} USING (row_id)"""
     assert neighbour_recall(vectors.similar_reviews(spark, folder).collect(), run_sql(sql, folder).fetchall()) >= 0.8
 
 
@@ -97,7 +99,7 @@ def test_vector_index_refuses_an_undeclared_filter(spark, tmp_path):
         VectorIndex(spark, str(tmp_path)).search(spark.range(1), {"age_range": "wanted_age"})
 
 
-def test_exact_search_gives_the_same_hits_in_several_scans(spark, as_if_large, monkeypatch):
+def test_exact_search_gives_the_same_hits_for_too_many_searches_to_inline(spark, as_if_large, monkeypatch):
     rows = frame(spark, random_rows(60) + [(100 + n, "a", random_rows(1)[0][2]) for n in range(30)])
     searches = frame(spark, random_rows(7)).toDF("search_id", "wanted_kind", "embedding")
 
@@ -106,7 +108,8 @@ def test_exact_search_gives_the_same_hits_in_several_scans(spark, as_if_large, m
         return rows_of(found, "search_id", "hit_rank", "row_id")
 
     in_one_scan = hits()
-    monkeypatch.setattr(exact, "SEARCHES_PER_SCAN", 2)
+    monkeypatch.setattr(exact, "MAX_INLINE_SEARCHES", 1)
+    monkeypatch.setattr(exact, "TILE_ROWS", 20)
     assert hits() == in_one_scan
     assert in_one_scan[:3] == [(0, 1, 0), (0, 2, 100), (0, 3, 101)]
 

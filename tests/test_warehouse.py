@@ -85,7 +85,8 @@ def test_reports_count_every_fact_and_average_only_the_scored_ones(loaded):
 def test_the_build_stores_its_checks_and_the_star_is_sound(loaded):
     figures = dict(rows_of(loaded.checks.read(), "subject", "value"))
     assert figures.items() >= {"total_records": 7, "duplicates": 1, "fact": 6, "dim_date": 4, "NULL Date_SK": 0}.items()
-    assert rows_of(quality.repeated_keys(loaded.fact.read(), loaded.members())) == [("fact", "reference_id", "MN-6", None, 2)]
+    repeated = quality.repeated_keys(loaded.fact.read(), loaded.members())
+    assert rows_of(repeated) == [("fact", "reference_id", "MN-6", None, 2)]
     assert set(rows_of(quality.orphan_keys(loaded.fact.read(), loaded.members()), "orphan_rows")) == {(0,)}
 
 
@@ -114,8 +115,10 @@ def test_a_second_build_replaces_every_table(spark, warehouse, word_list, landin
     assert rebuilt.audits.parts() == [0]
 
 
-@pytest.mark.parametrize("table", ["files", "raw", "quarantine", "dim_patient", "rejects", "fact", "year_determination", "audits"])
-def test_a_load_interrupted_at_any_table_ends_as_an_undisturbed_one(spark, warehouse, word_list, landing, loaded, table):
+@pytest.mark.parametrize(
+    "table", ["files", "raw", "quarantine", "dim_patient", "rejects", "fact", "year_determination", "audits"]
+)
+def test_an_interrupted_load_ends_like_an_undisturbed_one(spark, warehouse, word_list, landing, loaded, table):
     load_files(warehouse, str(landing), word_list)
     (landing / "delta.csv").write_text(DELTA_CSV)
     with interrupt_write(table), pytest.raises(Interrupted):
