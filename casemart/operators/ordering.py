@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from casemart.runtime import checkpoint
@@ -30,13 +31,9 @@ def number_groups(rows: DataFrame, group: str, order_by: Sequence[str], name: st
     blocks = ordered.groupBy(group, partition).agg(F.min("_id").alias("first_id"), F.count("*").alias("size"))
 
     numbered = {}
-    for value, its_blocks in groupby(sorted(blocks.collect(), key=lambda block: block.first_id), lambda b: b[group]):
-        shifts, next_number = [], 1
-        for block in its_blocks:
-            shifts.append(f"{block.first_id >> _ROW_BITS}L, {next_number - block.first_id}L")
-            next_number += block.size
-        number = F.col("_id") + F.expr(f"map({', '.join(shifts)})")[partition]
-        numbered[value] = ordered.where(F.col(group).eqNullSafe(value)).withColumn(name, number).drop("_id")
+    for value, its_blocks in groupby(sorted(blocks.collect(), key=itemgetter("first_id")), itemgetter(group)):
+        its_rows = ordered.where(F.col(group).eqNullSafe(value))
+        numbered[value] = its_rows.withColumn(name, F.col("_id") + _shift(its_blocks, partition)).drop("_id")
     return numbered
 
 
@@ -66,6 +63,16 @@ def top_per_group(
     return _first_rows(rows, group, order_by, limit, rank)
 
 
+def _shift(blocks: Iterable[Row], partition: Column) -> Column:
+    """What must be added to the ids in each partition so that those of ``blocks`` run on from 1."""
+    shifts, next_number = {}, 1
+    for block in blocks:
+        shifts[block.first_id >> _ROW_BITS] = next_number - block.first_id
+        next_number += block.size
+    by_partition = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts) + 1))
+    return F.expr(f"array({by_partition})")[partition.cast("int")]
+
+
 def _first_rows(
     rows: DataFrame, group: Sequence[Column | str], order_by: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

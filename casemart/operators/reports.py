@@ -1,4 +1,8 @@
-"""The outcome reports: review counts and mean sentiment of facts whose dimension columns are resolved."""
+"""The outcome reports: review counts and mean sentiment per group of facts.
+
+Reports are computed from *tallies*, the sums behind the two measures. Unlike means, tallies can be added up in any
+number of steps: before a join, or load by load.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.model import Report
-from casemart.runtime import union_all
+from casemart.operators.star import Members, resolve_keys
+from casemart.runtime import fits_broadcast, materialize, union_all
+
+TALLIES = {"num_reviews": "bigint", "num_scored": "bigint", "sentiment_sum": "double"}
 
 # Means are stored to this many decimals, so that the order of summing does not show in a report.
 MEAN_DECIMALS = 12
@@ -22,27 +29,38 @@ class Totals(NamedTuple):
     reviews: int | None
 
 
+def tally(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The tallies of the facts per combination of ``keys``."""
+    return facts.groupBy(*keys).agg(*_tallies_of_facts())
+
+
+def with_measures(tallies: DataFrame) -> DataFrame:
+    """Turn tallies into ``num_reviews``, which counts every fact, and ``avg_sentiment``, which skips unscored ones."""
+    mean = F.round(F.try_divide("sentiment_sum", "num_scored"), MEAN_DECIMALS)
+    return tallies.withColumn("avg_sentiment", mean).drop("num_scored", "sentiment_sum")
+
+
 def outcome_report(facts: DataFrame, report: Report) -> DataFrame:
-    """One report. ``num_reviews`` counts every fact, while ``avg_sentiment`` skips those without a sentiment."""
-    return facts.groupBy(*report.keys).agg(*_measures())
+    """One report of facts that hold its keys."""
+    return with_measures(tally(facts, report.keys))
 
 
-def outcome_reports(facts: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """Several reports from one pass over the facts, told apart by ``report``. Keys that one lacks are null."""
-    columns = report_columns(reports)
+def star_reports(facts: DataFrame, members: Members, reports: Sequence[Report]) -> DataFrame:
+    """Several reports from one pass over a star's facts, told apart by ``report``. Keys that one lacks are null."""
+    columns = list(dict.fromkeys(key for report in reports for key in report.keys))
+    tallies = _tallies_of_facts()
+    if not all(map(fits_broadcast, members.values())):
+        # The join will shuffle, so it is given one row per combination of members instead of one per fact.
+        keys = [dimension.key for dimension in members]
+        facts = materialize(tally(facts, keys)).withColumn("row_id", F.xxhash64(*keys))
+        tallies = [F.sum(name).alias(name) for name in TALLIES]
 
     def grouping_id(report: Report) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in report.keys)
 
     name = F.coalesce(*[F.when(F.grouping_id() == grouping_id(report), report.name) for report in reports])
-    return facts.groupingSets([list(report.keys) for report in reports], *columns).agg(
-        name.alias("report"), *_measures()
-    )
-
-
-def report_columns(reports: Sequence[Report]) -> list[str]:
-    """The columns by which any of ``reports`` groups."""
-    return list(dict.fromkeys(key for report in reports for key in report.keys))
+    groups = resolve_keys(facts, members, columns).groupingSets([list(report.keys) for report in reports], *columns)
+    return with_measures(groups.agg(name.alias("report"), *tallies))
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,5 +74,9 @@ def report_totals(stacked: DataFrame, reports: Sequence[Report]) -> dict[str, To
     return {report.name: Totals(0, None) for report in reports} | {name: Totals(*totals) for name, *totals in found}
 
 
-def _measures() -> list[Column]:
-    return [F.count("*").alias("num_reviews"), F.round(F.avg("sentiment"), MEAN_DECIMALS).alias("avg_sentiment")]
+def _tallies_of_facts() -> list[Column]:
+    return [
+        F.count("*").alias("num_reviews"),
+        F.count("sentiment").alias("num_scored"),
+        F.coalesce(F.sum("sentiment"), F.lit(0.0)).alias("sentiment_sum"),
+    ]

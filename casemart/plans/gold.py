@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.model import REPORTS
-from casemart.operators.reports import Totals, outcome_reports, report_columns, report_totals, stack_reports
+from casemart.operators.reports import Totals, report_totals, stack_reports, star_reports
 from casemart.plans.warehouse import AUDIT_SCHEMA, Warehouse
 from casemart.runtime import checkpoint, local_rows, run_together, show
 
@@ -32,10 +32,10 @@ def refresh(warehouse: Warehouse, load_no: int, replace: bool = False) -> dict[s
     The reports are published only if each adds up to the number of facts. The audit is stored last, and marks the
     load as finished.
     """
+    facts = warehouse.fact.read(through=load_no)
 
     def regroup() -> tuple[DataFrame, dict[str, Totals]]:
-        facts = warehouse.star(*report_columns(REPORTS), "sentiment", through=load_no)
-        groups = checkpoint(outcome_reports(facts, REPORTS))
+        groups = checkpoint(star_reports(facts, warehouse.members(through=load_no), REPORTS))
         return groups, report_totals(groups, REPORTS)
 
     def totals_so_far() -> dict[str, Totals]:
@@ -43,8 +43,7 @@ def refresh(warehouse: Warehouse, load_no: int, replace: bool = False) -> dict[s
         earlier = {report.name: table.read_before(load_no) for report, table in warehouse.reports.items()}
         return report_totals(stack_reports(warehouse.report_tables() if replace else earlier), REPORTS)
 
-    count_facts = warehouse.fact.read(through=load_no).count
-    (groups, after), before, fact_rows = run_together(warehouse.spark, regroup, totals_so_far, count_facts)
+    (groups, after), before, fact_rows = run_together(warehouse.spark, regroup, totals_so_far, facts.count)
     for name, totals in after.items():
         if (totals.reviews or 0) != fact_rows:
             raise ReportMismatchError(f"As of load {load_no}, {name} counts {totals.reviews} of {fact_rows} facts.")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.model import DESCRIPTIVE_FIELDS, Report, text_columns
-from casemart.operators.reports import MEAN_DECIMALS
+from casemart.operators.reports import TALLIES, tally, with_measures
 from casemart.operators.reviews import eligible_reviews
 from casemart.sources.keyed_tables import KeyedTable
 
@@ -40,28 +40,17 @@ class CurrentReviews:
 
 
 class RunningReport:
-    """A report kept current from each load's new facts alone, for when a full rebuild has grown too costly.
-
-    It stores the sum and the count behind each mean, since those can be added up and means cannot.
-    """
+    """A report kept current from each load's new facts alone, for when a full rebuild has grown too costly."""
 
     def __init__(self, spark: SparkSession, path: str, report: Report):
         self.keys = report.keys
-        schema = f"{report.key_schema}, num_reviews bigint, num_scored bigint, sentiment_sum double, last_load_no int"
-        sums = dict.fromkeys(("num_reviews", "num_scored", "sentiment_sum"), add)
-        self.table = KeyedTable(spark, path, schema, report.keys, sums)
+        columns = [report.key_schema, *(f"{name} {kind}" for name, kind in TALLIES.items()), "last_load_no int"]
+        self.table = KeyedTable(spark, path, ", ".join(columns), report.keys, dict.fromkeys(TALLIES, add))
 
     def merge(self, new_facts: DataFrame, load_no: int) -> None:
         """Update the groups that a load's cleaned, scored facts touch, and insert the new ones."""
-        changes = new_facts.groupBy(*self.keys).agg(
-            F.count("*").alias("num_reviews"),
-            F.count("sentiment").alias("num_scored"),
-            F.coalesce(F.sum("sentiment"), F.lit(0.0)).alias("sentiment_sum"),
-            F.lit(load_no).alias("last_load_no"),
-        )
-        self.table.merge(changes, load_no)
+        self.table.merge(tally(new_facts, self.keys).withColumn("last_load_no", F.lit(load_no)), load_no)
 
     def read(self) -> DataFrame:
         """The report as a rebuild would give it, with the last load that touched each group."""
-        mean = F.round(F.try_divide("sentiment_sum", "num_scored"), MEAN_DECIMALS)
-        return self.table.read().select(*self.keys, "num_reviews", mean.alias("avg_sentiment"), "last_load_no")
+        return with_measures(self.table.read()).select(*self.keys, "num_reviews", "avg_sentiment", "last_load_no")

@@ -16,8 +16,8 @@ from casemart.batches import best_matches, list_column, sum_over_batches, unit_v
 from casemart.runtime import local_rows, materialize
 from casemart.search.vectors import nearest_rows
 
-# The centres travel with every task, so their number is bounded: 16 MB for vectors of 32 numbers.
-MAX_CELLS = 65_536
+# The centres travel with every task and meet every vector, so their number is bounded.
+MAX_CELLS = 4_096
 
 # Centres need only be roughly right, since they decide the cost of a search and not the scores it returns.
 TRAINING_ROWS_PER_CELL = 40
@@ -28,7 +28,7 @@ TRIAL_SEARCHES = 200
 
 
 class Cells:
-    """About the square root of the number of vectors as centres. A vector belongs to the nearest, by cosine."""
+    """Centres of length 1, placed by spherical k-means. A vector belongs to the nearest, by cosine."""
 
     def __init__(self, centres: np.ndarray):
         self.centres = centres
@@ -39,25 +39,41 @@ class Cells:
     @classmethod
     def fit(cls, vectors: DataFrame, num_vectors: int) -> Cells:
         """Place centres among the usable ``embedding`` values of at least one row. Dense regions get more of them."""
+        # With this many cells, choosing one and searching it cost about the same.
         count = min(math.isqrt(num_vectors), MAX_CELLS)
-        share = min(1.0, count * TRAINING_ROWS_PER_CELL / num_vectors)
-        training = materialize(vectors.select("embedding").sample(share, seed=1).distinct())
+        # Drawn by hash, the training rows do not depend on how the input happens to be partitioned.
+        draw = F.xxhash64("row_id") / 2.0**64 + 0.5
+        drawn = vectors.where(draw <= count * TRAINING_ROWS_PER_CELL / num_vectors)
+        training = materialize(drawn.select("embedding").distinct())
         first = training.orderBy(F.xxhash64("embedding")).limit(count).toArrow()
         cells = cls(unit_vectors(first["embedding"]))
         for _ in range(TRAINING_PASSES):
-            cells = cells._recentred(training)
+            cells = cells._moved(sum_over_batches(training, cells.centres.shape, cells._add_members))
+        return cells
+
+    @classmethod
+    def fit_in_task(cls, training: pa.Table, count: int) -> Cells:
+        """The same for training rows that a task holds, in a random order."""
+        cells = cls(unit_vectors(training["embedding"][:count]))
+        for _ in range(TRAINING_PASSES):
+            sums = np.zeros_like(cells.centres)
+            cells._add_members(sums, training)
+            cells = cells._moved(sums)
         return cells
 
     def nearest(self, embedding: str, count: int) -> Column:
-        """The numbers of the ``count`` cells nearest to each vector, its own cell first."""
-        centres, count = self.centres, min(count, len(self))
+        """The numbers of the ``count`` cells nearest to each vector of a column, its own cell first."""
 
         @F.arrow_udf("array<int>")
         def nearest_cells(column: pa.Array) -> pa.Array:
-            return list_column(best_matches(unit_vectors(column), centres, count)[0])
+            return self.nearest_in_task(column, count)
 
         return nearest_cells(embedding)
 
+    def nearest_in_task(self, embeddings: pa.Array | pa.ChunkedArray, count: int) -> pa.Array:
+        """The same for vectors that a task holds."""
+        return list_column(best_matches(unit_vectors(embeddings), self.centres, min(count, len(self)))[0])
+
     def probes_needed(self, vectors: DataFrame, neighbours: int, recall: float) -> int:
         """How many cells a search must open to find the share ``recall`` of its nearest ``neighbours``.
 
@@ -65,28 +81,30 @@ class Cells:
         of some of them, and the places of those neighbours' cells give the answer.
         """
         points = vectors.select("row_id", "embedding")
-        trials = dict(points.orderBy(F.xxhash64("row_id")).limit(TRIAL_SEARCHES).collect())
+        trials = dict(points.orderBy(F.xxhash64("row_id").desc()).limit(TRIAL_SEARCHES).collect())
         searches = local_rows(vectors.sparkSession, trials.items(), "search_id bigint, embedding array<float>")
         hits = nearest_rows(points.withColumn("found", F.col("embedding")), searches, {}, neighbours + 1)
         pairs = hits.where("row_id <> search_id").select("search_id", "found").toArrow()
         if not len(pairs):
             return 1
-        homes = best_matches(unit_vectors(pairs["found"]), self.centres, 1)[0].ravel()
-        nearness = dict(zip(trials, unit_vectors(pa.array(trials.values())) @ self.centres.T, strict=True))
-        places = [
-            np.count_nonzero(nearness[trial] >= nearness[trial][home])
-            for trial, home in zip(pairs["search_id"].to_pylist(), homes, strict=True)
-        ]
-        return math.ceil(np.quantile(places, recall))
-
-    def _recentred(self, training: DataFrame) -> Cells:
-        """One pass of spherical k-means: each centre moves to the mean direction of its vectors."""
-        centres = self.centres
-
-        def add_members(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            points = unit_vectors(batch["embedding"])
-            np.add.at(total, best_matches(points, centres, 1)[0].ravel(), points)
-
-        sums = sum_over_batches(training, centres.shape, add_members)
+        seekers = pa.array([trials[trial] for trial in pairs["search_id"].to_pylist()])
+        return self._probes(unit_vectors(seekers), unit_vectors(pairs["found"]), recall)
+
+    def probes_needed_in_task(self, training: pa.Table, neighbours: int, recall: float) -> int:
+        """The same from the training rows alone. They lie further apart than all rows, so this errs high."""
+        points = unit_vectors(training["embedding"])
+        found = best_matches(points[-TRIAL_SEARCHES:], points, min(neighbours + 1, len(points)))[0]
+        return self._probes(np.repeat(points[-TRIAL_SEARCHES:], found.shape[1], axis=0), points[found.ravel()], recall)
+
+    def _probes(self, seekers: np.ndarray, found: np.ndarray, recall: float) -> int:
+        nearness = seekers @ self.centres.T
+        of_home = np.take_along_axis(nearness, best_matches(found, self.centres, 1)[0], axis=1)
+        return math.ceil(np.quantile(np.count_nonzero(nearness >= of_home, axis=1), recall))
+
+    def _add_members(self, sums: np.ndarray, rows: pa.RecordBatch | pa.Table) -> None:
+        points = unit_vectors(rows["embedding"])
+        np.add.at(sums, best_matches(points, self.centres, 1)[0].ravel(), points)
+
+    def _moved(self, sums: np.ndarray) -> Cells:
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        return Cells(np.divide(sums, lengths, out=centres.copy(), where=lengths > 0))
+        return Cells(np.divide(sums, lengths, out=self.centres.copy(), where=lengths > 0))

@@ -1,4 +1,7 @@
-"""Every row's most similar other rows, without comparing all pairs."""
+"""Every row's most similar other rows, without comparing all pairs.
+
+A row *resides* in its nearest cell and *visits* its few nearest, where it is compared with the residents.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +16,16 @@ from casemart.functions.hashing import DIGEST, digest
 from casemart.operators.lookup import lookup
 from casemart.operators.ordering import top_per_group
 from casemart.runtime import materialize, run_together
-from casemart.search.cells import Cells
+from casemart.search.cells import MAX_CELLS, TRAINING_ROWS_PER_CELL, Cells
+
+# A cell with more residents than this is divided into cells again. Whatever is still larger is cut into tiles of
+# about this many visitors by this many residents, which bounds the work and the memory of a task.
+TILE_ROWS = 10_000
 
-# A cell is cut into tiles of about this many seekers by this many residents, which bounds the work and the memory
-# of a task however crowded the cell is.
-TILE_ROWS = 20_000
+# The share of its neighbours within a cell that a visitor should still find once that cell is divided.
+DIVIDED_RECALL = 0.97
+
+_ROW = ["row_id", "label", "embedding"]
 
 
 def nearest_neighbours(vectors: DataFrame, label: str, count: int = 5, recall: float = 0.92) -> DataFrame:
@@ -31,60 +39,117 @@ def nearest_neighbours(vectors: DataFrame, label: str, count: int = 5, recall: f
     kept = materialize(top_per_group(rows, DIGEST, ["row_id"], count + 1, "copy_no"))
     searched, copied = run_together(
         rows.sparkSession,
-        lambda: _search_cells(kept.drop("copy_no", *DIGEST), count, recall),
+        lambda: _search_cells(kept.select(*_ROW), count, recall),
         lambda: _further_copies(rows, kept, count),
     )
     return copied.unionByName(searched)
 
 
 def _search_cells(rows: DataFrame, count: int, recall: float) -> DataFrame:
-    """Each row lives in its nearest cell and seeks neighbours in its few nearest."""
     nearest_cells = F.array(F.lit(0))
     if num_rows := rows.count():
         cells = Cells.fit(rows, num_rows)
         nearest_cells = cells.nearest("embedding", cells.probes_needed(rows, count, recall))
     placed = materialize(rows.withColumn("cells", nearest_cells))
-    visits = placed.select(*rows.columns, F.posexplode("cells").alias("place", "cell"))
+    visits = placed.select(*_ROW, F.posexplode("cells")).selectExpr(*_ROW, "col AS cell", "pos = 0 AS at_home")
+
+    sizes = _cell_sizes(visits)
+    if not sizes.where("resident_blocks > 1").isEmpty():
+        visits = _divide_crowded(lookup(visits, sizes, ["cell"]), count)
+        sizes = _cell_sizes(visits)
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
-        return _best_pairs(tile.filter(tile["seeks"]), tile.filter(tile["resides"]), count)
+        return _best_pairs(tile.filter(tile["visits"]), tile.filter(tile["resides"]), count)
 
+    tiles = _tiles(lookup(visits, sizes, ["cell"])).groupBy("cell", "visitor_block", "resident_block")
     schema = "row_id bigint, similar_row_id bigint, cosine_similarity double, same_label boolean"
-    pairs = _tiles(visits).groupBy("cell", "seeker_block", "resident_block").applyInArrow(best_in_tile, schema)
+    pairs = tiles.applyInArrow(best_in_tile, schema)
     return top_per_group(pairs, ["row_id"], [F.desc("cosine_similarity"), "similar_row_id"], count, "similar_rank")
 
 
-def _tiles(visits: DataFrame) -> DataFrame:
-    """Copy each visit of a cell to its tiles: a seeker to one row of them, and a resident also to one column."""
-    blocks = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / TILE_ROWS).alias("seeker_blocks"),
-        F.ceil(F.count_if(F.col("place") == 0) / TILE_ROWS).alias("resident_blocks"),
+def _cell_sizes(visits: DataFrame) -> DataFrame:
+    residents = F.count_if("at_home")
+    sizes = visits.groupBy("cell").agg(
+        residents.alias("residents"),
+        F.ceil(residents / TILE_ROWS).alias("resident_blocks"),
+        F.ceil(F.count("*") / TILE_ROWS).alias("visitor_blocks"),
     )
-    own_row, own_column = (F.pmod(F.xxhash64("row_id"), F.col(n)) for n in ("seeker_blocks", "resident_blocks"))
-
-    def tile(seeker_block: Column, resident_block: Column) -> Column:
-        return F.struct(seeker_block.alias("seeker_block"), resident_block.alias("resident_block"))
-
-    across = F.transform(F.sequence(F.lit(0), F.col("resident_blocks") - 1), lambda block: tile(own_row, block))
-    down = F.transform(F.sequence(F.lit(0), F.col("seeker_blocks") - 1), lambda block: tile(block, own_column))
-    at_home = F.col("place") == 0
-    # There is one row of blocks per cell, and the number of cells is bounded.
-    return (
-        visits.join(F.broadcast(blocks.where("resident_blocks > 0")), "cell")
-        .select("*", F.inline(F.when(at_home, F.array_union(across, down)).otherwise(across)))
-        .withColumn("seeks", F.col("seeker_block") == own_row)
-        .withColumn("resides", at_home & (F.col("resident_block") == own_column))
-        .drop("place", "seeker_blocks", "resident_blocks")
+    return materialize(sizes.where("residents > 0"))
+
+
+def _divide_crowded(sized_visits: DataFrame, count: int) -> DataFrame:
+    """Give each crowded cell centres of its own, and turn its visits into visits of those smaller cells.
+
+    These centres are fitted in one task per cell from a bounded number of residents, and reach only the blocks of
+    that cell's visitors. So there can be millions of them, and the work per row stays small on any corpus.
+    """
+
+    def plan_cell(training: pa.Table) -> pa.Table:
+        cells = Cells.fit_in_task(training.sort_by("draw"), max(1, len(training) // TRAINING_ROWS_PER_CELL))
+        plan = training.select(["cell", "visitor_blocks"])[:1].append_column("centres", [[cells.centres.ravel()]])
+        return plan.append_column("probes", [[cells.probes_needed_in_task(training, count, DIVIDED_RECALL)]])
+
+    def place_block(visitors: pa.Table, plan: pa.Table) -> pa.Table:
+        if not len(visitors):
+            return pa.table({})
+        cells = Cells(plan["centres"][0].values.to_numpy().reshape(-1, len(visitors["embedding"][0])))
+        parts = cells.nearest_in_task(visitors["embedding"], plan["probes"][0].as_py())
+        return visitors.drop_columns("block").append_column("parts", parts)
+
+    visit = [*_ROW, "cell", "at_home"]
+    crowded = sized_visits.where("resident_blocks > 1")
+    training_rows = F.least(F.sqrt("residents"), F.lit(MAX_CELLS)) * TRAINING_ROWS_PER_CELL
+    plans = (
+        crowded.withColumn("draw", _own("residents"))
+        .where(F.col("at_home") & (F.col("draw") < training_rows))
+        .groupBy("cell")
+        .applyInArrow(plan_cell, "cell int, visitor_blocks bigint, centres array<double>, probes bigint")
+    )
+    plan_blocks = materialize(plans).withColumn("block", F.explode(_all("visitor_blocks"))).groupBy("cell", "block")
+    visitor_blocks = crowded.select(*visit, _own("visitor_blocks").alias("block")).groupBy("cell", "block")
+    schema = f"{crowded.select(*visit).schema.toDDL()}, parts array<int>"
+    placed = materialize(visitor_blocks.cogroup(plan_blocks).applyInArrow(place_block, schema))
+    divided = placed.select(*visit, F.posexplode("parts")).selectExpr(
+        *_ROW, f"(cell + 1) * {MAX_CELLS} + col AS cell", "at_home AND pos = 0 AS at_home"
     )
+    return divided.union(sized_visits.where("resident_blocks = 1").select(*visit))
+
+
+def _tiles(sized_visits: DataFrame) -> DataFrame:
+    """Copy each visit to the tiles of its cell: a visitor to one row of them, and a resident also to one column."""
+
+    def tile(visitor_block: Column, resident_block: Column) -> Column:
+        return F.struct(visitor_block.alias("visitor_block"), resident_block.alias("resident_block"))
+
+    own_row, own_column, at_home = _own("visitor_blocks"), _own("resident_blocks"), F.col("at_home")
+    across = F.transform(_all("resident_blocks"), lambda block: tile(own_row, block))
+    down = F.transform(_all("visitor_blocks"), lambda block: tile(block, own_column))
+    copied = sized_visits.select("*", F.inline(F.when(at_home, F.array_union(across, down)).otherwise(across)))
+    return copied.select(
+        *_ROW,
+        "cell",
+        "visitor_block",
+        "resident_block",
+        (F.col("visitor_block") == own_row).alias("visits"),
+        (at_home & (F.col("resident_block") == own_column)).alias("resides"),
+    )
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("row_id"), F.col(blocks))
+
+
+def _all(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
-def _best_pairs(seekers: pa.Table, residents: pa.Table, count: int) -> pa.Table:
-    # One more than asked for, since a seeker may find itself.
+def _best_pairs(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
+    if not (len(visitors) and len(residents)):
+        return pa.table({})
+    # One more than asked for, since a visitor may find itself.
     width = min(count + 1, len(residents))
-    found, cosines = np.empty(0, np.int32), np.empty(0)
-    if len(seekers) and len(residents):
-        found, cosines = best_matches(unit_vectors(seekers["embedding"]), unit_vectors(residents["embedding"]), width)
-    left = seekers.select(["row_id", "label"]).take(np.repeat(np.arange(len(seekers)), width))
+    found, cosines = best_matches(unit_vectors(visitors["embedding"]), unit_vectors(residents["embedding"]), width)
+    left = visitors.select(["row_id", "label"]).take(np.repeat(np.arange(len(visitors)), width))
     right = residents.select(["row_id", "label"]).take(found.ravel())
     pairs = {
         "row_id": left["row_id"],

@@ -11,9 +11,9 @@ record and holds the text of one with too few or too many fields.
 from __future__ import annotations
 
 import re
+from base64 import urlsafe_b64encode
 from collections.abc import Collection, Sequence
 from functools import cached_property
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ _FILE_OPTIONS = {
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)++'
 
 _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*\.csv"
-_ESCAPED_NAME = r"escaped-(.*)\.csv"
+_ESCAPED_NAME = r"base64~(.*)\.csv"
 
 
 class CsvFolder:
@@ -148,9 +148,9 @@ def storable_name(file_name: str) -> str:
 
     Spark hides names that start with ``_`` or ``.``, unpacks ``.gz`` and cannot open a name with ``:``.
     """
-    if re.fullmatch(_PLAIN_NAME, file_name) and not re.fullmatch(_ESCAPED_NAME, file_name):
+    if re.fullmatch(_PLAIN_NAME, file_name):
         return file_name
-    return f"escaped-{quote(file_name, safe='')}.csv"
+    return f"base64~{urlsafe_b64encode(file_name.encode()).decode()}.csv"
 
 
 def _file_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -173,8 +173,8 @@ def _with_nulls(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 def _file_name() -> Column:
     stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     escaped = rf"\A{_ESCAPED_NAME}\z"
-    original = F.when(stored.rlike(escaped), F.try_url_decode(F.regexp_extract(stored, escaped, 1)))
-    return F.coalesce(original, stored).alias("file_name")
+    decoded = F.try_to_binary(F.translate(F.regexp_extract(stored, escaped, 1), "-_", "+/"), F.lit("base64"))
+    return F.coalesce(F.when(stored.rlike(escaped), decoded.cast("string")), stored).alias("file_name")
 
 
 def _without_carriage_return(text: str) -> Column:

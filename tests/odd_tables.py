@@ -164,7 +164,7 @@ def _vector(chance: random.Random) -> list[float]:
 
 def _files(chance: random.Random) -> list[dict]:
     names = ["plain.csv", "_hidden.csv", ".dot", "a b+c%20d.csv", "x:y[1]*.csv.gz", "é😀.csv"]
-    names += ["escaped-plain.csv", "PLAIN.csv", "z"]
+    names += ["base64~eg==.csv", "PLAIN.csv", "z"]
     files = []
     for n, name in enumerate(names):
         end = ("\n", "\r\n")[n % 2]

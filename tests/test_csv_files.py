@@ -68,7 +68,7 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path, configure, task_bytes)
     assert rows_of(CsvFolder(spark, str(tmp_path), FIELDS).read(), "c") == [(text,)]
 
 
-@pytest.mark.parametrize("name", ["_a.csv", ".b", "c d+e%20f.csv", "g:h[1]*.gz", "é😀", "escaped-i.csv", "../j.csv", ""])
+@pytest.mark.parametrize("name", ["_a.csv", ".b", "c d+e%20f.csv", "g:h[1]*.gz", "é😀", "base64~aQ==.csv", "../j", ""])
 def test_any_upload_name_survives_the_landing_folder(spark, tmp_path, name):
     landing = tmp_path / "in [1] 100%"
     deliver(uploads(spark, {name: "h\n1,2,3"}), str(landing))

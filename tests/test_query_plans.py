@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from casemart.model import REPORTS
-from casemart.operators.reports import outcome_reports, report_columns
+from casemart.operators.reports import star_reports
 from casemart.operators.reviews import admitted, screen_load
 from casemart.operators.star import attach_keys
 from casemart.plans import bronze, silver
 from casemart.plans.warehouse import Warehouse
 from casemart.queries import checks, estimates, outcomes, searches, text, vectors
 from casemart.sources.datasets import read_dataset, read_history
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -50,10 +51,18 @@ def test_a_loads_text_reaches_the_fact_table_without_a_shuffle(spark, plan, star
 
 
 def test_all_reports_take_one_shuffle_and_read_no_text(plan, star):
-    explained = plan(outcome_reports(star.star(*report_columns(REPORTS), "sentiment"), REPORTS))
+    explained = plan(star_reports(star.fact.read(), star.members(), REPORTS))
     assert shuffles(explained) == 1 and "findings" not in explained and "summary" not in explained
 
 
+def test_reports_are_the_same_when_no_dimension_can_be_broadcast(plan, configure, star):
+    expected = star_reports(star.fact.read(), star.members(), REPORTS).collect()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reports = star_reports(star.fact.read(), star.members(), REPORTS)
+    assert "Broadcast" not in plan(reports)
+    assert_same_rows(reports.collect(), expected)
+
+
 def test_a_search_pushes_its_terms_down_and_counts_without_reading_lists(spark, plan, odd_folder):
     postings = searches.history_index(spark, odd_folder).postings(["failure", "heart"])
     assert re.search(r"PushedFilters: \[[^\n]*In\(term, \[failure,heart]\)", plan(postings.entries()))
