@@ -6,7 +6,7 @@ text is written once. Without, they are stored as pending, for :func:`enrich_pen
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -37,41 +37,29 @@ def replace_with_files(warehouse: Warehouse, landing: str, enricher: Enricher |
 
 
 def append_files(warehouse: Warehouse, landing: str, enricher: Enricher | None = None, load_no: int = 0) -> int | None:
-    """Append the CSV files in ``landing`` that no load has taken yet; see :func:`append_records`."""
-    folder = CsvFolder(warehouse.spark, landing)
-    return append_records(warehouse, folder.sizes, folder.read, enricher, load_no)
-
-
-def append_records(
-    warehouse: Warehouse,
-    offered: Collection[str],
-    read: Callable[[Collection[str]], DataFrame],
-    enricher: Enricher | None = None,
-    load_no: int = 0,
-) -> int | None:
-    """``read`` those ``offered`` files whose names no load has taken yet, and append their records as one load.
+    """Append, as one load, the CSV files in ``landing`` whose names no load has taken yet.
 
     The load gets ``load_no`` or the next free number, whichever is higher. That number is returned, or None if
     there is no new file. A load first claims its files by name. If it is interrupted after that, the next call
-    finishes it with exactly those files before it looks for new ones.
+    finishes it with exactly those files before it takes new ones.
     """
-    claimed = warehouse.files.parts()
-    new = offered
+    folder, claimed = CsvFolder(warehouse.spark, landing), warehouse.files.parts()
+    new = set(folder.sizes)
     if claimed:
-        new = _names(_name_rows(warehouse, offered).join(warehouse.files.read(), "file_name", "left_anti"))
-        if not (warehouse.raw.reaches(claimed[-1]) and warehouse.quarantine.reaches(claimed[-1])):
-            unfinished = _names(warehouse.files.read_part(claimed[-1]))
-            gone = sorted(set(unfinished) - set(offered))
-            if not gone:
-                _store_records(warehouse, read(unfinished), claimed[-1], enricher)
+        new = _names(_name_rows(warehouse, new).join(warehouse.files.read(), "file_name", "left_anti"))
+        latest = claimed[-1]
+        if not (warehouse.raw.reaches(latest) and warehouse.quarantine.reaches(latest)):
+            unfinished = _names(warehouse.files.read_part(latest))
+            if unfinished <= folder.sizes.keys():
+                _store_records(warehouse, folder.read(unfinished), latest, enricher)
             elif new:
-                raise FileNotFoundError(f"Load {claimed[-1]} must be finished first, which needs the files {gone}.")
+                raise FileNotFoundError(f"Load {latest} must be finished first, from the files {sorted(unfinished)}.")
     if not new:
         return None
 
     load_no = max([load_no, *(number + 1 for number in [*claimed, *warehouse.raw.parts()])])
     warehouse.files.put(_name_rows(warehouse, new), load_no)
-    _store_records(warehouse, read(new), load_no, enricher)
+    _store_records(warehouse, folder.read(new), load_no, enricher)
     return load_no
 
 
@@ -82,18 +70,22 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, load_no: int, enricher: E
         return
     if stored and load_no < stored[-1]:
         raise ValueError(f"Load {load_no} comes too late: the warehouse has reached load {stored[-1]}.")
+    if unfinished := set(warehouse.files.parts()) - set(stored):
+        raise ValueError(f"Load {min(unfinished)} must be finished first, from its files.")
     if "file_name" not in rows.columns:
         rows = rows.withColumn("file_name", F.lit(None))
     warehouse.raw.put(_enriched(spread(rows, "row_id") if enricher else rows, enricher), load_no)
 
 
-def enrich_pending(table: Table, enricher: Enricher) -> list[int]:
-    """Enrich the stored rows that lack a sentiment. Only loads with such rows are rewritten; they are returned.
-
-    A row without findings can get no sentiment, so it does not keep its load pending.
-    """
+def pending_loads(table: Table) -> list[int]:
+    """The loads with rows that await enrichment. A row without findings can get no sentiment, and does not count."""
     pending = table.read().where("sentiment IS NULL AND (findings IS NOT NULL OR summary IS NOT NULL)")
-    loads = sorted(number for (number,) in pending.select(table.part_column).distinct().collect())
+    return sorted(number for (number,) in pending.select(table.part_column).distinct().collect())
+
+
+def enrich_pending(table: Table, enricher: Enricher) -> list[int]:
+    """Enrich the stored rows that lack a sentiment. Only loads with such rows are rewritten; they are returned."""
+    loads = pending_loads(table)
     for load_no in loads:
         table.put(enrich_missing(spread(table.read_part(load_no), "row_id"), enricher), load_no)
     return loads
@@ -143,6 +135,6 @@ def _name_rows(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
     return local_rows(warehouse.spark, [(name,) for name in names], "file_name string").coalesce(1)
 
 
-def _names(files: DataFrame) -> list[str]:
+def _names(files: DataFrame) -> set[str]:
     """At most the names in one landing folder, which Spark has listed anyway."""
-    return [row.file_name for row in files.collect()]
+    return {row.file_name for row in files.collect()}

@@ -11,11 +11,17 @@ from casemart.operators.enrichment import Enricher
 from casemart.plans import bronze, gold, silver
 from casemart.plans.warehouse import Warehouse
 from casemart.runtime import run_in_stages, run_together
+from casemart.sources.csv_files import CsvFolder
 
 
 def build_warehouse(spark: SparkSession, landing: str, root: str, enricher: Enricher) -> Warehouse:
     """Deploy everything under ``root`` from the historical CSV files in ``landing``, replacing every table."""
     warehouse = Warehouse(spark, root)
+    if warehouse.raw.parts():
+        if not CsvFolder(spark, landing).sizes:
+            raise FileNotFoundError(f"There is no file in {landing}, so nothing was replaced.")
+        # Until the build ends, old and new tables stand side by side. An empty audit says so to any load.
+        warehouse.audits.replace(warehouse.audits.read().limit(0))
     bronze.replace_with_files(warehouse, landing, enricher)
 
     def model_and_report() -> None:
@@ -54,9 +60,26 @@ def finish_loads(warehouse: Warehouse) -> None:
     _advance(warehouse, ())
 
 
+def retry_enrichment(warehouse: Warehouse, enricher: Enricher) -> list[int]:
+    """Enrich the rows that are still pending, and carry the results into their facts and the reports.
+
+    Returns the loads whose facts were rewritten. No surrogate key changes.
+    """
+    bronze.enrich_pending(warehouse.raw, enricher)
+    finish_loads(warehouse)
+    loads = bronze.pending_loads(warehouse.fact)
+    for load_no in loads:
+        silver.store_load(warehouse, load_no)
+    if stored := warehouse.fact.parts():
+        gold.refresh(warehouse, stored[-1])
+    return loads
+
+
 def _advance(warehouse: Warehouse, new_loads: Iterable[int], *first_stages: Callable[[int], None]) -> None:
     """In a backlog of loads, one is reported while the next is modelled and a third is enriched."""
     finished = max(warehouse.audits.parts(), default=-1)
+    if finished == 0 and warehouse.audits.read().isEmpty():
+        raise ValueError(f"The last build of {warehouse.root} was interrupted. Build it again first.")
 
     def report(load_no: int) -> None:
         if load_no > finished:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.model import DESCRIPTIVE_FIELDS, Report, text_columns
+from casemart.operators.lookup import lookup
 from casemart.operators.reports import TALLIES, tally, with_measures
 from casemart.operators.reviews import eligible_reviews
+from casemart.runtime import materialize
 from casemart.sources.keyed_tables import KeyedTable
 
 
@@ -25,14 +27,16 @@ class CurrentReviews:
 
     def merge(self, rows: DataFrame, load_no: int) -> None:
         """Insert a load's new ids and replace the known ones. Within a load, the highest ``row_id`` wins whole."""
-        version = F.struct("row_id", "report_year", *DESCRIPTIVE_FIELDS, "findings")
-        latest = (
-            eligible_reviews(rows)
-            .groupBy("reference_id")
-            .agg(F.max_by(version, "row_id").alias("version"), F.count("*").alias("num_versions"))
-            .select("reference_id", "version.*", "num_versions")
+        if self.table.has_merged(load_no):
+            return
+        versions = eligible_reviews(rows)
+        # The winners are chosen from ids alone, and only the few repeated ids are joined to the full rows.
+        counts = versions.groupBy("reference_id").agg(F.max("row_id").alias("winner"), F.count("*").alias("rivals"))
+        marked = lookup(versions, materialize(counts.where("rivals > 1")), ["reference_id"], "left")
+        latest = marked.where("winner IS NULL OR winner = row_id").withColumns(
+            {"load_no": F.lit(load_no), "first_load_no": F.lit(load_no), "num_versions": F.coalesce("rivals", F.lit(1))}
         )
-        self.table.merge(latest.withColumns({"load_no": F.lit(load_no), "first_load_no": F.lit(load_no)}), load_no)
+        self.table.merge(latest, load_no)
 
     def read(self) -> DataFrame:
         """One cleaned row per id, with the load that first brought it and its number of versions."""

@@ -28,7 +28,7 @@ def build(warehouse: Warehouse) -> None:
 def rebuild_star(warehouse: Warehouse) -> None:
     """Create or replace the dimensions, the fact and the rejects from the raw table. Keys start over."""
     for position, load_no in enumerate(warehouse.raw.parts() or [0]):
-        add_load(warehouse, load_no, replace=position == 0)
+        store_load(warehouse, load_no, replace=position == 0)
 
 
 def catch_up(warehouse: Warehouse) -> None:
@@ -37,17 +37,22 @@ def catch_up(warehouse: Warehouse) -> None:
         add_load(warehouse, load_no)
 
 
-def add_load(warehouse: Warehouse, load_no: int, replace: bool = False) -> None:
-    """Store each row of one raw load either as a fact or as a reject with its reason.
+def add_load(warehouse: Warehouse, load_no: int) -> None:
+    """Take one raw load into the star, unless it is there already."""
+    if not warehouse.fact.reaches(load_no):
+        store_load(warehouse, load_no)
+
+
+def store_load(warehouse: Warehouse, load_no: int, replace: bool = False) -> None:
+    """Store each row of one raw load either as a fact or as a reject with its reason, in place of any earlier copy.
 
     The facts are written last: after the members, so that each finds its keys, and as the mark of a finished load.
     """
-    if warehouse.fact.reaches(load_no) and not replace:
-        return
     rows = warehouse.raw.read_part(load_no)
+    is_first = replace or min(warehouse.fact.parts(), default=load_no) == load_no
 
     def screen() -> DataFrame:
-        screened = screen_load(rows, None if replace or not warehouse.fact.parts() else warehouse.fact.read())
+        screened = screen_load(rows, None if is_first else warehouse.fact.read(through=load_no - 1))
         warehouse.rejects.put(rejected(screened), load_no, replace)
         return admitted(screened)
 

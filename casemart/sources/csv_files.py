@@ -1,10 +1,10 @@
-"""Reading review CSV: from a landing folder, as a stream of that folder, or from file texts held in a column.
+"""Reading review CSV: from a landing folder or from file texts held in a column.
 
-The format is the same everywhere. The header line and empty lines are skipped, and fields bind by position,
+The format is the same for both. The header line and empty lines are skipped, and fields bind by position,
 untrimmed. Lines end in LF or CRLF. A quoted field may hold commas, line breaks and doubled quotes; a backslash is
 plain text.
 
-Every reader returns ``file_name``, the named fields and ``malformed_record``. The last is null for a sound
+Both readers return ``file_name``, the named fields and ``malformed_record``. The last is null for a sound
 record and holds the text of one with too few or too many fields.
 """
 
@@ -125,12 +125,6 @@ class CsvFolder:
         )
 
 
-def stream_csv(spark: SparkSession, folder: str, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
-    """The records of files that appear in ``folder/load_no=N/``, as a stream, with that ``load_no``."""
-    schema = f"{text_columns([*fields, MALFORMED])}, load_no int"
-    return _file_records(spark.readStream.schema(schema).options(**_FILE_OPTIONS).csv(literal_path(folder)), fields)
-
-
 def parse_csv(files: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
     """The records of whole files given as rows of ``file_name`` and ``content``.
 

@@ -39,18 +39,11 @@ class KeyedTable:
         if not self._versions.parts():
             self._versions.put(changes.withColumn("supersedes", F.lit(None)), merge_no)
             return
-        versions = self._versions.read()
-        if not fits_broadcast(versions.select(*self.key)):
-            # Written down, a small change is known to be small, and then the table's other keys are not shuffled.
-            changes = materialize(changes)
-            versions = versions.join(changes.select(*self.key), self.key, "left_semi")
-        newest = [F.max_by(name, "merge_no").alias(f"_stored_{name}") for name in self.combine]
-        stored = versions.groupBy(*self.key).agg(F.max("merge_no").alias("supersedes"), *newest)
         combined = {
             name: F.when(F.isnull("supersedes"), F.col(name)).otherwise(combine(F.col(f"_stored_{name}"), F.col(name)))
             for name, combine in self.combine.items()
         }
-        self._versions.put(changes.join(stored, self.key, "left").withColumns(combined), merge_no)
+        self._versions.put(changes.join(self._stored_for(changes), self.key, "left").withColumns(combined), merge_no)
         self._versions.pack()
 
     def read(self) -> DataFrame:
@@ -66,3 +59,14 @@ class KeyedTable:
         """Store the current rows as a single part, which makes reading cheap again after many merges."""
         if parts := self._versions.parts():
             self._versions.replace(self.read().withColumn("supersedes", F.lit(None)), parts[-1])
+
+    def _stored_for(self, changes: DataFrame) -> DataFrame:
+        """Per key that ``changes`` may have: the part of its current row, and that row's columns to combine."""
+        versions = self._versions.read()
+        newest = [F.max("merge_no").alias("supersedes")]
+        newest += [F.max_by(name, "merge_no").alias(f"_stored_{name}") for name in self.combine]
+        if fits_broadcast(versions.select(*self.key, *self.combine)):
+            return versions.groupBy(*self.key).agg(*newest)
+        # Written down, the touched keys have a known size, and Spark can spare the changed rows a shuffle.
+        touched = versions.join(changes.select(*self.key), self.key, "left_semi")
+        return materialize(touched.groupBy(*self.key).agg(*newest))

@@ -2,41 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casemart.functions.membership import one_of
 from casemart.operators.enrichment import Enricher
 from casemart.plans import bronze
 from casemart.plans.loads import finish_loads
 from casemart.plans.warehouse import Warehouse
-from casemart.runtime import materialize, spread
-from casemart.sources.csv_files import stream_csv
+from casemart.sources.folders import literal_path
 from casemart.streaming.triggers import DEFAULT_FRESHNESS, start
 
+LANDING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, load_no int"
+
 
 def start_ingest(
     warehouse: Warehouse, landing: str, enricher: Enricher, checkpoint: str, freshness: str | None = DEFAULT_FRESHNESS
 ) -> StreamingQuery:
     """Apply the CSV files that appear in ``landing/load_no=N/`` as load N, in ascending order.
 
+    The stream carries the files rather than their records. They are parsed with the review schema by the same
+    reader as in a batch load, which splits a huge file over many tasks; a CSV stream would give it to one.
+
     A load's folder should appear whole. Files that turn up after their load was applied are not lost: they become
     a load of their own under the next free number. A file name that any load has taken is never loaded again.
     """
 
-    def apply(batch: DataFrame, _: int) -> None:
-        # A batch cannot be read file by file, so it is parsed once, evened out and kept for the several writes.
-        records = materialize(spread(batch.hint("rebalance")).withColumn("row_id", F.monotonically_increasing_id()))
-        for load_no, names in sorted(records.groupBy("load_no").agg(F.collect_set("file_name")).collect()):
-            bronze.append_records(warehouse, names, partial(_upload, records, load_no), enricher, load_no)
+    def apply(arrivals: DataFrame, _: int) -> None:
+        for load_no, folder in sorted(arrivals.distinct().collect()):
+            bronze.append_files(warehouse, folder, enricher, load_no)
         finish_loads(warehouse)
 
-    return start(stream_csv(warehouse.spark, landing).writeStream.foreachBatch(apply), checkpoint, freshness)
-
-
-def _upload(records: DataFrame, load_no: int, names: Collection[str]) -> DataFrame:
-    return records.where((F.col("load_no") == load_no) & one_of("file_name", names))
+    files = warehouse.spark.readStream.format("binaryFile").schema(LANDING_SCHEMA).load(literal_path(landing))
+    uploads = files.select("load_no", F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"))
+    return start(uploads.writeStream.foreachBatch(apply), checkpoint, freshness)

@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 
 from casemart.model import DATE, DIAGNOSIS, REVIEW, YEAR_DETERMINATION
 from casemart.operators import quality
+from casemart.operators.enrichment import TextModel
 from casemart.operators.reviews import admitted, rejected, screen_loads
 from casemart.plans import bronze, gold, silver
-from casemart.plans.loads import build_warehouse, load_files, load_rows
+from casemart.plans.loads import build_warehouse, load_files, load_rows, retry_enrichment
 from casemart.plans.warehouse import Warehouse
 from casemart.sources.datasets import split_loads
 from tests.support import DELTA_CSV, HISTORY_CSV, Interrupted, interrupt_write, make_reviews, rows_of
@@ -139,6 +140,27 @@ def test_new_files_wait_for_an_unfinished_load_whose_files_are_gone(warehouse, l
         bronze.append_files(warehouse, str(tmp_path / "other"))
 
 
+def test_no_load_builds_on_an_interrupted_rebuild(spark, warehouse, word_list, landing, tmp_path):
+    load_rows(warehouse, {0: make_reviews(spark, {})}, word_list)
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError, match="nothing was replaced"):
+        build_warehouse(spark, str(tmp_path / "empty"), warehouse.root, word_list)
+    with interrupt_write("dim_date"), pytest.raises(Interrupted):
+        build_warehouse(spark, str(landing), warehouse.root, word_list)
+    with pytest.raises(ValueError, match="Build it again"):
+        load_files(warehouse, str(landing), word_list)
+
+
+def test_a_retried_enrichment_reaches_the_facts_and_the_reports(spark, warehouse):
+    loads = {0: make_reviews(spark, {"findings": "hard"}), 1: make_reviews(spark, *[{"findings": "easy"}] * 2)}
+    load_rows(warehouse, loads, TextModel(lambda text: ({"easy": 0.0}[text], "")))
+    keys = rows_of(warehouse.fact.read().drop("sentiment", "summary"))
+
+    assert retry_enrichment(warehouse, TextModel(lambda text: (1.0, ""))) == [0]
+    assert rows_of(warehouse.fact.read().drop("sentiment", "summary")) == keys
+    assert rows_of(warehouse.reports[YEAR_DETERMINATION].read()) == [(2016, "Upheld", 2, 0.5)]
+
+
 def test_a_load_that_was_skipped_cannot_come_later(spark, warehouse):
     bronze.append_rows(warehouse, make_reviews(spark, {}), 2)
     with pytest.raises(ValueError, match="too late"):
