@@ -74,5 +74,5 @@ def frequent_phrases(rows: DataFrame, text: str = "findings", share: float = 0.0
         summaries.select(F.explode("excess").alias("phrase", "excess"))
         .groupBy("phrase")
         .agg((F.sum("excess") + credit).alias("occurrences"))
-        .where(F.col("occurrences") >= share * total)
+        .where(F.col("occurrences") / max(total, 1) >= share)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.hashing import DIGEST, digest
@@ -36,16 +36,18 @@ def variant_groups(cleaned: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def _links(spellings: DataFrame) -> DataFrame:
     """Enough edges to connect all spellings that are at most one edit apart, without pairing any of them.
 
-    A spelling yields a pattern for each place where one character could be replaced or inserted. Two spellings
-    share a pattern exactly when they are at most one edit apart, so each need only link to the pattern's lowest node.
+    A spelling's *stems* are itself and what is left when one character is deleted. Two spellings are at most one
+    edit apart exactly when they share a stem that is one of them whole, or that both reach by deleting at the same
+    place. So each stem need only link its spellings to its whole one, or else to the lowest of the same place.
     """
-    word = F.col("word")
-
-    def pattern(place: Column, replaced: int) -> Column:
-        # A digest stands for the pattern, so that a long value is not shuffled once per character.
-        return F.struct(*digest("dimension", place, F.left(word, place), F.substr(word, place + 1 + replaced)))
-
+    word, place, whole = F.col("word"), F.col("place"), 0
     words = spread(spellings, "node").select("node", "dimension", F.lower("spelling").alias("word"))
-    places = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(word))))
-    patterns = places.select("node", F.inline(F.array(*[pattern(F.col("place"), replaced) for replaced in (0, 1)])))
-    return patterns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy(*DIGEST)).alias("b"))
+    deletions = words.withColumn("place", F.explode(F.sequence(F.lit(whole), F.length(word))))
+    # A digest stands for the stem, so that a long value is not shuffled once per character.
+    stem = digest("dimension", F.concat(F.left(word, place - 1), F.substr(word, place + 1)))
+
+    same_stem = Window.partitionBy(*DIGEST).orderBy("place")
+    same_place = same_stem.rangeBetween(Window.currentRow, Window.currentRow)
+    whole_one = F.first(F.when(place == whole, F.col("node"))).over(same_stem)
+    target = F.coalesce(whole_one, F.min("node").over(same_place))
+    return deletions.select("node", "place", *stem).select(F.col("node").alias("a"), target.alias("b"))

@@ -10,8 +10,6 @@ record and holds the text of one with too few or too many fields.
 
 from __future__ import annotations
 
-import re
-from base64 import urlsafe_b64encode
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
@@ -44,8 +42,8 @@ _FILE_OPTIONS = {
 # One record: anything but a line end, except that quotes may enclose line ends.
 _RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)++'
 
-_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]*\.csv"
-_ESCAPED_NAME = r"base64~(.*)\.csv"
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\.csv\z"
+_ESCAPED_NAME = r"\Abase64~(.*)\.csv\z"
 
 
 class CsvFolder:
@@ -137,14 +135,13 @@ def parse_csv(files: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFr
     return _parse_records(small.union(large).where("position > 0").drop("position"), fields)
 
 
-def storable_name(file_name: str) -> str:
-    """A name under which Spark will find the file and read it as plain text; the readers undo the change.
+def storable_name(file_name: Column) -> Column:
+    """A name under which Spark will find the file and read it as plain text; :class:`CsvFolder` undoes the change.
 
     Spark hides names that start with ``_`` or ``.``, unpacks ``.gz`` and cannot open a name with ``:``.
     """
-    if re.fullmatch(_PLAIN_NAME, file_name):
-        return file_name
-    return f"base64~{urlsafe_b64encode(file_name.encode()).decode()}.csv"
+    encoded = F.translate(F.base64(file_name.cast("binary")), "+/\r\n", "-_")
+    return F.when(file_name.rlike(_PLAIN_NAME), file_name).otherwise(F.format_string("base64~%s.csv", encoded))
 
 
 def _file_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -166,9 +163,8 @@ def _with_nulls(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def _file_name() -> Column:
     stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    escaped = rf"\A{_ESCAPED_NAME}\z"
-    decoded = F.try_to_binary(F.translate(F.regexp_extract(stored, escaped, 1), "-_", "+/"), F.lit("base64"))
-    return F.coalesce(F.when(stored.rlike(escaped), decoded.cast("string")), stored).alias("file_name")
+    decoded = F.try_to_binary(F.translate(F.regexp_extract(stored, _ESCAPED_NAME, 1), "-_", "+/"), F.lit("base64"))
+    return F.coalesce(F.when(stored.rlike(_ESCAPED_NAME), decoded.cast("string")), stored).alias("file_name")
 
 
 def _without_carriage_return(text: str) -> Column:

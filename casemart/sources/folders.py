@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that may not exist yet. Nothing here writes or removes a file."""
+    """A folder that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -22,6 +22,11 @@ class Folder:
         found = self._files.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}")) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
+    def rename(self, source: str, target: str) -> None:
+        """Rename a file within this folder."""
+        if not self._files.rename(*(self._path_class(f"{self.path}/{name}") for name in (source, target))):
+            raise OSError(f"Could not rename {source} to {target} in {self.path}.")
+
 
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take for a glob pattern."""

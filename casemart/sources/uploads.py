@@ -5,35 +5,56 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemart.sources.csv_files import storable_name
 from casemart.sources.folders import Folder
 
 
-def deliver(uploads: DataFrame, folder: str) -> None:
-    """Write each upload to ``folder`` from the task that holds it, without a shuffle.
+def deliver(uploads: DataFrame, landing: str) -> None:
+    """Write each upload to the folder ``landing``, from the tasks.
 
-    A file is written under a hidden name and then renamed, so a reader never sees a part of one, and a repeated
-    upload or a retried task only puts the same bytes there again. The folder must be on storage that Arrow can
-    write: a shared mount, HDFS, S3, GCS or Azure.
+    A file is written under a hidden name and then renamed, so a reader never sees a part of one. A file that is
+    there already, from a repeated upload or a retried task, is left alone.
     """
-    uri = quote(re.sub(r"\As3[an]:", "s3:", Folder(uploads.sparkSession, folder).path), safe=":/@")
-    storage, path = FileSystem.from_uri(uri)
-    storage.create_dir(path)
+    folder = Folder(uploads.sparkSession, landing)
+    files = uploads.select(storable_name(F.col("file_name")).alias("name"), "content")
+    try:
+        storage, path = FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", folder.path), safe=":/@"))
+        storage.create_dir(path)
+    except (pa.ArrowException, OSError):
+        _write_through_hadoop(files, folder)
+    else:
+        _write_through_arrow(files, storage, path)
+
+
+def _write_through_arrow(files: DataFrame, storage: FileSystem, path: str) -> None:
+    """Each task writes the files that it holds, without a shuffle."""
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                hidden = f"{path}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(hidden) as out:
-                    out.write(content.as_buffer())
-                storage.move(hidden, f"{path}/{storable_name(name.as_py())}")
+            for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
+                if not storage.get_file_info(f"{path}/{name}").is_file:
+                    hidden = f"{path}/.{uuid.uuid4().hex}"
+                    with storage.open_output_stream(hidden) as out:
+                        out.write(content.as_buffer())
+                    storage.move(hidden, f"{path}/{name}")
         yield from ()
 
-    files = uploads.select("file_name", "content")
-    files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+
+
+def _write_through_hadoop(files: DataFrame, folder: Folder) -> None:
+    """The slower way, for storage that only Spark can reach. Its text writer ends each file with a line feed."""
+    hidden = f"_{uuid.uuid4().hex}"
+    files.dropDuplicates(["name"]).write.partitionBy("name").text(f"{folder.path}/{hidden}", compression="none")
+    present = set(folder.find("*"))
+    for written in folder.find(f"{hidden}/name=*/part-*"):
+        name = unquote(written.split("/")[1].removeprefix("name="))
+        if name not in present:
+            folder.rename(written, name)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from unittest import mock
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -79,3 +80,12 @@ def test_any_upload_name_survives_the_landing_folder(spark, tmp_path, name):
 def test_a_file_that_someone_else_put_there_keeps_its_name(spark, tmp_path):
     (tmp_path / "c d+e%20f.txt").write_text("h\n1,2,3")
     assert rows_of(CsvFolder(spark, str(tmp_path), FIELDS).read(), "file_name") == [("c d+e%20f.txt",)]
+
+
+def test_uploads_reach_storage_that_arrow_cannot_open(spark, tmp_path):
+    contents = {"plain.csv": "h\r\n1,2,3\r\n", "é" * 80: "h\n4,5,6"}
+    with mock.patch("casemart.sources.uploads.FileSystem", **{"from_uri.side_effect": OSError}):
+        deliver(uploads(spark, contents), str(tmp_path))
+        deliver(uploads(spark, {"plain.csv": "h\n7,8,9"}), str(tmp_path))
+    records = CsvFolder(spark, str(tmp_path), FIELDS).read()
+    assert rows_of(records, "file_name", "c") == [("plain.csv", "3"), ("é" * 80, "6")]
