@@ -7,15 +7,13 @@ text is written once. Without, they are stored as pending, for :func:`enrich_pen
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from casemart.operators.enrichment import Enricher, enrich_missing, with_pending_enrichment
+from casemart.operators.enrichment import Enricher, enrich_missing
 from casemart.plans.warehouse import Warehouse
 from casemart.runtime import local_rows, run_together, show, spread
-from casemart.sources.csv_files import MALFORMED, CsvFolder
+from casemart.sources.csv_files import CsvFolder
 from casemart.sources.tables import Table
 
 
@@ -47,13 +45,9 @@ def append_files(warehouse: Warehouse, landing: str, enricher: Enricher | None =
     new = set(folder.sizes)
     if claimed:
         new = _names(_name_rows(warehouse, new).join(warehouse.files.read(), "file_name", "left_anti"))
-        latest = claimed[-1]
-        if not (warehouse.raw.reaches(latest) and warehouse.quarantine.reaches(latest)):
-            unfinished = _names(warehouse.files.read_part(latest))
-            if unfinished <= folder.sizes.keys():
-                _store_records(warehouse, folder.read(unfinished), latest, enricher)
-            elif new:
-                raise FileNotFoundError(f"Load {latest} must be finished first, from the files {sorted(unfinished)}.")
+        if not _finish_claim(warehouse, folder, claimed[-1], enricher) and new:
+            needed = sorted(_names(warehouse.files.read_part(claimed[-1])))
+            raise FileNotFoundError(f"Load {claimed[-1]} must be finished first, from the files {needed}.")
     if not new:
         return None
 
@@ -72,9 +66,7 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, load_no: int, enricher: E
         raise ValueError(f"Load {load_no} comes too late: the warehouse has reached load {stored[-1]}.")
     if unfinished := set(warehouse.files.parts()) - set(stored):
         raise ValueError(f"Load {min(unfinished)} must be finished first, from its files.")
-    if "file_name" not in rows.columns:
-        rows = rows.withColumn("file_name", F.lit(None))
-    warehouse.raw.put(_enriched(spread(rows, "row_id") if enricher else rows, enricher), load_no)
+    warehouse.raw.put(enrich_missing(spread(rows, "row_id"), enricher) if enricher else rows, load_no)
 
 
 def pending_loads(table: Table) -> list[int]:
@@ -83,11 +75,13 @@ def pending_loads(table: Table) -> list[int]:
     return sorted(number for (number,) in pending.select(table.part_column).distinct().collect())
 
 
-def enrich_pending(table: Table, enricher: Enricher) -> list[int]:
-    """Enrich the stored rows that lack a sentiment. Only loads with such rows are rewritten; they are returned."""
-    loads = pending_loads(table)
+def enrich_pending(warehouse: Warehouse, enricher: Enricher) -> list[int]:
+    """Enrich the raw rows that lack a sentiment. Only loads with such rows are rewritten; they are returned."""
+    raw = warehouse.raw
+    loads = pending_loads(raw)
     for load_no in loads:
-        table.put(enrich_missing(spread(table.read_part(load_no), "row_id"), enricher), load_no)
+        enriched = enrich_missing(spread(raw.read_part(load_no), "row_id"), enricher)
+        raw.put(enriched.unionByName(raw.read_malformed(load_no), allowMissingColumns=True), load_no)
     return loads
 
 
@@ -111,24 +105,24 @@ def show_sample(warehouse: Warehouse) -> None:
     show("Enriched reviews", warehouse.raw.read().select("reference_id", "findings", "sentiment", "summary"))
 
 
+def _finish_claim(warehouse: Warehouse, folder: CsvFolder, load_no: int, enricher: Enricher | None) -> bool:
+    """Complete a load that has claimed its files. False if it is unfinished and ``folder`` lacks some of them."""
+    if not warehouse.raw.reaches(load_no):
+        names = _names(warehouse.files.read_part(load_no))
+        if not names <= folder.sizes.keys():
+            return False
+        _store_records(warehouse, folder.read(names), load_no, enricher)
+    elif not warehouse.quarantine.reaches(load_no):
+        warehouse.quarantine.put(warehouse.raw.read_malformed(load_no), load_no)
+    return True
+
+
 def _store_records(
     warehouse: Warehouse, records: DataFrame, load_no: int, enricher: Enricher | None, replace: bool = False
 ) -> None:
     """Put one load's sound CSV records into the raw table and its malformed ones into quarantine."""
-    contents = {
-        warehouse.raw: _enriched(records.where(F.isnull(MALFORMED)), enricher),
-        warehouse.quarantine: records.where(F.isnotnull(MALFORMED)),
-    }
-    writes = [
-        partial(table.put, rows, load_no, replace)
-        for table, rows in contents.items()
-        if replace or not table.reaches(load_no)
-    ]
-    run_together(warehouse.spark, *writes)
-
-
-def _enriched(rows: DataFrame, enricher: Enricher | None) -> DataFrame:
-    return enrich_missing(rows, enricher) if enricher else with_pending_enrichment(rows)
+    warehouse.raw.put(enrich_missing(records, enricher) if enricher else records, load_no, replace)
+    warehouse.quarantine.put(warehouse.raw.read_malformed(load_no), load_no, replace)
 
 
 def _name_rows(warehouse: Warehouse, names: Collection[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def retry_enrichment(warehouse: Warehouse, enricher: Enricher) -> list[int]:
 
     Returns the loads whose facts were rewritten. No surrogate key changes.
     """
-    bronze.enrich_pending(warehouse.raw, enricher)
+    bronze.enrich_pending(warehouse, enricher)
     finish_loads(warehouse)
     loads = bronze.pending_loads(warehouse.fact)
     for load_no in loads:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.model import DIMENSIONS, REPORTS, REVIEW_FIELDS, Dimension, text_columns
 from casemart.operators.star import resolve_keys
 from casemart.search.index import SearchIndex
+from casemart.sources.csv_files import MALFORMED
 from casemart.sources.tables import Table
 
 _ORIGIN = "row_id bigint, file_name string"
@@ -21,6 +23,32 @@ AUDIT_SCHEMA = (
 )
 
 
+class RawTable(Table):
+    """The raw reviews. Its files also hold each load's malformed CSV records, which readers do not see.
+
+    That way the CSV is parsed once, and the quarantine is filled from a nearly empty Parquet column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{_ORIGIN}, {text_columns(REVIEW_FIELDS)}, {_ENRICHMENT}, {MALFORMED} string"
+        super().__init__(spark, path, schema, "load_no")
+
+    def read(self, through: int | None = None) -> DataFrame:
+        return super().read(through).where(F.isnull(MALFORMED)).drop(MALFORMED)
+
+    def read_part(self, part: int) -> DataFrame:
+        return super().read_part(part).where(F.isnull(MALFORMED)).drop(MALFORMED)
+
+    def read_malformed(self, part: int) -> DataFrame:
+        """The malformed records of one load."""
+        return super().read_part(part).where(F.isnotnull(MALFORMED))
+
+    def put(self, rows: DataFrame, part: int, replace: bool = False) -> None:
+        """As for any table, but the columns that only CSV or enrichment supply may be missing."""
+        missing = {"file_name", "sentiment", "summary", MALFORMED} - set(rows.columns)
+        super().put(rows.withColumns(dict.fromkeys(missing, F.lit(None))), part, replace)
+
+
 class Warehouse:
     """Three layers of tables under one ``root``. All but the reports keep one part per load, with its ``load_no``.
 
@@ -36,8 +64,8 @@ class Warehouse:
             return Table(spark, f"{root}/{name}", schema, "load_no")
 
         self.files = by_load("bronze/files", "file_name string")
-        self.quarantine = by_load("bronze/quarantine", "file_name string, reference_id string, malformed_record string")
-        self.raw = by_load("bronze/raw", f"{_ORIGIN}, {text_columns(REVIEW_FIELDS)}, {_ENRICHMENT}")
+        self.quarantine = by_load("bronze/quarantine", f"file_name string, {MALFORMED} string")
+        self.raw = RawTable(spark, f"{root}/bronze/raw")
         self.index = SearchIndex(spark, f"{root}/bronze/search")
 
         self.dimensions = {

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casemart import model
 from casemart.model import REVIEW_FIELDS, Dimension, Report
@@ -15,7 +14,7 @@ from casemart.plans.loads import build_warehouse
 from casemart.plans.warehouse import Warehouse
 from casemart.queries.inputs import land_history, new_warehouse, scored_facts, word_list
 from casemart.runtime import scratch_path
-from casemart.sources.csv_files import MALFORMED, CsvFolder
+from casemart.sources.csv_files import CsvFolder
 from casemart.sources.datasets import HISTORY_LOAD, read_dataset, read_history
 from casemart.sources.tables import replace_table
 from casemart.sources.uploads import deliver
@@ -55,9 +54,7 @@ def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of every uploaded CSV file as the loads see it; the fields of a malformed one are null."""
     landing = scratch_path(spark, "landing")
     deliver(read_dataset(spark, sf_dir, "staged_files"), landing)
-    sound = F.isnull(MALFORMED)
-    fields = [F.when(sound, F.col(field)).alias(field) for field in REVIEW_FIELDS]
-    return CsvFolder(spark, landing).read().select("file_name", *fields, MALFORMED)
+    return CsvFolder(spark, landing).read().drop("row_id")
 
 
 def star_join(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ untrimmed. Lines end in LF or CRLF. A quoted field may hold commas, line breaks
 plain text.
 
 Both readers return ``file_name``, the named fields and ``malformed_record``. The last is null for a sound
-record and holds the text of one with too few or too many fields.
+record. For one with too few or too many fields it holds the record's text, and the fields are null.
 """
 
 from __future__ import annotations
@@ -158,7 +158,8 @@ def _parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _with_nulls(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return records.withColumns({field: F.when(~one_of(field, NULL_TOKENS), F.col(field)) for field in fields})
+    sound = F.isnull(MALFORMED)
+    return records.withColumns({field: F.when(sound & ~one_of(field, NULL_TOKENS), F.col(field)) for field in fields})
 
 
 def _file_name() -> Column:

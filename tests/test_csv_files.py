@@ -57,7 +57,7 @@ def test_all_readers_give_back_what_a_csv_writer_wrote(spark, tmp_path_factory,
 def test_a_malformed_record_keeps_its_text_whichever_columns_are_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text('h\n1,2,3\n4,5\n6,7,8,"9\n0"\n')
     malformed = CsvFolder(spark, str(tmp_path), FIELDS).read().where(f"{MALFORMED} IS NOT NULL")
-    assert rows_of(malformed, "a", MALFORMED) == [("4", "4,5"), ("6", '6,7,8,"9\n0"')]
+    assert rows_of(malformed, "a", MALFORMED) == [(None, "4,5"), (None, '6,7,8,"9\n0"')]
 
 
 @pytest.mark.parametrize("task_bytes", ["128MB", "500KB"])

@@ -91,6 +91,6 @@ def test_a_later_run_retries_only_the_failed_rows(spark, warehouse):
     bronze.append_rows(warehouse, make_reviews(spark, {"findings": "easy"}, {"findings": "hard"}), 1, first_model)
 
     second_model = TextModel(lambda text: (1.0, "second"))
-    assert bronze.enrich_pending(warehouse.raw, second_model) == [1]
-    assert bronze.enrich_pending(warehouse.raw, second_model) == []
+    assert bronze.enrich_pending(warehouse, second_model) == [1]
+    assert bronze.enrich_pending(warehouse, second_model) == []
     assert rows_of(warehouse.raw.read_part(1), "findings", "summary") == [("easy", "first"), ("hard", "second")]

@@ -93,6 +93,7 @@ def test_each_request_is_answered_as_if_it_came_alone(spark, index):
         {"query": "heart surgery noted", "columns": []},
         {"query": "unknown"},
         {"query": "heart", "limit": 0},
+        {"query": "heart", "limit": 1_001},
     ]
     asked = local_rows(spark, enumerate(map(json.dumps, requests)), "search_id bigint, request_json string")
     answers = [json.loads(row.response_json) for row in sorted(answer_requests(index, asked).collect())]
@@ -106,7 +107,7 @@ def test_each_request_is_answered_as_if_it_came_alone(spark, index):
     assert shown(answers[0]) == alone("heart surgery", ["diagnosis_category"], limit=150)
     assert shown(answers[1]) == alone("heart surgery", ["findings"], filters={"report_year": "2016"}, limit=3)
     assert shown(answers[2]) == alone("heart surgery noted", [])
-    assert answers[3:] == [{"results": []}, {"error": "bad_limit"}]
+    assert answers[3:] == [{"results": []}, {"error": "bad_limit"}, {"error": "limit_too_large"}]
 
 
 def test_the_most_frequent_requests_get_answers(spark, folder):

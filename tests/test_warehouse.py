@@ -69,7 +69,7 @@ def test_every_record_is_a_fact_a_reject_or_in_quarantine(loaded):
         ("MN-1", "already_loaded"),
         (None, "null_id"),
     }
-    assert rows_of(loaded.quarantine.read()) == [("delta.csv", "SAM-3", "SAM-3,2018,cut short", 1)]
+    assert rows_of(loaded.quarantine.read()) == [("delta.csv", "SAM-3,2018,cut short", 1)]
     assert loaded.raw.read().count() == 11
 
 
