@@ -53,7 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: later steps prune its columns and know its true size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    # With a dictionary, a million copies of a long text would look small enough to broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)
 
 

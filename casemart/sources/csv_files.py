@@ -26,6 +26,7 @@ NULL_TOKENS = ("NULL", "null", "")
 
 MALFORMED = "malformed_record"
 
+# A file text above this size is not left to one task to parse.
 LARGE_CONTENT_BYTES = 4 << 20
 
 _RECORD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
@@ -65,13 +66,14 @@ class CsvFolder:
 
         Spark's reader cannot split a file whose fields may hold line breaks. So a file that exceeds
         ``spark.sql.files.maxPartitionBytes`` is read by many tasks as lines, which are then joined into records.
+        This relies on sound quoting: in such a file, a stray quote garbles the records after it.
         """
         sizes = {name: self.sizes[name] for name in (self.sizes if names is None else names)}
         task_bytes = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
         small = {name: size for name, size in sizes.items() if size <= task_bytes}
 
-        reader = self.spark.read.schema(text_columns([*self.fields, MALFORMED])).options(**_FILE_OPTIONS)
-        records = _file_records(reader.csv(self._path), self.fields).where(one_of("file_name", small))
+        files = self.spark.read.schema(text_columns([*self.fields, MALFORMED])).options(**_FILE_OPTIONS).csv(self._path)
+        records = _file_records(files, self.fields).where(self._is_among(small, files))
         # Numbered before any shuffle, a record gets the same id when a lost task is run again.
         records = records.withColumn("row_id", 2 * F.monotonically_increasing_id())
         cores = self.spark.sparkContext.defaultParallelism
@@ -81,15 +83,24 @@ class CsvFolder:
             records = records.unionByName(_parse_records(self._split_records(large), self.fields))
         return records
 
+    def _is_among(self, names: Collection[str], files: DataFrame) -> Column:
+        """A filter that leaves the other ``files`` unopened. Every task carries its list, so that is kept short."""
+        others = self.sizes.keys() - names
+        none_arrived_since = len(files._jdf.inputFiles()) == len(self.sizes)
+        if none_arrived_since and len(others) < len(names):
+            return ~one_of("file_name", others)
+        return one_of("file_name", names)
+
     def _split_records(self, names: Collection[str]) -> DataFrame:
         """A line starts a record if the quotes before it in its file are even in number."""
-        lines = self.spark.read.text(self._path, lineSep="\n").select(
+        files = self.spark.read.text(self._path, lineSep="\n")
+        lines = files.select(
             _file_name(),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("text"),
             (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
         )
-        lines = lines.where(one_of("file_name", names))
+        lines = lines.where(self._is_among(names, files))
         in_file = Window.partitionBy("file_name").orderBy("block")
         blocks = lines.groupBy("file_name", "block").agg(F.sum("quotes").alias("own"))
         blocks = blocks.select("file_name", "block", (F.sum("own").over(in_file) - F.col("own")).alias("earlier"))

@@ -48,14 +48,15 @@ def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
+def folders(odd_folder: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    empty_folder = odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
+    return {"given": data_folder("sf0.01"), "odd": odd_folder, "empty": empty_folder}
 
 
 @pytest.fixture(params=["given", "odd", "empty"])
-def folder(request: pytest.FixtureRequest) -> str:
+def folder(request: pytest.FixtureRequest, folders: dict[str, str]) -> str:
     """In turn: the given tables, small tables full of odd rows, and tables without rows."""
-    return data_folder("sf0.01") if request.param == "given" else request.getfixturevalue(f"{request.param}_folder")
+    return folders[request.param]
 
 
 @pytest.fixture(scope="session")

@@ -89,3 +89,15 @@ def test_uploads_reach_storage_that_arrow_cannot_open(spark, tmp_path):
         deliver(uploads(spark, {"plain.csv": "h\n7,8,9"}), str(tmp_path))
     records = CsvFolder(spark, str(tmp_path), FIELDS).read()
     assert rows_of(records, "file_name", "c") == [("plain.csv", "3"), ("é" * 80, "6")]
+
+
+@pytest.mark.parametrize("task_bytes", ["128MB", "4"])
+def test_files_that_are_not_asked_for_stay_unopened(spark, tmp_path, configure, task_bytes):
+    configure("spark.sql.files.maxPartitionBytes", task_bytes)
+    for name in ("a.csv", "b.csv", "unreadable.csv.gz"):
+        (tmp_path / name).write_text("h\n1,2,3")
+    folder = CsvFolder(spark, str(tmp_path), FIELDS)
+    assert folder.read(["a.csv"]).count() == 1
+    assert folder.read(["a.csv", "b.csv"]).count() == 2
+    (tmp_path / "late.csv").write_text("h\n1,2,3")
+    assert folder.read(["a.csv", "b.csv"]).count() == 2

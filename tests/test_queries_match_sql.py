@@ -3,6 +3,8 @@
 import importlib
 import inspect
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -21,6 +23,16 @@ def stated_jobs() -> list:
     return jobs
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple, Future]]:
+    """The selected jobs, started a few at a time. On small tables a single job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(test["job"], folders[test["folder"]]) for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(job, folder): pool.submit(job, spark, folder) for job, folder in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "sql"), stated_jobs())
-def test_job_matches_its_sql(spark, folder, job, sql):
-    assert_matches_sql(job(spark, folder), sql, folder)
+def test_job_matches_its_sql(results, folder, job, sql):
+    assert_matches_sql(results[job, folder].result(), sql, folder)

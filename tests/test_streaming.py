@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from casemart.queries import streams_sql
 from casemart.queries.inputs import saved_searches
 from casemart.queries.searches import history_index
+from casemart.search.batch import SAVED_FILTERS, SearchBatch
 from casemart.search.index import SearchIndex
 from casemart.sources import tables
-from casemart.sources.datasets import SCHEMAS, read_dataset, read_history
+from casemart.sources.datasets import SCHEMAS, read_dataset, read_history, stream_dataset
+from casemart.streaming import triggers
 from casemart.streaming.ingest import start_ingest
 from casemart.streaming.reviews import enriched_reviews, search_alerts, start_index_refresh
 from casemart.streaming.totals import ArrivalMonitor, LiveOutcomeCounts
@@ -55,6 +57,15 @@ def test_no_alert_is_repeated(spark, feed, odd_folder, tmp_path):
     assert_matches_sql(alerts(stream).read(), streams_sql.STREAM_SEARCH_ALERTS, odd_folder)
 
 
+@pytest.mark.parametrize("max_inline_terms", [1, 2_000])
+def test_matching_and_the_word_list_need_no_streaming_state(spark, word_list, odd_folder, tmp_path, max_inline_terms):
+    searches = SearchBatch(read_dataset(spark, odd_folder, "saved_searches"), SAVED_FILTERS, max_inline_terms)
+    stream, batch = (read(spark, odd_folder, "review_deltas") for read in (stream_dataset, read_dataset))
+    writer = searches.matches(word_list(stream)).writeStream.option("path", f"{tmp_path}/rows")
+    triggers.start(writer, f"{tmp_path}/checkpoint", None).awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows")) == rows_of(searches.matches(word_list(batch)))
+
+
 def test_no_review_is_indexed_twice(spark, feed, odd_folder, tmp_path):
     index = history_index(spark, odd_folder)
     index.add(read_history(spark, odd_folder).limit(0), 5)
