@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from casemart.operators import quality
-from casemart.operators.enrichment import WordList
+from casemart.operators.enrichment import Enricher, TextModel, WordList
 from casemart.plans import bronze, silver
-from casemart.plans.loads import build_warehouse, load_files
+from casemart.plans.loads import build_warehouse, load_files, retry_enrichment
 from casemart.plans.warehouse import Warehouse
 from casemart.runtime import log, show
 from casemart.search.ranking import search
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"there is no warehouse at {options.warehouse}")
     try:
         return options.run(warehouse, options) or 0
-    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+    except (AnalysisException, FileNotFoundError, ModuleNotFoundError, ValueError) as mistake:
         parser.error(str(mistake).strip().splitlines()[0])
 
 
@@ -47,13 +48,13 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """create or replace all tables from the historical CSV files"""
     if not CsvFolder(warehouse.spark, options.landing).sizes:
         raise FileNotFoundError(f"there is no file in {options.landing}, so nothing was replaced")
-    build_warehouse(warehouse.spark, options.landing, warehouse.root, _word_list(warehouse, options))
+    build_warehouse(warehouse.spark, options.landing, warehouse.root, _enricher(warehouse, options))
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """apply the CSV files that were not loaded before, and finish any interrupted load"""
     finished = set(warehouse.audits.parts())
-    if load_files(warehouse, options.landing, _word_list(warehouse, options)) is None:
+    if load_files(warehouse, options.landing, _enricher(warehouse, options)) is None:
         log.info("There is no new file in %s.", options.landing)
     for load_no in sorted(set(warehouse.audits.parts()) - finished):
         show(f"Reports after load {load_no}", warehouse.audits.read_part(load_no))
@@ -61,11 +62,17 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """keep applying the uploads that appear in LANDING/load_no=N/"""
-    enricher, checkpoint = _word_list(warehouse, options), f"{warehouse.root}/ingest-checkpoint"
+    enricher, checkpoint = _enricher(warehouse, options), f"{warehouse.root}/ingest-checkpoint"
     freshness = None if options.once else options.every
     start_ingest(warehouse, options.landing, enricher, checkpoint, freshness).awaitTermination()
 
 
+def _enrich(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """enrich the rows on which a model failed, and update their facts and the reports"""
+    log.info("Rewritten loads: %s", retry_enrichment(warehouse, _enricher(warehouse, options)))
+    log.info("Loads that still have pending rows: %s", bronze.pending_loads(warehouse.raw))
+
+
 def _index(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """create or replace the search index; later loads keep it current"""
     bronze.build_index(warehouse)
@@ -78,7 +85,7 @@ def _search(warehouse: Warehouse, options: argparse.Namespace) -> None:
     wanted = {"report_year": options.year, "diagnosis_category": options.category}
     filters = {attribute: value for attribute, value in wanted.items() if value is not None}
     hits = search(warehouse.index, options.query, [*wanted, "findings"], filters, options.limit)
-    _print(hits.withColumnRenamed("segment", "load_no").orderBy("hit_rank"))
+    _print(hits.withColumnRenamed("segment", "load_no"))
 
 
 def _check(warehouse: Warehouse, _: argparse.Namespace) -> int:
@@ -116,7 +123,10 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("warehouse", help="the folder that holds the tables")
         if loads_files:
             added.add_argument("landing", help="the folder that holds the CSV files")
-            added.add_argument("--lexicon", required=True, help="a Parquet table of term and weight, for sentiment")
+        if loads_files or run is _enrich:
+            enricher = added.add_mutually_exclusive_group(required=True)
+            enricher.add_argument("--lexicon", help="a Parquet table of term and weight, for word-list sentiment")
+            enricher.add_argument("--model", help="MODULE:FUNCTION that maps a text to (sentiment, summary)")
         return added
 
     command(_build, loads_files=True)
@@ -124,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command(_watch, loads_files=True)
     watch.add_argument("--every", default=DEFAULT_FRESHNESS, help="how often to look (default: %(default)s)")
     watch.add_argument("--once", action="store_true", help="stop when all present uploads are applied")
+    command(_enrich)
     command(_index)
     find = command(_search)
     find.add_argument("query", help="words to find; join them with AND to require all")
@@ -136,7 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _word_list(warehouse: Warehouse, options: argparse.Namespace) -> WordList:
+def _enricher(warehouse: Warehouse, options: argparse.Namespace) -> Enricher:
+    if options.model:
+        return TextModel(pkgutil.resolve_name(options.model))
     return WordList(warehouse.spark.read.parquet(literal_path(options.lexicon)))
 
 

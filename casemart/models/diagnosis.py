@@ -50,7 +50,7 @@ class DiagnosisModel:
         usual, with_word = F.col("usual_share"), F.sum("count").over(Window.partitionBy(*_CLUE))
         share = (F.col("count") + PRIOR_ROWS * usual) / (with_word + PRIOR_ROWS)
         clues = (
-            lookup(counts, shares, ["label"], spread_by="term")
+            lookup(counts, materialize(shares), ["label"], spread_by="term")
             .withColumn("strength", F.try_divide(share - usual, 1 - usual))
             .where((F.col("count") >= MIN_SUPPORT) & (F.col("strength") > MIN_STRENGTH))
             .select(*_CLUE, "label", (-F.log1p(-F.col("strength")) / _EVIDENCE_UNIT).alias("evidence"))

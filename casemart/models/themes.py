@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.batches import unit_vectors
-from casemart.runtime import local_rows, spread
+from casemart.runtime import checkpoint, local_rows, spread
 from casemart.sources.tables import Table
 
 # The clustering has settled when no centre moves further than this in a pass.
@@ -28,13 +28,7 @@ class Themes:
 
     def fit(self, vectors: DataFrame, count: int = 20) -> None:
         """Cluster all rows, which need a usable ``embedding``. Fewer distinct vectors give fewer themes."""
-        centres = []
-        if not vectors.isEmpty():
-            points = spread(vectors, "row_id").select(array_to_vector("embedding").alias("vector"))
-            unit_points = Normalizer(inputCol="vector", outputCol="features").transform(points)
-            # The default block solver fails when there are fewer distinct vectors than centres.
-            kmeans = KMeans(k=count, tol=SETTLED, maxIter=MAX_PASSES, solver="row", seed=1)
-            centres = [centre.tolist() for centre in kmeans.fit(unit_points).clusterCenters()]
+        centres = [] if vectors.isEmpty() else _cluster(vectors, count)
         self._centres.replace(local_rows(self.spark, enumerate(centres), self._centres.schema).coalesce(1))
 
     def assign(self, vectors: DataFrame) -> DataFrame:
@@ -49,3 +43,11 @@ class Themes:
             return pa.StructArray.from_arrays([nearest.astype(np.int32), distance], ["cluster_id", "distance"])
 
         return vectors.withColumn("_theme", nearest_theme("embedding")).select(*vectors.columns, "_theme.*")
+
+
+def _cluster(vectors: DataFrame, count: int) -> list[list[float]]:
+    points = spread(vectors, "row_id").select(array_to_vector("embedding").alias("vector"))
+    unit_points = Normalizer(inputCol="vector", outputCol="features").transform(points).select("features")
+    # The default block solver fails when there are fewer distinct vectors than centres.
+    kmeans = KMeans(k=count, tol=SETTLED, maxIter=MAX_PASSES, solver="row", seed=1)
+    return [centre.tolist() for centre in kmeans.fit(checkpoint(unit_points)).clusterCenters()]

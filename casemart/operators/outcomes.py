@@ -14,7 +14,7 @@ from casemart.model import DIAGNOSIS, PATIENT, TREATMENT
 from casemart.operators.lookup import lookup
 from casemart.operators.ordering import SCORE_DECIMALS, top_per_group
 from casemart.operators.reviews import decided, is_overturned
-from casemart.runtime import spread
+from casemart.runtime import materialize, spread
 
 
 def overturn_rates(facts: DataFrame, *keys: str) -> DataFrame:
@@ -100,7 +100,7 @@ def outcome_terms(
     """
     texts = decided(reviews).where("findings IS NOT NULL").select(by, "overturned", "findings")
     overturned, upheld = F.count_if("overturned"), F.count_if(~F.col("overturned"))
-    totals = texts.groupBy(by).agg(overturned.alias("all_overturned"), upheld.alias("all_upheld"))
+    totals = materialize(texts.groupBy(by).agg(overturned.alias("all_overturned"), upheld.alias("all_upheld")))
     counts = (
         spread(texts)
         .select(by, "overturned", F.explode(F.array_distinct(tokens("findings"))).alias("term"))

@@ -29,7 +29,7 @@ def search(
     filters: Mapping[str, str] | None = None,
     limit: int = 10,
 ) -> DataFrame:
-    """The best hits for one free-text ``query``, by rank fusion of its BM25 and cosine scores.
+    """The hits for one free-text ``query``, best first, by rank fusion of its BM25 and cosine scores.
 
     Returns ``hit_rank``, the document's key, the stored ``columns`` and both scores. ``filters`` give exact values
     of the index's attributes and apply before the ranking; term statistics always cover the whole index.
@@ -40,7 +40,8 @@ def search(
         raise ValueError("The limit must be at least 1.")
     batch = SearchBatch.of_one(index.spark, query, filters or {})
     hits = index.fetch(hybrid_hits(score_matches(index.postings(batch.terms), batch), limit), columns)
-    return hits.select("hit_rank", *DOCUMENT_KEY, *columns, "cosine_similarity", "text_match")
+    in_order = hits.orderBy("hit_rank").limit(limit)
+    return in_order.select("hit_rank", *DOCUMENT_KEY, *columns, "cosine_similarity", "text_match")
 
 
 def score_matches(postings: Postings, batch: SearchBatch) -> DataFrame:

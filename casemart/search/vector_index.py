@@ -24,6 +24,10 @@ TUNED_RECALL = 0.98
 TUNED_LIMIT = 10
 SAFETY_FACTOR = 2
 
+# A cell is written in this many pieces, which Spark splits further if they are large. Copies of one vector compress
+# so well that size alone would not reveal a crowded cell.
+PIECES_PER_CELL = 16
+
 
 class VectorIndex:
     """Vectors stored cell by cell, with a census of how many in each cell have which filter attributes.
@@ -37,7 +41,8 @@ class VectorIndex:
         self.attributes = list(attributes)
         in_cell = ", ".join(filter(None, ["cell int", text_columns(attributes)]))
         self._centres = Table(spark, f"{path}/centres", "cell int, embedding array<float>, rows_to_search bigint")
-        self._vectors = Table(spark, f"{path}/vectors", f"{in_cell}, row_id bigint, embedding array<float>")
+        vector = f"{in_cell}, row_id bigint, embedding array<float>"
+        self._vectors = Table(spark, f"{path}/vectors", vector, sort_by=["cell"])
         self._census = Table(spark, f"{path}/census", f"{in_cell}, num_rows bigint")
 
     def build(self, vectors: DataFrame) -> None:
@@ -57,9 +62,9 @@ class VectorIndex:
             self._centres.replace(local_rows(self.spark, centres, self._centres.schema).coalesce(1))
 
         def store_vectors() -> None:
-            placed = rows.withColumn("cell", cells.nearest("embedding", 1)[0])
-            # Unlike a repartition, a rebalance splits a crowded cell over several tasks.
-            self._vectors.replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
+            piece = F.pmod(F.xxhash64("row_id"), F.lit(PIECES_PER_CELL))
+            placed = rows.withColumns({"cell": cells.nearest("embedding", 1)[0], "piece": piece})
+            self._vectors.replace(placed.hint("rebalance", "cell", "piece"))
             census = self._vectors.read().groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows"))
             self._census.replace(census)
 

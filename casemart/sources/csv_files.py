@@ -76,12 +76,12 @@ class CsvFolder:
         records = _file_records(files, self.fields).where(self._is_among(small, files))
         # Numbered before any shuffle, a record gets the same id when a lost task is run again.
         records = records.withColumn("row_id", 2 * F.monotonically_increasing_id())
-        cores = self.spark.sparkContext.defaultParallelism
-        if max(small.values(), default=0) * cores > sum(small.values()):
-            records = records.repartition(cores, "row_id")
         if large := sizes.keys() - small:
             records = records.unionByName(_parse_records(self._split_records(large), self.fields))
-        return records
+
+        cores = self.spark.sparkContext.defaultParallelism
+        largest_task = min(max(sizes.values(), default=0), task_bytes)
+        return records.repartition(cores, "row_id") if largest_task * cores > sum(sizes.values()) else records
 
     def _is_among(self, names: Collection[str], files: DataFrame) -> Column:
         """A filter that leaves the other ``files`` unopened. Every task carries its list, so that is kept short."""

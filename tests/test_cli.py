@@ -3,6 +3,7 @@ import json
 import pytest
 
 from casemart.cli import main
+from casemart.plans.warehouse import Warehouse
 from tests.support import DELTA_CSV, HISTORY_CSV
 
 
@@ -39,3 +40,13 @@ def test_a_build_from_an_empty_folder_replaces_nothing(spark, odd_folder, tmp_pa
     with pytest.raises(SystemExit):
         main(["build", f"{tmp_path}/warehouse", str(tmp_path), "--lexicon", f"{odd_folder}/sentiment_lexicon.parquet"])
     assert "nothing was replaced" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
+def test_rows_that_a_model_failed_on_are_enriched_later(spark, odd_folder, tmp_path):
+    root = f"{tmp_path}/_warehouse"
+    (tmp_path / "history.csv").write_text(HISTORY_CSV)
+    # No finding is JSON, so this stand-in for a model fails on all of them.
+    assert main(["build", root, str(tmp_path), "--model", "json:loads"]) == 0
+    assert Warehouse(spark, root).fact.read().where("sentiment IS NOT NULL").count() == 0
+    assert main(["enrich", root, "--lexicon", f"{odd_folder}/sentiment_lexicon.parquet"]) == 0
+    assert Warehouse(spark, root).fact.read().where("sentiment IS NOT NULL").count() == 5
