@@ -111,7 +111,8 @@ class _Ballot:
 
     def smoothed(self, votes: str, own_votes: str, wider_prior: Column) -> Column:
         """The shares of ``votes`` less ``own_votes``, which count at the level below, drawn towards ``wider_prior``."""
-        others = F.zip_with(votes, own_votes, lambda total, own: F.greatest(total - F.zeroifnull(own), F.lit(0.0)))
+        cast = F.coalesce(own_votes, F.array_repeat(F.lit(0.0), len(self.languages)))
+        others = F.zip_with(votes, cast, lambda total, own: F.greatest(total - own, F.lit(0.0)))
         counts = F.zip_with(others, wider_prior, lambda count, share: count + self.smoothing * share)
         return _times(counts, F.array_repeat(1 / (_sum(others) + self.smoothing), len(self.languages)))
 
