@@ -55,7 +55,7 @@ def identify_languages(
     rows: DataFrame,
     model: LanguageModel,
     text: Column,
-    host: Column | None = None,
+    host: Column,
     declared: Column | None = None,
     min_confidence: float = 0.5,
     smoothing: float = 10.0,
@@ -73,18 +73,22 @@ def identify_languages(
     declaration says nothing, ties go to the first language, and repeated rows each vote. All rows and columns are
     kept, except those that the three new ones replace.
     """
-    given = {_HOST: host, _DECLARED: declared}
-    keys = {name: F.lit("") if one is None else F.coalesce(one.cast("string"), F.lit("")) for name, one in given.items()}
+    given = {_HOST: host, _DECLARED: F.lit(None) if declared is None else declared}
+    keys = {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in given.items()}
     scored = rows.drop(_HOST_VOTES, _DOMAIN_PRIOR, _MARKUP_ODDS).withColumns(keys | {_TEXT: model.likelihoods(text)})
 
-    ballot = _Ballot(model.languages, smoothing)
+    ballot, no_evidence = _Ballot(model.languages, smoothing), F.array_repeat(F.lit(1.0), len(model.languages))
     votes = materialize(ballot.total(scored, _TEXT, [_HOST, _DECLARED], "votes"))
-    evidence = [(materialize(ballot.host_priors(votes)), [_HOST]), (materialize(ballot.markup_odds(votes)), [_DECLARED])]
+    evidence = [(materialize(ballot.host_priors(votes)), [_HOST])]
+    if declared is None:
+        scored = scored.withColumn(_MARKUP_ODDS, no_evidence)
+    else:
+        evidence.append((materialize(ballot.markup_odds(votes)), [_DECLARED]))
     scalars = [rows[place] for place, (_, kind) in enumerate(rows.dtypes) if kind in ("bigint", "int", "string")]
     informed = lookup_all(scored.withColumn(_SALT, F.xxhash64(F.lit(0), *scalars)), evidence, "left", _SALT)
 
     informed = informed.withColumn(_PRIOR, ballot.smoothed(_HOST_VOTES, _TEXT, F.col(_DOMAIN_PRIOR)))
-    likelihoods = F.coalesce(_TEXT, F.array_repeat(F.lit(1.0), len(model.languages)))
+    likelihoods = F.coalesce(_TEXT, no_evidence)
     fused = informed.withColumn(_PRIOR, _times(_times(F.col(_PRIOR), F.col(_MARKUP_ODDS)), likelihoods))
     best = F.array_max(_PRIOR)
     judged = fused.withColumns(

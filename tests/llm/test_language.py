@@ -57,8 +57,9 @@ def test_a_declaration_that_all_templates_carry_counts_for_little(spark, model):
 
 def test_a_filter_on_the_verdict_scores_each_text_once(spark, model):
     documents = read_table(spark, data_folder("sf0.001"), "documents")
-    kept = identify_languages(documents, model, F.col("text")).where("accepted")
-    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    kept = identify_languages(documents, model, F.col("text"), F.col("source")).where("accepted")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "NestedLoop" not in plan
 
 
 def test_empty_tables(spark, model):
