@@ -6,9 +6,9 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import product
 from typing import Any
@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger("casemart")
 
+# The thread-local Spark property with the folder of the innermost scratch scope. Concurrent actions inherit it.
+_SCOPE = "casemart.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -43,8 +46,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/casemart/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a job in a new folder, and remove that folder when the job ends.
+
+    This is for jobs that end by writing their tables: no DataFrame made inside may be used afterwards.
+    """
+    context, own_folder = spark.sparkContext, scratch_path(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_folder)
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    if rows.sparkSession.sparkContext.getLocalProperty(_SCOPE):
+        return materialize(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -52,7 +74,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: later steps prune its columns and know its true size."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = f"{scope}/step-{uuid.uuid4().hex}" if scope else scratch_path(spark, "step")
     # With a dictionary, a million copies of a long text would look small enough to broadcast.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="snappy")
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.model import REVIEW_FIELDS, text_columns
-from casemart.sources.folders import literal_path
+from casemart.sources.folders import file_stream, literal_path
 
 SCHEMAS = {
     "review_history": f"row_id bigint, {text_columns(REVIEW_FIELDS)}",
@@ -19,6 +19,8 @@ SCHEMAS = {
     ),
     "search_calls": "call_id bigint, called_at timestamp, request_json string, response_json string",
     "sentiment_lexicon": "term string, weight int",
+    "case_findings": f"row_id bigint, load_no int, {text_columns(REVIEW_FIELDS)}",
+    "concept_questions": "question_id bigint, query_text string, filter_year string, filter_category string",
 }
 
 # The historical extract is the first load; the deltas are numbered from 1.
@@ -30,10 +32,11 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{literal_path(folder)}/{name}.parquet")
 
 
-def stream_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input as a stream of its files."""
+def stream_dataset(spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """One input as a stream of its files, whatever their dates, in batches of about ``max_batch_bytes`` if given."""
     # A file stream accepts a folder or a pattern. The braces make a pattern, which also fits a single file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{literal_path(folder)}/{{{name}.parquet}}")
+    pattern = f"{literal_path(folder)}/{{{name}.parquet}}"
+    return file_stream(spark, max_batch_bytes).schema(SCHEMAS[name]).parquet(pattern)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class Folder:
@@ -22,12 +23,27 @@ class Folder:
         found = self._files.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}")) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
+    def mark(self, name: str) -> None:
+        """Create a new empty file, and the folders that lead to it."""
+        self._files.create(self._path_class(f"{self.path}/{name}"), False).close()
+
     def rename(self, source: str, target: str) -> None:
-        """Rename a file within this folder."""
+        """Rename a file or folder within this folder, creating the folders that lead to ``target``."""
+        self._files.mkdirs(self._path_class(f"{self.path}/{target}").getParent())
         if not self._files.rename(*(self._path_class(f"{self.path}/{name}") for name in (source, target))):
             raise OSError(f"Could not rename {source} to {target} in {self.path}.")
 
 
+def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader for files as they arrive, that takes a backlog in batches of about ``max_batch_bytes``.
+
+    By default Spark silently skips a file that is dated a week before the newest one, as a moved or copied file may
+    well be. This reader takes files of any age.
+    """
+    reader = spark.readStream.option("maxFileAge", "365000d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
 def literal_path(path: str) -> str:
     """``path`` with the characters escaped that Spark's readers would take for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -121,6 +121,7 @@ def _tables(chance: random.Random) -> dict[str, list[dict]]:
         for n, request in enumerate(REQUESTS)
     ]
     files = _files(chance)
+    cases = [row | {"load_no": 0} for row in history] + [row | {"row_id": 1000 + row["row_id"]} for row in deltas]
     return {
         "review_history": history,
         "review_deltas": deltas,
@@ -139,6 +140,11 @@ def _tables(chance: random.Random) -> dict[str, list[dict]]:
             }
             for n in range(36)
         ],
+        "case_findings": cases,
+        "concept_questions": [
+            {"question_id": n, "query_text": query, "filter_year": [None, "2016", "1900"][n // len(queries)]}
+            for n, query in enumerate(queries * 3)
+        ],
         "search_calls": calls + calls[::4],
         "sentiment_lexicon": [{"term": term, "weight": weight} for term, weight in LEXICON.items()],
     }

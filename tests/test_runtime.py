@@ -1,9 +1,21 @@
 import threading
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from casemart.runtime import collect_at_most, run_in_stages, run_together, scratch_path, shared_folder, spread
+from casemart.runtime import (
+    checkpoint,
+    collect_at_most,
+    materialize,
+    run_in_stages,
+    run_together,
+    scratch_path,
+    scratch_scope,
+    shared_folder,
+    spread,
+)
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
@@ -19,6 +31,20 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_scratch_scope_removes_what_it_made_and_nothing_else(spark):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    before = materialize(spark.range(1))
+    with pytest.raises(KeyError), scratch_scope(spark):
+        outer = run_together(spark, lambda: materialize(spark.range(1)), lambda: checkpoint(spark.range(1)))
+        with scratch_scope(spark):
+            inner = materialize(spark.range(1))
+        assert all(map(exists, outer)) and not exists(inner)
+        raise KeyError
+    assert exists(before) and exists(materialize(spark.range(1))) and not any(map(exists, outer))
+
+
 def test_collect_at_most_gives_all_rows_or_none(spark):
     assert len(collect_at_most(spark.range(3), 3)) == 3
     assert collect_at_most(spark.range(4), 3) is None
