@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.runtime import fits_broadcast
+from casemart.functions.membership import one_of
+from casemart.runtime import collect_at_most, fits_broadcast, materialize
 
 # A hot key is cut into this many pieces per shuffle partition, so that hashing spreads the pieces evenly.
 PIECES_PER_PARTITION = 8
 
+# A Bloom filter is broadcast, so it has at most this many 64-bit words. More keys only make it pass more strangers.
+MAX_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str = "row_id"
@@ -39,6 +44,26 @@ def lookup_all(
     return rows
 
 
+def having_keys(rows: DataFrame, keys: DataFrame, key: str, max_listed: int = 0) -> DataFrame:
+    """Those of very many ``rows`` whose column ``key`` has a value of that column in ``keys``.
+
+    Up to ``max_listed`` keys become a filter, with which Parquet skips the other pages of sorted files. Keys that are
+    too many to broadcast send a Bloom filter ahead, so that next to none of the other rows are shuffled.
+    """
+    keys = keys.select(key).dropna().distinct()
+    if max_listed and (few := collect_at_most(keys, max_listed)) is not None:
+        return rows.where(one_of(key, [value for (value,) in few]))
+    if not fits_broadcast(keys):
+        keys = materialize(keys)
+        word = F.pmod(F.xxhash64(key), F.lit(min(1 + keys.count() // _KEYS_PER_WORD, MAX_FILTER_WORDS)))
+        bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`) & 63)" for seed in range(4)))
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        probed = rows.join(F.broadcast(words), word == F.col("_word"))
+        # Unlike a semi-join, an inner join is not moved below the filter.
+        return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns).join(keys, key)
+    return rows.join(keys, key, "left_semi")
+
+
 def _salted_join(rows: DataFrame, tables: list[tuple[DataFrame, list[str]]], how: str, spread_by: str) -> DataFrame:
     keys = list(dict.fromkeys(key for _, on in tables for key in on))
     pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from casemart.model import DESCRIPTIVE_FIELDS, Report, text_columns
 from casemart.operators.lookup import lookup
 from casemart.operators.reports import TALLIES, tally, with_measures
 from casemart.operators.reviews import eligible_reviews
-from casemart.runtime import materialize
+from casemart.runtime import materialize, scratch_scope
 from casemart.sources.keyed_tables import KeyedTable
 
 
@@ -32,11 +32,11 @@ class CurrentReviews:
         versions = eligible_reviews(rows)
         # The winners are chosen from ids alone, and only the few repeated ids are joined to the full rows.
         counts = versions.groupBy("reference_id").agg(F.max("row_id").alias("winner"), F.count("*").alias("rivals"))
-        marked = lookup(versions, materialize(counts.where("rivals > 1")), ["reference_id"], "left")
-        latest = marked.where("winner IS NULL OR winner = row_id").withColumns(
-            {"load_no": F.lit(load_no), "first_load_no": F.lit(load_no), "num_versions": F.coalesce("rivals", F.lit(1))}
-        )
-        self.table.merge(latest, load_no)
+        history = {"first_load_no": F.lit(load_no), "num_versions": F.coalesce("rivals", F.lit(1))}
+        with scratch_scope(rows.sparkSession):
+            marked = lookup(versions, materialize(counts.where("rivals > 1")), ["reference_id"], "left")
+            latest = marked.where("winner IS NULL OR winner = row_id").withColumn("load_no", F.lit(load_no))
+            self.table.merge(latest.withColumns(history), load_no)
 
     def read(self) -> DataFrame:
         """One cleaned row per id, with the load that first brought it and its number of versions."""

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.runtime import fits_broadcast, materialize
+from casemart.runtime import fits_broadcast, materialize, scratch_scope
 from casemart.sources.tables import Table
 
 Combine = Callable[[Column, Column], Column]
@@ -17,7 +17,8 @@ class KeyedTable:
     """A table with one current row per non-null ``key``, changed by numbered merges.
 
     A merge stores the new rows as one part, each with the number of the part whose row it supersedes, and
-    reading leaves the superseded rows out. Untouched rows are never rewritten.
+    reading leaves the superseded rows out. Once those are the majority, the current rows are stored anew. So a read
+    never meets more than twice its rows, and each merged row pays for a bounded share of the rewriting.
 
     ``combine`` maps a column to a function of its stored and its new value, such as addition for a running count.
     All other columns take the new value.
@@ -43,8 +44,14 @@ class KeyedTable:
             name: F.when(F.isnull("supersedes"), F.col(name)).otherwise(combine(F.col(f"_stored_{name}"), F.col(name)))
             for name, combine in self.combine.items()
         }
-        self._versions.put(changes.join(self._stored_for(changes), self.key, "left").withColumns(combined), merge_no)
-        self._versions.pack()
+        with scratch_scope(changes.sparkSession):
+            merged = changes.join(self._stored_for(changes), self.key, "left")
+            self._versions.put(merged.withColumns(combined), merge_no)
+        stored, superseded = self._versions.read().agg(F.count("*"), F.count("supersedes")).first()
+        if 2 * superseded > stored:
+            self.compact()
+        else:
+            self._versions.pack()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -58,7 +65,8 @@ class KeyedTable:
     def compact(self) -> None:
         """Store the current rows as a single part, which makes reading cheap again after many merges."""
         if parts := self._versions.parts():
-            self._versions.replace(self.read().withColumn("supersedes", F.lit(None)), parts[-1])
+            with scratch_scope(self._versions.spark):
+                self._versions.replace(self.read().withColumn("supersedes", F.lit(None)), parts[-1])
 
     def _stored_for(self, changes: DataFrame) -> DataFrame:
         """Per key that ``changes`` may have: the part of its current row, and that row's columns to combine."""

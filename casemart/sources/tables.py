@@ -21,7 +21,7 @@ from functools import cached_property
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
 from casemart.runtime import local_rows
@@ -30,10 +30,15 @@ from casemart.sources.folders import Folder, literal_path
 # Streams pack their small parts together once there are this many.
 PARTS_PER_PACK = 32
 
+# Parquet skips whole pages, so with these write options a lookup in a sorted file reads little besides its own rows.
+SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 _FOLDER_NAME = re.compile(r"(\d+)-(replace|put)-(\d+)(?:-to-(\d+))?")
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One numbered folder, with the parts from ``first`` to ``last``."""
+
     number: int
     replaces: bool
     first: int
@@ -115,6 +120,17 @@ class Table:
         """Create the table, or replace all that it holds, with ``rows``."""
         self.put(rows, part, replace=True)
 
+    def clear(self, part: int) -> None:
+        """Leave a stored ``part`` without rows, also if it is packed with others."""
+        if not self.read_part(part).isEmpty():
+            write = self._live()[part]
+            others = self._scan([write]).where(f"`{self.part_column}` <> {int(part)}")
+            self._write(others, f"put-{write.first}-to-{write.last}")
+
+    def versions(self) -> dict[int, str]:
+        """For each part, a name that changes whenever its rows may have."""
+        return {part: str(write.number) for part, write in self._live().items()}
+
     def pack(self) -> None:
         """If many parts have been added since the first or the last pack, rewrite them as well-sized files.
 
@@ -135,21 +151,23 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _live(self) -> dict[int, _Write]:
+    def _live(self) -> dict[int, Write]:
         return _replay(self._writes("*/_SUCCESS"))
 
-    def _writes(self, pattern: str) -> list[_Write]:
+    def _writes(self, pattern: str) -> list[Write]:
         names = (_FOLDER_NAME.fullmatch(found.split("/")[0]) for found in self._folder.find(pattern))
         return sorted(
-            _Write(int(n[1]), n[2] == "replace", int(n[3]), int(n[4] or n[3]), f"{self._folder.path}/{n[0]}")
+            Write(int(n[1]), n[2] == "replace", int(n[3]), int(n[4] or n[3]), f"{self._folder.path}/{n[0]}")
             for n in names
             if n
         )
 
     def _write(self, rows: DataFrame, label: str) -> None:
         number = 1 + max((write.number for write in self._writes("*")), default=0)
-        ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-        ordered.write.options(**self._write_options).parquet(f"{self._folder.path}/{number:06d}-{label}")
+        self._writer(rows).options(**self._write_options).parquet(f"{self._folder.path}/{number:06d}-{label}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows).write
 
     def _read_between(self, first: int, last: int) -> DataFrame:
         writes = [write for write in self._live().values() if write.first <= last and write.last >= first]
@@ -157,8 +175,10 @@ class Table:
             return self._scan(writes)
         return self._scan(writes).where(f"`{self.part_column}` BETWEEN {first} AND {last}")
 
-    def _scan(self, writes: Iterable[_Write]) -> DataFrame:
-        paths = sorted({write.path for write in writes})
+    def _scan(self, writes: Iterable[Write]) -> DataFrame:
+        return self._read_folders(sorted({write.path for write in writes}))
+
+    def _read_folders(self, paths: list[str]) -> DataFrame:
         if not paths:
             return local_rows(self.spark, [], self.schema)
         # A finished folder never changes, so the same folders need not be listed again.
@@ -176,9 +196,9 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _replay(writes: list[_Write]) -> dict[int, _Write]:
+def _replay(writes: list[Write]) -> dict[int, Write]:
     """The write that holds each part, after all of ``writes``."""
-    live: dict[int, _Write] = {}
+    live: dict[int, Write] = {}
     for write in writes:
         if write.replaces:
             live.clear()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.operators.enrichment import Enricher, enrich_missing, with_pending_enrichment
-from casemart.runtime import local_rows, spread
+from casemart.runtime import local_rows, scratch_scope, spread
 from casemart.search.batch import SearchBatch
 from casemart.search.index import SearchIndex
 from casemart.sources.tables import Table
@@ -34,7 +34,8 @@ class StreamedTable:
 
     def _append(self, batch: DataFrame, batch_no: int) -> None:
         if not self._table.reaches(batch_no):
-            self._table.put(self._transform(spread(batch, "row_id")), batch_no)
+            with scratch_scope(batch.sparkSession):
+                self._table.put(self._transform(spread(batch, "row_id")), batch_no)
             self._table.pack()
 
 

@@ -10,11 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemart.functions.cleaning import parse_year
 from casemart.model import YEAR_DETERMINATION, Report
+from casemart.operators.lookup import having_keys
 from casemart.operators.reviews import eligible_reviews
+from casemart.runtime import scratch_scope
 from casemart.sources.keyed_tables import KeyedTable
-from casemart.sources.tables import Table
+from casemart.sources.tables import SHORT_PAGES, Table
 from casemart.streaming.triggers import DEFAULT_FRESHNESS, start
 
+# A batch with more ids than this scans the ledger instead of looking each one up.
+MAX_LISTED_IDS = 5_000
+
 
 class LiveOutcomeCounts:
     """Review counts that follow the fact table's rule, an id's lowest load wins, in whatever order loads arrive.
@@ -22,13 +27,16 @@ class LiveOutcomeCounts:
     A ledger records, per id, load and group, how many rows are counted. When a lower load of a known id arrives,
     the batch enters its rows and cancels the earlier entries with negative ones. The report is then moved by the
     batch's entries alone. Rows are counted before they are shuffled, so a frequent id is only a few entries.
+
+    The ledger's files are sorted by id, so a batch of ordinary size reads only the pages of its own ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, report: Report = YEAR_DETERMINATION):
         self.keys = list(report.keys)
         self._checkpoint = f"{path}/checkpoint"
         counts = f"{report.key_schema}, num_reviews bigint"
-        self._ledger = Table(spark, f"{path}/ledger", f"reference_id string, load_no int, {counts}", "step")
+        entry = f"reference_id string, load_no int, {counts}"
+        self._ledger = Table(spark, f"{path}/ledger", entry, "step", ["reference_id"], SHORT_PAGES)
         self._report = KeyedTable(spark, f"{path}/report", counts, self.keys, {"num_reviews": add})
 
     def seed(self, reviews: DataFrame) -> None:
@@ -47,16 +55,18 @@ class LiveOutcomeCounts:
 
     def _apply(self, reviews: DataFrame, step: int) -> None:
         if not self._ledger.reaches(step):
-            self._ledger.put(self._entries(reviews), step)
+            with scratch_scope(reviews.sparkSession):
+                self._ledger.put(self.entries_for(reviews), step)
         changes = self._ledger.read_part(step).groupBy(*self.keys).agg(F.sum("num_reviews").alias("num_reviews"))
         self._report.merge(changes, step)
         self._ledger.pack()
 
-    def _entries(self, reviews: DataFrame) -> DataFrame:
+    def entries_for(self, reviews: DataFrame) -> DataFrame:
+        """The ledger entries that a batch of ``reviews`` would add."""
         entry = ["reference_id", "load_no", *self.keys]
         counts = eligible_reviews(reviews).groupBy(*entry).agg(F.count("*").alias("arrived"), F.lit(0).alias("counted"))
         if self._ledger.parts():
-            earlier = self._ledger.read().join(counts.select("reference_id"), "reference_id", "left_semi")
+            earlier = having_keys(self._ledger.read(), counts, "reference_id", MAX_LISTED_IDS)
             counts = counts.unionByName(
                 earlier.groupBy(*entry).agg(F.lit(0).alias("arrived"), F.sum("num_reviews").alias("counted"))
             )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from casemart.runtime import local_rows
+from casemart.runtime import local_rows, shared_folder
 from casemart.sources import tables
 from casemart.sources.keyed_tables import KeyedTable
 from casemart.sources.tables import Table, replace_table
@@ -64,6 +64,10 @@ def test_packed_parts_read_as_before_from_fewer_files(spark, table, monkeypatch)
     with pytest.raises(ValueError, match="packed"):
         table.put(spark.range(1), 2)
 
+    for part in (2, 4):
+        table.clear(part)
+    assert table.parts() == [0, 1, 2, 3, 4] and rows_of(table.read(), "id") == [(0,), (1,), (3,)]
+
 
 def test_rows_must_have_the_declared_columns(spark, table):
     with pytest.raises(AnalysisException):
@@ -89,3 +93,15 @@ def test_merges_update_insert_repeat_harmlessly_and_compact(spark, tmp_path, con
     for merge_no in (2, 3):
         keyed.merge(local_rows(spark, merges[1], schema), merge_no)
     assert rows_of(keyed.read()) == [("a", None, 121), ("b", "only", 2), ("c", "new", 6)]
+
+
+def test_many_small_merges_leave_few_live_parts_and_no_scratch(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.rglob("part-*"))
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"], {"total": add})
+    for merge_no in range(20):
+        keyed.merge(spark.range(3, numPartitions=1).withColumn("total", F.lit(1)), merge_no)
+        assert len(Table(spark, str(tmp_path), "id bigint").parts()) <= 2
+    assert set(scratch.rglob("part-*")) <= before
+    assert rows_of(keyed.read(), "total") == [(20,)] * 3
