@@ -50,31 +50,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     words = pc.list_flatten(pieces)
     is_word = pc.binary_length(words).to_numpy() > 0
     encoded = words.filter(is_word).dictionary_encode()
-    return encoded.dictionary, _row_of_elements(pieces)[is_word], encoded.indices.to_numpy().astype(np.int64)
+    return encoded.dictionary, row_of_elements(pieces)[is_word], encoded.indices.to_numpy().astype(np.int64)
 
 
-def known_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For a column of lower-cased texts: each distinct pair of a row and a word's place in ``vocabulary``, in order."""
-    words, row_of, word_ids = split_words(texts)
-    places = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()[word_ids]
-    return distinct_pairs(row_of[places >= 0], places[places >= 0])
-
-
-def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of numbers below 2 ** 31, in ascending order."""
-    packed = np.sort(first.astype(np.int64) << 32 | second)
-    return np.divmod(packed[np.diff(packed, prepend=-1) != 0], 1 << 32)
-
-
-def term_positions(lists: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """The place in ``vocabulary`` of every element of a column of lists. All of them must have one."""
-    return pc.index_in(pc.list_flatten(lists), vocabulary).to_numpy()
+def row_of_elements(lists: pa.Array) -> np.ndarray:
+    """For every element of a column of lists, in order, the row that holds it."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def rows_holding(lists: pa.Array, value: str | int) -> np.ndarray:
     """The mask of the rows whose list holds ``value``."""
     mask = np.zeros(len(lists), bool)
-    mask[_row_of_elements(lists)[np.asarray(pc.equal(pc.list_flatten(lists), value))]] = True
+    mask[row_of_elements(lists)[np.asarray(pc.equal(pc.list_flatten(lists), value))]] = True
     return mask
 
 
@@ -112,10 +99,6 @@ def sum_over_batches(
     return result
 
 
-def _row_of_elements(lists: pa.Array) -> np.ndarray:
-    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
-
-
 def _add_slices(total: np.ndarray, slices: pa.RecordBatch) -> None:
     for start, numbers in zip(slices["start"].to_pylist(), slices["numbers"], strict=True):
         total.reshape(-1)[start : start + _SLICE_SIZE] += np.frombuffer(numbers.as_buffer())

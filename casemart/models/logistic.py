@@ -1,85 +1,45 @@
-"""Penalized logistic regression on categorical attributes, by Newton's method over counted combinations.
-
-One-hot columns with no base value are nearly collinear, which costs a first-order solver hundreds of passes over
-the data. Newton's method needs about six.
-"""
+"""Penalized logistic regression on categorical attributes, by sparse L-BFGS over counted combinations."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from casemart.batches import sum_over_batches, term_positions
+from casemart.runtime import materialize
 
-# Fitting ends when a step changes no coefficient by more than this.
-TOLERANCE = 1e-4
-MAX_PASSES = 200
+MAX_PASSES = 5_000
 
-# A loss may seem to rise by this factor from the order of summing alone.
-_LOSS_NOISE = 1 + 1e-12
+# Each task of the solver returns a gradient with a number per term, so it should cover at least this many rows.
+_ROWS_PER_TASK = 200_000
 
 
-def fit_coefficients(
-    combinations: DataFrame, terms: Sequence[str], attributes: Sequence[str], intercept: float, max_coupled: int
-) -> np.ndarray:
-    """One coefficient per term, minimizing the log loss plus half the squares of all but the first, the intercept.
+def fit_coefficients(combinations: DataFrame, num_terms: int) -> tuple[float, np.ndarray]:
+    """The intercept and one coefficient per term that minimize the log loss plus half the squared coefficients.
 
-    A row of ``combinations`` lists one term of every attribute in ``terms``, with its ``trials`` and ``successes``.
-    ``attributes`` gives each term's attribute, and ``intercept`` is where the search starts. The full curvature is
-    used among the first ``max_coupled`` terms, which should be the frequent ones, and its diagonal for the rest.
+    A row of ``combinations`` has the ascending numbers of its ``terms``, from 0, and its ``trials`` and ``successes``.
     """
-    vocabulary, coupled = pa.array(terms), min(len(terms), max_coupled)
-    attribute_of = np.unique(attributes, return_inverse=True)[1]
-
-    best = np.r_[intercept, np.zeros(len(terms) - 1)]
-    best_loss, step = _loss_and_step(combinations, vocabulary, best, coupled)
-    for _ in range(MAX_PASSES):
-        trial = _centred(best + step, attribute_of)
-        if np.abs(trial - best).max() < TOLERANCE:
-            return trial
-        loss, next_step = _loss_and_step(combinations, vocabulary, trial, coupled)
-        if loss <= best_loss * _LOSS_NOISE:
-            best, best_loss, step = trial, loss, next_step
-        else:
-            step = step / 2
-    raise RuntimeError(f"The fit did not settle in {MAX_PASSES} passes.")
-
-
-def _loss_and_step(
-    combinations: DataFrame, vocabulary: pa.Array, coefficients: np.ndarray, coupled: int
-) -> tuple[float, np.ndarray]:
-    """The penalized loss at ``coefficients`` and the Newton step from there, in one Spark pass."""
-    size = len(coefficients)
-    borders = [1, 1 + size, 1 + 2 * size]
-
-    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        loss, slope, diagonal, block = np.split(total, borders)
-        columns = term_positions(batch["terms"], vocabulary).reshape(len(batch), -1).T
-        trials, successes = batch["trials"].to_numpy(), batch["successes"].to_numpy()
-        log_odds = coefficients[columns].sum(axis=0)
-        chance = np.exp(-np.logaddexp(0, -log_odds))
-        curvature = trials * chance * (1 - chance)
-        loss += (trials * np.logaddexp(0, log_odds) - successes * log_odds).sum()
-        for one in columns:
-            np.add.at(slope, one, trials * chance - successes)
-            np.add.at(diagonal, one, curvature)
-            for other in columns:
-                both = (one < coupled) & (other < coupled)
-                np.add.at(block, one[both] * coupled + other[both], curvature[both])
-
-    sums = sum_over_batches(combinations, (borders[-1] + coupled**2,), add_batch)
-    loss, slope, diagonal, block = np.split(sums, borders)
-    penalized = np.arange(size) > 0
-    slope += coefficients * penalized
-    step = -slope / (diagonal + 1)
-    step[:coupled] = -np.linalg.solve(block.reshape(coupled, -1) + np.diag(penalized[:coupled]), slope[:coupled])
-    return loss[0] + (coefficients[penalized] ** 2).sum() / 2, step
-
-
-def _centred(coefficients: np.ndarray, attribute_of: np.ndarray) -> np.ndarray:
-    """Move each attribute's mean into the intercept. That changes no prediction and lowers the penalty."""
-    means = np.bincount(attribute_of, coefficients) / np.bincount(attribute_of)
-    return np.r_[means.sum(), (coefficients - means[attribute_of])[1:]]
+    outcomes = F.expr("stack(2, 1D, successes, 0D, trials - successes) AS (label, weight)")
+    examples = combinations.select(_one_hot("terms", num_terms).alias("features"), outcomes).where("weight > 0")
+    examples = materialize(examples)
+    count, trials = examples.agg(F.count("*"), F.sum("weight")).first()
+
+    # Without a tolerance on the loss, the solver goes on until the gradient vanishes.
+    solver = LogisticRegression(
+        family="binomial", weightCol="weight", regParam=1 / trials, standardization=False, tol=0, maxIter=MAX_PASSES
+    )
+    fitted = solver.fit(examples.coalesce(1 + count // _ROWS_PER_TASK))
+    if fitted.summary.totalIterations >= MAX_PASSES:
+        raise RuntimeError(f"The fit did not settle in {MAX_PASSES} passes.")
+    return fitted.intercept, fitted.coefficients.toArray()
+
+
+def _one_hot(places: str, size: int) -> Column:
+    """A sparse vector with a one at each of the ``places``. JSON is the only way to build one in an expression."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(places)}
+    fields["values"] = F.array_repeat(F.lit(1.0), F.size(places))
+    stored_form = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored_form)), StructType().add("vector", VectorUDT()))["vector"]

@@ -5,20 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.models.logistic import fit_coefficients
-from casemart.operators.lookup import lookup_all
+from casemart.operators.lookup import lookup, lookup_all
+from casemart.operators.ordering import number_rows
 from casemart.operators.outcomes import overturn_rates
-from casemart.runtime import collect_at_most, local_rows, materialize
+from casemart.runtime import local_rows, materialize, scratch_scope
 from casemart.sources.tables import Table
 
 ATTRIBUTES = ("report_year", "diagnosis_category", "treatment_category", "review_type", "age_range", "patient_gender")
 
-# The coefficients travel with every task, so a model with more of them is refused.
-MAX_COEFFICIENTS = 2_000_000
-
 _INTERCEPT = "(intercept)"
 
 
@@ -35,27 +35,23 @@ class OverturnModel:
         # A term reads "attribute=value", or just "attribute" for a null.
         self._terms = {name: F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in attributes}
 
-    def fit(self, cleaned: DataFrame, max_coupled: int = 1_000) -> None:
+    def fit(self, cleaned: DataFrame) -> None:
         """Fit to the upheld and overturned ones of the ``cleaned`` reviews, and store the coefficients.
 
         The reviews are scanned once, to count each combination of values; see :func:`fit_coefficients`.
         """
-        combinations = materialize(
-            overturn_rates(cleaned, *self._terms)
-            .select(F.array(F.lit(_INTERCEPT), *self._terms.values()), "num_decided", "num_overturned")
-            .toDF("terms", "trials", "successes")
+        counted = overturn_rates(cleaned, *self._terms).select(
+            F.monotonically_increasing_id(), F.array(*self._terms.values()), "num_decided", "num_overturned"
         )
-        counts = _term_counts(combinations)
-        _, decided, overturned = counts[0] if counts else (_INTERCEPT, 0, 0)
-        base_odds = math.log((overturned + 0.5) / (decided - overturned + 0.5))
-
-        model = [(_INTERCEPT, _INTERCEPT, decided, base_odds)]
-        if 0 < overturned < decided:
-            terms, num_reviews, _ = zip(*counts, strict=True)
-            attributes = [term.partition("=")[0] for term in terms]
-            coefficients = fit_coefficients(combinations, terms, attributes, base_odds, max_coupled)
-            model = zip(terms, attributes, num_reviews, coefficients, strict=True)
-        self._table.replace(local_rows(self.spark, model, self._table.schema).coalesce(1))
+        with scratch_scope(self.spark):
+            combinations = materialize(counted.toDF("combination", "terms", "trials", "successes"))
+            decided, overturned = (count or 0 for count in combinations.groupBy().sum("trials", "successes").first())
+            intercept = math.log((overturned + 0.5) / (decided - overturned + 0.5))
+            terms = local_rows(self.spark, [], self._table.schema)
+            if 0 < overturned < decided:
+                intercept, terms = _fitted_terms(combinations)
+            first = local_rows(self.spark, [(_INTERCEPT, _INTERCEPT, decided, intercept)], self._table.schema)
+            self._table.replace(first.unionByName(terms).hint("rebalance"))
 
     def odds_ratios(self) -> DataFrame:
         """By how much each attribute value multiplies the odds. There are none unless both outcomes occurred."""
@@ -77,11 +73,18 @@ class OverturnModel:
         return lookup_all(with_terms, tables, "left").select(*cleaned.columns, probability)
 
 
-def _term_counts(combinations: DataFrame) -> list[Row]:
-    """Each term with its trials and successes: the intercept, and then the others from the most frequent down."""
-    sums = [F.sum(name).alias(name) for name in ("trials", "successes")]
-    per_term = combinations.withColumn("term", F.explode("terms")).groupBy("term").agg(*sums)
-    counts = collect_at_most(per_term, MAX_COEFFICIENTS)
-    if counts is None:
-        raise ValueError(f"The attributes have more than {MAX_COEFFICIENTS} values.")
-    return sorted(counts, key=lambda row: (row.term != _INTERCEPT, -row.trials, row.term))
+def _fitted_terms(combinations: DataFrame) -> tuple[float, DataFrame]:
+    """The intercept, and the model's row for each term."""
+    uses = combinations.withColumn("term", F.explode("terms"))
+    terms = number_rows(uses.groupBy("term").agg(F.sum("trials").alias("num_reviews")), ["term"])
+    terms = materialize(terms.withColumn("number", (F.col("row_no") - 1).cast("int")))
+    numbered = lookup(uses, terms.select("term", "number"), ["term"], spread_by="combination")
+    in_order = F.sort_array(F.collect_list("number")).alias("terms")
+    intercept, values = fit_coefficients(
+        numbered.groupBy("combination", "trials", "successes").agg(in_order), terms.count()
+    )
+
+    fitted = pa.table({"number": np.arange(len(values), dtype=np.int32), "coefficient": values})
+    named = terms.join(combinations.sparkSession.createDataFrame(fitted), "number")
+    attribute = F.substring_index("term", "=", 1).alias("attribute")
+    return intercept, named.select("term", attribute, "num_reviews", "coefficient")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.batches import known_words, sum_over_batches
-from casemart.functions.text import condense
-from casemart.operators.vocabulary import frequent_terms
-from casemart.runtime import local_rows, materialize
+from casemart.batches import list_column, row_of_elements
+from casemart.functions.text import condense, tokens
+from casemart.runtime import materialize, run_together, scratch_scope
 from casemart.sources.tables import Table
 
 # The ratings that count: negative, neutral and positive.
@@ -19,8 +23,8 @@ TONES = (-1, 0, 1)
 FOLDS = 4
 RIDGE_PENALTY = 0.3
 
-# A task's partial sums are large, so it should cover at least this many rows.
-_ROWS_PER_TASK = 10_000
+# Each task of the solver returns a gradient as long as the features, so it should cover at least this many rows.
+_ROWS_PER_TASK = 50_000
 
 
 def mean_tones(ratings: DataFrame) -> DataFrame:
@@ -29,66 +33,68 @@ def mean_tones(ratings: DataFrame) -> DataFrame:
 
 
 class ToneModel:
-    """Ridge regression of the mean rating on the words of a text.
+    """Ridge regression of the mean rating on all words of a text, hashed into ``num_features`` weights.
 
     A hash puts each text into one of a few folds, and a text is always scored by weights learned from the other
-    folds. So a score depends on the text alone, and never on the ratings of that text or of a copy of it. One pass
-    over the training rows gives the sums for all folds. Once fitted, the model can serve as the loads' enricher.
+    folds. So a score depends on the text alone, and never on the ratings of that text or of a copy of it. Once fitted,
+    the model can serve as the loads' enricher.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        # One weight per fold. The row without a term holds the intercepts.
-        self._table = Table(spark, path, "term string, weights array<double>")
+        # One weight per fold. The last feature, whose number is how many the others may be, holds the intercepts.
+        self._table = Table(spark, path, "feature int, weights array<double>")
 
     def __call__(self, rows: DataFrame, text: str = "findings") -> DataFrame:
         return self.score(rows, text).withColumn("summary", condense(F.col(text)))
 
-    def fit(self, rated: DataFrame, text: str = "findings", max_terms: int = 1_000, min_texts: int = 3) -> None:
-        """Learn from the rows that have both a text and a ``mean_tone``, and store the weights."""
-        usable = rated.select(text, "mean_tone").dropna()
-        training = materialize(usable.select(F.lower(text).alias("text"), _fold(text).alias("fold"), "mean_tone"))
-        frequencies, num_rows = frequent_terms(training, "text", max_terms, min_texts)
-        vocabulary = pa.array(frequencies, pa.string())
-        width = len(vocabulary) + 2
-
-        def add_products(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            # A row is its words, a one for the intercept, and its rating.
-            design = np.zeros((len(batch), width))
-            row, place, value = _features(batch["text"], vocabulary)
-            design[row, place], design[:, -2], design[:, -1] = value, 1, batch["mean_tone"].to_numpy()
-            for fold in range(FOLDS):
-                in_fold = design[batch["fold"].to_numpy() == fold]
-                total[fold] += in_fold.T @ in_fold
-
-        tasks = 1 + num_rows // _ROWS_PER_TASK
-        products = sum_over_batches(training.coalesce(tasks), (FOLDS, width, width), add_products)
-        others = products.sum(axis=0) - products
-        weights = np.linalg.solve(others[:, :-1, :-1] + RIDGE_PENALTY * np.eye(width - 1), others[:, :-1, -1:])
-        rows = zip([*frequencies, None], weights[:, :, 0].T.tolist(), strict=True)
-        self._table.replace(local_rows(self.spark, rows, self._table.schema).coalesce(1))
+    def fit(self, rated: DataFrame, text: str = "findings", num_features: int = 1 << 18, max_passes: int = 40) -> None:
+        """Learn from all rows that have both a text and a ``mean_tone``, and store the weights."""
+        hashed = _with_features(rated.select(text, "mean_tone").dropna(), text, num_features)
+        vectors = Normalizer(inputCol="_features", outputCol="features").transform(hashed)
+
+        def fit_without(training: DataFrame, fold: int) -> np.ndarray:
+            others = training.where(F.col("fold") != fold)
+            count, deviation = others.agg(F.count("*"), F.stddev_pop("label")).first()
+            if not count:
+                return np.zeros(num_features + 1)
+            # Spark penalizes the mean loss of labels that it has scaled to a deviation of 1.
+            penalty = RIDGE_PENALTY * deviation / count
+            ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=max_passes)
+            fitted = ridge.fit(others.coalesce(1 + count // _ROWS_PER_TASK))
+            return np.append(fitted.coefficients.toArray(), fitted.intercept)
+
+        with scratch_scope(self.spark):
+            label, fold = F.col("mean_tone").alias("label"), _fold(text).alias("fold")
+            training = materialize(vectors.select("features", label, fold))
+            fits = [partial(fit_without, training, fold) for fold in range(FOLDS)]
+            weights = np.column_stack(run_together(self.spark, *fits))
+        used = np.append(np.flatnonzero(weights[:-1].any(axis=1)), num_features)
+        stored = pa.table({"feature": used, "weights": list_column(weights[used])})
+        self._table.replace(self.spark.createDataFrame(stored).coalesce(1))
 
     def score(self, rows: DataFrame, text: str = "findings") -> DataFrame:
         """Add ``sentiment``, from -1 to 1, and null only for a null text."""
-        stored = dict(self._table.read().collect())
-        intercepts = np.array(stored.pop(None))
-        vocabulary, weights = pa.array(stored, pa.string()), np.array([*stored.values()]).reshape(-1, FOLDS)
+        stored = self._table.read().toArrow()
+        num_features = pc.max(stored["feature"]).as_py()
+        table = np.zeros((num_features + 1, FOLDS))
+        table[stored["feature"].to_numpy()] = np.asarray(pc.list_flatten(stored["weights"])).reshape(-1, FOLDS)
 
         @F.arrow_udf("double")
-        def predict(texts: pa.Array, folds: pa.Array) -> pa.Array:
-            fold = folds.to_numpy()
-            row, place, value = _features(texts, vocabulary)
-            tone = intercepts[fold] + np.bincount(row, value * weights[place, fold[row]], len(texts))
-            return pa.array(tone.clip(-1, 1), mask=np.asarray(texts.is_null()))
+        def predict(features: pa.Array, folds: pa.Array) -> pa.Array:
+            fold, row = folds.to_numpy(), row_of_elements(features)
+            terms = table[np.asarray(pc.list_flatten(features)), fold[row]] / np.sqrt(np.bincount(row)[row])
+            return pa.array((table[-1, fold] + np.bincount(row, terms, len(features))).clip(-1, 1))
 
-        return rows.withColumn("sentiment", predict(F.lower(text), _fold(text)))
+        tone = predict(F.unwrap_udt("_features")["indices"], _fold(text))
+        scored = _with_features(rows, text, num_features).withColumn("sentiment", F.when(F.isnotnull(text), tone))
+        return scored.drop("_features")
 
 
 def _fold(text: str) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(FOLDS))
 
 
-def _features(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of the entries of the texts' word vectors, which have length 1."""
-    row, place = known_words(texts, vocabulary)
-    return row, place, np.bincount(row)[row] ** -0.5
+def _with_features(rows: DataFrame, text: str, num_features: int) -> DataFrame:
+    hashing = HashingTF(numFeatures=num_features, binary=True, inputCol="_words", outputCol="_features")
+    return hashing.transform(rows.withColumn("_words", tokens(F.coalesce(text, F.lit(""))))).drop("_words")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from casemart.model import text_columns
 from casemart.models.diagnosis import DiagnosisModel
 from casemart.models.overturn import ATTRIBUTES, OverturnModel
 from casemart.models.tone import ToneModel
@@ -10,18 +11,17 @@ from casemart.operators.enrichment import enrich_missing
 from casemart.operators.reviews import clean_reviews
 from casemart.queries import predictions
 from casemart.queries.common_sql import FACTS, HISTORY, clean, cleaned
-from casemart.queries.inputs import historical_facts
 from casemart.runtime import local_rows
-from tests.support import assert_same_rows, data_folder, make_reviews, rows_of, run_sql
+from tests.support import assert_same_rows, make_reviews, rows_of, run_sql
 
+DECIDED_FACTS = f"""
+WITH {HISTORY}, {FACTS}
+SELECT determination = 'Overturned', {", ".join(ATTRIBUTES)} FROM facts
+WHERE determination IN ('Upheld', 'Overturned')"""
 
-def brute_force_odds(folder: str) -> dict:
-    """Plain Newton steps on the dense design matrix, one row per fact."""
-    sql = f"""
-    WITH {HISTORY}, {FACTS}
-    SELECT determination = 'Overturned', {", ".join(ATTRIBUTES)} FROM facts
-    WHERE determination IN ('Upheld', 'Overturned')"""
-    facts = run_sql(sql, folder).fetchall()
+
+def brute_force_odds(facts: list[tuple]) -> dict:
+    """Plain Newton steps on the dense design matrix, from one row of outcome and attributes per fact."""
     held = [list(zip(ATTRIBUTES, map(str, fact[1:]), strict=True)) for fact in facts]
     column = {value: n for n, value in enumerate({value for values in held for value in values}, 1)}
     design = np.zeros((len(facts), len(column) + 1))
@@ -38,14 +38,22 @@ def brute_force_odds(folder: str) -> dict:
 
 def test_odds_ratios_equal_the_brute_force_optimum(spark, folder):
     result = predictions.adjusted_overturn_odds(spark, folder).collect()
-    assert {row[:3]: row.odds_ratio for row in result} == pytest.approx(brute_force_odds(folder), rel=1e-3)
+    expected = brute_force_odds(run_sql(DECIDED_FACTS, folder).fetchall())
+    assert {row[:3]: row.odds_ratio for row in result} == pytest.approx(expected, rel=1e-3)
+
 
+def test_the_optimum_is_reached_with_over_a_thousand_correlated_values(spark, tmp_path):
+    draw, facts = np.random.default_rng(1), []
+    for diagnosis in (900 * draw.random(5000) ** 3).astype(int).tolist():
+        treatment = diagnosis if draw.random() < 0.95 else int(draw.integers(900))
+        overturned = bool(draw.random() < 0.2 + 0.15 * (diagnosis % 5))
+        facts.append((overturned, *map(str, (draw.integers(9), diagnosis, treatment, diagnosis % 3, treatment % 7, 0))))
+    rows = [("Overturned" if overturned else "Upheld", *values) for overturned, *values in facts]
 
-def test_the_optimum_is_reached_with_most_values_treated_as_rare(spark, tmp_path):
-    folder, model = data_folder("sf0.01"), OverturnModel(spark, str(tmp_path))
-    model.fit(historical_facts(spark, folder), max_coupled=40)
-    result = model.odds_ratios().collect()
-    assert {row[:3]: row.odds_ratio for row in result} == pytest.approx(brute_force_odds(folder), rel=1e-3)
+    model = OverturnModel(spark, str(tmp_path))
+    model.fit(local_rows(spark, rows, text_columns(["determination", *ATTRIBUTES])))
+    result = {row[:3]: row.odds_ratio for row in model.odds_ratios().collect()}
+    assert len(result) > 1500 and result == pytest.approx(brute_force_odds(facts), rel=1e-3)
 
 
 def test_a_single_outcome_gives_no_odds_but_still_a_prediction(spark, tmp_path):
@@ -97,6 +105,15 @@ def test_a_texts_own_rating_has_no_effect_on_its_score(spark, tmp_path):
     assert after != pytest.approx(before, abs=1e-3)
 
 
+def test_a_rare_tone_word_moves_the_score_among_thousands_of_commoner_words(spark, tmp_path):
+    texts = [(" ".join(f"w{(10 * n + k) % 6007}" for k in range(10)), 0.0) for n in range(6000)]
+    texts += [(f"superb w{n}", 1.0) for n in range(8)]
+    model = ToneModel(spark, str(tmp_path))
+    model.fit(local_rows(spark, texts, "findings string, mean_tone double"))
+    scores = dict(model.score(local_rows(spark, [("superb w99",), ("w99",)], "findings string")).collect())
+    assert scores["superb w99"] > scores["w99"] + 0.5
+
+
 def test_suggested_diagnoses_mostly_agree_with_the_stated_ones(spark, folder):
     result = predictions.diagnosis_imputation(spark, folder).collect()
     category = clean("diagnosis_category")
