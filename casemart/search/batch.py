@@ -21,20 +21,31 @@ ALL_WORDS = " AND "
 # The columns of a saved search that hold its filters, by the attribute that each one restricts.
 SAVED_FILTERS = {"report_year": "filter_year", "diagnosis_category": "filter_category"}
 
+# A stream cannot count its terms first, so it spreads each over this many tasks.
+_STREAM_SALTS = 32
+
 
 class SearchBatch:
     """Searches given as rows of ``search_id`` and ``query_text``, to be answered together in one pass.
 
     ``filters`` maps a document attribute to the column with the exact value that a search asks for, where null
     means any. A row matches if it passes the filters and its text holds any of the search's terms, or all of them
-    if the query says ``AND``.
+    if the query says ``AND``. In ``plain`` queries, that is a word like any other.
     """
 
-    def __init__(self, searches: DataFrame, filters: Mapping[str, str] | None = None, max_inline_terms: int = 2_000):
+    def __init__(
+        self,
+        searches: DataFrame,
+        filters: Mapping[str, str] | None = None,
+        max_inline_terms: int = 2_000,
+        plain: bool = False,
+    ):
         self.filters = dict(filters or {})
         self.max_inline_terms = max_inline_terms
-        terms = F.array_remove(F.array_distinct(tokens(F.coalesce("query_text", F.lit("")))), ALL_WORDS.strip().lower())
-        needs_all = F.coalesce(F.col("query_text").contains(ALL_WORDS), F.lit(False)) & (F.size(terms) > 0)
+        terms, needs_all = F.array_distinct(tokens(F.coalesce("query_text", F.lit("")))), F.lit(False)
+        if not plain:
+            terms = F.array_remove(terms, ALL_WORDS.strip().lower())
+            needs_all = F.coalesce(F.col("query_text").contains(ALL_WORDS), F.lit(False)) & (F.size(terms) > 0)
         self.searches = searches.withColumns({"terms": terms, "needs_all": needs_all})
 
     @classmethod
@@ -66,7 +77,9 @@ class SearchBatch:
         if self.terms is not None:
             paired = rows.join(F.broadcast(by_term), "term")
         elif rows.isStreaming:
-            paired = rows.join(by_term, "term")
+            salted = rows.withColumn("_salt", F.pmod(F.hash("row_id"), F.lit(_STREAM_SALTS)))
+            copied = by_term.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+            paired = salted.join(copied, ["term", "_salt"]).drop("_salt")
         else:
             paired = lookup(rows, materialize(by_term), ["term"])
         passes = [F.isnull(wanted) | (F.col(wanted) == F.col(name)) for name, wanted in self.filters.items()]

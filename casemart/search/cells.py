@@ -1,11 +1,13 @@
 """Dividing embeddings into cells around centres, so that a neighbour search can skip most of them.
 
-This is the inverted file of Jégou, Douze and Schmid (IEEE TPAMI, 2011), without its compression.
+This is the inverted file of Jégou, Douze and Schmid (IEEE TPAMI, 2011), without its compression. A crowded cell is
+divided into inner cells. The centres of both levels are fitted on all of their vectors.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,29 @@ from casemart.batches import best_matches, list_column, sum_over_batches, unit_v
 from casemart.runtime import local_rows, materialize
 from casemart.search.vectors import nearest_rows
 
-# The centres travel with every task and meet every vector, so their number is bounded.
-MAX_CELLS = 4_096
 
-# Centres need only be roughly right, since they decide the cost of a search and not the scores it returns.
-TRAINING_ROWS_PER_CELL = 40
-TRAINING_PASSES = 3
+@dataclass(frozen=True)
+class CellPlan:
+    """How vectors are divided. This decides the cost and the recall of a search, and never the scores it returns.
 
-# The number of vectors whose true neighbours are found to measure how many cells a search must open.
-TRIAL_SEARCHES = 200
+    A task holds the centres of one division, which are at most ``fan_out``, so both levels give up to its square.
+    k-means makes ``passes`` over the vectors. The true neighbours of ``trial_searches`` vectors measure how many cells
+    a search must open.
+    """
+
+    fan_out: int = 4_096
+    crowded_rows: int = 10_000
+    passes: int = 3
+    trial_searches: int = 200
+
+    def inner_cell(self, cell: str, part: Column) -> Column:
+        """The number of a part of a crowded cell, which no other cell has."""
+        return (F.col(cell) + 1) * self.fan_out + part
+
+    def trials(self, vectors: DataFrame) -> dict[int, list[float]]:
+        """The embeddings to search for on trial, by ``row_id``."""
+        drawn = vectors.select("row_id", "embedding").orderBy(F.xxhash64("row_id").desc())
+        return dict(drawn.limit(self.trial_searches).collect())
 
 
 class Cells:
@@ -36,31 +52,6 @@ class Cells:
     def __len__(self) -> int:
         return len(self.centres)
 
-    @classmethod
-    def fit(cls, vectors: DataFrame, num_vectors: int) -> Cells:
-        """Place centres among the usable ``embedding`` values of at least one row. Dense regions get more of them."""
-        # With this many cells, choosing one and searching it cost about the same.
-        count = min(math.isqrt(num_vectors), MAX_CELLS)
-        # Drawn by hash, the training rows do not depend on how the input happens to be partitioned.
-        draw = F.xxhash64("row_id") / 2.0**64 + 0.5
-        drawn = vectors.where(draw <= count * TRAINING_ROWS_PER_CELL / num_vectors)
-        training = materialize(drawn.select("embedding").distinct())
-        first = training.orderBy(F.xxhash64("embedding")).limit(count).toArrow()
-        cells = cls(unit_vectors(first["embedding"]))
-        for _ in range(TRAINING_PASSES):
-            cells = cells._moved(sum_over_batches(training, cells.centres.shape, cells._add_members))
-        return cells
-
-    @classmethod
-    def fit_in_task(cls, training: pa.Table, count: int) -> Cells:
-        """The same for training rows that a task holds, in a random order."""
-        cells = cls(unit_vectors(training["embedding"][:count]))
-        for _ in range(TRAINING_PASSES):
-            sums = np.zeros_like(cells.centres)
-            cells._add_members(sums, training)
-            cells = cells._moved(sums)
-        return cells
-
     def nearest(self, embedding: str, count: int) -> Column:
         """The numbers of the ``count`` cells nearest to each vector of a column, its own cell first."""
 
@@ -74,37 +65,111 @@ class Cells:
         """The same for vectors that a task holds."""
         return list_column(best_matches(unit_vectors(embeddings), self.centres, min(count, len(self)))[0])
 
-    def probes_needed(self, vectors: DataFrame, neighbours: int, recall: float) -> int:
-        """How many cells a search must open to find the share ``recall`` of its nearest ``neighbours``.
-
-        This depends on how clustered the vectors are, so it is measured: one exact scan finds the true neighbours
-        of some of them, and the places of those neighbours' cells give the answer.
-        """
-        points = vectors.select("row_id", "embedding")
-        trials = dict(points.orderBy(F.xxhash64("row_id").desc()).limit(TRIAL_SEARCHES).collect())
-        searches = local_rows(vectors.sparkSession, trials.items(), "search_id bigint, embedding array<float>")
-        hits = nearest_rows(points.withColumn("found", F.col("embedding")), searches, {}, neighbours + 1)
-        pairs = hits.where("row_id <> search_id").select("search_id", "found").toArrow()
-        if not len(pairs):
-            return 1
-        seekers = pa.array([trials[trial] for trial in pairs["search_id"].to_pylist()])
-        return self._probes(unit_vectors(seekers), unit_vectors(pairs["found"]), recall)
-
-    def probes_needed_in_task(self, training: pa.Table, neighbours: int, recall: float) -> int:
-        """The same from the training rows alone. They lie further apart than all rows, so this errs high."""
-        points = unit_vectors(training["embedding"])
-        found = best_matches(points[-TRIAL_SEARCHES:], points, min(neighbours + 1, len(points)))[0]
-        return self._probes(np.repeat(points[-TRIAL_SEARCHES:], found.shape[1], axis=0), points[found.ravel()], recall)
-
-    def _probes(self, seekers: np.ndarray, found: np.ndarray, recall: float) -> int:
+    def probes_for(self, seekers: np.ndarray, found: np.ndarray, recall: float) -> int:
+        """How many cells a search must open for the share ``recall`` of ``seekers`` to reach what they ``found``."""
         nearness = seekers @ self.centres.T
         of_home = np.take_along_axis(nearness, best_matches(found, self.centres, 1)[0], axis=1)
         return math.ceil(np.quantile(np.count_nonzero(nearness >= of_home, axis=1), recall))
 
-    def _add_members(self, sums: np.ndarray, rows: pa.RecordBatch | pa.Table) -> None:
+    def add_members(self, sums: np.ndarray, rows: pa.RecordBatch) -> None:
+        """Add each row's direction to the sum of its cell."""
         points = unit_vectors(rows["embedding"])
-        np.add.at(sums, best_matches(points, self.centres, 1)[0].ravel(), points)
-
-    def _moved(self, sums: np.ndarray) -> Cells:
+        homes = best_matches(points, self.centres, 1)[0].ravel()
+        sums += np.column_stack([np.bincount(homes, component, len(self)) for component in points.T])
+
+
+def fit_cells(vectors: DataFrame, num_vectors: int, plan: CellPlan) -> Cells:
+    """Place centres among the usable ``embedding`` values of at least one row. Dense regions get more of them."""
+    # With this many cells, choosing one and searching it cost about the same.
+    count = min(math.isqrt(num_vectors), plan.fan_out)
+    first = vectors.orderBy(F.xxhash64("row_id")).limit(count).select("embedding").toArrow()
+    cells = Cells(np.unique(unit_vectors(first["embedding"]), axis=0))
+    for _ in range(plan.passes):
+        sums = sum_over_batches(vectors.select("embedding"), cells.centres.shape, cells.add_members)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        return Cells(np.divide(sums, lengths, out=self.centres.copy(), where=lengths > 0))
+        cells = Cells(np.divide(sums, lengths, out=cells.centres.copy(), where=lengths > 0))
+    return cells
+
+
+def probes_needed(cells: Cells, vectors: DataFrame, neighbours: int, recall: float, plan: CellPlan) -> int:
+    """How many cells a search must open to find the share ``recall`` of its nearest ``neighbours``.
+
+    This depends on how clustered the vectors are, so it is measured: one exact scan finds the true neighbours
+    of some of them, and the places of those neighbours' cells give the answer.
+    """
+    trials = plan.trials(vectors)
+    searches = local_rows(vectors.sparkSession, trials.items(), "search_id bigint, embedding array<float>")
+    points = vectors.select("row_id", "embedding", F.col("embedding").alias("found"))
+    hits = nearest_rows(points, searches, {}, neighbours + 1)
+    pairs = hits.where("row_id <> search_id").select("search_id", "found").toArrow()
+    if not len(pairs):
+        return 1
+    seekers = pa.array([trials[trial] for trial in pairs["search_id"].to_pylist()])
+    return cells.probes_for(unit_vectors(seekers), unit_vectors(pairs["found"]), recall)
+
+
+def fit_inner_cells(residents: DataFrame, sizes: DataFrame, plan: CellPlan) -> DataFrame:
+    """``sizes`` with the ``centres`` that divide each crowded cell, by k-means on all cells at once.
+
+    ``sizes`` has each ``cell`` with its number of ``residents`` and of the ``blocks`` in which its rows are handled.
+    ``residents`` are those cells' rows with the same columns. A cell's centres reach only its own blocks, so there can
+    be millions in all.
+    """
+    part_count = F.least(F.floor(F.sqrt("residents")), F.lit(plan.fan_out))
+    seeds = residents.groupBy("cell", F.pmod(F.hash("row_id"), part_count).alias("part"))
+    divisions = _divisions(seeds.agg(F.min_by("embedding", "row_id").alias("centre")), sizes)
+
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    for _ in range(plan.passes):
+        placed = nearest_inner_cells(residents, divisions.withColumn("probes", F.lit(1)))
+        directions = placed.select("cell", F.col("parts")[0].alias("part"), "embedding", length.alias("length"))
+        components = directions.select("cell", "part", "length", F.posexplode("embedding"))
+        sums = components.groupBy("cell", "part", "pos").agg(F.sum(F.col("col") / F.col("length")).alias("sum"))
+        centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].cast("array<float>")
+        divisions = _divisions(sums.groupBy("cell", "part").agg(centre.alias("centre")), sizes)
+    return divisions
+
+
+def with_inner_probes(
+    divisions: DataFrame, residents: DataFrame, neighbours: int, recall: float, plan: CellPlan
+) -> DataFrame:
+    """Add the ``probes`` that each divided cell needs, measured in one block. Its rows are sparser, so this errs high."""
+    trial_searches = plan.trial_searches
+
+    def measure(block: pa.Table, division: pa.Table) -> pa.Table:
+        cells = _cells_of(division)
+        probes = len(cells)
+        if len(block) > neighbours:
+            points = unit_vectors(block.sort_by("row_id")["embedding"])
+            found = best_matches(points[:trial_searches], points, neighbours + 1)[0]
+            seekers = np.repeat(points[:trial_searches], neighbours + 1, axis=0)
+            probes = cells.probes_for(seekers, points[found.ravel()], recall)
+        return division.append_column("probes", [[probes]])
+
+    first_blocks = residents.where(F.pmod(F.xxhash64("row_id"), F.col("residents")) < plan.crowded_rows)
+    paired = first_blocks.groupBy("cell").cogroup(divisions.groupBy("cell"))
+    return materialize(paired.applyInArrow(measure, f"{divisions.schema.toDDL()}, probes bigint"))
+
+
+def nearest_inner_cells(rows: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Add to ``rows`` the ``parts`` of their ``cell`` that are nearest, as many as its division has ``probes``."""
+
+    def place_block(block: pa.Table, division: pa.Table) -> pa.Table:
+        if not len(block):
+            return pa.table({})
+        parts = _cells_of(division).nearest_in_task(block["embedding"], division["probes"][0].as_py())
+        return block.drop_columns("block").append_column("parts", parts)
+
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("row_id"), F.col("blocks")))
+    copies = divisions.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = blocks.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block"))
+    return paired.applyInArrow(place_block, f"{rows.schema.toDDL()}, parts array<int>")
+
+
+def _divisions(centres: DataFrame, sizes: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("part", "centre")))["centre"]
+    return materialize(sizes.join(centres.groupBy("cell").agg(in_order.alias("centres")), "cell"))
+
+
+def _cells_of(division: pa.Table) -> Cells:
+    return Cells(unit_vectors(division["centres"][0].values))

@@ -1,122 +1,84 @@
-"""Concept search: vectors of meaning learned from the findings alone, for when no outside model is at hand."""
+"""The stored index that answers searches by meaning, so that they also find other wordings of the same condition."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.batches import distinct_pairs, known_words, list_column, rows_holding, sum_over_batches
-from casemart.functions.text import tokens
+from casemart.batches import rows_holding
 from casemart.functions.vectors import is_usable
+from casemart.model import text_columns
 from casemart.operators.ordering import best_first, top_per_group
-from casemart.operators.vocabulary import frequent_terms
-from casemart.runtime import checkpoint, local_rows, materialize, spread
+from casemart.runtime import materialize, spread
 from casemart.search.batch import SearchBatch
+from casemart.search.meanings import MEANING_SIZE, distinct_words, embed, word_vectors
+from casemart.search.postings import DOCUMENT_KEY
+from casemart.search.segments import SegmentedIndex
 from casemart.search.vectors import compare
 from casemart.sources.tables import Table
 
-# Added to both the seen and the expected count of a word pair, so that chance meetings of rare words weigh little.
-PAIR_SMOOTHING = 5.0
-
 
-class ConceptSpace:
-    """A stored vector per word, such that words used in the same kind of case lie close together.
+class ConceptIndex(SegmentedIndex):
+    """A vector per word, learned from the rows of the build, and a vector per document of every segment.
 
-    Words within one sentence mostly reflect phrasing. So each text is split into its odd and its even sentences,
-    and only meetings across the two halves are counted: a condition then keeps company with its specialists and
-    treatments, under whichever name it appears. The vectors are the leading eigenvectors of the positive pointwise
-    mutual information of those counts (Levy and Goldberg, NeurIPS 2014), and a text is the sum of its words.
+    Later segments are embedded with the same word vectors, so adding one leaves all that is stored alone. A document
+    none of whose words has a vector cannot be found by meaning.
     """
 
-    def __init__(self, spark: SparkSession, path: str, size: int = 64):
-        self.spark = spark
-        self.size = size
-        self._words = Table(spark, path, "term string, embedding array<float>")
-
-    def fit(self, rows: DataFrame, text: str = "findings", max_terms: int = 2_048, min_texts: int = 5) -> None:
-        """Learn and store vectors for the ``max_terms`` words in most texts, from all of ``rows``."""
-        texts = spread(rows.select(text))
-        frequencies, num_texts = frequent_terms(texts, text, max_terms, min_texts)
-        vocabulary = pa.array(frequencies, pa.string())
-
-        def add_meetings(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            halves = _words_by_half(batch.column(0), vocabulary)
-            for even, odd in zip(halves[::2], halves[1::2], strict=True):
-                np.add.at(total.reshape(-1), np.add.outer(even * len(vocabulary), odd).ravel(), 1.0)
-
-        meetings = sum_over_batches(texts.dropna().select(F.lower(text)), (len(vocabulary),) * 2, add_meetings)
-        rarity = np.log((1 + num_texts) / np.array([*frequencies.values()]))
-        vectors = _leading_factors(meetings + meetings.T, self.size) * rarity[:, None]
-        words = local_rows(self.spark, zip(frequencies, vectors.tolist(), strict=True), self._words.schema)
-        self._words.replace(words.coalesce(1))
-
-    def embedder(self) -> Callable[[Column | str], Column]:
-        """A function from a text column to its embeddings. A text without a known word gets the zero vector."""
-        words = self._words.read().toArrow()
-        vocabulary = words["term"].combine_chunks()
-        factors = np.array(words["embedding"].to_pylist()).reshape(-1, self.size).T.copy()
-
-        @F.arrow_udf("array<float>")
-        def embed(texts: pa.Array) -> pa.Array:
-            text_of, places = known_words(texts, vocabulary)
-            sums = [np.bincount(text_of, factor[places], len(texts)) for factor in factors]
-            return list_column(np.column_stack(sums).astype(np.float32))
-
-        return lambda text: embed(F.lower(text))
-
-    def search(self, rows: DataFrame, batch: SearchBatch, text: str = "findings", limit: int = 10) -> DataFrame:
-        """Each search's nearest rows within its filters, in two lists of ``limit`` that ``wording`` tells apart.
-
-        The ``same`` list holds texts with all of the search's words. The ``other`` list holds texts without them,
-        which a keyword search misses and which the literal matches would otherwise crowd out.
+    def search(self, batch: SearchBatch, limit: int = 10, all_terms: bool = False) -> DataFrame:
+        """Each search's nearest documents within its filters, in two lists of ``limit`` with their ``hit_rank``.
+
+        ``other_words`` is true for the list of texts that hold none of the search's terms, or with ``all_terms`` lack
+        any. A keyword search misses those, and the literal matches would otherwise crowd them out.
         """
-        embed, usable = self.embedder(), is_usable("embedding", self.size)
-        texts = materialize(
-            spread(rows, "row_id")
-            .select("row_id", *batch.filters, tokens(text).alias("words"), embed(text).alias("embedding"))
-            .withColumn("words", F.array_distinct(batch.searched("words")))
-        ).where(usable)
-        asked = checkpoint(batch.searches.withColumn("embedding", embed(F.array_join("terms", " "))))
-        searches = asked.where(usable).unionByName(self._placed_by_use(asked.where(~usable), texts, batch))
-        lists = searches.withColumn("wording", F.explode(F.lit(["same", "other"])))
-        key = ["search_id", "wording"]
-        scored = compare(texts, lists, batch.filters, limit, _has_the_wording, key)
-        ranked = top_per_group(scored, key, best_first("cosine_similarity", "row_id"), limit, "hit_rank")
-        return ranked.select(*key, "hit_rank", "row_id", "cosine_similarity")
-
-    def _placed_by_use(self, searches: DataFrame, texts: DataFrame, batch: SearchBatch) -> DataFrame:
-        """A search whose words are all too rare to have a vector takes the mean of the texts that hold them."""
-        by_term = batch.by_term().join(searches, "search_id", "left_semi")
-        holding = batch.join_terms(texts.withColumn("term", F.explode("words")), by_term)
-        mean = F.expr(f"array({', '.join(f'float(avg(embedding[{n}]))' for n in range(self.size))})")
-        placed = searches.drop("embedding").join(holding.groupBy("search_id").agg(mean.alias("embedding")), "search_id")
-        return placed.where(is_usable("embedding", self.size))
-
-
-def _words_by_half(texts: pa.Array, vocabulary: pa.Array) -> list[np.ndarray]:
-    """The known words of the first text's even sentences, those of its odd ones, and so on for each text."""
-    sentences = pc.split_pattern_regex(texts, r"[.!?\n][^\p{L}\p{N}]*")
-    text_of = pc.list_parent_indices(sentences).to_numpy()
-    half_of = 2 * text_of + (np.arange(len(text_of)) - np.searchsorted(text_of, text_of)) % 2
-    sentence_of, places = known_words(sentences.flatten(), vocabulary)
-    halves, places = distinct_pairs(half_of[sentence_of], places)
-    return np.split(places, np.searchsorted(halves, np.arange(1, 2 * len(texts))))
-
-
-def _leading_factors(meetings: np.ndarray, size: int) -> np.ndarray:
-    totals = meetings.sum(axis=1)
-    expected = np.outer(totals, totals) / max(totals.sum(), 1)
-    association = np.log((meetings + PAIR_SMOOTHING) / (expected + PAIR_SMOOTHING)).clip(min=0)
-    strengths, directions = np.linalg.eigh(association.astype(np.float32))
-    factors = directions[:, -size:] * np.sqrt(strengths[-size:].clip(min=0))
-    return np.pad(factors, [(0, 0), (0, size - factors.shape[1])])
-
-
-def _has_the_wording(texts: pa.RecordBatch, search: dict) -> np.ndarray:
-    has_all_words = np.logical_and.reduce([rows_holding(texts["words"], term) for term in search["terms"]])
-    return has_all_words == (search["wording"] == "same")
+        if unknown := set(batch.filters) - set(self.attributes):
+            raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {self.attributes}.")
+
+        def has_the_wording(texts: pa.RecordBatch, search: dict) -> np.ndarray:
+            held = np.array([rows_holding(texts["words"], term) for term in search["terms"]])
+            return (held.all(axis=0) if all_terms else held.any(axis=0)) != search["other_words"]
+
+        folder, usable = self._builds.current(), is_usable("embedding", MEANING_SIZE)
+        (documents,) = self._tables(folder)
+        words = batch.searched("words").alias("words")
+        texts = documents.read().select(*DOCUMENT_KEY, *batch.filters, words, "embedding")
+
+        asked = batch.searches.select("search_id", *batch.filters.values(), F.col("terms").alias("words"))
+        asked = embed(asked.where(F.size("words") > 0), self._words(folder).read())
+        asked = materialize(asked.withColumnRenamed("words", "terms"))
+        searches = asked.where(usable)
+        if not (unplaced := asked.where(~usable)).isEmpty():
+            searches = searches.unionByName(_placed_by_use(unplaced, texts, batch).where(usable))
+
+        key = ["search_id", "other_words"]
+        lists = searches.withColumn("other_words", F.explode(F.lit([False, True])))
+        scored = compare(texts, lists, batch.filters, limit, has_the_wording, key)
+        ranked = top_per_group(scored, key, best_first("cosine_similarity", *DOCUMENT_KEY), limit, "hit_rank")
+        return ranked.select(*key, "hit_rank", *DOCUMENT_KEY, "cosine_similarity")
+
+    def _words(self, folder: str) -> Table:
+        return Table(self.spark, f"{folder}/words", "term string, vector array<float>")
+
+    def _tables(self, folder: str) -> tuple[Table]:
+        columns = ["row_id bigint", text_columns(self.attributes), "words array<string>", "embedding array<float>"]
+        return (Table(self.spark, f"{folder}/vectors", ", ".join(filter(None, columns)), "segment"),)
+
+    def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
+        words, (documents,) = self._words(folder), self._tables(folder)
+        texts = spread(rows.select("row_id", *self.attributes, self.text), "row_id")
+        texts = materialize(texts.select("row_id", *self.attributes, distinct_words(self.text).alias("words")))
+        if not words.parts():
+            words.replace(word_vectors(texts))
+        documents.put(embed(texts, words.read()).where(is_usable("embedding", MEANING_SIZE)), segment)
+
+
+def _placed_by_use(searches: DataFrame, texts: DataFrame, batch: SearchBatch) -> DataFrame:
+    """A search whose words are all too rare or too new to have a vector takes the mean of the texts that hold them."""
+    by_term = batch.by_term().join(searches, "search_id", "left_semi")
+    holding = batch.join_terms(texts.withColumn("term", F.explode("words")), by_term)
+    components = holding.select("search_id", F.posexplode("embedding")).groupBy("search_id", "pos")
+    means = components.agg(F.avg("col").cast("float").alias("mean")).groupBy("search_id")
+    embeddings = means.agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("embedding"))
+    return searches.drop("embedding").join(embeddings, "search_id")

@@ -2,62 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from casemart.functions.membership import one_of
 from casemart.model import text_columns
 from casemart.runtime import collect_at_most, local_rows, materialize, run_together
-from casemart.search.postings import DOCUMENT_KEY, Postings, invert, list_schema
-from casemart.sources.tables import Table
+from casemart.search.postings import ANY_TERM, DOCUMENT_KEY, Postings, invert, list_schema
+from casemart.search.segments import SegmentedIndex
+from casemart.sources.folders import literal_path
+from casemart.sources.tables import SHORT_PAGES, Table, Write
 
-# The review columns that searches may filter on, compared as they arrived.
-FILTER_ATTRIBUTES = ("diagnosis_category", "report_year")
-
-# Up to this many hits are fetched by a filter that lets Parquet skip all other row groups.
+# Up to this many hits are fetched by a filter that lets Parquet skip all other pages.
 MAX_FILTERED_HITS = 1_000
 
-# Parquet skips whole pages, so short pages let a search read little besides its own terms' lists.
-_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+# A segment's terms are hashed into one folder for about so many documents, rounded up to one of these counts.
+DOCUMENTS_PER_BUCKET = 250_000
+_BUCKET_COUNTS = [4**power for power in range(7)]
 
 
-class SearchIndex:
-    """An index of one text column, with raw text ``attributes`` to filter on. It grows by whole segments.
+class SearchIndex(SegmentedIndex):
+    """Posting lists by term, and the documents to show for hits.
 
-    Every file holds its posting lists sorted by term, so a search reads only the pages of its own terms. Nothing
-    stored about a document depends on the others, so adding a segment leaves the earlier ones alone.
+    A search lists only the folders of its own terms, and reads from their sorted files only the pages of those terms
+    and of its filter. Nothing stored about a document depends on the others, so adding a segment leaves the earlier
+    ones alone.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, text: str = "findings", attributes: Sequence[str] = FILTER_ATTRIBUTES
-    ):
-        self.spark = spark
-        self.text = text
-        self.attributes = tuple(attributes)
-        stored = f"row_id bigint, {text_columns([*attributes, text])}"
-        self._documents = Table(spark, f"{path}/documents", stored, "segment")
-        self._lists = Table(spark, f"{path}/postings", list_schema(attributes), "segment", ["term"], _SHORT_PAGES)
-
-    def segments(self) -> list[int]:
-        """The searchable segments: those whose documents and postings are both stored."""
-        return sorted(set(self._lists.parts()) & set(self._documents.parts()))
-
-    def build(self, rows: DataFrame, segment: int = 0) -> None:
-        """Create or replace the index. Each row, identified by ``row_id``, is a document of its own."""
-        self._write(rows, segment, replace=True)
-
-    def add(self, rows: DataFrame, segment: int) -> None:
-        """Index further rows. Segments go in ascending order; one that is already there is skipped."""
-        if all(stored < segment for stored in self.segments()):
-            self._write(rows, segment, replace=False)
-            for table in self.tables():
-                table.pack()
-
     def postings(self, terms: Sequence[str] | None = None) -> Postings:
         """The stored postings of ``terms``, or of all terms."""
-        return Postings(self._lists.read(through=max(self.segments(), default=-1)), terms)
+        folder = self._builds.current()
+        lists, _ = self._tables(folder)
+        stored = lists.read() if terms is None else lists.read_terms([ANY_TERM, *terms])
+        return Postings(stored.where(F.col("segment") <= max(self._segments_in(folder), default=-1)), terms)
 
     def vocabulary(self) -> DataFrame:
         """Per ``term``: ``num_documents``, the ``new_documents`` added since the build, and ``num_occurrences``."""
@@ -73,20 +53,53 @@ class SearchIndex:
         """Add the named stored ``columns``, the text or attributes, to ``hits``."""
         if unknown := set(columns) - {self.text, *self.attributes}:
             raise ValueError(f"The index does not store {sorted(unknown)}.")
-        return fetch_documents(hits, self._documents.read().select(*DOCUMENT_KEY, *columns)) if columns else hits
-
-    def tables(self) -> list[Table]:
-        """The stored tables, for housekeeping."""
-        return [self._lists, self._documents]
-
-    def _write(self, rows: DataFrame, segment: int, replace: bool) -> None:
-        lists = invert(rows, self.text, self.attributes)
-        run_together(
-            self.spark,
-            lambda: self._lists.put(lists, segment, replace),
-            lambda: self._documents.put(rows, segment, replace),
+        _, documents = self._tables(self._builds.current())
+        return fetch_documents(hits, documents.read().select(*DOCUMENT_KEY, *columns)) if columns else hits
+
+    def _tables(self, folder: str) -> tuple[_BucketedLists, Table]:
+        lists, order = f"{list_schema(self.attributes)}, bucket int", ["term", *self.attributes]
+        documents = f"row_id bigint, {text_columns([*self.attributes, self.text])}"
+        return (
+            _BucketedLists(self.spark, f"{folder}/postings", lists, "segment", order, SHORT_PAGES),
+            Table(self.spark, f"{folder}/documents", documents, "segment", ["row_id"], SHORT_PAGES),
         )
 
+    def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
+        needed = rows.count() / DOCUMENTS_PER_BUCKET
+        count = next((count for count in _BUCKET_COUNTS if count >= needed), _BUCKET_COUNTS[-1])
+        bucket = count + F.crc32(F.col("term").cast("binary")) % count
+        lists = invert(rows, self.text, self.attributes).withColumn("bucket", bucket)
+        documents = rows.select("row_id", *self.attributes, self.text)
+        if count > 1:
+            # A frequent term has a list from every block, so rebalancing can split its bucket over many tasks.
+            lists, documents = lists.hint("rebalance", "bucket"), documents.repartitionByRange("row_id")
+        list_table, document_table = self._tables(folder)
+        run_together(self.spark, lambda: list_table.put(lists, segment), lambda: document_table.put(documents, segment))
+
+
+class _BucketedLists(Table):
+    """Posting lists in a folder per ``bucket``: the segment's number of buckets plus the term's hash modulo that.
+
+    So a reader can name every folder that may hold a term, without knowing how large each segment was.
+    """
+
+    def read_terms(self, terms: Collection[str]) -> DataFrame:
+        """The lists in the folders of ``terms``."""
+        buckets = {count + zlib.crc32(term.encode()) % count for term in terms for count in _BUCKET_COUNTS}
+        live = {write.path for write in self._live().values()}
+        names = self._folder.find(f"*/terms={{{','.join(map(str, buckets))}}}")
+        folders = sorted(f"{self._folder.path}/{name}" for name in names)
+        return self._read_folders([folder for folder in folders if folder.rpartition("/")[0] in live])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        in_order = rows.withColumn("terms", F.col("bucket")).sortWithinPartitions("terms", *self._sort_by)
+        return in_order.write.partitionBy("terms")
+
+    def _scan(self, writes: Iterable[Write]) -> DataFrame:
+        if paths := sorted({literal_path(write.path) for write in writes}):
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return super()._scan([])
+
 
 def fetch_documents(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Join ``hits`` to their ``documents``, reading as few of those as possible."""

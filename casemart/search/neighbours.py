@@ -1,6 +1,7 @@
 """Every row's most similar other rows, without comparing all pairs.
 
-A row *resides* in its nearest cell and *visits* its few nearest, where it is compared with the residents.
+A row *resides* in its nearest cell and *visits* its few nearest, where it is compared with the residents. A crowded
+cell is divided into cells again. Whatever is still crowded is cut into tiles, which bounds the work of a task.
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from casemart.functions.hashing import DIGEST, digest
 from casemart.operators.lookup import lookup
 from casemart.operators.ordering import top_per_group
 from casemart.runtime import materialize, run_together
-from casemart.search.cells import MAX_CELLS, TRAINING_ROWS_PER_CELL, Cells
-
-# A cell with more residents than this is divided into cells again. Whatever is still larger is cut into tiles of
-# about this many visitors by this many residents, which bounds the work and the memory of a task.
-TILE_ROWS = 10_000
+from casemart.search.cells import (
+    CellPlan,
+    fit_cells,
+    fit_inner_cells,
+    nearest_inner_cells,
+    probes_needed,
+    with_inner_probes,
+)
 
 # The share of its neighbours within a cell that a visitor should still find once that cell is divided.
 DIVIDED_RECALL = 0.97
@@ -28,7 +32,9 @@ DIVIDED_RECALL = 0.97
 _ROW = ["row_id", "label", "embedding"]
 
 
-def nearest_neighbours(vectors: DataFrame, label: str, count: int = 5, recall: float = 0.92) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, label: str, count: int = 5, recall: float = 0.92, plan: CellPlan = CellPlan()
+) -> DataFrame:
     """For each ``row_id`` with a usable ``embedding``, up to ``count`` other rows, by descending true cosine.
 
     About the share ``recall`` of them are among the truly nearest. ``same_label`` says whether the two rows agree
@@ -39,24 +45,24 @@ def nearest_neighbours(vectors: DataFrame, label: str, count: int = 5, recall: f
     kept = materialize(top_per_group(rows, DIGEST, ["row_id"], count + 1, "copy_no"))
     searched, copied = run_together(
         rows.sparkSession,
-        lambda: _search_cells(kept.select(*_ROW), count, recall),
+        lambda: _search_cells(kept.select(*_ROW), count, recall, plan),
         lambda: _further_copies(rows, kept, count),
     )
     return copied.unionByName(searched)
 
 
-def _search_cells(rows: DataFrame, count: int, recall: float) -> DataFrame:
+def _search_cells(rows: DataFrame, count: int, recall: float, plan: CellPlan) -> DataFrame:
     nearest_cells = F.array(F.lit(0))
     if num_rows := rows.count():
-        cells = Cells.fit(rows, num_rows)
-        nearest_cells = cells.nearest("embedding", cells.probes_needed(rows, count, recall))
+        cells = fit_cells(rows, num_rows, plan)
+        nearest_cells = cells.nearest("embedding", probes_needed(cells, rows, count, recall, plan))
     placed = materialize(rows.withColumn("cells", nearest_cells))
     visits = placed.select(*_ROW, F.posexplode("cells")).selectExpr(*_ROW, "col AS cell", "pos = 0 AS at_home")
 
-    sizes = _cell_sizes(visits)
+    sizes = _cell_sizes(visits, plan)
     if not sizes.where("resident_blocks > 1").isEmpty():
-        visits = _divide_crowded(lookup(visits, sizes, ["cell"]), count)
-        sizes = _cell_sizes(visits)
+        visits = _divide_crowded(visits, sizes, count, plan)
+        sizes = _cell_sizes(visits, plan)
 
     def best_in_tile(tile: pa.Table) -> pa.Table:
         return _best_pairs(tile.filter(tile["visits"]), tile.filter(tile["resides"]), count)
@@ -67,52 +73,28 @@ def _search_cells(rows: DataFrame, count: int, recall: float) -> DataFrame:
     return top_per_group(pairs, ["row_id"], [F.desc("cosine_similarity"), "similar_row_id"], count, "similar_rank")
 
 
-def _cell_sizes(visits: DataFrame) -> DataFrame:
+def _cell_sizes(visits: DataFrame, plan: CellPlan) -> DataFrame:
     residents = F.count_if("at_home")
     sizes = visits.groupBy("cell").agg(
         residents.alias("residents"),
-        F.ceil(residents / TILE_ROWS).alias("resident_blocks"),
-        F.ceil(F.count("*") / TILE_ROWS).alias("visitor_blocks"),
+        F.ceil(residents / plan.crowded_rows).alias("resident_blocks"),
+        F.ceil(F.count("*") / plan.crowded_rows).alias("visitor_blocks"),
     )
     return materialize(sizes.where("residents > 0"))
 
 
-def _divide_crowded(sized_visits: DataFrame, count: int) -> DataFrame:
-    """Give each crowded cell centres of its own, and turn its visits into visits of those smaller cells.
-
-    These centres are fitted in one task per cell from a bounded number of residents, and reach only the blocks of
-    that cell's visitors. So there can be millions of them, and the work per row stays small on any corpus.
-    """
+def _divide_crowded(visits: DataFrame, sizes: DataFrame, count: int, plan: CellPlan) -> DataFrame:
+    """Give each crowded cell centres of its own, and turn its visits into visits of those smaller cells."""
+    crowded_sizes = sizes.where("resident_blocks > 1").selectExpr("cell", "residents", "visitor_blocks AS blocks")
+    sized = lookup(visits, crowded_sizes, ["cell"], "left")
+    crowded = materialize(sized.where("blocks IS NOT NULL"))
+    residents = crowded.where("at_home")
+    divisions = fit_inner_cells(residents, crowded_sizes, plan)
+    divisions = with_inner_probes(divisions, residents, count, DIVIDED_RECALL, plan)
 
-    def plan_cell(training: pa.Table) -> pa.Table:
-        cells = Cells.fit_in_task(training.sort_by("draw"), max(1, len(training) // TRAINING_ROWS_PER_CELL))
-        plan = training.select(["cell", "visitor_blocks"])[:1].append_column("centres", [[cells.centres.ravel()]])
-        return plan.append_column("probes", [[cells.probes_needed_in_task(training, count, DIVIDED_RECALL)]])
-
-    def place_block(visitors: pa.Table, plan: pa.Table) -> pa.Table:
-        if not len(visitors):
-            return pa.table({})
-        cells = Cells(plan["centres"][0].values.to_numpy().reshape(-1, len(visitors["embedding"][0])))
-        parts = cells.nearest_in_task(visitors["embedding"], plan["probes"][0].as_py())
-        return visitors.drop_columns("block").append_column("parts", parts)
-
-    visit = [*_ROW, "cell", "at_home"]
-    crowded = sized_visits.where("resident_blocks > 1")
-    training_rows = F.least(F.sqrt("residents"), F.lit(MAX_CELLS)) * TRAINING_ROWS_PER_CELL
-    plans = (
-        crowded.withColumn("draw", _own("residents"))
-        .where(F.col("at_home") & (F.col("draw") < training_rows))
-        .groupBy("cell")
-        .applyInArrow(plan_cell, "cell int, visitor_blocks bigint, centres array<double>, probes bigint")
-    )
-    plan_blocks = materialize(plans).withColumn("block", F.explode(_all("visitor_blocks"))).groupBy("cell", "block")
-    visitor_blocks = crowded.select(*visit, _own("visitor_blocks").alias("block")).groupBy("cell", "block")
-    schema = f"{crowded.select(*visit).schema.toDDL()}, parts array<int>"
-    placed = materialize(visitor_blocks.cogroup(plan_blocks).applyInArrow(place_block, schema))
-    divided = placed.select(*visit, F.posexplode("parts")).selectExpr(
-        *_ROW, f"(cell + 1) * {MAX_CELLS} + col AS cell", "at_home AND pos = 0 AS at_home"
-    )
-    return divided.union(sized_visits.where("resident_blocks = 1").select(*visit))
+    parts = materialize(nearest_inner_cells(crowded, divisions)).select(*visits.columns, F.posexplode("parts"))
+    divided = parts.withColumns({"cell": plan.inner_cell("cell", F.col("col")), "at_home": F.expr("at_home AND pos = 0")})
+    return divided.select(*visits.columns).union(sized.where("blocks IS NULL").select(*visits.columns))
 
 
 def _tiles(sized_visits: DataFrame) -> DataFrame:

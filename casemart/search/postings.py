@@ -2,11 +2,14 @@
 
 Documents are inverted in blocks of one Arrow batch, where they lie. That takes no shuffle, and a word that is in
 every document weighs on all tasks alike. It is also several times faster than exploding and grouping the tokens.
+
+A list holds documents with the same attributes, and each posting carries all that a score needs. So a search reads and
+shuffles only its own terms' postings, and its filter reaches the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +21,14 @@ from pyspark.sql.types import StructType
 
 from casemart.batches import split_words
 from casemart.functions.membership import one_of
+from casemart.model import text_columns
 from casemart.runtime import materialize, spread
 
 # A segment is one set of rows indexed together; ``row_id`` need only be unique within it.
 DOCUMENT_KEY = ["row_id", "segment"]
 
-# No text has this term. Its row in each block describes the block's documents, and counts those with a token and
-# all their tokens. The term's statistics are thus those of the whole corpus.
+# No text has this term. Its row in each block counts the documents with a token and all their tokens. The term's
+# statistics are thus those of the whole corpus.
 ANY_TERM = ""
 
 
@@ -50,64 +54,65 @@ class Postings:
         sums = [F.sum(name).alias(name) for name in ("num_documents", "num_occurrences")]
         return self._lists.groupBy("term", *keys).agg(*sums)
 
-    def entries(self) -> DataFrame:
-        """A row per term and document: the count ``tf`` and the document's key, attributes, ``length`` and ``norm``."""
-        block = ["segment", "block"]
-        return (
-            self._lists.drop("documents")
-            .join(self._blocks.select(*block, "documents"), block)
-            .select("term", "segment", "documents", "counts", F.posexplode("places"))
-            .select("term", "segment", F.get("counts", "pos").alias("tf"), F.get("documents", "col").alias("document"))
-            .select("term", "segment", "tf", "document.*")
-        )
+    def entries(self, wanted: Mapping[str, str] | None = None) -> DataFrame:
+        """A row per term and document: the count ``tf`` and the document's key, attributes, ``length`` and ``norm``.
+
+        Only the lists of the ``wanted`` attribute values are read.
+        """
+        lists = self._lists.drop("num_documents", "num_occurrences")
+        for attribute, value in (wanted or {}).items():
+            lists = lists.where(F.col(attribute) == str(value))
+        return lists.select(*lists.drop("postings").columns, F.inline("postings"))
 
 
 def list_schema(attributes: Sequence[str]) -> str:
-    """The columns of posting lists. ``places`` point into the ``documents`` of the same block."""
-    fields = ["row_id: bigint", *(f"`{name}`: string" for name in attributes), "length: int", "norm: double"]
+    """The columns of posting lists."""
     return (
-        "term string, block bigint, num_documents bigint, num_occurrences bigint,"
-        f" places array<int>, counts array<int>, documents array<struct<{', '.join(fields)}>>"
+        f"{text_columns(['term', *attributes])}, num_documents bigint, num_occurrences bigint,"
+        " postings array<struct<row_id: bigint, tf: int, length: int, norm: double>>"
     )
 
 
 def invert(rows: DataFrame, text: str, attributes: Sequence[str], terms: Sequence[str] | None = None) -> DataFrame:
-    """A posting list per block of ``rows`` and term, for all terms or the given ones."""
+    """A posting list per block of ``rows``, combination of ``attributes`` and term, for all terms or the given ones."""
     schema = StructType.fromDDL(list_schema(attributes))
     arrow_schema = to_arrow_schema(schema)
 
     def invert_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in filter(len, blocks):
-            for columns in _block_lists(block):
-                size = len(columns["term"])
-                columns["block"] = np.full(size, block["row_id"][0].as_py())
-                arrays = [columns.get(field.name, pa.nulls(size, field.type)) for field in arrow_schema]
-                lists = pa.record_batch(arrays, schema=arrow_schema)
-                yield lists if terms is None else lists.filter(pc.is_in(lists["term"], pa.array([ANY_TERM, *terms])))
-
-    documents = spread(rows.select("row_id", *attributes, text), "row_id")
+            for columns in _block_lists(block, attributes, terms):
+                arrays = [columns.get(field.name, pa.nulls(len(columns["term"]), field.type)) for field in arrow_schema]
+                yield pa.record_batch(arrays, schema=arrow_schema)
+
+    # If a small input is shuffled anyway, bringing equal attributes together makes the lists fewer and longer.
+    documents = spread(rows.select("row_id", *attributes, text), *(attributes or ["row_id"]))
     return documents.select("row_id", *attributes, F.lower(text).alias("_text")).mapInArrow(invert_blocks, schema)
 
 
-def _block_lists(block: pa.RecordBatch) -> Iterator[dict]:
+def _block_lists(block: pa.RecordBatch, attributes: Sequence[str], terms: Sequence[str] | None) -> Iterator[dict]:
+    combinations = np.zeros(len(block), np.int64)
+    for name in attributes:
+        values = block[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        combinations = np.unique(combinations * len(block) + values, return_inverse=True)[1]
+    block, combinations = block.take(np.argsort(combinations, kind="stable")), np.sort(combinations)
+
     vocabulary, document_of, word_ids = split_words(block["_text"])
     pairs, counts = np.unique(word_ids * len(block) + document_of, return_counts=True)
     term_of, places = np.divmod(pairs, len(block))
-
     lengths = np.bincount(document_of, minlength=len(block))
     norms = np.sqrt(np.bincount(places, (1 + np.log(counts)) ** 2, len(block)))
-    documents = block.drop_columns("_text").append_column("length", lengths).append_column("norm", norms)
-    yield {
-        "term": [ANY_TERM],
-        "num_documents": [np.count_nonzero(lengths)],
-        "num_occurrences": [len(word_ids)],
-        "documents": pa.ListArray.from_arrays([0, len(block)], documents.to_struct_array()),
-    }
-    starts = np.searchsorted(term_of, np.arange(len(vocabulary) + 1))
+    yield {"term": [ANY_TERM], "num_documents": [np.count_nonzero(lengths)], "num_occurrences": [len(word_ids)]}
+
+    if terms is not None:
+        wanted = np.asarray(pc.is_in(vocabulary, pa.array(terms, vocabulary.type)))[term_of]
+        term_of, places, counts = term_of[wanted], places[wanted], counts[wanted]
+    starts = np.flatnonzero(np.diff(term_of * len(block) + combinations[places], prepend=-1))
+    borders = np.append(starts, len(places))
+    fields = {"row_id": block["row_id"].take(places), "tf": counts, "length": lengths[places], "norm": norms[places]}
     yield {
-        "term": vocabulary,
-        "num_documents": np.diff(starts),
-        "num_occurrences": np.bincount(word_ids),
-        "places": pa.ListArray.from_arrays(starts, places),
-        "counts": pa.ListArray.from_arrays(starts, counts),
+        "term": vocabulary.take(term_of[starts]),
+        **{name: block[name].take(places[starts]) for name in attributes},
+        "num_documents": np.diff(borders),
+        "num_occurrences": np.add.reduceat(counts, starts),
+        "postings": pa.ListArray.from_arrays(borders, pa.record_batch(fields).to_struct_array()),
     }

@@ -39,20 +39,21 @@ def search(
     if limit < 1:
         raise ValueError("The limit must be at least 1.")
     batch = SearchBatch.of_one(index.spark, query, filters or {})
-    hits = index.fetch(hybrid_hits(score_matches(index.postings(batch.terms), batch), limit), columns)
+    hits = index.fetch(hybrid_hits(score_matches(index.postings(batch.terms), batch, filters), limit), columns)
     in_order = hits.orderBy("hit_rank").limit(limit)
     return in_order.select("hit_rank", *DOCUMENT_KEY, *columns, "cosine_similarity", "text_match")
 
 
-def score_matches(postings: Postings, batch: SearchBatch) -> DataFrame:
+def score_matches(postings: Postings, batch: SearchBatch, wanted: Mapping[str, str] | None = None) -> DataFrame:
     """Every match of every search, with its ``text_match`` (BM25) and ``cosine_similarity``.
 
     For the cosine, a document weighs its terms by ``1 + ln(tf)`` and a query by ``idf`` (Salton and Buckley, 1988).
+    ``wanted`` are attribute values that all of the searches ask for, which can narrow the scan itself.
     """
     tf = F.col("tf")
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.col("mean_length"))
     return (
-        batch.join_terms(postings.entries(), _term_weights(postings, batch))
+        batch.join_terms(postings.entries(wanted), _term_weights(postings, batch))
         .groupBy("search_id", "required", *DOCUMENT_KEY)
         .agg(
             F.sum(F.col("idf") * (BM25_K1 + 1) * tf / (tf + saturation)).alias("text_match"),
@@ -64,6 +65,16 @@ def score_matches(postings: Postings, batch: SearchBatch) -> DataFrame:
     )
 
 
+def count_matches(index: SearchIndex, batch: SearchBatch, newest: int) -> DataFrame:
+    """For every search: its ``num_matches`` in the whole index, and its ``new_matches`` in the segment ``newest``."""
+    entries = batch.join_terms(index.postings(batch.terms).entries(), batch.by_term())
+    matches = entries.groupBy("search_id", "required", *DOCUMENT_KEY).count().where("count >= required")
+    with_unmatched = matches.unionByName(batch.searches.select("search_id"), allowMissingColumns=True)
+    return with_unmatched.groupBy("search_id").agg(
+        F.count("segment").alias("num_matches"), F.count_if(F.col("segment") == newest).alias("new_matches")
+    )
+
+
 def best_hits(scored: DataFrame, score: str, limit: int = 10) -> DataFrame:
     """Each search's ``limit`` best rows by ``score``, with ``hit_rank``. Ties go to the lower ``row_id``."""
     key = [name for name in DOCUMENT_KEY if name in scored.columns]

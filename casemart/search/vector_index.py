@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from casemart.functions.membership import one_of
 from casemart.model import text_columns
-from casemart.runtime import checkpoint, local_rows, materialize, run_together
-from casemart.search.cells import Cells
-from casemart.search.index import FILTER_ATTRIBUTES
+from casemart.operators.lookup import lookup
+from casemart.runtime import checkpoint, local_rows, materialize, scratch_scope
+from casemart.search.cells import CellPlan, fit_cells, fit_inner_cells, nearest_inner_cells
+from casemart.search.segments import FILTER_ATTRIBUTES
 from casemart.search.vectors import compare, nearest_rows
+from casemart.sources.builds import Builds
 from casemart.sources.tables import Table
 
 # The index is tuned to find this share of the ten nearest neighbours of its own vectors. Searches then look
@@ -33,42 +35,32 @@ class VectorIndex:
     """Vectors stored cell by cell, with a census of how many in each cell have which filter attributes.
 
     A search opens its nearest cells until they hold enough rows that pass its filters. A narrow filter therefore
-    opens more cells instead of returning fewer hits, and one with few candidates is answered exactly.
+    opens more cells instead of returning fewer hits, and one with few candidates is answered exactly. A rebuild
+    replaces all tables as one.
     """
 
     def __init__(self, spark: SparkSession, path: str, attributes: Sequence[str] = FILTER_ATTRIBUTES):
         self.spark = spark
         self.attributes = list(attributes)
-        in_cell = ", ".join(filter(None, ["cell int", text_columns(attributes)]))
-        self._centres = Table(spark, f"{path}/centres", "cell int, embedding array<float>, rows_to_search bigint")
-        vector = f"{in_cell}, row_id bigint, embedding array<float>"
-        self._vectors = Table(spark, f"{path}/vectors", vector, sort_by=["cell"])
-        self._census = Table(spark, f"{path}/census", f"{in_cell}, num_rows bigint")
+        self._builds = Builds(spark, path)
 
-    def build(self, vectors: DataFrame) -> None:
+    def build(self, vectors: DataFrame, plan: CellPlan = CellPlan()) -> None:
         """Create or replace the index from rows of ``row_id``, the attributes and a usable ``embedding``."""
-        rows = materialize(vectors.select("row_id", *self.attributes, "embedding"))
-        num_rows = rows.count()
-        if not num_rows:
-            for table in (self._centres, self._vectors, self._census):
-                table.replace(local_rows(self.spark, [], table.schema))
-            return
-        cells = Cells.fit(rows, num_rows)
-
-        def store_centres() -> None:
-            probes = cells.probes_needed(rows, TUNED_LIMIT, TUNED_RECALL)
-            rows_to_search = math.ceil(SAFETY_FACTOR * probes * num_rows / len(cells))
-            centres = [(cell, centre.tolist(), rows_to_search) for cell, centre in enumerate(cells.centres)]
-            self._centres.replace(local_rows(self.spark, centres, self._centres.schema).coalesce(1))
-
-        def store_vectors() -> None:
-            piece = F.pmod(F.xxhash64("row_id"), F.lit(PIECES_PER_CELL))
-            placed = rows.withColumns({"cell": cells.nearest("embedding", 1)[0], "piece": piece})
-            self._vectors.replace(placed.hint("rebalance", "cell", "piece"))
-            census = self._vectors.read().groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows"))
-            self._census.replace(census)
-
-        run_together(self.spark, store_centres, store_vectors)
+        with self._builds.replacing() as folder, scratch_scope(self.spark):
+            rows = materialize(vectors.select("row_id", *self.attributes, "embedding"))
+            if num_rows := rows.count():
+                stored, census, centres = self._tables(folder)
+                placed, its_centres = _place(rows, num_rows, plan)
+                piece = F.pmod(F.xxhash64("row_id"), F.lit(PIECES_PER_CELL))
+                stored.replace(placed.withColumn("piece", piece).hint("rebalance", "cell", "piece"))
+                census.replace(stored.read().groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows")))
+                reach = _rows_to_search(stored.read(), census.read().join(its_centres, "cell"), plan)
+                centres.replace(its_centres.withColumn("rows_to_search", F.lit(reach)).hint("rebalance"))
+
+    def census(self) -> DataFrame:
+        """The ``num_rows`` per ``cell`` and combination of attributes."""
+        _, census, _ = self._tables(self._builds.current())
+        return census.read()
 
     def search(self, searches: DataFrame, filters: Mapping[str, str] | None = None, limit: int = 10) -> DataFrame:
         """The approximately nearest rows of each ``search_id`` with a usable ``embedding``, with their true cosines.
@@ -78,24 +70,64 @@ class VectorIndex:
         filters = dict(filters or {})
         if unknown := set(filters) - set(self.attributes):
             raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {self.attributes}.")
-        probing = checkpoint(searches.join(self._cells_to_open(searches, filters, limit), "search_id"))
+        stored, census, centres = (table.read() for table in self._tables(self._builds.current()))
+        (reach,) = centres.agg(F.max("rows_to_search")).first()
+        enough = max((reach or 0) * max(1, limit / TUNED_LIMIT), limit)
+        ranked = _cells_by_nearness(census.join(centres, "cell"), searches, filters)
+        opened = ranked.where(F.col("nearer_rows") < enough).groupBy("search_id")
+        probing = checkpoint(searches.join(opened.agg(F.collect_list("cell").alias("cells")), "search_id"))
+
         cells = [cell for (cell,) in probing.select(F.explode("cells")).distinct().collect()]
-        stored = self._vectors.read().where(one_of("cell", cells))
-        hits = nearest_rows(stored, probing, filters, limit, _in_opened_cells)
+        hits = nearest_rows(stored.where(one_of("cell", cells)), probing, filters, limit, _in_opened_cells)
         return hits.select("search_id", "hit_rank", "row_id", "cosine_similarity")
 
-    def _cells_to_open(self, searches: DataFrame, filters: Mapping[str, str], limit: int) -> DataFrame:
-        census = self._census.read().join(self._centres.read(), "cell")
-        per_cell = (
-            compare(census, searches, filters)
-            .groupBy("search_id", "cell", "rows_to_search")
-            .agg(F.sum("num_rows").alias("num_rows"), F.max("cosine_similarity").alias("nearness"))
+    def _tables(self, folder: str) -> tuple[Table, Table, Table]:
+        in_cell = ", ".join(filter(None, ["cell int", text_columns(self.attributes)]))
+        vector = f"{in_cell}, row_id bigint, embedding array<float>"
+        return (
+            Table(self.spark, f"{folder}/vectors", vector, sort_by=["cell"]),
+            Table(self.spark, f"{folder}/census", f"{in_cell}, num_rows bigint"),
+            Table(self.spark, f"{folder}/centres", "cell int, embedding array<float>, rows_to_search bigint"),
         )
-        by_nearness = Window.partitionBy("search_id").orderBy(F.desc("nearness"), "cell")
-        in_nearer_cells = F.sum("num_rows").over(by_nearness) - F.col("num_rows")
-        enough = F.greatest(F.col("rows_to_search") * max(1, limit / TUNED_LIMIT), F.lit(limit))
-        opened = per_cell.withColumn("open", in_nearer_cells < enough).where("open")
-        return opened.groupBy("search_id").agg(F.collect_list("cell").alias("cells"))
+
+
+def _place(rows: DataFrame, num_rows: int, plan: CellPlan) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``cell``, an inner one where theirs is crowded; and the ``embedding`` of each cell's centre."""
+    cells = fit_cells(rows, num_rows, plan)
+    centres = local_rows(rows.sparkSession, enumerate(cells.centres.tolist()), "cell int, embedding array<float>")
+    placed = materialize(rows.withColumn("cell", cells.nearest("embedding", 1)[0]))
+    sizes = placed.groupBy("cell").agg(F.count("*").alias("residents"))
+    crowded = materialize(sizes.withColumn("blocks", F.ceil(F.col("residents") / plan.crowded_rows)).where("blocks > 1"))
+    if crowded.isEmpty():
+        return placed, centres
+
+    sized = lookup(placed, crowded, ["cell"], "left")
+    residents = materialize(sized.where("blocks IS NOT NULL"))
+    divisions = fit_inner_cells(residents, crowded, plan)
+    moved = nearest_inner_cells(residents, divisions.withColumn("probes", F.lit(1)))
+    moved = moved.withColumn("cell", plan.inner_cell("cell", F.col("parts")[0])).select(*placed.columns)
+    inner_centres = divisions.select("cell", F.posexplode("centres")).select(plan.inner_cell("cell", F.col("pos")), "col")
+    return moved.union(sized.where("blocks IS NULL").select(*placed.columns)), centres.union(inner_centres)
+
+
+def _cells_by_nearness(census: DataFrame, searches: DataFrame, filters: Mapping[str, str]) -> DataFrame:
+    """For each search and cell: the ``num_rows`` in it that pass the filters, and the ``nearer_rows`` that do."""
+    per_cell = (
+        compare(census, searches, filters)
+        .groupBy("search_id", "cell")
+        .agg(F.sum("num_rows").alias("num_rows"), F.max("cosine_similarity").alias("nearness"))
+    )
+    by_nearness = Window.partitionBy("search_id").orderBy(F.desc("nearness"), "cell")
+    return per_cell.withColumn("nearer_rows", F.sum("num_rows").over(by_nearness) - F.col("num_rows"))
+
+
+def _rows_to_search(stored: DataFrame, census: DataFrame, plan: CellPlan) -> int:
+    """How many rows the trial searches pass, nearest cell first, before they have met their true neighbours."""
+    trials = local_rows(stored.sparkSession, plan.trials(stored).items(), "search_id bigint, embedding array<float>")
+    neighbours = nearest_rows(stored, trials, {}, TUNED_LIMIT + 1).select("search_id", "cell")
+    met = neighbours.join(_cells_by_nearness(census, trials, {}), ["search_id", "cell"])
+    before, own = met.agg(F.percentile("nearer_rows", TUNED_RECALL), F.median("num_rows")).first()
+    return math.ceil(SAFETY_FACTOR * (before + own))
 
 
 def _in_opened_cells(rows: pa.RecordBatch, search: dict) -> np.ndarray:

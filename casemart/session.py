@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # By default, a file stream starts one task per file merely to look the file up.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # JSON may repeat a key. Spark would otherwise take such a search request or response for invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,21 +1,20 @@
 import json
 import math
-import random
 
 import pytest
 
-from casemart.queries import searches, vectors
+from casemart.queries import searches
 from casemart.queries.common_sql import HISTORY
-from casemart.queries.searches_sql import MATCHES, PASSES_FILTERS, SAVED, SEARCH_REQUEST_CHECK, fusion_share, rank
+from casemart.queries.searches_sql import MATCHES, SAVED, SEARCH_REQUEST_CHECK, fusion_share, rank
 from casemart.runtime import local_rows
 from casemart.search import index as index_module
 from casemart.search.batch import SAVED_FILTERS, SearchBatch
-from casemart.search.concepts import ConceptSpace
 from casemart.search.index import SearchIndex
+from casemart.search.messages import check_requests, flatten_responses
 from casemart.search.ranking import score_matches, search
 from casemart.search.service import answer_requests
 from casemart.sources.datasets import read_dataset, read_history
-from tests.support import assert_same_rows, data_folder, make_reviews, rows_of, run_sql
+from tests.support import Interrupted, assert_same_rows, interrupt_write, make_reviews, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +58,28 @@ def test_an_index_grown_in_segments_ranks_like_one_built_at_once(spark, index, o
     assert_same_rows(*(search(one, "heart surgery", ["findings"]).drop("segment").collect() for one in (grown, index)))
 
 
+def test_a_search_of_a_large_index_lists_only_the_folders_of_its_terms(spark, index, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_module, "DOCUMENTS_PER_BUCKET", 10)
+    large = SearchIndex(spark, str(tmp_path))
+    large.build(read_history(spark, odd_folder))
+    assert len(large.postings(["heart"]).entries().inputFiles()) <= 2 < 10 < len(large.vocabulary().inputFiles())
+    assert_same_rows(*(search(one, "náuseas heart 頭痛", ["findings"]).collect() for one in (large, index)))
+
+
+@pytest.mark.parametrize("table", ["postings", "documents"])
+def test_an_interrupted_rebuild_leaves_the_old_index_answering(spark, tmp_path, table):
+    stored = SearchIndex(spark, str(tmp_path))
+    stored.build(make_reviews(spark, {"findings": "old knee text"}))
+    with interrupt_write(table), pytest.raises(Interrupted):
+        stored.build(make_reviews(spark, {"findings": "new heart text"}))
+    assert search(stored, "heart").isEmpty()
+    assert rows_of(search(stored, "knee", ["findings"]), "findings") == [("old knee text",)]
+
+    stored.build(make_reviews(spark, {"findings": "new heart text"}))
+    assert rows_of(search(stored, "text", ["findings"]), "findings") == [("new heart text",)]
+    assert len(stored.unused_folders()) == 2
+
+
 def test_a_batch_too_large_to_inline_gives_the_same_answers(spark, index, odd_folder, as_if_large):
     saved, history = read_dataset(spark, odd_folder, "saved_searches"), read_history(spark, odd_folder)
     batches = [SearchBatch(saved, SAVED_FILTERS, max_inline_terms=3), SearchBatch(saved, SAVED_FILTERS)]
@@ -93,13 +114,15 @@ def test_each_request_is_answered_as_if_it_came_alone(spark, index):
         {"query": "heart surgery noted", "columns": []},
         {"query": "unknown"},
         {"query": "heart", "limit": 0},
-        {"query": "heart", "limit": 1_001},
+        {"query": "heart", "limit": 5_000},
     ]
     asked = local_rows(spark, enumerate(map(json.dumps, requests)), "search_id bigint, request_json string")
-    answers = [json.loads(row.response_json) for row in sorted(answer_requests(index, asked).collect())]
+    pages = sorted(answer_requests(index, asked, page_hits=40).collect())
+    answers = [[json.loads(page.response_json) for page in pages if page.search_id == n] for n in range(len(requests))]
 
-    def shown(answer: dict) -> list:
-        return [tuple(value for name, value in hit.items() if name != "@scores") for hit in answer["results"]]
+    def shown(answer: list[dict]) -> list:
+        hits = [hit for page in answer for hit in page["results"]]
+        return [tuple(value for name, value in hit.items() if name != "@scores") for hit in hits]
 
     def alone(query: str, columns: list, **options) -> list:
         return search(index, query, columns, **options).orderBy("hit_rank").select("row_id", *columns).collect()
@@ -107,60 +130,28 @@ def test_each_request_is_answered_as_if_it_came_alone(spark, index):
     assert shown(answers[0]) == alone("heart surgery", ["diagnosis_category"], limit=150)
     assert shown(answers[1]) == alone("heart surgery", ["findings"], filters={"report_year": "2016"}, limit=3)
     assert shown(answers[2]) == alone("heart surgery noted", [])
-    assert answers[3:] == [{"results": []}, {"error": "bad_limit"}, {"error": "limit_too_large"}]
+    assert answers[3:5] == [[{"results": []}], [{"error": "bad_limit"}]]
+    assert shown(answers[5]) == alone("heart", ["findings"], limit=5_000) and len(answers[5]) > 2
+    assert max(page.num_hits for page in pages) == 40
+
+
+def test_json_may_repeat_a_key_in_any_session(spark, configure):
+    def message(name: str, text: str):
+        configure("spark.sql.variant.allowDuplicateKeys", "false")
+        return local_rows(spark, [(text,)], f"{name} string")
+
+    assert check_requests(message("request_json", '{"query":"a","x":1,"x":2}')).first().status == "ok"
+    assert flatten_responses(message("response_json", '{"results":[{"x":1,"x":2}]}')).count() == 1
 
 
-def test_the_most_frequent_requests_get_answers(spark, folder):
+def test_every_logged_request_gets_an_answer(spark, folder):
     sql = f"""
     SELECT request_json, count(*), status, max_hits
     FROM (SELECT DISTINCT * FROM search_calls) JOIN ({SEARCH_REQUEST_CHECK}) USING (call_id)
-    GROUP BY ALL ORDER BY count(*) DESC, min(call_id) LIMIT 20"""
+    GROUP BY ALL"""
     limits = {row[:3]: row[3] or 0 for row in run_sql(sql, folder).fetchall()}
     answers = searches.search_popular_answers(spark, folder).collect()
-    assert_same_rows([row[:3] for row in answers], limits)
+    assert_same_rows([row[:3] for row in answers if row.page_no == 1], limits)
     for row in answers:
         assert len(json.loads(row.response_json).get("results", [])) == row.num_hits <= limits[row[:3]]
     assert not answers or any(row.num_hits for row in answers)
-
-
-def test_concept_search_finds_a_wording_that_never_meets_the_querys(spark, tmp_path):
-    # Made-up findings in which each condition has two names and its own specialists and treatments.
-    conditions = [
-        (["lumbago", "backache"], ["orthopedics", "spine"], ["brace", "traction"]),
-        (["migraine", "headache"], ["neurology", "brain"], ["triptan", "darkness"]),
-        (["diabetes", "hyperglycemia"], ["endocrinology", "pancreas"], ["insulin", "diet"]),
-    ]
-    chance, template = random.Random(2), "The member has {}. Notes from {} were read. The plan denied {}."
-    findings = [template.format(*map(chance.choice, conditions[n % 3])) for n in range(600)]
-    findings[1] += " Zolmax was tried."
-    reviews = local_rows(spark, enumerate(findings), "row_id bigint, findings string")
-
-    ConceptSpace(spark, str(tmp_path)).fit(reviews)
-    hits = ConceptSpace(spark, str(tmp_path)).search(reviews, SearchBatch.of_one(spark, "Lumbago", {})).collect()
-    assert len(hits) == 20
-    assert all({"same": "lumbago", "other": "backache"}[hit.wording] in findings[hit.row_id] for hit in hits)
-
-    hits = ConceptSpace(spark, str(tmp_path)).search(reviews, SearchBatch.of_one(spark, "zolmax", {})).collect()
-    assert [hit.row_id for hit in hits if hit.wording == "same"] == [1]
-    assert [hit.row_id % 3 for hit in hits if hit.wording == "other"] == [1] * 10
-
-
-def test_concept_hits_pass_the_filters_and_are_told_apart_by_wording(spark, folder):
-    sql = f"""
-    WITH {HISTORY}, {SAVED}, {MATCHES}
-    SELECT search_id, row_id, CASE WHEN matched_terms = num_terms THEN 'same' ELSE 'other' END
-    FROM searches JOIN query_sizes USING (search_id) JOIN raw ON {PASSES_FILTERS}
-    LEFT JOIN matches USING (search_id, row_id)"""
-    hits = rows_of(vectors.search_concept(spark, folder), "search_id", "row_id", "wording")
-    assert len(hits) == len(set(hits)) and set(hits) <= set(run_sql(sql, folder).fetchall())
-
-
-def test_concept_hits_in_other_words_stay_near_the_querys_diagnosis(spark):
-    folder = data_folder("sf0.01")
-    hits = vectors.search_concept(spark, folder).join(read_history(spark, folder), "row_id")
-    unfiltered = read_dataset(spark, folder, "saved_searches").where("filter_category IS NULL").select("search_id")
-    found = rows_of(hits.join(unfiltered, "search_id"), "search_id", "wording", "hit_rank", "diagnosis_category")
-    literal = {search_id: category for search_id, wording, place, category in found if (wording, place) == ("same", 1)}
-    agree = [literal[key] == category for key, wording, _, category in found if wording == "other" and key in literal]
-    # The model never sees a category, and two reviews picked by chance share theirs one time in ten.
-    assert sum(agree) / len(agree) > 0.3

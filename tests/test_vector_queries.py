@@ -11,8 +11,9 @@ from casemart.queries.vectors_sql import COSINES, usable
 from casemart.runtime import local_rows
 from casemart.search import neighbours
 from casemart.search import vectors as exact
+from casemart.search.cells import CellPlan
 from casemart.search.vector_index import VectorIndex
-from tests.support import rows_of, run_sql
+from tests.support import Interrupted, interrupt_write, rows_of, run_sql
 
 CLOSE = 1e-6
 
@@ -66,11 +67,11 @@ def test_similar_reviews_finds_most_true_neighbours(spark, folder):
     assert neighbour_recall(vectors.similar_reviews(spark, folder).collect(), run_sql(sql, folder).fetchall()) >= 0.8
 
 
-def test_neighbours_of_unclustered_vectors_in_crowded_cells(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_ROWS", 16)
+def test_neighbours_of_unclustered_vectors_in_crowded_cells(spark, as_if_large):
     rows = random_rows(500)
     rows += [(1000 + n, "ab"[n % 2], rows[0][2]) for n in range(250)]
-    assert neighbour_recall(neighbours.nearest_neighbours(frame(spark, rows), "kind").collect(), rows) >= 0.85
+    found = neighbours.nearest_neighbours(frame(spark, rows), "kind", plan=CellPlan(crowded_rows=16))
+    assert neighbour_recall(found.collect(), rows) >= 0.85
 
 
 @pytest.mark.parametrize("count", [1, 2, 4])
@@ -94,6 +95,20 @@ def test_vector_index_returns_full_lists_of_nearly_the_best(spark, folder):
     assert sum(near) >= 0.9 * len(near)
 
 
+def test_vector_index_divides_crowded_cells_and_is_rebuilt_as_one(spark, tmp_path):
+    rows, index = frame(spark, random_rows(2000)), VectorIndex(spark, str(tmp_path), ["kind"])
+    index.build(rows, CellPlan(fan_out=10, crowded_rows=60))
+    sizes = [size for _, size in index.census().groupBy("cell").sum("num_rows").collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 60
+
+    with interrupt_write("census"), pytest.raises(Interrupted):
+        index.build(frame(spark, random_rows(20, seed=4)))
+    searches = frame(spark, random_rows(30, seed=5)).toDF("search_id", "wanted", "embedding")
+    true = rows_of(exact.nearest_rows(rows, searches, {"kind": "wanted"}), "search_id", "row_id")
+    found = rows_of(index.search(searches, {"kind": "wanted"}), "search_id", "row_id")
+    assert len(found) == len(true) and len(set(found) & set(true)) >= 0.9 * len(true)
+
+
 def test_vector_index_refuses_an_undeclared_filter(spark, tmp_path):
     with pytest.raises(ValueError, match="age_range"):
         VectorIndex(spark, str(tmp_path)).search(spark.range(1), {"age_range": "wanted_age"})
