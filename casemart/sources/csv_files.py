@@ -1,23 +1,26 @@
 """Reading review CSV: from a landing folder or from file texts held in a column.
 
 The format is the same for both. The header line and empty lines are skipped, and fields bind by position,
-untrimmed. Lines end in LF or CRLF. A quoted field may hold commas, line breaks and doubled quotes; a backslash is
-plain text.
+untrimmed. Lines end in LF or CRLF. A quote opens a field only at the field's start, and is plain text elsewhere, as is
+a backslash. A quoted field may hold commas, line breaks and doubled quotes. This one rule gives the borders of the
+records, whatever the size of a file, and one parser then splits each record into fields.
 
 Both readers return ``file_name``, the named fields and ``malformed_record``. The last is null for a sound
-record. For one with too few or too many fields it holds the record's text, and the fields are null.
+record. For one with too few or too many fields it holds the record's text, and the fields are null. A quote that is
+never closed makes the rest of its file one record; beyond ``MAX_RECORD_BYTES``, that is malformed and comes in pieces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casemart.functions.membership import one_of
 from casemart.model import REVIEW_FIELDS, text_columns
+from casemart.operators.lookup import lookup
 from casemart.runtime import materialize, size_setting, spread
 from casemart.sources.folders import literal_path
 
@@ -29,19 +32,18 @@ MALFORMED = "malformed_record"
 # A file text above this size is not left to one task to parse.
 LARGE_CONTENT_BYTES = 4 << 20
 
+# No task holds a larger record, or a larger file in one piece.
+MAX_RECORD_BYTES = 32 << 20
+
+# Up to this many files are picked by a list of their names, which every task carries.
+MAX_LISTED_FILES = 10_000
+
 _RECORD_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-_FILE_OPTIONS = {
-    **_RECORD_OPTIONS,
-    "header": "true",
-    "multiLine": "true",
-    # Left to guess the line end, Spark is misled by a line break in the header and rewrites those inside quotes.
-    "lineSep": "\n",
-    # A parser that skips unused columns cannot count a record's fields.
-    "columnPruning": "false",
-}
-
-# One record: anything but a line end, except that quotes may enclose line ends.
-_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+"?+)++'
+
+# One record of a whole file; and a line that, begun outside quotes, ends inside them.
+_FIELD = r'(?:"(?:[^"\n]++|""|\n(?!\z))*+"?+)?+[^,\n]*+'
+_RECORD = rf"(?:\A\uFEFF)?+(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_ENDS_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.-]*\.csv\z"
 _ESCAPED_NAME = r"\Abase64~(.*)\.csv\z"
@@ -56,82 +58,45 @@ class CsvFolder:
         self._path = literal_path(path)
 
     @cached_property
-    def sizes(self) -> dict[str, int]:
-        """The bytes of each non-empty file, by name. No file is opened for this."""
-        listing = self.spark.read.format("binaryFile").load(self._path)
-        return dict(listing.select(_file_name(), "length").collect())
+    def files(self) -> DataFrame:
+        """The ``file_name``, ``length`` and time ``modified`` of each non-empty file. None is opened for this."""
+        return self._listing()
 
-    def read(self, names: Collection[str] | None = None) -> DataFrame:
-        """The records of the named files, or of all, each with a ``row_id`` and spread evenly over the tasks.
+    def read(self, names: DataFrame | None = None) -> DataFrame:
+        """The records of each ``file_name`` in ``names``, or of all files, with a ``row_id`` and spread over the tasks.
 
-        Spark's reader cannot split a file whose fields may hold line breaks. So a file that exceeds
-        ``spark.sql.files.maxPartitionBytes`` is read by many tasks as lines, which are then joined into records.
-        This relies on sound quoting: in such a file, a stray quote garbles the records after it.
+        A file that is too large for one task is read by many as lines, which are then joined into records.
         """
-        sizes = {name: self.sizes[name] for name in (self.sizes if names is None else names)}
-        task_bytes = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
-        small = {name: size for name, size in sizes.items() if size <= task_bytes}
-
-        files = self.spark.read.schema(text_columns([*self.fields, MALFORMED])).options(**_FILE_OPTIONS).csv(self._path)
-        records = _file_records(files, self.fields).where(self._is_among(small, files))
+        task_bytes = min(size_setting(self.spark, "spark.sql.files.maxPartitionBytes"), MAX_RECORD_BYTES)
+        chosen = self.files if names is None else self.files.join(names, "file_name", "left_semi")
+        count, total, largest, oldest = chosen.agg(
+            F.count("*"), *(F.zeroifnull(figure) for figure in (F.sum("length"), F.max("length"), F.min("modified")))
+        ).first()
+
+        texts = self.spark.read.text(self._path, wholetext=True)
+        wanted = F.unix_micros("_metadata.file_modification_time") >= oldest
+        if count <= MAX_LISTED_FILES:
+            wanted = one_of("file_name", [name for (name,) in chosen.select("file_name").collect()])
+        is_small = F.col("_metadata.file_size") <= task_bytes
+
+        records = _cut_records(texts.withColumn("file_name", _file_name()).where(wanted & is_small), "value")
         # Numbered before any shuffle, a record gets the same id when a lost task is run again.
-        records = records.withColumn("row_id", 2 * F.monotonically_increasing_id())
-        if large := sizes.keys() - small:
-            records = records.unionByName(_parse_records(self._split_records(large), self.fields))
-
+        records = records.drop("position").withColumn("row_id", 2 * F.monotonically_increasing_id())
+        records = _parse_records(records, self.fields)
+        if largest > task_bytes:
+            lines = self.spark.read.text(self._path, lineSep="\n").withColumn("file_name", _file_name())
+            records = records.unionByName(_records_of_lines(lines.where(wanted & ~is_small), self.fields))
+
+        # Too many to list were picked by their age. Only if others are as young must a join tell them apart.
+        if count > MAX_LISTED_FILES and self._listing().where(F.col("modified") >= oldest).count() > count:
+            records = lookup(records, materialize(chosen.select("file_name")), ["file_name"])
+        records = records.select("file_name", *self.fields, MALFORMED, "row_id")
         cores = self.spark.sparkContext.defaultParallelism
-        largest_task = min(max(sizes.values(), default=0), task_bytes)
-        return records.repartition(cores, "row_id") if largest_task * cores > sum(sizes.values()) else records
-
-    def _is_among(self, names: Collection[str], files: DataFrame) -> Column:
-        """A filter that leaves the other ``files`` unopened. Every task carries its list, so that is kept short."""
-        others = self.sizes.keys() - names
-        none_arrived_since = len(files._jdf.inputFiles()) == len(self.sizes)
-        if none_arrived_since and len(others) < len(names):
-            return ~one_of("file_name", others)
-        return one_of("file_name", names)
-
-    def _split_records(self, names: Collection[str]) -> DataFrame:
-        """A line starts a record if the quotes before it in its file are even in number."""
-        files = self.spark.read.text(self._path, lineSep="\n")
-        lines = files.select(
-            _file_name(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("text"),
-            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-        )
-        lines = lines.where(self._is_among(names, files))
-        in_file = Window.partitionBy("file_name").orderBy("block")
-        blocks = lines.groupBy("file_name", "block").agg(F.sum("quotes").alias("own"))
-        blocks = blocks.select("file_name", "block", (F.sum("own").over(in_file) - F.col("own")).alias("earlier"))
-
-        in_block = Window.partitionBy("file_name", "block").orderBy("place")
-        pieces = materialize(
-            lines.withColumn("place", F.monotonically_increasing_id())
-            .join(materialize(blocks), ["file_name", "block"])
-            .withColumn("so_far", F.col("earlier") + F.sum("quotes").over(in_block))
-            .withColumn("piece", F.count_if((F.col("so_far") - F.col("quotes")) % 2 == 0).over(in_block))
-            .groupBy("file_name", "block", "piece")
-            .agg(
-                _joined_lines("place"),
-                (2 * F.min("place") + 1).alias("row_id"),
-                ((F.col("piece") > 0) & (F.max("so_far") % 2 == 0)).alias("whole"),
-            )
-            .withColumn("place", F.struct("block", "piece"))
-        )
-        # Only the first and the last piece of a block can be part of a record that crosses its border.
-        stitched = (
-            pieces.where("NOT whole")
-            .withColumn("record_no", F.count_if(F.col("piece") > 0).over(in_file.orderBy("place")))
-            .groupBy("file_name", "record_no")
-            .agg(_joined_lines("place"), F.min("place").alias("place"), F.min("row_id").alias("row_id"))
-        )
-        return (
-            pieces.where("whole")
-            .unionByName(stitched, allowMissingColumns=True)
-            .where("(place.block > 0 OR place.piece > 1) AND text NOT IN ('', '\\r')")
-            .select("file_name", "row_id", _without_carriage_return("text").alias("record"))
-        )
+        return records.repartition(cores, "row_id") if min(largest, task_bytes) * cores > total else records
+
+    def _listing(self) -> DataFrame:
+        listing = self.spark.read.format("binaryFile").load(self._path)
+        return listing.select(_file_name(), "length", F.unix_micros("modificationTime").alias("modified"))
 
 
 def parse_csv(files: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
@@ -140,10 +105,9 @@ def parse_csv(files: DataFrame, fields: Sequence[str] = REVIEW_FIELDS) -> DataFr
     A very large file is only cut into records where it lies; those are dealt out over the tasks to be parsed.
     """
     is_large = F.octet_length("content") > LARGE_CONTENT_BYTES
-    cut = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("position", "record")
-    small = spread(files.where(~is_large)).select("file_name", cut)
-    large = files.where(is_large).select("file_name", cut).repartition("file_name", "position")
-    return _parse_records(small.union(large).where("position > 0").drop("position"), fields)
+    small = _cut_records(spread(files.where(~is_large)), "content")
+    large = _cut_records(files.where(is_large), "content").repartition("file_name", "position")
+    return _parse_records(small.union(large).drop("position"), fields)
 
 
 def storable_name(file_name: Column) -> Column:
@@ -155,15 +119,88 @@ def storable_name(file_name: Column) -> Column:
     return F.when(file_name.rlike(_PLAIN_NAME), file_name).otherwise(F.format_string("base64~%s.csv", encoded))
 
 
-def _file_records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    # Of a CRLF, the parser leaves the CR: at the end of the last field, or as the only field of an empty line.
-    empty_line = F.col(MALFORMED).eqNullSafe("") & F.col(fields[0]).eqNullSafe("\r")
-    records = files.select(_file_name(), "*").where(~empty_line)
-    return _with_nulls(records.withColumn(fields[-1], _without_carriage_return(fields[-1])), fields)
+def _cut_records(files: DataFrame, content: str) -> DataFrame:
+    cut = F.posexplode_outer(F.regexp_extract_all(content, F.lit(_RECORD), 0)).alias("position", "record")
+    return files.select("file_name", cut).where("position > 0")
+
+
+def _records_of_lines(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each task joins the lines of its block, once it knows whether the block begins inside quotes."""
+    has_quote = F.col("value").contains('"')
+    lines = files.select(
+        "file_name",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+        F.col("value").isin("", "\r").alias("blank"),
+        (has_quote & F.col("value").rlike(_ENDS_OPEN)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN)).alias("stays_open"),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    in_block = Window.partitionBy("file_name", "block").orderBy("place")
+    blocks = (
+        _from_the_start(lines, in_block)
+        .groupBy("file_name", "block")
+        .agg(*(F.max_by(name, "place").alias(name) for name in ("opens", "stays_open")), F.min("blank").alias("blank"))
+    )
+    blocks = _from_the_start(blocks, in_file).select(
+        "file_name",
+        "block",
+        F.lag("opens", default=False).over(in_file).alias("begins_open"),
+        (F.count_if(~F.col("blank")).over(in_file) == 1).alias("has_header"),
+    )
+
+    ends_open = F.when(F.col("begins_open"), F.col("stays_open")).otherwise(F.col("opens"))
+    pieces = materialize(
+        _from_the_start(lines.join(materialize(blocks), ["file_name", "block"]), in_block)
+        .withColumn("continues", F.coalesce(F.lag(ends_open).over(in_block), "begins_open"))
+        .where("continues OR NOT blank")
+        .withColumn("piece", F.count_if(~F.col("continues")).over(in_block))
+        .groupBy("file_name", "block", "piece")
+        .agg(
+            _joined_lines("place"),
+            (2 * F.min("place") + 1).alias("row_id"),
+            ((F.col("piece") > 0) & ~F.max_by(ends_open, "place")).alias("whole"),
+            ((F.col("piece") == 1) & F.max("has_header")).alias("is_header"),
+        )
+        .withColumns({"place": F.struct("block", "piece"), "bytes": F.octet_length("text")})
+    )
+    # Only the first and the last piece of a block can be part of a record that crosses its border.
+    torn = pieces.where("NOT whole")
+    numbered = torn.withColumn("record_no", F.count_if(F.col("piece") > 0).over(in_file.orderBy("place")))
+    record_bytes = F.sum("bytes").over(Window.partitionBy("file_name", "record_no"))
+    sized = numbered.select("row_id", "record_no", (record_bytes > MAX_RECORD_BYTES).alias("endless"))
+    torn = torn.join(materialize(sized), "row_id")
+    stitched = (
+        torn.where("NOT endless")
+        .groupBy("file_name", "record_no")
+        .agg(_joined_lines("place"), F.max("is_header").alias("is_header"), F.min("row_id").alias("row_id"))
+    )
+
+    records = pieces.where("whole").unionByName(stitched, allowMissingColumns=True).where("NOT is_header")
+    endless = torn.where("endless").select("file_name", "row_id", F.col("text").alias(MALFORMED))
+    parsed = _parse_records(records.select("file_name", "row_id", F.col("text").alias("record")), fields)
+    return parsed.unionByName(endless, allowMissingColumns=True)
+
+
+def _from_the_start(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make ``opens`` and ``stays_open`` hold for all stretches of text up to each, rather than for each alone.
+
+    They say whether a stretch ends inside quotes if it begins outside or inside them. So a stretch either swaps that
+    state, keeps it or fixes it, and the state follows from the last stretch that fixed it and the swaps since.
+    """
+    opens, stays_open, swapped = F.col("opens"), F.col("stays_open"), F.col("swapped")
+    fixed = F.last(F.when(opens == stays_open, opens != swapped), ignorenulls=True).over(in_order)
+    starts = {"opens": False, "stays_open": True}
+    return (
+        stretches.withColumn("swapped", F.count_if(opens & ~stays_open).over(in_order) % 2 == 1)
+        .withColumn("fixed", fixed)
+        .withColumns({name: F.coalesce("fixed", F.lit(start)) != swapped for name, start in starts.items()})
+    )
 
 
 def _parse_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    parsed = F.from_csv("record", text_columns([*fields, MALFORMED]), _RECORD_OPTIONS)
+    parsed = F.from_csv(_without_carriage_return("record"), text_columns([*fields, MALFORMED]), _RECORD_OPTIONS)
     # Unpacking with a generator parses each record once and whole, whichever fields are used later.
     return _with_nulls(records.select("*", F.inline(F.array(parsed))).drop("record"), fields)
 

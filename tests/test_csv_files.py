@@ -2,6 +2,8 @@
 
 import csv
 import io
+import os
+import random
 from unittest import mock
 
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from casemart.runtime import local_rows
+from casemart.sources import csv_files
 from casemart.sources.csv_files import MALFORMED, NULL_TOKENS, CsvFolder, parse_csv
 from casemart.sources.uploads import deliver
 from tests.support import in_order, rows_of
@@ -28,6 +31,10 @@ def uploads(spark, contents: dict):
     return local_rows(spark, contents.items(), "file_name string, content string")
 
 
+def named(spark, *names: str):
+    return local_rows(spark, [(name,) for name in names], "file_name string")
+
+
 def parsed(records) -> list:
     """The fields of each sound record, and only the file name of a malformed one."""
     return in_order((row.file_name,) if row[MALFORMED] is not None else row[:4] for row in records)
@@ -54,6 +61,38 @@ def test_all_readers_give_back_what_a_csv_writer_wrote(spark, tmp_path_factory,
     assert parsed(parse_csv(uploads(spark, contents), FIELDS).collect()) == in_order(expected)
 
 
+def test_stray_quotes_mean_the_same_to_all_readers(spark, tmp_path, configure):
+    chance, pieces = random.Random(5), ['"', '"', '""', ",", ",", "\n", "\r\n", "a", " ", "1,2,3\n"]
+    contents = {f"{n}.csv": "".join(chance.choices(pieces, k=n)) for n in range(60)}
+    contents["scar.csv"] = "h\n" + "".join(f'{n},a 5" scar,x\n' if n == 3 else f'{n},"a\nb",x\n' for n in range(100))
+    deliver(uploads(spark, contents), str(tmp_path))
+
+    expected = rows_of(parse_csv(uploads(spark, contents), FIELDS))
+    assert sum(row[0] == "scar.csv" and row[-1] is None for row in expected) == 100
+    for task_bytes in ("128MB", "29"):
+        configure("spark.sql.files.maxPartitionBytes", task_bytes)
+        assert rows_of(CsvFolder(spark, str(tmp_path), FIELDS).read().drop("row_id")) == expected
+
+
+def test_a_quote_that_is_never_closed_gathers_no_huge_value(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", "200")
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 500)
+    (tmp_path / "open.csv").write_text('h\n1,2,3\n4,5,"' + "6,7,8\n" * 300)
+    records = CsvFolder(spark, str(tmp_path), FIELDS).read().collect()
+    pieces = [row[MALFORMED] for row in records if row[MALFORMED]]
+    assert [row.a for row in records if not row[MALFORMED]] == ["1"]
+    assert max(map(len, pieces)) < 500 and "".join(pieces).count("6,7,8") == 300
+
+
+def test_files_too_many_to_list_are_picked_by_age_and_then_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_LISTED_FILES", 1)
+    for age, name in enumerate(["young.csv", "a.csv", "b.csv", "unreadable.csv.gz"]):
+        (tmp_path / name).write_text("h\n1,2,3")
+        os.utime(tmp_path / name, (1e9 - age,) * 2)
+    records = CsvFolder(spark, str(tmp_path), FIELDS).read(named(spark, "a.csv", "b.csv"))
+    assert rows_of(records, "file_name") == [("a.csv",), ("b.csv",)]
+
+
 def test_a_malformed_record_keeps_its_text_whichever_columns_are_read(spark, tmp_path):
     (tmp_path / "one.csv").write_text('h\n1,2,3\n4,5\n6,7,8,"9\n0"\n')
     malformed = CsvFolder(spark, str(tmp_path), FIELDS).read().where(f"{MALFORMED} IS NOT NULL")
@@ -73,7 +112,7 @@ def test_a_very_long_field_is_read_whole(spark, tmp_path, configure, task_bytes)
 def test_any_upload_name_survives_the_landing_folder(spark, tmp_path, name):
     landing = tmp_path / "in [1] 100%"
     deliver(uploads(spark, {name: "h\n1,2,3"}), str(landing))
-    assert rows_of(CsvFolder(spark, str(landing), FIELDS).read([name]), "file_name") == [(name,)]
+    assert rows_of(CsvFolder(spark, str(landing), FIELDS).read(named(spark, name)), "file_name") == [(name,)]
     assert [path.parent for path in tmp_path.rglob("*") if path.is_file()] == [landing]
 
 
@@ -97,7 +136,7 @@ def test_files_that_are_not_asked_for_stay_unopened(spark, tmp_path, configure,
     for name in ("a.csv", "b.csv", "unreadable.csv.gz"):
         (tmp_path / name).write_text("h\n1,2,3")
     folder = CsvFolder(spark, str(tmp_path), FIELDS)
-    assert folder.read(["a.csv"]).count() == 1
-    assert folder.read(["a.csv", "b.csv"]).count() == 2
+    assert folder.read(named(spark, "a.csv")).count() == 1
+    assert folder.read(named(spark, "a.csv", "b.csv")).count() == 2
     (tmp_path / "late.csv").write_text("h\n1,2,3")
-    assert folder.read(["a.csv", "b.csv"]).count() == 2
+    assert folder.read(named(spark, "a.csv", "b.csv")).count() == 2
