@@ -6,16 +6,19 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from casemart.operators import quality
-from casemart.operators.enrichment import Enricher, TextModel, WordList
-from casemart.plans import bronze, silver
-from casemart.plans.loads import build_warehouse, load_files, retry_enrichment
+from casemart.operators.enrichment import BatchModel, Enricher, TextModel, WordList
+from casemart.plans import bronze, publication, silver
+from casemart.plans.loads import build_warehouse, load_files, retry_enrichment, withdraw_load
 from casemart.plans.warehouse import Warehouse
 from casemart.runtime import log, show
+from casemart.search.batch import SearchBatch
+from casemart.search.index import fetch_documents
 from casemart.search.ranking import search
 from casemart.session import build_session
 from casemart.sources.csv_files import CsvFolder
@@ -46,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """create or replace all tables from the historical CSV files"""
-    if not CsvFolder(warehouse.spark, options.landing).sizes:
+    if CsvFolder(warehouse.spark, options.landing).files.isEmpty():
         raise FileNotFoundError(f"there is no file in {options.landing}, so nothing was replaced")
     build_warehouse(warehouse.spark, options.landing, warehouse.root, _enricher(warehouse, options))
 
@@ -69,22 +72,39 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _enrich(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """enrich the rows on which a model failed, and update their facts and the reports"""
-    log.info("Rewritten loads: %s", retry_enrichment(warehouse, _enricher(warehouse, options)))
+    log.info("Loads in which rows were enriched: %s", retry_enrichment(warehouse, _enricher(warehouse, options)))
     log.info("Loads that still have pending rows: %s", bronze.pending_loads(warehouse.raw))
 
 
-def _index(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    """create or replace the search index; later loads keep it current"""
-    bronze.build_index(warehouse)
+def _withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """take a load out of every table, and admit the later reviews that it kept out"""
+    withdraw_load(warehouse, options.load_no)
+    show("Reports after the withdrawal", warehouse.audits.read_part(warehouse.audits.parts()[-1]))
+
+
+def _publish(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """copy the tables to plain Parquet folders and print their paths; later loads keep them current"""
+    publication.publish(warehouse)
+    print(*publication.published_paths(warehouse).values(), sep="\n")
+
+
+def _index(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """create or replace a search index; later loads keep it current"""
+    bronze.build_index(warehouse, warehouse.concepts if options.meaning else warehouse.index)
 
 
 def _search(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """print the best hits for a query as JSON lines"""
-    if not warehouse.index.segments():
-        raise FileNotFoundError("the warehouse has no search index yet; run the command 'index' first")
+    if not (warehouse.concepts if options.meaning else warehouse.index).segments():
+        raise FileNotFoundError(f"there is no such index yet; run 'index{' --meaning' * options.meaning}' first")
     wanted = {"report_year": options.year, "diagnosis_category": options.category}
     filters = {attribute: value for attribute, value in wanted.items() if value is not None}
-    hits = search(warehouse.index, options.query, [*wanted, "findings"], filters, options.limit)
+    if options.meaning:
+        found = warehouse.concepts.search(SearchBatch.of_one(warehouse.spark, options.query, filters), options.limit)
+        documents = warehouse.raw.read().selectExpr("row_id", "load_no AS segment", *wanted, "findings")
+        hits = fetch_documents(found.drop("search_id"), documents).orderBy("other_words", "hit_rank")
+    else:
+        hits = search(warehouse.index, options.query, [*wanted, "findings"], filters, options.limit)
     _print(hits.withColumnRenamed("segment", "load_no"))
 
 
@@ -108,9 +128,9 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """list the folders of superseded and failed writes, which may be removed"""
-    for table in [*warehouse.tables().values(), *warehouse.index.tables()]:
-        for folder in table.unused_folders():
-            print(folder)
+    stored = [*warehouse.tables().values(), *warehouse.indexes]
+    for folder in chain(*(one.unused_folders() for one in stored), publication.unused_folders(warehouse)):
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
             enricher = added.add_mutually_exclusive_group(required=True)
             enricher.add_argument("--lexicon", help="a Parquet table of term and weight, for word-list sentiment")
             enricher.add_argument("--model", help="MODULE:FUNCTION that maps a text to (sentiment, summary)")
+            enricher.add_argument("--batch-model", help="MODULE:FUNCTION that maps (set-up, texts) to such pairs")
+            added.add_argument("--set-up", help="MODULE:FUNCTION that loads the batch model, once per worker")
+            added.add_argument("--batch-size", type=int, default=32, help="texts per call (default: %(default)s)")
+        if run in (_index, _search):
+            added.add_argument("--meaning", action="store_true", help="by learned meaning instead of by keywords")
         return added
 
     command(_build, loads_files=True)
@@ -135,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", default=DEFAULT_FRESHNESS, help="how often to look (default: %(default)s)")
     watch.add_argument("--once", action="store_true", help="stop when all present uploads are applied")
     command(_enrich)
+    command(_withdraw).add_argument("load_no", type=int, help="the number of the load")
+    command(_publish)
     command(_index)
     find = command(_search)
     find.add_argument("query", help="words to find; join them with AND to require all")
@@ -148,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _enricher(warehouse: Warehouse, options: argparse.Namespace) -> Enricher:
+    if options.batch_model:
+        set_up = pkgutil.resolve_name(options.set_up) if options.set_up else None
+        return BatchModel(pkgutil.resolve_name(options.batch_model), set_up, options.batch_size)
     if options.model:
         return TextModel(pkgutil.resolve_name(options.model))
     return WordList(warehouse.spark.read.parquet(literal_path(options.lexicon)))

@@ -1,15 +1,17 @@
 """Adding a ``sentiment`` and a ``summary`` to free text.
 
 An *enricher* takes a DataFrame and the name of its text column and adds both columns, null for null text. The
-loads accept any enricher: :class:`WordList` needs only a table of weighted words, and :class:`TextModel` wraps
+loads accept any enricher: :class:`WordList` needs only a table of weighted words, and :class:`BatchModel` wraps
 a model of the user's own. A null sentiment marks a row as still waiting for enrichment.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from itertools import batched
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -64,16 +66,27 @@ class WordList:
         return weighted.groupBy("_digest").agg(totals.alias("_totals"))
 
 
-class TextModel:
-    """Enriches texts with a costly ``model``: any picklable function from a text to ``(sentiment, summary)``.
+class BatchModel:
+    """Enriches texts with a costly model that takes many at a time.
 
-    The model sees each distinct text once, whole, and never sees a null. Besides the two usual columns, rows get
-    a ``status``: ``ok``, ``no_text``, or ``failed`` together with the ``error``. A failure affects no other text
-    and leaves the sentiment null, so a later run tries the text again.
+    ``set_up()`` loads the model, once in each Python worker of a run. ``model(loaded, texts)`` then gives a
+    ``(sentiment, summary)`` for each of up to ``batch_size`` texts. Both must be picklable. The model is asked only for
+    distinct texts, whole, and never for a null.
+
+    A call that fails is split in halves until the failing texts stand alone, so they affect no other. Besides the two
+    usual columns, rows get a ``status``: ``ok``, ``no_text``, or ``failed`` together with the ``error``. A failure
+    leaves the sentiment null, so a later run tries the text again. A failing ``set_up`` fails the job.
     """
 
-    def __init__(self, model: Callable[[str], tuple[float, str]]):
-        self.model = model
+    def __init__(
+        self,
+        model: Callable[[Any, list[str]], Sequence[tuple[float, str]]],
+        set_up: Callable[[], Any] | None = None,
+        batch_size: int = 32,
+    ):
+        if batch_size < 1:
+            raise ValueError("The batch size must be at least 1.")
+        self.model, self.set_up, self.batch_size = model, set_up, batch_size
 
     def __call__(self, rows: DataFrame, text: str = "findings") -> DataFrame:
         status = F.when(F.col(text).isNull(), "no_text").when(F.col("error").isNull(), "ok").otherwise("failed")
@@ -81,26 +94,44 @@ class TextModel:
         return answered.withColumn("status", status)
 
     def _ask(self, texts: DataFrame) -> DataFrame:
-        model = self.model
-
-        def answer(text: str) -> dict:
+        model, set_up, batch_size = self.model, self.set_up, self.batch_size
+        # A Python worker keeps its copy of a broadcast value from one task to the next.
+        worker_state = texts.sparkSession.sparkContext.broadcast({})
+
+        def answer(some_texts: Sequence[str]) -> list[dict]:
+            state = worker_state.value
+            if not state:
+                state["loaded"] = set_up() if set_up else None
             try:
-                sentiment, summary = model(text)
-                if not math.isfinite(sentiment) or not isinstance(summary, str):
-                    raise ValueError("the model must return a finite number and a text")
-                return {"sentiment": float(sentiment), "summary": summary.encode()}
+                results = zip(some_texts, model(state["loaded"], list(some_texts)), strict=True)
+                return [_checked_answer(*result) for _, result in results]
             except Exception as error:
-                return {"error": ascii(error)}
+                if not (half := len(some_texts) // 2):
+                    return [{"error": ascii(error)}]
+            return answer(some_texts[:half]) + answer(some_texts[half:])
 
         def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             schema = pa.schema({"sentiment": pa.float64(), "summary": pa.string(), "error": pa.string()})
             for batch in batches:
-                answers = pa.RecordBatch.from_pylist([answer(text) for text in batch["_text"].to_pylist()], schema)
-                yield answers.append_column("_digest", batch["_digest"])
+                answers = [one for some in batched(batch["_text"].to_pylist(), batch_size) for one in answer(some)]
+                yield pa.RecordBatch.from_pylist(answers, schema).append_column("_digest", batch["_digest"])
 
         return texts.mapInArrow(answer_all, "sentiment double, summary string, error string, _digest binary")
 
 
+class TextModel(BatchModel):
+    """A :class:`BatchModel` from a function of one text to ``(sentiment, summary)``. It sees each text once."""
+
+    def __init__(self, model: Callable[[str], tuple[float, str]]):
+        super().__init__(lambda _, texts: [model(text) for text in texts], batch_size=1)
+
+
+def _checked_answer(sentiment: float, summary: str) -> dict:
+    if not math.isfinite(sentiment) or not isinstance(summary, str):
+        raise ValueError("the model must return a finite number and a text")
+    return {"sentiment": float(sentiment), "summary": summary.encode()}
+
+
 def per_distinct_text(rows: DataFrame, text: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the columns that ``compute`` gives for each distinct non-null text. ``rows`` need a ``row_id``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.cleaning import clean_key, parse_year
 from casemart.model import DESCRIPTIVE_FIELDS, OVERTURNED, UPHELD
-from casemart.operators.lookup import lookup
+from casemart.operators.lookup import having_keys, lookup
 from casemart.runtime import materialize
 
 # Why a row stays out of the fact table. A row gets the first reason that applies.
@@ -47,16 +47,19 @@ def decided(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("determination").isin(OVERTURNED, UPHELD)).withColumn("overturned", is_overturned())
 
 
-def screen_load(load: DataFrame, earlier_facts: DataFrame | None) -> DataFrame:
+def resent_ids(load: DataFrame, earlier_facts: DataFrame) -> DataFrame:
+    """Each ``reference_id`` of a load that an earlier load's fact has, written down. Only ids are read for this."""
+    resent = having_keys(earlier_facts.select("reference_id"), load, "reference_id").distinct()
+    return materialize(resent).withColumn("_resent", F.lit(True))
+
+
+def screen_load(load: DataFrame, resent: DataFrame | None) -> DataFrame:
     """One load's raw rows with the ``reason`` that keeps each out of the fact table, null for those that enter.
 
-    Facts are never amended: an id that an earlier load's fact has is turned away, while repeats within the load
-    all enter. Only ids are read from the facts, and only the re-sent ones meet the load's full rows.
+    Facts are never amended: the :func:`resent_ids` are turned away, while repeats within the load all enter.
     """
-    if earlier_facts is None:
+    if resent is None:
         return load.withColumn("reason", _reject_reason(F.lit(False)))
-    sent, stored = (rows.select("reference_id").distinct() for rows in (load, earlier_facts))
-    resent = materialize(stored.join(sent, "reference_id", "left_semi")).withColumn("_resent", F.lit(True))
     marked = lookup(load, resent, ["reference_id"], "left")
     return marked.withColumn("reason", _reject_reason(F.col("_resent"))).drop("_resent")
 

@@ -6,31 +6,31 @@ text is written once. Without, they are stored as pending, for :func:`enrich_pen
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemart.operators.enrichment import Enricher, enrich_missing
+from casemart.operators.lookup import lookup
 from casemart.plans.warehouse import Warehouse
-from casemart.runtime import local_rows, run_together, show, spread
+from casemart.runtime import run_together, scratch_scope, show, spread
+from casemart.search.segments import SegmentedIndex
 from casemart.sources.csv_files import CsvFolder
-from casemart.sources.tables import Table
+from casemart.sources.enriched_tables import EnrichedTable, is_pending
 
 
 def build(warehouse: Warehouse, landing: str, enricher: Enricher) -> None:
     """Create or replace the whole layer from the CSV files in ``landing``."""
     replace_with_files(warehouse, landing, enricher)
-    run_together(warehouse.spark, lambda: build_index(warehouse), lambda: show_sample(warehouse))
+    run_together(warehouse.spark, lambda: rebuild_indexes(warehouse), lambda: show_sample(warehouse))
 
 
 def replace_with_files(warehouse: Warehouse, landing: str, enricher: Enricher | None = None) -> None:
     """Start the raw table over, with the CSV files in ``landing`` as load 0."""
     folder = CsvFolder(warehouse.spark, landing)
-    records = folder.read()
     run_together(
         warehouse.spark,
-        lambda: warehouse.files.replace(_name_rows(warehouse, folder.sizes)),
-        lambda: _store_records(warehouse, records, 0, enricher, replace=True),
+        lambda: warehouse.files.replace(folder.files),
+        lambda: _store_records(warehouse, folder, 0, enricher, replace=True),
     )
 
 
@@ -42,18 +42,17 @@ def append_files(warehouse: Warehouse, landing: str, enricher: Enricher | None =
     finishes it with exactly those files before it takes new ones.
     """
     folder, claimed = CsvFolder(warehouse.spark, landing), warehouse.files.parts()
-    new = set(folder.sizes)
-    if claimed:
-        new = _names(_name_rows(warehouse, new).join(warehouse.files.read(), "file_name", "left_anti"))
-        if not _finish_claim(warehouse, folder, claimed[-1], enricher) and new:
-            needed = sorted(_names(warehouse.files.read_part(claimed[-1])))
-            raise FileNotFoundError(f"Load {claimed[-1]} must be finished first, from the files {needed}.")
-    if not new:
+    new = folder.files.join(warehouse.files.read(), "file_name", "left_anti")
+    is_free = not claimed or _finish_claim(warehouse, folder, claimed[-1], enricher)
+    if new.isEmpty():
         return None
+    if not is_free:
+        (example,) = warehouse.files.read_part(claimed[-1]).agg(F.min("file_name")).first()
+        raise FileNotFoundError(f"Load {claimed[-1]} must be finished first, from its files such as {example}.")
 
     load_no = max([load_no, *(number + 1 for number in [*claimed, *warehouse.raw.parts()])])
-    warehouse.files.put(_name_rows(warehouse, new), load_no)
-    _store_records(warehouse, folder.read(new), load_no, enricher)
+    warehouse.files.put(new, load_no)
+    _store_records(warehouse, folder, load_no, enricher)
     return load_no
 
 
@@ -66,38 +65,56 @@ def append_rows(warehouse: Warehouse, rows: DataFrame, load_no: int, enricher: E
         raise ValueError(f"Load {load_no} comes too late: the warehouse has reached load {stored[-1]}.")
     if unfinished := set(warehouse.files.parts()) - set(stored):
         raise ValueError(f"Load {min(unfinished)} must be finished first, from its files.")
-    warehouse.raw.put(enrich_missing(spread(rows, "row_id"), enricher) if enricher else rows, load_no)
+    with scratch_scope(warehouse.spark):
+        warehouse.raw.put(enrich_missing(spread(rows, "row_id"), enricher) if enricher else rows, load_no)
 
 
-def pending_loads(table: Table) -> list[int]:
-    """The loads with rows that await enrichment. A row without findings can get no sentiment, and does not count."""
-    pending = table.read().where("sentiment IS NULL AND (findings IS NOT NULL OR summary IS NOT NULL)")
-    return sorted(number for (number,) in pending.select(table.part_column).distinct().collect())
+def pending_loads(table: EnrichedTable) -> list[int]:
+    """The loads with rows that await enrichment."""
+    return sorted(number for (number,) in table.read_pending().select("load_no").distinct().collect())
 
 
 def enrich_pending(warehouse: Warehouse, enricher: Enricher) -> list[int]:
-    """Enrich the raw rows that lack a sentiment. Only loads with such rows are rewritten; they are returned."""
-    raw = warehouse.raw
-    loads = pending_loads(raw)
-    for load_no in loads:
-        enriched = enrich_missing(spread(raw.read_part(load_no), "row_id"), enricher)
-        raw.put(enriched.unionByName(raw.read_malformed(load_no), allowMissingColumns=True), load_no)
-    return loads
+    """Give the pending raw rows of all loads to ``enricher`` in one run; returns the loads in which some succeeded.
 
+    Only the pending rows of those loads are written again. The run is logged with the number of rows that it took.
+    """
+    pending, runs = warehouse.raw.read_pending(), warehouse.enrichment_runs
+    if pending.isEmpty():
+        return []
+    runs.put(pending.groupBy("load_no").agg(F.count("*").alias("num_rows")), max(runs.parts(), default=0) + 1)
+    runs.pack()
+    with scratch_scope(warehouse.spark):
+        enriched = enrich_missing(spread(pending.drop("attempts"), "row_id"), enricher)
+        return warehouse.raw.replace_pending(lookup(enriched, _runs_per_load(warehouse, "attempts"), ["load_no"]))
 
-def build_index(warehouse: Warehouse) -> None:
-    """Create or replace the search index over the raw table, with one segment per load."""
-    first = min(warehouse.raw.parts(), default=0)
-    warehouse.index.build(warehouse.raw.read_part(first), first)
-    refresh_index(warehouse)
 
+def enrichment_status(warehouse: Warehouse) -> DataFrame:
+    """The raw rows with their ``status`` (``ok``, ``pending`` or ``no_text``) and the ``attempts`` that runs made."""
+    rows = lookup(warehouse.raw.read(), _runs_per_load(warehouse, "runs"), ["load_no"], "left")
+    status = F.when(F.isnull("findings"), "no_text").when(is_pending(), "pending").otherwise("ok")
+    attempts = F.coalesce(F.when(is_pending(), F.col("runs")), "attempts", F.lit(0))
+    return rows.withColumns({"status": status, "attempts": attempts}).drop("runs")
 
-def refresh_index(warehouse: Warehouse) -> None:
-    """If the warehouse has a search index, add the loads that it lacks."""
-    if indexed := warehouse.index.segments():
-        for load_no in warehouse.raw.parts():
-            if load_no > indexed[-1]:
-                warehouse.index.add(warehouse.raw.read_part(load_no), load_no)
+
+def build_index(warehouse: Warehouse, index: SegmentedIndex | None = None) -> None:
+    """Create or replace one of the warehouse's indexes, by default that of keywords, with one segment per load."""
+    index, first = index or warehouse.index, min(warehouse.raw.parts(), default=0)
+    index.build(warehouse.raw.read_part(first), first)
+    _add_loads(warehouse, index)
+
+
+def rebuild_indexes(warehouse: Warehouse) -> None:
+    """After the raw table was replaced: build the keyword index, and the concept index if there was one."""
+    build_index(warehouse)
+    if warehouse.concepts.segments():
+        build_index(warehouse, warehouse.concepts)
+
+
+def refresh_indexes(warehouse: Warehouse, through: int | None = None) -> None:
+    """Add the raw loads that they lack, or those up to ``through``, to the indexes that have been built."""
+    for index in warehouse.indexes:
+        _add_loads(warehouse, index, through)
 
 
 def show_sample(warehouse: Warehouse) -> None:
@@ -108,27 +125,34 @@ def show_sample(warehouse: Warehouse) -> None:
 def _finish_claim(warehouse: Warehouse, folder: CsvFolder, load_no: int, enricher: Enricher | None) -> bool:
     """Complete a load that has claimed its files. False if it is unfinished and ``folder`` lacks some of them."""
     if not warehouse.raw.reaches(load_no):
-        names = _names(warehouse.files.read_part(load_no))
-        if not names <= folder.sizes.keys():
+        names = warehouse.files.read_part(load_no)
+        if not names.join(folder.files, "file_name", "left_anti").isEmpty():
             return False
-        _store_records(warehouse, folder.read(names), load_no, enricher)
+        _store_records(warehouse, folder, load_no, enricher)
     elif not warehouse.quarantine.reaches(load_no):
         warehouse.quarantine.put(warehouse.raw.read_malformed(load_no), load_no)
     return True
 
 
 def _store_records(
-    warehouse: Warehouse, records: DataFrame, load_no: int, enricher: Enricher | None, replace: bool = False
+    warehouse: Warehouse, folder: CsvFolder, load_no: int, enricher: Enricher | None, replace: bool = False
 ) -> None:
-    """Put one load's sound CSV records into the raw table and its malformed ones into quarantine."""
-    warehouse.raw.put(enrich_missing(records, enricher) if enricher else records, load_no, replace)
+    """Put the sound records of the files that a load has claimed, or with ``replace`` of all, into the raw table.
+
+    The malformed ones go into quarantine.
+    """
+    with scratch_scope(warehouse.spark):
+        records = folder.read(None if replace else warehouse.files.read_part(load_no))
+        warehouse.raw.put(enrich_missing(records, enricher) if enricher else records, load_no, replace)
     warehouse.quarantine.put(warehouse.raw.read_malformed(load_no), load_no, replace)
 
 
-def _name_rows(warehouse: Warehouse, names: Collection[str]) -> DataFrame:
-    return local_rows(warehouse.spark, [(name,) for name in names], "file_name string").coalesce(1)
+def _runs_per_load(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.enrichment_runs.read().groupBy("load_no").agg(F.count("*").cast("int").alias(name))
 
 
-def _names(files: DataFrame) -> set[str]:
-    """At most the names in one landing folder, which Spark has listed anyway."""
-    return {row.file_name for row in files.collect()}
+def _add_loads(warehouse: Warehouse, index: SegmentedIndex, through: int | None = None) -> None:
+    if indexed := index.segments():
+        for load_no in warehouse.raw.parts():
+            if load_no > indexed[-1] and (through is None or load_no <= through):
+                index.add(warehouse.raw.read_part(load_no), load_no)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casemart.model import REPORTS
 from casemart.operators.reports import Totals, report_totals, stack_reports, star_reports
 from casemart.plans.warehouse import AUDIT_SCHEMA, Warehouse
-from casemart.runtime import checkpoint, local_rows, run_together, show
+from casemart.runtime import checkpoint, local_rows, run_together, scratch_scope, show
 
 
 class ReportMismatchError(RuntimeError):
@@ -43,16 +43,17 @@ def refresh(warehouse: Warehouse, load_no: int, replace: bool = False) -> dict[s
         earlier = {report.name: table.read_before(load_no) for report, table in warehouse.reports.items()}
         return report_totals(stack_reports(warehouse.report_tables() if replace else earlier), REPORTS)
 
-    (groups, after), before, fact_rows = run_together(warehouse.spark, regroup, totals_so_far, facts.count)
-    for name, totals in after.items():
-        if (totals.reviews or 0) != fact_rows:
-            raise ReportMismatchError(f"As of load {load_no}, {name} counts {totals.reviews} of {fact_rows} facts.")
+    with scratch_scope(warehouse.spark):
+        (groups, after), before, fact_rows = run_together(warehouse.spark, regroup, totals_so_far, facts.count)
+        for name, totals in after.items():
+            if (reviews := totals.reviews or 0) != fact_rows:
+                raise ReportMismatchError(f"As of load {load_no}, {name} counts {reviews} of {fact_rows} facts.")
+        writes = [
+            partial(table.replace, groups.where(F.col("report") == report.name), load_no)
+            for report, table in warehouse.reports.items()
+        ]
+        run_together(warehouse.spark, *writes)
 
-    writes = [
-        partial(table.replace, groups.where(F.col("report") == report.name), load_no)
-        for report, table in warehouse.reports.items()
-    ]
-    run_together(warehouse.spark, *writes)
     audit = [(name, *before[name], *after[name], fact_rows) for name in after]
     warehouse.audits.put(local_rows(warehouse.spark, audit, AUDIT_SCHEMA).coalesce(1), load_no, replace)
     return {name: totals.rows for name, totals in after.items()}

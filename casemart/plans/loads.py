@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.operators.enrichment import Enricher
-from casemart.plans import bronze, gold, silver
+from casemart.plans import bronze, gold, publication, silver
 from casemart.plans.warehouse import Warehouse
 from casemart.runtime import run_in_stages, run_together
 from casemart.sources.csv_files import CsvFolder
@@ -18,7 +19,7 @@ def build_warehouse(spark: SparkSession, landing: str, root: str, enricher: Enri
     """Deploy everything under ``root`` from the historical CSV files in ``landing``, replacing every table."""
     warehouse = Warehouse(spark, root)
     if warehouse.raw.parts():
-        if not CsvFolder(spark, landing).sizes:
+        if CsvFolder(spark, landing).files.isEmpty():
             raise FileNotFoundError(f"There is no file in {landing}, so nothing was replaced.")
         # Until the build ends, old and new tables stand side by side. An empty audit says so to any load.
         warehouse.audits.replace(warehouse.audits.read().limit(0))
@@ -28,7 +29,9 @@ def build_warehouse(spark: SparkSession, landing: str, root: str, enricher: Enri
         silver.rebuild_star(warehouse)
         run_together(spark, lambda: silver.run_checks(warehouse, replace=True), lambda: gold.build(warehouse))
 
-    run_together(spark, model_and_report, lambda: bronze.build_index(warehouse), lambda: bronze.show_sample(warehouse))
+    beside = [partial(step, warehouse) for step in (bronze.rebuild_indexes, bronze.show_sample)]
+    run_together(spark, model_and_report, *beside)
+    publication.refresh(warehouse)
     return warehouse
 
 
@@ -42,49 +45,85 @@ def load_files(warehouse: Warehouse, landing: str, enricher: Enricher, load_no:
     return applied
 
 
-def load_rows(warehouse: Warehouse, loads: Mapping[int, DataFrame], enricher: Enricher) -> None:
-    """Apply loads of reviews that are DataFrames already, by ascending number. Applying one twice changes nothing."""
+def load_rows(
+    warehouse: Warehouse,
+    loads: Mapping[int, DataFrame],
+    enricher: Enricher | None,
+    when_searchable: Callable[[int], None] | None = None,
+    rebuild_reports: Callable[[Warehouse, int], object] = gold.refresh,
+) -> None:
+    """Apply loads of reviews that are DataFrames already, by ascending number. Applying one twice changes nothing.
+
+    In a backlog, one load is reported while the next is modelled and later ones are indexed and enriched. An error
+    in a step stops only that step and those after it: every load still becomes searchable if the star or the reports
+    fail, and the error is raised at the end. ``when_searchable`` is called with each load's number once it is.
+    """
+    finished = max(warehouse.audits.parts(), default=-1)
+    if finished == 0 and warehouse.audits.read().isEmpty():
+        raise ValueError(f"The last build of {warehouse.root} was interrupted. Build it again first.")
 
     def append(load_no: int) -> None:
         if load_no in loads:
             bronze.append_rows(warehouse, loads[load_no], load_no, enricher)
 
-    _advance(warehouse, loads, append)
+    def index(load_no: int) -> None:
+        bronze.refresh_indexes(warehouse, through=load_no)
+        if when_searchable and load_no in loads:
+            when_searchable(load_no)
+
+    def report(load_no: int) -> None:
+        if load_no > finished:
+            rebuild_reports(warehouse, load_no)
+        publication.refresh(warehouse)
+
+    # The last finished load passes again, in case a run stopped before it was indexed or published.
+    due = sorted({*loads, *(load_no for load_no in warehouse.raw.parts() if load_no >= finished)})
+    run_in_stages(warehouse.spark, due, append, index, partial(silver.add_load, warehouse), report)
 
 
 def finish_loads(warehouse: Warehouse) -> None:
-    """Take every load in the raw table as far as the reports, and into the search index if there is one.
+    """Take every load in the raw table into the indexes, the star, the reports and the published tables.
 
     This needs nothing but the stored tables, so it is also how an interrupted load is recovered.
     """
-    _advance(warehouse, ())
+    load_rows(warehouse, {}, None)
 
 
 def retry_enrichment(warehouse: Warehouse, enricher: Enricher) -> list[int]:
     """Enrich the rows that are still pending, and carry the results into their facts and the reports.
 
-    Returns the loads whose facts were rewritten. No surrogate key changes.
+    Returns the loads whose facts gained. No row that was enriched already is rewritten, and no surrogate key changes.
     """
     bronze.enrich_pending(warehouse, enricher)
     finish_loads(warehouse)
-    loads = bronze.pending_loads(warehouse.fact)
-    for load_no in loads:
-        silver.store_load(warehouse, load_no)
-    if stored := warehouse.fact.parts():
-        gold.refresh(warehouse, stored[-1])
+    results = warehouse.raw.read_retried().select("load_no", "row_id", F.struct("sentiment", "summary").alias("result"))
+    retried = warehouse.fact.read_pending().join(results, ["load_no", "row_id"], "left")
+    newest = F.coalesce("result", F.struct("sentiment", "summary"))
+    loads = warehouse.fact.replace_pending(retried.withColumns({one: newest[one] for one in ("sentiment", "summary")}))
+    _restate(warehouse)
     return loads
 
 
-def _advance(warehouse: Warehouse, new_loads: Iterable[int], *first_stages: Callable[[int], None]) -> None:
-    """In a backlog of loads, one is reported while the next is modelled and a third is enriched."""
-    finished = max(warehouse.audits.parts(), default=-1)
-    if finished == 0 and warehouse.audits.read().isEmpty():
-        raise ValueError(f"The last build of {warehouse.root} was interrupted. Build it again first.")
+def withdraw_load(warehouse: Warehouse, load_no: int) -> None:
+    """Take a load that was uploaded by mistake out of every layer, and admit the later rows that only it kept out.
+
+    The facts are then those that the other loads alone would give. Members keep their keys and rows their
+    enrichment, and the load's file names stay on record so that they are not loaded again. Calling this again
+    finishes an interrupted withdrawal, and changes nothing after a complete one.
+    """
+    if load_no not in warehouse.raw.parts():
+        raise ValueError(f"The warehouse has no load {load_no}.")
+    finish_loads(warehouse)
+    holders = [warehouse.raw, warehouse.quarantine, *warehouse.indexes, warehouse.rejects, warehouse.fact]
+    run_together(warehouse.spark, *(partial(holder.clear, load_no) for holder in holders))
+    for later in warehouse.fact.parts():
+        if later > load_no:
+            silver.readmit(warehouse, later)
+    _restate(warehouse)
 
-    def report(load_no: int) -> None:
-        if load_no > finished:
-            gold.refresh(warehouse, load_no)
 
-    due = sorted({*new_loads, *(load_no for load_no in warehouse.raw.parts() if load_no > finished)})
-    run_in_stages(warehouse.spark, due, *first_stages, partial(silver.add_load, warehouse), report)
-    bronze.refresh_index(warehouse)
+def _restate(warehouse: Warehouse) -> None:
+    """Rebuild the reports, which confirms their totals, after stored facts have changed."""
+    if stored := warehouse.fact.parts():
+        gold.refresh(warehouse, stored[-1])
+    publication.refresh(warehouse)

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casemart.model import DIMENSIONS, Dimension
+from casemart.model import DESCRIPTIVE_FIELDS, DIMENSIONS, Dimension
 from casemart.operators.quality import id_uniqueness, null_keys, row_counts
-from casemart.operators.reviews import admitted, clean_reviews, rejected, screen_load
-from casemart.operators.star import attach_keys, new_members
+from casemart.operators.reviews import ALREADY_LOADED, admitted, clean_reviews, rejected, resent_ids, screen_load
+from casemart.operators.star import Members, attach_keys, new_members
 from casemart.plans.warehouse import Warehouse
-from casemart.runtime import local_rows, run_together, show, union_all
+from casemart.runtime import fits_broadcast, local_rows, materialize, run_together, scratch_scope, show, union_all
 
 
 def build(warehouse: Warehouse) -> None:
@@ -51,14 +52,44 @@ def store_load(warehouse: Warehouse, load_no: int, replace: bool = False) -> Non
     rows = warehouse.raw.read_part(load_no)
     is_first = replace or min(warehouse.fact.parts(), default=load_no) == load_no
 
-    def screen() -> DataFrame:
-        screened = screen_load(rows, None if is_first else warehouse.fact.read(through=load_no - 1))
-        warehouse.rejects.put(rejected(screened), load_no, replace)
-        return admitted(screened)
+    def find_resent() -> DataFrame | None:
+        resent = None if is_first else resent_ids(rows, warehouse.fact.read(through=load_no - 1))
+        if _needs_no_shuffle(resent):
+            warehouse.rejects.put(rejected(screen_load(rows, resent)), load_no, replace)
+        return resent
 
-    extend = partial(extend_dimensions, warehouse, rows, load_no, replace=replace)
-    facts, _ = run_together(warehouse.spark, screen, extend)
-    warehouse.fact.put(attach_keys(facts, warehouse.members()), load_no, replace)
+    with scratch_scope(warehouse.spark):
+        extend = partial(extend_dimensions, warehouse, rows, load_no, replace=replace)
+        resent, _ = run_together(warehouse.spark, find_resent, extend)
+        if _needs_no_shuffle(resent):
+            facts = attach_keys(admitted(screen_load(rows, resent)), warehouse.members())
+        else:
+            settled = materialize(settle_load(rows, resent, warehouse.members()))
+            warehouse.rejects.put(rejected(settled), load_no, replace)
+            facts = admitted(settled)
+        warehouse.fact.put(facts, load_no, replace)
+
+
+def settle_load(rows: DataFrame, resent: DataFrame, members: Members) -> DataFrame:
+    """A large load's raw rows with their ``reason`` and their surrogate keys.
+
+    These are found on the narrow columns and written down, so that the text is shuffled once, by its unique row id.
+    """
+    narrow = screen_load(rows.select("row_id", "reference_id", "report_year", *DESCRIPTIVE_FIELDS), resent)
+    keyed = attach_keys(clean_reviews(materialize(narrow)), members)
+    return rows.join(materialize(keyed.select("row_id", "reason", *(dimension.key for dimension in members))), "row_id")
+
+
+def readmit(warehouse: Warehouse, load_no: int) -> None:
+    """Store a load anew if a fact that kept one of its rows out is gone, or if an earlier attempt stopped halfway."""
+    rejects = warehouse.rejects.read_part(load_no)
+    with scratch_scope(warehouse.spark):
+        turned_away = rejects.where(F.col("reason") == ALREADY_LOADED).select("reference_id").distinct()
+        still_loaded = resent_ids(turned_away, warehouse.fact.read(through=load_no - 1))
+        unchanged = turned_away.count() == still_loaded.count()
+    stored_rows = rejects.count() + warehouse.fact.read_part(load_no).count()
+    if not unchanged or stored_rows != warehouse.raw.read_part(load_no).count():
+        store_load(warehouse, load_no)
 
 
 def extend_dimensions(
@@ -73,13 +104,12 @@ def extend_dimensions(
     if not due:
         return
     starts_empty = replace or not any(warehouse.dimensions[dimension].parts() for dimension in due)
-    added = new_members(clean_reviews(rows), due, None if starts_empty else warehouse.members(due))
-    if replace:
-        added |= {dimension: local_rows(warehouse.spark, [], dimension.schema) for dimension in due - added.keys()}
-    writes = [
-        partial(warehouse.dimensions[dimension].put, members, load_no, replace) for dimension, members in added.items()
-    ]
-    run_together(warehouse.spark, *writes)
+    with scratch_scope(warehouse.spark):
+        added = new_members(clean_reviews(rows), due, None if starts_empty else warehouse.members(due))
+        if replace:
+            added |= {dimension: local_rows(warehouse.spark, [], dimension.schema) for dimension in due - added.keys()}
+        writes = [partial(warehouse.dimensions[one].put, members, load_no, replace) for one, members in added.items()]
+        run_together(warehouse.spark, *writes)
 
 
 def run_checks(warehouse: Warehouse, replace: bool = False) -> DataFrame:
@@ -99,3 +129,7 @@ def run_checks(warehouse: Warehouse, replace: bool = False) -> DataFrame:
     stored = warehouse.checks.read_part(load_no)
     show("Quality checks", stored, limit=100)
     return stored
+
+
+def _needs_no_shuffle(resent: DataFrame | None) -> bool:
+    return resent is None or fits_broadcast(resent)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from casemart.model import DIMENSIONS, REPORTS, REVIEW_FIELDS, Dimension, text_columns
 from casemart.operators.star import resolve_keys
+from casemart.search.concepts import ConceptIndex
 from casemart.search.index import SearchIndex
 from casemart.sources.csv_files import MALFORMED
+from casemart.sources.enriched_tables import EnrichedTable
 from casemart.sources.tables import Table
 
 _ORIGIN = "row_id bigint, file_name string"
@@ -23,15 +25,16 @@ AUDIT_SCHEMA = (
 )
 
 
-class RawTable(Table):
+class RawTable(EnrichedTable):
     """The raw reviews. Its files also hold each load's malformed CSV records, which readers do not see.
 
-    That way the CSV is parsed once, and the quarantine is filled from a nearly empty Parquet column.
+    That way the CSV is parsed once, and the quarantine is filled from a nearly empty Parquet column. A row that was
+    enriched after it was stored has the number of runs that this took in ``attempts``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{_ORIGIN}, {text_columns(REVIEW_FIELDS)}, {_ENRICHMENT}, {MALFORMED} string"
-        super().__init__(spark, path, schema, "load_no")
+        schema = f"{_ORIGIN}, {text_columns(REVIEW_FIELDS)}, {_ENRICHMENT}, attempts int, {MALFORMED} string"
+        super().__init__(spark, path, schema)
 
     def read(self, through: int | None = None) -> DataFrame:
         return super().read(through).where(F.isnull(MALFORMED)).drop(MALFORMED)
@@ -45,7 +48,7 @@ class RawTable(Table):
 
     def put(self, rows: DataFrame, part: int, replace: bool = False) -> None:
         """As for any table, but the columns that only CSV or enrichment supply may be missing."""
-        missing = {"file_name", "sentiment", "summary", MALFORMED} - set(rows.columns)
+        missing = {"file_name", "sentiment", "summary", "attempts", MALFORMED} - set(rows.columns)
         super().put(rows.withColumns(dict.fromkeys(missing, F.lit(None))), part, replace)
 
 
@@ -66,14 +69,16 @@ class Warehouse:
         self.files = by_load("bronze/files", "file_name string")
         self.quarantine = by_load("bronze/quarantine", f"file_name string, {MALFORMED} string")
         self.raw = RawTable(spark, f"{root}/bronze/raw")
+        self.enrichment_runs = Table(spark, f"{root}/bronze/enrichment_runs", "load_no int, num_rows bigint", "run_no")
         self.index = SearchIndex(spark, f"{root}/bronze/search")
+        self.concepts = ConceptIndex(spark, f"{root}/bronze/concepts")
+        self.indexes = (self.index, self.concepts)
 
         self.dimensions = {
             dimension: by_load(f"silver/{dimension.table_name}", dimension.schema) for dimension in DIMENSIONS
         }
-        self.fact = by_load(
-            "silver/fact", f"{_ORIGIN}, reference_id string, {_FOREIGN_KEYS}, findings string, {_ENRICHMENT}"
-        )
+        fact_schema = f"{_ORIGIN}, reference_id string, {_FOREIGN_KEYS}, findings string, {_ENRICHMENT}"
+        self.fact = EnrichedTable(spark, f"{root}/silver/fact", fact_schema)
         self.rejects = by_load("silver/rejects", f"{_ORIGIN}, {text_columns(REVIEW_FIELDS)}, reason string")
         self.checks = by_load("silver/checks", "check_name string, subject string, value bigint")
 
@@ -98,8 +103,8 @@ class Warehouse:
         return {"raw": self.raw.read(), "fact": self.fact.read(), **dimensions}
 
     def tables(self) -> dict[str, Table]:
-        """Every table outside the search index, by a name such as ``silver_fact``."""
-        bronze = [self.files, self.quarantine, self.raw]
+        """Every table outside the indexes, by a name such as ``silver_fact``."""
+        bronze = [self.files, self.quarantine, self.raw, self.enrichment_runs]
         silver = [*self.dimensions.values(), self.fact, self.rejects, self.checks]
         gold = [*self.reports.values(), self.audits]
         return {"_".join(table.path.split("/")[-2:]): table for table in bronze + silver + gold}

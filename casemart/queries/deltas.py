@@ -12,13 +12,15 @@ from casemart.model import REVIEW_FIELDS, Dimension
 from casemart.operators import star
 from casemart.operators.load_audits import table_growth
 from casemart.operators.reviews import admitted, rejected, screen_loads
-from casemart.plans import bronze, silver
-from casemart.plans.loads import load_files, load_rows
+from casemart.plans import bronze, publication, silver
+from casemart.plans.loads import finish_loads, load_files, load_rows, withdraw_load
 from casemart.plans.merges import CurrentReviews, RunningReport
 from casemart.plans.warehouse import Warehouse
-from casemart.queries.inputs import new_warehouse, word_list
-from casemart.runtime import scratch_path, spread
+from casemart.queries.inputs import LoadLog, new_warehouse, saved_searches, word_list
+from casemart.runtime import log, scratch_path, spread, union_all
+from casemart.search.ranking import count_matches
 from casemart.sources.datasets import HISTORY_LOAD, read_dataset, read_loads, read_reviews, split_loads
+from casemart.sources.folders import literal_path
 from casemart.sources.tables import replace_table
 from casemart.sources.uploads import deliver
 
@@ -26,6 +28,10 @@ from casemart.sources.uploads import deliver
 NEWEST_SHOWN = {model.DIAGNOSIS: 10, model.TREATMENT: 10, model.PATIENT: 1, model.REVIEW: 4, model.DATE: 6}
 
 
+class _ReportOutage(RuntimeError):
+    """The failure with which a drill stops the report rebuilds."""
+
+
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take every load through all layers; returns the facts, resolved through the stored dimensions."""
     return _loaded_warehouse(spark, sf_dir).star("load_no", "row_id", *REVIEW_FIELDS, "sentiment", "summary")
@@ -70,6 +76,65 @@ def incremental_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table_growth(restarted.star_tables(), restarted.raw.parts())
 
 
+def warehouse_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the ten tables after every load; returns what another session then counts in their plain folders."""
+    warehouse, enricher, reader = new_warehouse(spark), word_list(spark, sf_dir), spark.newSession()
+    seen = LoadLog(spark, "table_name string, row_count bigint, total_reviews bigint")
+    paths = publication.published_paths(warehouse)
+    for load_no, rows in read_loads(spark, sf_dir).items():
+        load_rows(warehouse, {load_no: rows}, enricher)
+        publication.publish(warehouse)
+        seen.put(_table_totals({name: reader.read.parquet(literal_path(path)) for name, path in paths.items()}), load_no)
+    return seen.read()
+
+
+def load_search_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An outage drill: apply the deltas as one backlog while no report can be rebuilt, and then repair the reports.
+
+    Returns the matches of every saved search as the stored index gave them right after each raw append.
+    """
+    warehouse, enricher, batch = new_warehouse(spark), word_list(spark, sf_dir), saved_searches(spark, sf_dir)
+    counts = LoadLog(spark, "search_id bigint, num_matches bigint, new_matches bigint")
+
+    def run_searches(load_no: int) -> None:
+        counts.put(count_matches(warehouse.index, batch, load_no), load_no)
+
+    def fail(_: Warehouse, load_no: int) -> None:
+        raise _ReportOutage(f"The reports of load {load_no} could not be rebuilt.")
+
+    deltas = read_loads(spark, sf_dir)
+    bronze.append_rows(warehouse, deltas.pop(HISTORY_LOAD), HISTORY_LOAD, enricher)
+    bronze.build_index(warehouse)
+    run_searches(HISTORY_LOAD)
+    finish_loads(warehouse)
+    try:
+        load_rows(warehouse, deltas, enricher, when_searchable=run_searches, rebuild_reports=fail)
+    except _ReportOutage as outage:
+        log.warning("%s All loads are searchable; finishing them now.", outage)
+        finish_loads(warehouse)
+    return counts.read()
+
+
+def load_withdraw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all loads and withdraw the first delta; returns each fact as ``kept``, ``removed`` or ``admitted``."""
+    warehouse, key = new_warehouse(spark), ["load_no", "row_id"]
+    loads, enricher = read_loads(spark, sf_dir), word_list(spark, sf_dir)
+    bronze.append_rows(warehouse, loads[HISTORY_LOAD], HISTORY_LOAD, enricher)
+    bronze.build_index(warehouse)
+    load_rows(warehouse, loads, enricher)
+
+    def facts(name: str) -> DataFrame:
+        shown = ["reference_id", "report_year", "determination"]
+        return warehouse.star(*key, *shown).select(*key, F.struct(*shown).alias(name))
+
+    before = facts("before")
+    if deltas := loads.keys() - {HISTORY_LOAD}:
+        withdraw_load(warehouse, min(deltas))
+    change = F.when(F.isnull("after"), "removed").when(F.isnull("before"), "admitted").otherwise("kept")
+    compared = before.join(facts("after"), key, "full").withColumn("fact", F.coalesce("after", "before"))
+    return compared.select(*key, "fact.*", change.alias("change"))
+
+
 def bronze_delta_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each upload's new CSV files to the raw table as pending rows; returns the delta rows."""
     warehouse, landing = new_warehouse(spark), scratch_path(spark, "landing")
@@ -136,6 +201,18 @@ def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def _table_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each table's rows and, for a report, its reviews."""
+    return union_all(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.sum("num_reviews" if "num_reviews" in rows.columns else F.lit(None).cast("bigint")).alias("total_reviews"),
+        )
+        for name, rows in tables.items()
+    )
+
+
 def _extended_dimensions(spark: SparkSession, folder: str, dimensions: Sequence[Dimension]) -> star.Members:
     warehouse = new_warehouse(spark)
     for load_no, rows in read_loads(spark, folder).items():

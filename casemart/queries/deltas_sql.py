@@ -9,10 +9,12 @@ from casemart.queries.common_sql import (
     MEMBERS,
     REPORTED,
     SCORES,
+    tokens,
     uploaded,
     year,
 )
 from casemart.queries.layers_sql import FOREIGN_KEYS
+from casemart.queries.searches_sql import PASSES_FILTERS
 from casemart.queries.text_sql import ENRICHMENT
 
 # Needs FACTS.
@@ -58,6 +60,52 @@ SELECT l.load_no, n.table_name,
     (SELECT count(*) FROM stored s WHERE s.table_name = n.table_name AND s.load_no <= l.load_no) AS total_rows
 FROM (SELECT 0 AS load_no UNION SELECT load_no FROM review_deltas) l, names n"""
 
+WAREHOUSE_PUBLISH = f"""
+WITH {ALL_LOADS}, {FACTS}, {MEMBERS}, {REPORTED},
+stored AS (
+    SELECT 'raw' AS table_name, load_no FROM raw
+    UNION ALL SELECT 'fact', load_no FROM facts
+    UNION ALL SELECT 'dim_' || dimension, load_no FROM members
+    UNION ALL SELECT report, load_no FROM report_groups
+),
+names AS (
+    SELECT unnest(['raw', 'fact']) AS table_name, false AS is_report
+    UNION ALL SELECT 'dim_' || dimension, false FROM key_rules
+    UNION ALL SELECT report, true FROM report_names
+)
+SELECT l.load_no, n.table_name,
+    (SELECT count(*) FROM stored s WHERE s.table_name = n.table_name AND s.load_no <= l.load_no) AS row_count,
+    (SELECT nullif(count(*), 0) FROM facts f WHERE n.is_report AND f.load_no <= l.load_no) AS total_reviews
+FROM (SELECT 0 AS load_no UNION SELECT load_no FROM review_deltas) l, names n"""
+
+LOAD_SEARCH_FRESHNESS = f"""
+WITH {ALL_LOADS},
+asked AS (SELECT *, [term FOR term IN {tokens("query_text")} IF term <> 'and'] AS terms FROM saved_searches),
+matches AS (
+    SELECT search_id, load_no FROM asked JOIN (SELECT *, {tokens("findings")} AS words FROM raw) ON {PASSES_FILTERS}
+    WHERE list_has_any(words, terms) AND (list_has_all(words, terms) OR NOT contains(query_text, ' AND '))
+)
+SELECT l.load_no, s.search_id, count(m.load_no) AS num_matches,
+    count(m.load_no) FILTER (m.load_no = l.load_no) AS new_matches
+FROM (SELECT 0 AS load_no UNION SELECT load_no FROM review_deltas) l CROSS JOIN saved_searches s
+LEFT JOIN matches m ON m.search_id = s.search_id AND m.load_no <= l.load_no
+GROUP BY l.load_no, s.search_id"""
+
+LOAD_WITHDRAW = f"""
+WITH {ALL_LOADS}, {FACTS},
+judged AS (
+    SELECT *, load_no IS NOT DISTINCT FROM (SELECT min(load_no) FROM review_deltas) AS withdrawn
+    FROM cleaned WHERE reference_id IS NOT NULL AND report_year IS NOT NULL
+),
+compared AS (
+    SELECT *, load_no = min(load_no) OVER same_id AS was_fact,
+        NOT withdrawn AND load_no = min(load_no) FILTER (NOT withdrawn) OVER same_id AS is_fact
+    FROM judged WINDOW same_id AS (PARTITION BY reference_id)
+)
+SELECT load_no, row_id, reference_id, report_year, determination,
+    CASE WHEN was_fact AND is_fact THEN 'kept' WHEN was_fact THEN 'removed' ELSE 'admitted' END AS change
+FROM compared WHERE was_fact OR is_fact"""
+
 BRONZE_DELTA_APPEND = f"""
 WITH {uploaded("load_no > 0")}
 SELECT load_no, file_name, {FIELDS}, CAST(NULL AS DOUBLE) AS sentiment, CAST(NULL AS VARCHAR) AS summary FROM raw"""

@@ -11,6 +11,7 @@ from casemart.plans.warehouse import Warehouse
 from casemart.runtime import scratch_path, spread
 from casemart.search.batch import SAVED_FILTERS, SearchBatch
 from casemart.sources.datasets import HISTORY_LOAD, read_dataset, read_history
+from casemart.sources.tables import Table
 from casemart.sources.uploads import deliver
 
 
@@ -19,6 +20,16 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
+class LoadLog(Table):
+    """A new table in the shared folder for what a job finds after each load. It is read with ``load_no`` first."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        super().__init__(spark, scratch_path(spark, "load-log"), schema, "load_no")
+
+    def read(self, through: int | None = None) -> DataFrame:
+        return super().read(through).select("load_no", *self.schema.names[:-1])
+
+
 def word_list(spark: SparkSession, folder: str) -> WordList:
     """The enricher that uses the supplied sentiment lexicon."""
     return WordList(read_dataset(spark, folder, "sentiment_lexicon"))

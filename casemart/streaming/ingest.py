@@ -10,7 +10,7 @@ from casemart.operators.enrichment import Enricher
 from casemart.plans import bronze
 from casemart.plans.loads import finish_loads
 from casemart.plans.warehouse import Warehouse
-from casemart.sources.folders import literal_path
+from casemart.sources.folders import file_stream, literal_path
 from casemart.streaming.triggers import DEFAULT_FRESHNESS, start
 
 LANDING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, load_no int"
@@ -31,8 +31,9 @@ def start_ingest(
     def apply(arrivals: DataFrame, _: int) -> None:
         for load_no, folder in sorted(arrivals.distinct().collect()):
             bronze.append_files(warehouse, folder, enricher, load_no)
+            bronze.refresh_indexes(warehouse)
         finish_loads(warehouse)
 
-    files = warehouse.spark.readStream.format("binaryFile").schema(LANDING_SCHEMA).load(literal_path(landing))
+    files = file_stream(warehouse.spark).format("binaryFile").schema(LANDING_SCHEMA).load(literal_path(landing))
     uploads = files.select("load_no", F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"))
     return start(uploads.writeStream.foreachBatch(apply), checkpoint, freshness)

@@ -29,6 +29,12 @@ def test_a_warehouse_from_first_build_to_queries(spark, odd_folder, tmp_path, ca
     # The historical file holds one id twice.
     assert main(["check", root]) == 1
 
+    raw, *_ = printed("publish", root)
+    assert spark.read.parquet(raw).count() == 11
+    printed("withdraw", root, "1")
+    printed("load", root, str(landing), "--lexicon", lexicon)
+    assert spark.read.parquet(raw).count() == 7 and printed("search", root, "neurology") == []
+
 
 def test_a_wrong_path_is_not_taken_for_an_empty_warehouse(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):

@@ -1,4 +1,5 @@
 import math
+import os
 import uuid
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.batches import split_words
 from casemart.functions.text import tokens
-from casemart.operators.enrichment import TextModel, WordList, enrich_missing
+from casemart.operators.enrichment import BatchModel, TextModel, WordList, enrich_missing
 from casemart.plans import bronze
 from casemart.runtime import local_rows
 from tests import odd_tables
@@ -85,6 +86,24 @@ def test_a_model_sees_each_text_once_and_its_failures_stay_apart(spark, tmp_path
     assert sorted(call.read_text() for call in tmp_path.iterdir()) == ["fine", "nan", "no summary", "raises"]
 
 
+def test_a_batch_model_is_set_up_once_per_worker_and_one_bad_text_affects_no_other(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.files.openCostInBytes", "1")
+    configure("spark.sql.shuffle.partitions", "40")
+
+    def model(loaded: str, batch: list[str]) -> list[tuple]:
+        if "bad" in batch:
+            raise ValueError
+        return [(len(batch), f"{os.getpid()} {loaded}") for _ in batch]
+
+    enriched = BatchModel(model, lambda: uuid.uuid4().hex, batch_size=8)(texts(spark, "bad", *map(str, range(999))))
+    rows = enriched.collect()
+    assert [row.findings for row in rows if row.status != "ok"] == ["bad"]
+    assert max(row.sentiment or 0 for row in rows) == 8
+    set_ups = {row.summary for row in rows if row.summary}
+    assert len(set_ups) == len({summary.split()[0] for summary in set_ups}) < 40
+
+
 def test_a_later_run_retries_only_the_failed_rows(spark, warehouse):
     first_model = TextModel(lambda text: ({"easy": 0.25}[text], "first"))
     bronze.append_rows(warehouse, make_reviews(spark, {"findings": "easy"}, {"findings": None}), 0, first_model)

@@ -1,18 +1,22 @@
 """Properties of the physical plans that decide the cost on large inputs."""
 
 import re
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from casemart.model import REPORTS
 from casemart.operators.reports import star_reports
-from casemart.operators.reviews import admitted, screen_load
+from casemart.operators.reviews import admitted, resent_ids, screen_load
 from casemart.operators.star import attach_keys
 from casemart.plans import bronze, silver
 from casemart.plans.warehouse import Warehouse
 from casemart.queries import checks, estimates, outcomes, searches, text, vectors
+from casemart.search.batch import SearchBatch
+from casemart.search.ranking import score_matches
 from casemart.sources.datasets import read_dataset, read_history
+from casemart.streaming.totals import LiveOutcomeCounts
 from tests.support import assert_same_rows
 
 
@@ -40,16 +44,39 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle of the plan carries."""
+
+    def below(node) -> list[set[str]]:
+        own = [set(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [columns for place in range(children.size()) for columns in below(children.apply(place))]
+
+    top = rows._jdf.queryExecution().executedPlan()
+    return below(top.executedPlan() if top.nodeName() == "AdaptiveSparkPlan" else top)
+
+
 def test_enrichment_is_one_jvm_pass_without_a_shuffle(spark, plan, odd_folder, word_list):
     explained = plan(word_list(read_history(spark, odd_folder)))
     assert shuffles(explained) == 0 and "Python" not in explained
 
 
 def test_a_loads_text_reaches_the_fact_table_without_a_shuffle(spark, plan, star, odd_folder):
-    screened = screen_load(read_dataset(spark, odd_folder, "review_deltas"), star.fact.read())
+    load = read_dataset(spark, odd_folder, "review_deltas")
+    screened = screen_load(load, resent_ids(load, star.fact.read()))
     assert shuffles(plan(attach_keys(admitted(screened), star.members()))) == 0
 
 
+def test_a_large_loads_text_is_shuffled_once_for_rejects_and_facts_together(spark, warehouse, odd_folder, as_if_large):
+    bronze.append_rows(warehouse, read_history(spark, odd_folder), 0)
+    silver.catch_up(warehouse)
+    bronze.append_rows(warehouse, read_dataset(spark, odd_folder, "review_deltas"), 1)
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        silver.catch_up(warehouse)
+    shuffled = [columns for call in writes.call_args_list for columns in shuffled_columns(call.args[0]._df)]
+    assert sum("findings" in columns for columns in shuffled) == 1
+
+
 def test_all_reports_take_one_shuffle_and_read_no_text(plan, star):
     explained = plan(star_reports(star.fact.read(), star.members(), REPORTS))
     assert shuffles(explained) == 1 and "findings" not in explained and "summary" not in explained
@@ -66,7 +93,23 @@ def test_reports_are_the_same_when_no_dimension_can_be_broadcast(plan, configure
 def test_a_search_pushes_its_terms_down_and_counts_without_reading_lists(spark, plan, odd_folder):
     postings = searches.history_index(spark, odd_folder).postings(["failure", "heart"])
     assert re.search(r"PushedFilters: \[[^\n]*In\(term, \[failure,heart]\)", plan(postings.entries()))
-    assert "places" not in plan(postings.statistics())
+    assert "norm" not in plan(postings.statistics())
+
+
+def test_a_search_shuffles_only_its_own_postings_and_pushes_its_filter_down(spark, plan, odd_folder, as_if_large):
+    wanted = {"report_year": "2016"}
+    batch = SearchBatch.of_one(spark, "heart failure", wanted)
+    explained = plan(score_matches(searches.history_index(spark, odd_folder).postings(batch.terms), batch, wanted))
+    scans = re.findall(r"FileScan[^\n]*", explained)
+    assert scans and all("In(term, [failure,heart])" in scan for scan in scans)
+    assert ["EqualTo(report_year,2016)" in scan for scan in scans if "norm:double" in scan] == [True]
+
+
+def test_a_small_batch_looks_its_ids_up_in_the_ledger(spark, plan, odd_folder, tmp_path):
+    counts = LiveOutcomeCounts(spark, str(tmp_path))
+    counts.seed(read_history(spark, odd_folder))
+    explained = plan(counts.entries_for(read_dataset(spark, odd_folder, "review_deltas")))
+    assert re.search(r"/ledger/[^\n]*PushedFilters: \[In\(reference_id", explained)
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the order of arrival, the batching and the crashes in between."""
 
+import os
+import shutil
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -24,6 +27,7 @@ from tests.support import DELTA_CSV, HISTORY_CSV, assert_matches_sql, interrupt_
 # The later load comes first, and each load is torn over two arrivals.
 ARRIVALS = ["load_no = 7 AND row_id < 60", "load_no = 2 AND row_id < 60", "row_id >= 60"]
 ENRICHED_COLUMNS = ["row_id", "load_no", "reference_id", "sentiment", "summary"]
+DAY = 24 * 60 * 60
 
 
 @pytest.fixture
@@ -88,6 +92,19 @@ def test_late_rows_count_in_their_utc_hour(spark, feed, configure, odd_folder, t
     assert_matches_sql(monitor.read(), streams_sql.STREAM_ARRIVAL_MONITOR, odd_folder)
 
 
+def test_files_dated_a_month_back_are_counted_once_in_bounded_batches(spark, odd_folder, tmp_path):
+    inbox, monitor = tmp_path / "review_deltas.parquet", ArrivalMonitor(spark, f"{tmp_path}/arrivals")
+    inbox.mkdir()
+    for ages in ([0], [30, 31]):
+        for days in ages:
+            copy = shutil.copyfile(f"{odd_folder}/review_deltas.parquet", inbox / f"{days}.parquet")
+            os.utime(copy, (time.time() - days * DAY,) * 2)
+        running = monitor.start(stream_dataset(spark, str(tmp_path), "review_deltas", max_batch_bytes=1), None)
+        running.awaitTermination()
+        assert len(running.recentProgress) == len(ages)
+    assert monitor.read().groupBy().sum("num_rows").first()[0] == spark.read.parquet(str(inbox)).count()
+
+
 def test_a_running_refresh_picks_up_new_reviews(spark, odd_folder, tmp_path):
     deltas, index = read_dataset(spark, odd_folder, "review_deltas"), SearchIndex(spark, f"{tmp_path}/index")
     deltas.limit(0).write.parquet(f"{tmp_path}/inbox")
@@ -105,11 +122,12 @@ def test_a_running_refresh_picks_up_new_reviews(spark, odd_folder, tmp_path):
     assert_matches_sql(index.vocabulary(), streams_sql.SEARCH_INDEX_REFRESH, odd_folder)
 
 
-def test_ingest_survives_a_backlog_a_crash_a_repeated_file_and_a_straggler(warehouse, word_list, tmp_path):
-    def upload(load_no: int, name: str, content: str) -> None:
+def test_ingest_survives_a_backlog_a_crash_a_repeated_file_and_an_old_straggler(warehouse, word_list, tmp_path):
+    def upload(load_no: int, name: str, content: str, days_old: int = 0) -> None:
         folder = tmp_path / "landing" / f"load_no={load_no}"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(content)
+        os.utime(folder / name, (time.time() - days_old * DAY,) * 2)
 
     def run() -> None:
         start_ingest(warehouse, f"{tmp_path}/landing", word_list, f"{tmp_path}/checkpoint", None).awaitTermination()
@@ -120,7 +138,7 @@ def test_ingest_survives_a_backlog_a_crash_a_repeated_file_and_a_straggler(wareh
         run()
     run()
     upload(10, "history.csv", HISTORY_CSV)
-    upload(10, "straggler.csv", DELTA_CSV.replace("SAM-1", "SAM-9"))
+    upload(10, "straggler.csv", DELTA_CSV.replace("SAM-1", "SAM-9"), days_old=30)
     run()
 
     assert dict(warehouse.raw.read().groupBy("load_no").count().collect()) == {9: 7, 10: 4, 11: 4}

@@ -10,8 +10,8 @@ from casemart.model import DATE, DIAGNOSIS, REVIEW, YEAR_DETERMINATION
 from casemart.operators import quality
 from casemart.operators.enrichment import TextModel
 from casemart.operators.reviews import admitted, rejected, screen_loads
-from casemart.plans import bronze, gold, silver
-from casemart.plans.loads import build_warehouse, load_files, load_rows, retry_enrichment
+from casemart.plans import bronze, gold, publication, silver
+from casemart.plans.loads import build_warehouse, finish_loads, load_files, load_rows, retry_enrichment, withdraw_load
 from casemart.plans.warehouse import Warehouse
 from casemart.sources.datasets import split_loads
 from tests.support import DELTA_CSV, HISTORY_CSV, Interrupted, interrupt_write, make_reviews, rows_of
@@ -109,11 +109,13 @@ def test_offering_loaded_files_again_writes_nothing(warehouse, word_list, landin
 def test_a_second_build_replaces_every_table(spark, warehouse, word_list, landing, tmp_path):
     load_rows(warehouse, {4: make_reviews(spark, {"diagnosis_category": "Old"})}, word_list)
     bronze.build_index(warehouse)
+    publication.publish(warehouse)
     rebuilt = build_warehouse(spark, str(landing), warehouse.root, word_list)
     fresh = build_warehouse(spark, str(landing), str(tmp_path / "fresh"), word_list)
     assert contents(rebuilt) == contents(fresh)
     assert rows_of(rebuilt.index.vocabulary()) == rows_of(fresh.index.vocabulary())
     assert rebuilt.audits.parts() == [0]
+    assert_published_as_stored(rebuilt)
 
 
 @pytest.mark.parametrize(
@@ -151,14 +153,71 @@ def test_no_load_builds_on_an_interrupted_rebuild(spark, warehouse, word_list, l
         load_files(warehouse, str(landing), word_list)
 
 
-def test_a_retried_enrichment_reaches_the_facts_and_the_reports(spark, warehouse):
-    loads = {0: make_reviews(spark, {"findings": "hard"}), 1: make_reviews(spark, *[{"findings": "easy"}] * 2)}
-    load_rows(warehouse, loads, TextModel(lambda text: ({"easy": 0.0}[text], "")))
-    keys = rows_of(warehouse.fact.read().drop("sentiment", "summary"))
+def assert_published_as_stored(warehouse: Warehouse) -> None:
+    stored, reader = warehouse.star_tables() | warehouse.report_tables(), warehouse.spark.newSession()
+    for name, path in publication.published_paths(warehouse).items():
+        published = reader.read.parquet(path)
+        assert published.dtypes == stored[name].dtypes and rows_of(published) == rows_of(stored[name])
 
-    assert retry_enrichment(warehouse, TextModel(lambda text: (1.0, ""))) == [0]
+
+def test_a_retry_rewrites_only_pending_rows_and_reaches_every_layer(spark, warehouse):
+    def row_files() -> set[Path]:
+        return {file for name in ("bronze/raw", "silver/fact") for file in Path(warehouse.root, name).rglob("part-*")}
+
+    def knowing(*texts: str) -> TextModel:
+        return TextModel(lambda text: (texts.index(text) / 2, ""))
+
+    findings = [{"findings": text} for text in ("easy", "hard", "harder")]
+    load_rows(warehouse, {0: make_reviews(spark, *findings), 1: make_reviews(spark, findings[0])}, knowing("easy"))
+    publication.publish(warehouse)
+    keys, files = rows_of(warehouse.fact.read().drop("sentiment", "summary")), row_files()
+    assert retry_enrichment(warehouse, knowing()) == [] and row_files() == files
+
+    assert retry_enrichment(warehouse, knowing("", "hard")) == [0]
+    assert retry_enrichment(warehouse, knowing("", "", "harder")) == [0]
+    assert ("easy",) not in rows_of(spark.read.parquet(*map(str, row_files() - files)), "findings")
     assert rows_of(warehouse.fact.read().drop("sentiment", "summary")) == keys
-    assert rows_of(warehouse.reports[YEAR_DETERMINATION].read()) == [(2016, "Upheld", 2, 0.5)]
+    assert rows_of(warehouse.reports[YEAR_DETERMINATION].read()) == [(2016, "Upheld", 3, 0.5)]
+    attempts = rows_of(bronze.enrichment_status(warehouse), "findings", "attempts")
+    assert dict(attempts) == {"easy": 0, "hard": 2, "harder": 3}
+    assert_published_as_stored(warehouse)
+
+
+def test_a_backlog_becomes_searchable_although_the_star_fails(spark, warehouse, word_list):
+    loads = {n: make_reviews(spark, {"reference_id": f"R-{n}"}) for n in range(3)}
+    bronze.append_rows(warehouse, loads[0], 0)
+    bronze.build_index(warehouse)
+    with interrupt_write("fact"), pytest.raises(Interrupted):
+        load_rows(warehouse, loads, word_list)
+    assert warehouse.index.segments() == [0, 1, 2] and not warehouse.audits.parts()
+
+    finish_loads(warehouse)
+    assert warehouse.audits.parts() == [0, 1, 2]
+    assert rows_of(warehouse.index.vocabulary().where("term = 'heart'")) == [("heart", 3, 2, 3)]
+
+
+def test_an_interrupted_withdrawal_ends_with_the_facts_of_the_other_loads(spark, warehouse, word_list):
+    mistake = {"reference_id": "X", "findings": "Mistaken.", "diagnosis_category": "Odd"}
+    sent = [[{}], [mistake, {"reference_id": None}], [{"reference_id": "X"}, {"reference_id": "X", "report_year": None}]]
+    load_rows(warehouse, {n: make_reviews(spark, *changes) for n, changes in enumerate(sent)}, word_list)
+    bronze.build_index(warehouse)
+    publication.publish(warehouse)
+    members = rows_of(warehouse.dimensions[DIAGNOSIS].read())
+
+    with interrupt_write("fact"), pytest.raises(Interrupted):
+        withdraw_load(warehouse, 1)
+    withdraw_load(warehouse, 1)
+    assert rows_of(warehouse.fact.read().dropna(subset="sentiment"), "load_no", "reference_id") == [(0, "R-0"), (2, "X")]
+    assert rows_of(warehouse.rejects.read(), "load_no", "reason") == [(2, "null_year")]
+    assert warehouse.raw.read_part(1).isEmpty() and warehouse.index.vocabulary().where("term = 'mistaken'").isEmpty()
+    assert rows_of(warehouse.dimensions[DIAGNOSIS].read()) == members
+    assert_published_as_stored(warehouse)
+
+    versions = [table.versions() for table in (warehouse.raw, warehouse.fact, warehouse.rejects)]
+    withdraw_load(warehouse, 1)
+    assert [table.versions() for table in (warehouse.raw, warehouse.fact, warehouse.rejects)] == versions
+    with pytest.raises(ValueError, match="no load 9"):
+        withdraw_load(warehouse, 9)
 
 
 def test_a_load_that_was_skipped_cannot_come_later(spark, warehouse):
