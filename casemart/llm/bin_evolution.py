@@ -36,7 +36,7 @@ class Island:
         return population
 
     def evolve(self, population: list[np.ndarray], size: int, generations: int) -> list[np.ndarray]:
-        """The ``size`` best packings after as many children as ``generations``, best first. A proven optimum ends it."""
+        """The ``size`` best packings, best first, after ``generations`` children or at a proven optimum."""
         ranked = {self.cost(packing): packing for packing in population}
         for _ in range(generations):
             if min(ranked)[0] <= self.fewest_possible:

@@ -101,9 +101,11 @@ def _divided_views(turns: DataFrame, max_part_chars: int) -> DataFrame:
 
 
 def _render(views: DataFrame) -> DataFrame:
-    rotated = views.select("conversation.conv_id", "perspective", "part", F.transform("turns", _rotate).alias("messages"))
+    messages = F.transform("turns", _rotate).alias("messages")
+    rotated = views.select("conversation.conv_id", "perspective", "part", messages)
     rendered = F.transform("messages", lambda one: F.concat(_header(one), one["content"], F.lit(END + "\n")))
-    nothing_yet = F.struct(F.lit(0).alias("size"), F.array().cast("array<struct<start: int, stop: int>>").alias("spans"))
+    no_spans = F.array().cast("array<struct<start: int, stop: int>>")
+    nothing_yet = F.struct(F.lit(0).alias("size"), no_spans.alias("spans"))
     spans = F.aggregate("messages", nothing_yet, _add_span, lambda whole: whole["spans"])
     return rotated.withColumns({"text": F.array_join(rendered, ""), "spans": spans})
 

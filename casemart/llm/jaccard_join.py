@@ -127,7 +127,7 @@ def _with_labels(rows: DataFrame, links: DataFrame, spread_by: str) -> DataFrame
 
 
 def _group_members(texts: DataFrame, measured: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
-    """Each ``node`` with the groups of its rarest signatures, named by their ``band`` and least holder, the ``pivot``."""
+    """Each ``node`` with the groups of its rarest signatures, named by ``band`` and least holder, the ``pivot``."""
     sets_by_band = _sets_by_band(measured, similarity)
     buckets = {
         band: math.ceil(sets * similarity.signature_count(band) / sizes.bucket_signatures)

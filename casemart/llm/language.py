@@ -137,12 +137,13 @@ class _Ballot:
             country_prior = F.when(its_country, F.lit(leaning)).otherwise(country_prior)
 
         suffix_prior = self.smoothed("suffix_votes", "domain_votes", country_prior).alias("suffix_prior")
-        domains = lookup(domains, suffixes, ["suffix"], spread_by="domain").select("domain", "domain_votes", suffix_prior)
+        domains = lookup(domains, suffixes, ["suffix"], spread_by="domain")
+        domains = materialize(domains.select("domain", "domain_votes", suffix_prior))
         domain_prior = self.smoothed("domain_votes", _HOST_VOTES, F.col("suffix_prior")).alias(_DOMAIN_PRIOR)
-        return lookup(hosts, materialize(domains), ["domain"], spread_by=_HOST).select(_HOST, _HOST_VOTES, domain_prior)
+        return lookup(hosts, domains, ["domain"], spread_by=_HOST).select(_HOST, _HOST_VOTES, domain_prior)
 
     def markup_odds(self, votes: DataFrame) -> DataFrame:
-        """For each declaration, how likely each language is to carry it. One that templates misuse comes to mean little."""
+        """How likely each language is to carry each declaration. One that templates misuse comes to mean little."""
         declarations = self.total(votes, "votes", [_DECLARED], "votes")
         declaring = self.total(declarations.where(F.col(_DECLARED) != ""), "votes", [], "votes").first().votes
         odds = []

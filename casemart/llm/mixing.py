@@ -86,9 +86,9 @@ def _source_key() -> Column:
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not at their limit take all the rest."""
-    weights = weights.where("weight > 0").groupBy(_source_key().alias("source_key")).agg(F.max("weight").alias("weight"))
+    weighted = weights.where("weight > 0").groupBy(_source_key().alias("source_key"))
     sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    sources = materialize(sizes.join(weights, "source_key", "left"))
+    sources = materialize(sizes.join(weighted.agg(F.max("weight").alias("weight")), "source_key", "left"))
     weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
     limit = F.col("source_size") * max_copies
 

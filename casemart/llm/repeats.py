@@ -114,7 +114,7 @@ class _Search:
         return _with_columns(keys, start=starts.astype(np.int32), stop=stops.astype(np.int32))
 
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Blocks of rows, a bounded stretch of their bytes, and its windows' rows, starts in those, and places in it."""
+        """A block of rows, a bounded stretch of its bytes, and each window's row, start in that and place in this."""
         for block in arrays.blocks(batches, "bytes", _HASHED_BYTES // 2):
             data, borders = arrays.flat_bytes(block["bytes"])
             for low in range(0, len(data), _HASHED_BYTES):

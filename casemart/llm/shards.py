@@ -21,7 +21,7 @@ def all_finite(vector: Column) -> Column:
 
 
 def deal(rows: DataFrame, key: str, size: int, name: str) -> tuple[DataFrame, int]:
-    """``rows`` dealt by a hash of ``key`` into piles of about ``size``, numbered in ``name``; and how many there are."""
+    """``rows`` dealt by a hash of ``key`` into piles of about ``size``, numbered in ``name``; and their count."""
     piles = max(1, math.ceil(rows.count() / size))
     return rows.withColumn(name, F.pmod(F.xxhash64(key), F.lit(piles)).cast("int")), piles
 
@@ -43,7 +43,7 @@ def search_shards(
 
 
 def merge_hits(hits: DataFrame, best_first: Column, k: int) -> DataFrame:
-    """Each query's first ``k`` hits with their ``rank``, ties to the smaller id. Tasks cut theirs before the shuffle."""
+    """Each query's first ``k`` hits with their ``rank``, ties to the smaller id. Each task cuts its own first."""
     return top_per_group(hits, ["query_id"], [best_first, "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -43,8 +43,8 @@ def judge_urls(
     """
     canonical = canonical_url(F.col("url"))
     entries = block_list.select(canonical.alias("canonical_url")).distinct().dropna().withColumn("listed", F.lit(True))
-    entries = materialize(entries).hint("shuffle_hash")
-    checked = sparse_join(pages.withColumn("canonical_url", canonical), entries, ["canonical_url"], "left", bits_per_key)
+    keyed = pages.withColumn("canonical_url", canonical)
+    checked = sparse_join(keyed, materialize(entries).hint("shuffle_hash"), ["canonical_url"], "left", bits_per_key)
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))
     by_list = F.when(F.col("listed"), "block").otherwise("allow")

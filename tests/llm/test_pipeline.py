@@ -27,7 +27,8 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, t
     texts = {n: prose(n, 200) for n in range(30)} | {None: prose(30, 200)}
     texts |= {40: None, 41: "", 42: "12 34 !?", 50: texts[0], 51: edited(texts[1], 1, 2)}
     texts |= {60: f"{prose(60, 99)}[{passage}]", 61: f"({passage}){prose(61, 99)}", 62: passage}
-    rows = [(n, text, None if n == 3 else "xx", ["a", None][(n or 0) % 2], len(text or "")) for n, text in texts.items()]
+    sources = {n: None if n and n % 2 else "a" for n in texts}
+    rows = [(n, text, None if n == 3 else "xx", sources[n], len(text or "")) for n, text in texts.items()]
     known, distinct, cut, mixed, packed = stage_outputs(spark, local_rows(spark, [*rows, rows[2]], SCHEMA), tmp_path)
 
     assert {row.doc_id for row in known} == texts.keys() - {40, 41, 42} and {row.lang for row in known} == {"xx"}
