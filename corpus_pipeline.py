@@ -72,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each writes Parquet to the shared folder for the next to read."""
+    """Apply all stages to the documents in ``sf_dir``. Each writes Parquet to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name)
