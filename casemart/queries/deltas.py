@@ -84,7 +84,8 @@ def warehouse_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     for load_no, rows in read_loads(spark, sf_dir).items():
         load_rows(warehouse, {load_no: rows}, enricher)
         publication.publish(warehouse)
-        seen.put(_table_totals({name: reader.read.parquet(literal_path(path)) for name, path in paths.items()}), load_no)
+        totals = (_table_totals(name, reader.read.parquet(literal_path(path))) for name, path in paths.items())
+        seen.put(union_all(totals), load_no)
     return seen.read()
 
 
@@ -201,16 +202,10 @@ def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def _table_totals(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each table's rows and, for a report, its reviews."""
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum("num_reviews" if "num_reviews" in rows.columns else F.lit(None).cast("bigint")).alias("total_reviews"),
-        )
-        for name, rows in tables.items()
-    )
+def _table_totals(name: str, rows: DataFrame) -> DataFrame:
+    """A table's number of rows and, for a report, of reviews."""
+    reviews = F.sum("num_reviews") if "num_reviews" in rows.columns else F.lit(None).cast("bigint")
+    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), reviews.alias("total_reviews"))
 
 
 def _extended_dimensions(spark: SparkSession, folder: str, dimensions: Sequence[Dimension]) -> star.Members:

@@ -133,7 +133,7 @@ def fit_inner_cells(residents: DataFrame, sizes: DataFrame, plan: CellPlan) -> D
 def with_inner_probes(
     divisions: DataFrame, residents: DataFrame, neighbours: int, recall: float, plan: CellPlan
 ) -> DataFrame:
-    """Add the ``probes`` that each divided cell needs, measured in one block. Its rows are sparser, so this errs high."""
+    """Add the ``probes`` that each divided cell needs. Measured among one block of its rows, they err high."""
     trial_searches = plan.trial_searches
 
     def measure(block: pa.Table, division: pa.Table) -> pa.Table:

@@ -93,7 +93,8 @@ def _divide_crowded(visits: DataFrame, sizes: DataFrame, count: int, plan: CellP
     divisions = with_inner_probes(divisions, residents, count, DIVIDED_RECALL, plan)
 
     parts = materialize(nearest_inner_cells(crowded, divisions)).select(*visits.columns, F.posexplode("parts"))
-    divided = parts.withColumns({"cell": plan.inner_cell("cell", F.col("col")), "at_home": F.expr("at_home AND pos = 0")})
+    at_home = F.col("at_home") & (F.col("pos") == 0)
+    divided = parts.withColumns({"cell": plan.inner_cell("cell", F.col("col")), "at_home": at_home})
     return divided.select(*visits.columns).union(sized.where("blocks IS NULL").select(*visits.columns))
 
 

@@ -92,12 +92,12 @@ class VectorIndex:
 
 
 def _place(rows: DataFrame, num_rows: int, plan: CellPlan) -> tuple[DataFrame, DataFrame]:
-    """``rows`` with their ``cell``, an inner one where theirs is crowded; and the ``embedding`` of each cell's centre."""
+    """``rows`` with their ``cell``, an inner one where theirs is crowded; and each centre's ``embedding``."""
     cells = fit_cells(rows, num_rows, plan)
     centres = local_rows(rows.sparkSession, enumerate(cells.centres.tolist()), "cell int, embedding array<float>")
     placed = materialize(rows.withColumn("cell", cells.nearest("embedding", 1)[0]))
-    sizes = placed.groupBy("cell").agg(F.count("*").alias("residents"))
-    crowded = materialize(sizes.withColumn("blocks", F.ceil(F.col("residents") / plan.crowded_rows)).where("blocks > 1"))
+    blocks = F.ceil(F.count("*") / plan.crowded_rows).alias("blocks")
+    crowded = materialize(placed.groupBy("cell").agg(F.count("*").alias("residents"), blocks).where("blocks > 1"))
     if crowded.isEmpty():
         return placed, centres
 
@@ -106,7 +106,8 @@ def _place(rows: DataFrame, num_rows: int, plan: CellPlan) -> tuple[DataFrame, D
     divisions = fit_inner_cells(residents, crowded, plan)
     moved = nearest_inner_cells(residents, divisions.withColumn("probes", F.lit(1)))
     moved = moved.withColumn("cell", plan.inner_cell("cell", F.col("parts")[0])).select(*placed.columns)
-    inner_centres = divisions.select("cell", F.posexplode("centres")).select(plan.inner_cell("cell", F.col("pos")), "col")
+    parts = divisions.select("cell", F.posexplode("centres"))
+    inner_centres = parts.select(plan.inner_cell("cell", F.col("pos")), "col")
     return moved.union(sized.where("blocks IS NULL").select(*placed.columns)), centres.union(inner_centres)
 
 

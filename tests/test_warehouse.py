@@ -198,7 +198,8 @@ def test_a_backlog_becomes_searchable_although_the_star_fails(spark, warehouse,
 
 def test_an_interrupted_withdrawal_ends_with_the_facts_of_the_other_loads(spark, warehouse, word_list):
     mistake = {"reference_id": "X", "findings": "Mistaken.", "diagnosis_category": "Odd"}
-    sent = [[{}], [mistake, {"reference_id": None}], [{"reference_id": "X"}, {"reference_id": "X", "report_year": None}]]
+    kept_out = [{"reference_id": "X"}, {"reference_id": "X", "report_year": None}]
+    sent = [[{}], [mistake, {"reference_id": None}], kept_out]
     load_rows(warehouse, {n: make_reviews(spark, *changes) for n, changes in enumerate(sent)}, word_list)
     bronze.build_index(warehouse)
     publication.publish(warehouse)
@@ -207,7 +208,8 @@ def test_an_interrupted_withdrawal_ends_with_the_facts_of_the_other_loads(spark,
     with interrupt_write("fact"), pytest.raises(Interrupted):
         withdraw_load(warehouse, 1)
     withdraw_load(warehouse, 1)
-    assert rows_of(warehouse.fact.read().dropna(subset="sentiment"), "load_no", "reference_id") == [(0, "R-0"), (2, "X")]
+    enriched_facts = warehouse.fact.read().dropna(subset="sentiment")
+    assert rows_of(enriched_facts, "load_no", "reference_id") == [(0, "R-0"), (2, "X")]
     assert rows_of(warehouse.rejects.read(), "load_no", "reason") == [(2, "null_year")]
     assert warehouse.raw.read_part(1).isEmpty() and warehouse.index.vocabulary().where("term = 'mistaken'").isEmpty()
     assert rows_of(warehouse.dimensions[DIAGNOSIS].read()) == members
