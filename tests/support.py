@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.model import REVIEW_FIELDS, text_columns
 from casemart.runtime import local_rows
-from casemart.sources.datasets import SCHEMAS
 from casemart.sources.tables import Table
 
 DUCKDB_TYPES = {
@@ -117,8 +116,8 @@ def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -
 
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection.sql(sql)
 
 

@@ -95,13 +95,12 @@ def test_merges_update_insert_repeat_harmlessly_and_compact(spark, tmp_path, con
     assert rows_of(keyed.read()) == [("a", None, 121), ("b", "only", 2), ("c", "new", 6)]
 
 
-def test_many_small_merges_leave_few_live_parts_and_no_scratch(spark, tmp_path, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_many_small_merges_leave_few_live_parts_and_no_scratch(spark, tmp_path):
     scratch = Path(urlparse(shared_folder(spark)).path)
     before = set(scratch.rglob("part-*"))
     keyed = KeyedTable(spark, str(tmp_path), "id bigint, total bigint", ["id"], {"total": add})
-    for merge_no in range(20):
+    for merge_no in range(100):
         keyed.merge(spark.range(3, numPartitions=1).withColumn("total", F.lit(1)), merge_no)
         assert len(Table(spark, str(tmp_path), "id bigint").parts()) <= 2
     assert set(scratch.rglob("part-*")) <= before
-    assert rows_of(keyed.read(), "total") == [(20,)] * 3
+    assert rows_of(keyed.read(), "total") == [(100,)] * 3
