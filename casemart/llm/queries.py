@@ -11,7 +11,7 @@ from casemart.llm.hnsw import HnswIndex
 from casemart.llm.language_model import LanguageModel
 from casemart.llm.tables import read_table
 from casemart.llm.warc import WebArchive
-from casemart.runtime import scratch_path
+from casemart.runtime import scratch_path, union_all
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -60,8 +60,9 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = LanguageModel.fit(documents)
     of_documents = language.identify_languages(documents, model, F.col("text"), host=F.col("source"))
     of_pages = language.identify_page_languages(read_table(spark, sf_dir, "pages"), model)
-    both = of_documents.unionByName(of_pages, allowMissingColumns=True)
-    return both.select("doc_id", "page_id", "language", "confidence", "accepted")
+    verdict = ["language", "confidence", "accepted"]
+    both = union_all([of_documents.select("doc_id", *verdict), of_pages.select("page_id", *verdict)])
+    return both.select("doc_id", "page_id", *verdict)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,5 +15,5 @@ COLUMNS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The known columns of one input."""
-    return spark.read.parquet(f"{literal_path(folder)}/{name}.parquet").select(*COLUMNS[name])
+    """One input, with any columns that it has beyond its :data:`COLUMNS`."""
+    return spark.read.parquet(f"{literal_path(folder)}/{name}.parquet")

@@ -8,11 +8,9 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
-import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart.llm.tables import COLUMNS
 from casemart.runtime import local_rows
 from tests.support import data_folder
 
@@ -40,13 +38,6 @@ def given_rows(table: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in read.columns), strict=True))
 
 
-def run_corpus_sql(sql: str, scale: str) -> list[tuple]:
-    connection = duckdb.connect()
-    for name in COLUMNS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_folder(scale)}/{name}.parquet'")
-    return connection.sql(sql).fetchall()
-
-
 def shingle_set(text: str | None, width: int = 5) -> frozenset[tuple[bytes, ...]]:
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words))))

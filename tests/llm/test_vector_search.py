@@ -11,8 +11,8 @@ from casemart.llm.maxscore import quantize, top_inner_products
 from casemart.llm.queries_sql import TOP_INNER_PRODUCTS
 from casemart.llm.small_world import NO_NODE, Graph
 from casemart.runtime import local_rows
-from tests.llm.support import given_rows, run_corpus_sql
-from tests.support import assert_same_rows, data_folder, in_order, rows_of
+from tests.llm.support import given_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, in_order, rows_of
 
 SCHEMA = "vec_id bigint, embedding array<float>"
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan, 1.0]), (93, [1.0, -math.inf]), (None, [1.0, 1.0])]
@@ -56,8 +56,8 @@ def test_maxscore_on_awkward_vectors(spark):
 
 
 def test_the_top_k_query_matches_its_sql(spark):
-    found = queries.top_inner_products(spark, data_folder("sf0.1"))
-    assert rows_of(found) == in_order(run_corpus_sql(TOP_INNER_PRODUCTS, "sf0.1"))
+    folder = data_folder("sf0.1")
+    assert_matches_sql(queries.top_inner_products(spark, folder), TOP_INNER_PRODUCTS, folder)
 
 
 @pytest.mark.parametrize("clusters", [1, 30])
