@@ -17,6 +17,9 @@ from casemart.runtime import scratch_path
 
 DOCUMENT = COLUMNS["documents"]
 
+# A training text's language must be nearly certain. A word or two that several languages share is not.
+MIN_CONFIDENCE = 0.95
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the identified language, and drop the documents without letters or a confident language.
@@ -28,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = LanguageModel.fit(docs)
     if model.languages == [UNKNOWN]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = language.identify_languages(docs, model, F.col("text"), host=F.col("source"))
+    identified = language.identify_languages(docs, model, F.col("text"), F.col("source"), min_confidence=MIN_CONFIDENCE)
     return identified.where("accepted").withColumn("lang", F.col("language")).select(*DOCUMENT)
 
 
