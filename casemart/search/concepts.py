@@ -46,7 +46,7 @@ class ConceptIndex(SegmentedIndex):
         texts = documents.read().select(*DOCUMENT_KEY, *batch.filters, words, "embedding")
 
         asked = batch.searches.select("search_id", *batch.filters.values(), F.col("terms").alias("words"))
-        asked = embed(asked.where(F.size("words") > 0), self._words(folder).read())
+        asked = embed(asked.where(F.size("words") > 0), self._words(folder).read().where("has_company"))
         asked = materialize(asked.withColumnRenamed("words", "terms"))
         searches = asked.where(usable)
         if not (unplaced := asked.where(~usable)).isEmpty():
@@ -59,7 +59,7 @@ class ConceptIndex(SegmentedIndex):
         return ranked.select(*key, "hit_rank", *DOCUMENT_KEY, "cosine_similarity")
 
     def _words(self, folder: str) -> Table:
-        return Table(self.spark, f"{folder}/words", "term string, vector array<float>")
+        return Table(self.spark, f"{folder}/words", "term string, vector array<float>, has_company boolean")
 
     def _tables(self, folder: str) -> tuple[Table]:
         columns = ["row_id bigint", text_columns(self.attributes), "words array<string>", "embedding array<float>"]
@@ -68,14 +68,14 @@ class ConceptIndex(SegmentedIndex):
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
         words, (documents,) = self._words(folder), self._tables(folder)
         texts = spread(rows.select("row_id", *self.attributes, self.text), "row_id")
-        texts = materialize(texts.select("row_id", *self.attributes, distinct_words(self.text).alias("words")))
         if not words.parts():
-            words.replace(word_vectors(texts))
+            words.replace(word_vectors(texts, self.text))
+        texts = materialize(texts.select("row_id", *self.attributes, distinct_words(self.text).alias("words")))
         documents.put(embed(texts, words.read()).where(is_usable("embedding", MEANING_SIZE)), segment)
 
 
 def _placed_by_use(searches: DataFrame, texts: DataFrame, batch: SearchBatch) -> DataFrame:
-    """A search whose words are all too rare or too new to have a vector takes the mean of the texts that hold them."""
+    """A search whose words are all too rare or too new to have company takes the mean of the texts that hold them."""
     by_term = batch.by_term().join(searches, "search_id", "left_semi")
     holding = batch.join_terms(texts.withColumn("term", F.explode("words")), by_term)
     components = holding.select("search_id", F.posexplode("embedding")).groupBy("search_id", "pos")

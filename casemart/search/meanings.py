@@ -15,20 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.batches import list_column, row_of_elements
-from casemart.functions.text import tokens
+from casemart.functions.text import SENTENCE, let, tokens
 from casemart.operators.lookup import lookup, lookup_all
 from casemart.runtime import materialize
 
 # Two 64-bit hashes give a word its random signs.
 MEANING_SIZE = 128
 
-# Two words meet if at most this many distinct words of a text lie between them, so long texts cost no more per word.
+# Words within one sentence mostly reflect phrasing, so only words of different sentences meet. At most this many
+# distinct words may lie between them, so that long texts cost no more per word.
 REACH = 64
 
 # A pair counts if, less this many standard deviations, it meets this many times as often as chance would have it.
 DOUBT = 1.5
 MIN_LIFT = 2.0
 
+# A word without such company stands for itself, with a weight that counts only in a text that has no better word.
+LONE_WEIGHT = 0.01
+
 # A task adds up the word vectors of about this many texts at a time.
 TEXTS_PER_BLOCK = 4_000
 
@@ -38,11 +42,12 @@ def distinct_words(text: str) -> Column:
     return F.array_distinct(tokens(F.coalesce(text, F.lit(""))))
 
 
-def word_vectors(texts: DataFrame) -> DataFrame:
-    """``term`` and ``vector`` for each word that keeps some company in the arrays of distinct ``words``."""
-    hashed = texts.select(F.transform("words", lambda word: F.xxhash64(word)).alias("words"))
-    placed = hashed.select("words", F.posexplode("words").alias("place", "word"))
-    met = placed.select("word", F.explode(F.slice("words", F.col("place") + 2, REACH)).alias("other"))
+def word_vectors(texts: DataFrame, text: str) -> DataFrame:
+    """The ``vector`` of each ``term`` that several values of the column ``text`` hold, and if it ``has_company``."""
+    mentions = texts.select(_first_mentions(text).alias("mentions"))
+    placed = mentions.select("mentions", F.posexplode_outer("mentions").alias("place", "own"))
+    near = placed.select("own", F.explode(F.slice("mentions", F.col("place") + 2, REACH)).alias("later"))
+    met = near.where("own.sentence <> later.sentence").selectExpr("own.word", "later.word AS other")
     pairs = met.groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b")).count()
     pairs = materialize(pairs).selectExpr("stack(2, a, b, b, a) AS (word, other)", "count")
 
@@ -52,14 +57,15 @@ def word_vectors(texts: DataFrame) -> DataFrame:
     at_least = F.col("count") - DOUBT * F.sqrt("count")
     frequent = pairs.where(at_least > 0).withColumn("pair", F.struct("word", "other"))
     lift = at_least * (all_meetings or 0) / F.col("total") / F.col("other_total") / MIN_LIFT
-    company = F.struct(F.log(lift).alias("weight"), "other", F.xxhash64("other").alias("more_signs"))
     companies = lookup_all(frequent, sides, spread_by="pair").where(lift > 1).groupBy("word")
-    companies = companies.agg(F.sort_array(F.collect_list(company)).alias("company"))
+    companies = companies.agg(F.sort_array(F.collect_list(_companion(F.log(lift), "other"))).alias("company"))
 
-    holders = texts.select(F.explode("words").alias("term")).groupBy("term").count()
+    holders = texts.select(F.explode_outer(distinct_words(text)).alias("term")).groupBy("term").count()
     rarity = F.log((1 + texts.count()) / F.col("count"))
-    named = holders.withColumn("word", F.xxhash64("term")).join(companies, "word")
-    return named.select("term", F.arrow_udf(_project, "array<float>")("company", rarity).alias("vector"))
+    named = holders.where("count > 1").dropna().withColumn("word", F.xxhash64("term")).join(companies, "word", "left")
+    company = F.coalesce("company", F.array(_companion(F.lit(LONE_WEIGHT), "word")))
+    vector = F.arrow_udf(_project, "array<float>")(company, rarity)
+    return named.select("term", vector.alias("vector"), F.isnotnull("company").alias("has_company"))
 
 
 def embed(texts: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -83,6 +89,25 @@ def embed(texts: DataFrame, vectors: DataFrame) -> DataFrame:
     return blocked.groupBy("block").cogroup(supplied).applyInArrow(add_up, schema)
 
 
+def _first_mentions(text: str) -> Column:
+    """The first ``sentence`` of each distinct ``word`` of a text, the words hashed and in order of sentence."""
+
+    def mentions(sentence: Column, number: Column) -> Column:
+        return F.transform(tokens(sentence), lambda word: F.struct(F.xxhash64(word).alias("word"), number.alias("at")))
+
+    def firsts(by_word: Column) -> Column:
+        return F.filter(by_word, lambda one, place: ~one["word"].eqNullSafe(F.get(by_word, place - 1)["word"]))
+
+    every = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SENTENCE), 0), mentions))
+    first = let(F.sort_array(every), firsts)
+    turned = F.transform(first, lambda one: F.struct(one["at"].alias("sentence"), one["word"].alias("word")))
+    return F.sort_array(turned)
+
+
+def _companion(weight: Column, word: str) -> Column:
+    return F.struct(weight.alias("weight"), F.col(word).alias("signs"), F.xxhash64(word).alias("more_signs"))
+
+
 def _project(companies: pa.Array, scales: pa.Array) -> pa.Array:
     weights, *hashes = (field.to_numpy() for field in pc.list_flatten(companies).flatten())
     rows = row_of_elements(companies)

@@ -69,7 +69,7 @@ def test_concept_hits_in_other_words_stay_near_the_querys_diagnosis(spark):
     literal = {search_id: category for search_id, wording, place, category in found if (wording, place) == ("same", 1)}
     agree = [literal[key] == category for key, wording, _, category in found if wording == "other" and key in literal]
     # The model never sees a category, and two reviews picked by chance share theirs one time in ten.
-    assert sum(agree) / len(agree) > 0.3
+    assert sum(agree) / len(agree) > 0.45
 
 
 def test_each_load_finds_the_asked_condition_also_where_keywords_find_nothing(spark, folder):
