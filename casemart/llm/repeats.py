@@ -8,14 +8,15 @@ streaming every text against every shard would be quadratic. So the windows are
 2. An anchor that occurs once has no repeated window. The others are sent to the shard of the place where they
    first occur, so copies meet their original as whole passages.
 3. Each shard builds the run-length index of its passages and marks the matches of a window's length or more.
-4. An anchor with more text than a shard may hold is *crowded*. Its windows are counted by fingerprint instead,
-   which spreads them over all tasks.
+4. An anchor with more text than a shard may hold is *crowded*. Its distinct passages are dealt over many shards, and
+   fingerprints of their windows tell which other passages must go along for the index to find every match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.hashing import DIGEST, digest
+from casemart.functions.text import let
 from casemart.llm import arrays
 from casemart.llm.bloom import sparse_join
 from casemart.llm.run_index import RunLengthIndex
@@ -72,10 +74,9 @@ class _Search:
 
     def fingerprints(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """96 bits for every window."""
-        for block, data, rows, starts, places in self._windows(batches):
+        for block, data, rows, _, places in self._windows(batches):
             yield _with_columns(
                 block.select(["passage", "copies"]).take(rows),
-                start=starts.astype(np.int32),
                 high=_substring_hashes(data, self.width, seed=2)[places].view(np.int64),
                 low=_substring_hashes(data, self.width, seed=3)[places].astype(np.int32),
             )
@@ -92,12 +93,12 @@ class _Search:
             cut = pa.array([data[first:last].tobytes() for first, last in zip(firsts, lasts, strict=True)], pa.binary())
             yield _with_columns(block.select(_KEY).take(rows[heads]), shard=shard[heads], start=start[heads], bytes=cut)
 
-    def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The spans that the passages repeat within their shard. The rows come in order of shard."""
+    def matches(self, batches: Iterator[pa.RecordBatch], pooled_bytes: int) -> Iterator[pa.RecordBatch]:
+        """The spans that passages repeat within their shard. Shards share an index until it has ``pooled_bytes``."""
         held, held_bytes = [], 0
         for shard in arrays.groups(batches, "shard"):
             held.append(shard)
-            if (held_bytes := held_bytes + shard["bytes"].nbytes) >= _INDEXED_BYTES:
+            if (held_bytes := held_bytes + shard["bytes"].nbytes) >= pooled_bytes:
                 yield self._long_matches(pa.concat_batches(held))
                 held, held_bytes = [], 0
         if held:
@@ -110,7 +111,7 @@ class _Search:
         heads, windows = arrays.runs(places - np.arange(len(places)), rows)
         starts = (passages["start"].to_numpy() - borders[:-1])[rows[heads]] + places[heads]
         stops = starts + windows + self.width - 1
-        keys = passages.select(_KEY).take(rows[heads])
+        keys = passages.drop_columns(["shard", "start", "bytes"]).take(rows[heads])
         return _with_columns(keys, start=starts.astype(np.int32), stop=stops.astype(np.int32))
 
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -142,8 +143,7 @@ def mark_repeats(documents: DataFrame, min_bytes: int = 200, max_shard_bytes: in
     texts = keyed.select(*_KEY, arrays.utf8("text").alias("bytes"))
 
     routes = materialize(_routes(texts, search, max_shard_bytes))
-    passages = _passages(texts, routes.where("NOT crowded"), search).repartition("shard").sortWithinPartitions("shard")
-    matches = passages.mapInArrow(search.matches, f"{_KEY_SCHEMA}, start int, stop int")
+    matches = _indexed_matches(_passages(texts, routes.where("NOT crowded"), search), _KEY, search, _INDEXED_BYTES)
     if not (crowded := routes.where("crowded")).isEmpty():
         matches = matches.unionByName(_crowded_matches(_passages(texts, crowded, search), search))
 
@@ -164,10 +164,12 @@ def kept_text() -> Column:
 
 
 def _kept_parts() -> Column:
-    data = arrays.utf8("text")
-    starts = F.concat(F.array(F.lit(0)), "spans.stop")
-    stops = F.concat("spans.start", F.array(F.length(data)))
-    return F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
+    def between_spans(data: Column) -> Column:
+        starts = F.concat(F.array(F.lit(0)), "spans.stop")
+        stops = F.concat("spans.start", F.array(F.length(data)))
+        return F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
+
+    return let(arrays.utf8("text"), between_spans)
 
 
 def _routes(texts: DataFrame, search: _Search, max_shard_bytes: int) -> DataFrame:
@@ -196,16 +198,31 @@ def _passages(texts: DataFrame, routes: DataFrame, search: _Search) -> DataFrame
     return wanted.mapInArrow(search.passages, f"{_KEY_SCHEMA}, shard bigint, start int, bytes binary")
 
 
+def _indexed_matches(passages: DataFrame, key: list[str], search: _Search, pooled_bytes: int) -> DataFrame:
+    in_order = passages.select(*key, "shard", "start", "bytes").repartition("shard").sortWithinPartitions("shard")
+    schema = f"{passages.select(*key).schema.toDDL()}, start int, stop int"
+    return in_order.mapInArrow(partial(search.matches, pooled_bytes=pooled_bytes), schema)
+
+
 def _crowded_matches(passages: DataFrame, search: _Search) -> DataFrame:
-    """Count the windows of each distinct passage once, weighted by its copies, and hand the result to every copy."""
+    """Index each distinct passage beside one twin for each window that has any, and hand the result to every copy."""
     distinct = passages.groupBy("bytes").agg(F.count("*").alias("copies"))
-    distinct = materialize(distinct.select("*", *digest("bytes"), F.monotonically_increasing_id().alias("passage")))
-    windows = spread(distinct.drop(*DIGEST), "passage").mapInArrow(
-        search.fingerprints, "passage bigint, copies bigint, start int, high bigint, low int"
+    distinct = materialize(distinct.withColumn("passage", F.monotonically_increasing_id()))
+    windows = distinct.mapInArrow(search.fingerprints, "passage bigint, copies bigint, high bigint, low int")
+    holders = windows.groupBy("high", "low").agg(
+        F.sum("copies").alias("total"), F.min("passage").alias("first"), F.max("passage").alias("last")
     )
-    repeated = windows.groupBy("high", "low").agg(F.sum("copies").alias("total")).where("total > 1").drop("total")
-    found = windows.join(materialize(repeated), ["high", "low"]).withColumn("stop", F.col("start") + search.width)
-    spans = _merge_spans(found, ["passage"]).join(distinct.select("passage", *DIGEST), "passage").drop("passage")
+    repeated = windows.join(materialize(holders.where("total > 1")), ["high", "low"])
+
+    shard_count = 1 + distinct.agg(F.sum(F.length("bytes"))).first()[0] // _INDEXED_BYTES
+    shard = F.pmod(F.xxhash64("passage"), F.lit(shard_count)).alias("shard")
+    twin = F.when(F.col("passage") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    members = repeated.select(shard, F.explode(F.array("passage", twin)).alias("member")).distinct()
+    filled = materialize(members.toDF("shard", "passage")).join(distinct, "passage")
+    # A passage with copies enters its shard twice. As a twin may be in several shards, those must not share an index.
+    starts = F.explode(F.array_repeat(F.lit(0), F.least("copies", F.lit(2)).cast("int"))).alias("start")
+    matches = _indexed_matches(filled.select("*", starts, *digest("bytes")), DIGEST, search, pooled_bytes=0)
+    spans = _merge_spans(matches, DIGEST)
 
     copies = passages.select(*_KEY, F.col("start").alias("base"), *digest("bytes"))
     placed = lookup(copies, materialize(spans), DIGEST, spread_by=_KEY[0]).select(*_KEY, "base", F.inline("spans"))
