@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.membership import one_of
 from casemart.model import text_columns
-from casemart.runtime import collect_at_most, local_rows, materialize, run_together
+from casemart.runtime import collect_at_most, fits_broadcast, local_rows, materialize, run_together
 from casemart.search.postings import ANY_TERM, DOCUMENT_KEY, Postings, invert, list_schema
 from casemart.search.segments import SegmentedIndex
 from casemart.sources.folders import literal_path
@@ -65,7 +65,7 @@ class SearchIndex(SegmentedIndex):
         )
 
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
-        needed = rows.count() / DOCUMENTS_PER_BUCKET
+        needed = 1 if fits_broadcast(rows) else rows.count() / DOCUMENTS_PER_BUCKET
         count = next((count for count in _BUCKET_COUNTS if count >= needed), _BUCKET_COUNTS[-1])
         bucket = count + F.crc32(F.col("term").cast("binary")) % count
         lists = invert(rows, self.text, self.attributes).withColumn("bucket", bucket)

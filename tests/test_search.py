@@ -58,7 +58,7 @@ def test_an_index_grown_in_segments_ranks_like_one_built_at_once(spark, index, o
     assert_same_rows(*(search(one, "heart surgery", ["findings"]).drop("segment").collect() for one in (grown, index)))
 
 
-def test_a_search_of_a_large_index_lists_only_the_folders_of_its_terms(spark, index, odd_folder, tmp_path, monkeypatch):
+def test_a_search_lists_only_the_folders_of_its_terms(spark, index, odd_folder, tmp_path, monkeypatch, as_if_large):
     monkeypatch.setattr(index_module, "DOCUMENTS_PER_BUCKET", 10)
     large = SearchIndex(spark, str(tmp_path))
     large.build(read_history(spark, odd_folder))
