@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
-from itertools import batched
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,11 @@ BLOCK_BYTES = 4 << 20
 
 _MAX_CACHED_WORDS = 500_000
 _MAX_CACHED_BYTES = 32
-_WORDS_PER_CALL = 4096
+
+# A word that the tokenizer's pattern would leave whole, and that can go straight to its merges. Those spell each byte
+# as its Latin-1 character, and the unprintable ones as the characters from 256 on.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 _LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The bytes that surely begin a character other than white space, whose own UTF-8 forms begin with C2 or E1 to E3.
@@ -51,6 +56,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._by_word = _keeps_words_apart(json.loads(definition))
         self._cache: dict[bytes, bytes] = {}
 
@@ -61,18 +67,21 @@ class Encoder:
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
-        ids, word_borders = flat_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        known = self._cache.get
+        by_word = pa.array([known(word) or self._ids_of(word) for word in words.dictionary.to_pylist()], pa.binary())
+        ids, word_borders = flat_bytes(by_word.take(words.indices))
         return ids.view(ID_TYPE), word_borders[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        ids = [self._cache.get(word) for word in words]
-        for places in batched([place for place, known in enumerate(ids) if known is None], _WORDS_PER_CALL):
-            texts = [words[place].decode(errors="replace") for place in places]
-            for place, encoded in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids[place] = np.array(encoded.ids, ID_TYPE).tobytes()
-                if len(self._cache) < _MAX_CACHED_WORDS and len(words[place]) <= _MAX_CACHED_BYTES:
-                    self._cache[words[place]] = ids[place]
-        return pa.array(ids, pa.binary())
+    def _ids_of(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._cache) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_BYTES:
+            self._cache[word] = packed
+        return packed
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -82,8 +91,9 @@ def _keeps_words_apart(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"] or set(added["content"]) & set(" \n.,")
+        and all(
+            re.fullmatch(r"<\|\w+\|>", added["content"])
+            and not (added["lstrip"] or added["rstrip"] or added["single_word"])
             for added in settings["added_tokens"]
         )
     )

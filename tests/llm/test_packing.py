@@ -5,7 +5,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
@@ -22,7 +21,7 @@ from tests.support import data_folder, in_order, rows_of
 
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION)
-FRAGMENTS = [*" \n\t\r.,'!1é中\xa0\x85 　\x1c", "  ", "the", "s", "ll", "A", "...", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!1éíÀ×中\xa0\x85 　\x1c", "  ", "the", "s", "ll", "A", "...", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
