@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.hashing import digest
-from casemart.llm.prefix_sums import prefix_sums
+from casemart.llm.bloom import sparse_join
+from casemart.llm.prefix_sums import places_in_groups, prefix_sums
 from casemart.operators.lookup import lookup
 from casemart.operators.ordering import number_rows
 from casemart.runtime import materialize
@@ -43,15 +44,17 @@ def plan_mix(
     weight gives nothing, and repeated rows and null ids are documents like any other.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = materialize(documents.select("doc_id", "source", size.alias("size"), _row_key().alias("row_key")))
+    sized = documents.select("doc_id", "source", size.alias("size"), _row_key().alias("row_key"))
+    # This only tells equal rows apart, so that a crowd of them can be cut into several ranges.
+    sized = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
     sized = sized.withColumn("source_key", _source_key())
     targets = materialize(_targets(sized, weights, share, max_copies))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    rated = lookup(sized, targets, ["source_key"], spread_by="row_key").withColumns(
+    rated = lookup(sized, targets, ["source_key"], spread_by="serial").withColumns(
         {"expected": F.round(rate * _UNIT).cast("bigint"), "lot": F.xxhash64(F.lit(seed), "row_key")}
     )
-    laid_out = prefix_sums(rated, "source_key", ["size", "lot"], "expected", "before")
+    laid_out = prefix_sums(rated, "source_key", ["size", "lot", "serial"], "expected", "before")
 
     start = F.pmod(F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(_UNIT)), F.lit(_UNIT))
     copies = F.floor((start + F.col("expected")) / _UNIT)
@@ -62,17 +65,29 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row of ``documents``, unchanged, as often as its :func:`plan_mix` says. The texts are shuffled once."""
+    """Every row of ``documents``, unchanged, as often as its :func:`plan_mix` says.
+
+    A Bloom filter keeps the texts that are not taken out of the join. Rows that are equal in id, source and text share
+    their draws evenly, and need not meet in one task for that.
+    """
     draws = plan.groupBy(F.col("row_key").alias("_mix_key")).agg(
         F.sum("copies").alias("_mix_copies"), F.count("*").alias("_mix_rows")
     )
-    keyed = documents.drop(*draws.columns).withColumn("_mix_key", _row_key())
-    # Rows that are equal in id, source and text share their draws evenly.
-    place = F.row_number().over(Window.partitionBy("_mix_key").orderBy("_mix_key"))
-    drawn = keyed.join(draws.where("_mix_copies > 0"), "_mix_key").withColumn(
-        "_mix_copies", F.floor((F.col("_mix_copies") + place - 1) / F.col("_mix_rows")).cast("int")
-    )
-    return drawn.withColumn("_mix_rows", F.explode(F.array_repeat(F.lit(0), "_mix_copies"))).drop(*draws.columns)
+    draws = materialize(draws.where("_mix_copies > 0"))
+    keyed = documents.drop("_mix_serial", "_mix_place").withColumn("_mix_key", _row_key())
+    drawn = sparse_join(keyed, draws.where("_mix_rows = 1"), ["_mix_key"], "inner")
+    if not (shared := draws.where("_mix_rows > 1")).isEmpty():
+        drawn = drawn.unionByName(_share_draws(sparse_join(keyed, shared, ["_mix_key"], "inner")))
+    repeats = F.array_repeat(F.lit(0), F.col("_mix_copies").cast("int"))
+    return drawn.withColumn("_mix_rows", F.explode(repeats)).drop(*draws.columns)
+
+
+def _share_draws(rows: DataFrame) -> DataFrame:
+    rows = materialize(rows.withColumn("_mix_serial", F.monotonically_increasing_id()))
+    places = places_in_groups(rows.select("_mix_key", "_mix_serial"), "_mix_key", ["_mix_serial"], "_mix_place")
+    placed = rows.join(places.drop("_mix_key"), "_mix_serial")
+    share = F.expr("(_mix_copies + _mix_place) div _mix_rows")
+    return placed.withColumn("_mix_copies", share).drop("_mix_serial", "_mix_place")
 
 
 def _row_key() -> Column:

@@ -24,3 +24,8 @@ def prefix_sums(rows: DataFrame, group: str, order_by: Sequence[str], value: str
     earlier = Window.partitionBy(group, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     running = F.col("_base") + F.coalesce(F.sum(value).over(earlier), F.lit(0))
     return ranged.join(bases, [group, "_range"]).withColumn(name, running).drop("_range", "_base")
+
+
+def places_in_groups(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
+    """``rows`` numbered from 0 within their ``group``. If ``order_by`` has no ties, no group meets in one task."""
+    return prefix_sums(rows.withColumn("_one", F.lit(1)), group, order_by, "_one", name).drop("_one")

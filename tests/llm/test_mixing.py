@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import accumulate, cycle
+from unittest import mock
 
 import pytest
 from pyspark.sql import Row
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from casemart.llm import queries
 from casemart.llm.mixing import apply_mix, cycled_weights, plan_mix
 from casemart.llm.prefix_sums import prefix_sums
-from casemart.runtime import local_rows
+from casemart.runtime import local_rows, materialize
 from tests.llm.support import given_rows
 from tests.support import data_folder, in_order, rows_of
 
@@ -74,6 +75,24 @@ def test_an_awkward_corpus_is_mixed_alike_under_any_partitioning(spark, as_if_la
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+def test_a_crowd_of_equal_rows_shares_its_draws_without_meeting_in_one_task(spark, as_if_large):
+    rows = [(7, "a", "w w")] * 900 + [(n, "b", "w " * n) for n in range(10, 60)]
+    documents = local_rows(spark, [(*row, n) for n, row in enumerate(rows)], f"{SCHEMA}, own int")
+    ranged = []
+
+    def keep_ranges(frame):
+        ranged.append(materialize(frame))
+        return ranged[-1]
+
+    with mock.patch("casemart.llm.prefix_sums.materialize", keep_ranges):
+        plan = plan_mix(documents, cycled_weights(documents, [5, 2, 1]))
+        copies = Counter(row.own for row in apply_mix(documents, plan).collect() if row.doc_id == 7)
+    assert [frame.groupBy("_range").count().where("count > 300").count() for frame in ranged] == [0, 0]
+    assert_meets_targets(planned := plan.collect(), rows)
+    assert len(copies) == 900 and set(copies.values()) == {1, 2}
+    assert copies.total() == sum(row.copies for row in planned if row.doc_id == 7)
+
+
 def test_another_seed_draws_other_documents_and_unweighted_sources_give_none(spark):
     documents, weights = local_rows(spark, ROWS, SCHEMA), local_rows(spark, [("hot", 1)], "source string, weight int")
     first, second = (plan_mix(documents, weights, 0.2, seed=seed).where("copies > 0").collect() for seed in (1, 2))
