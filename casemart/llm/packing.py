@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casemart.batches import list_column
 from casemart.llm.arrays import binary_column, blocks, owners_of, ranges, utf8
 from casemart.llm.bin_evolution import Island
+from casemart.llm.prefix_sums import places_in_groups
 from casemart.llm.shards import deal
 from casemart.llm.tokens import BLOCK_BYTES, Encoder, share_tokenizer
 from casemart.runtime import materialize, spread
@@ -77,12 +78,13 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, evolution: Evolution = Evolu
     between two epochs, each sends its best packing to the next in a ring. Only lengths travel to the islands.
 
     Every length must be from 1 to ``max_tokens``. All rows and columns are kept, repeated rows as separate pieces.
-    Offsets run from 0 without gaps. The same input gives the same sequences under any partitioning.
+    Offsets run from 0 without gaps. The same input gives the same sequences under any partitioning, except that pieces
+    which agree in all three columns may trade places. However many share an id, null included, they crowd no shard.
     """
     # Once they are stored, these numbers outlive a lost executor.
     pieces = materialize(pieces.drop("sequence_id", "offset").withColumn("_item", F.monotonically_increasing_id()))
     items = pieces.select(F.col("length").cast("int"), F.xxhash64("doc_id", "piece").alias("lot"), "_item")
-    items, _ = deal(items, "lot", evolution.shard_size, "shard")
+    items = _deal_items(items, evolution.shard_size)
     shards = items.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("length", "lot", "_item"))).alias("items"))
 
     island = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1)))
@@ -116,6 +118,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _deal_items(items: DataFrame, shard_size: int) -> DataFrame:
+    """Pieces with the same id and number draw the same ``lot``. If that crowds a shard, each draws one of its own."""
+    dealt, _ = deal(items, "lot", shard_size, "shard")
+    if dealt.groupBy("shard").count().where(F.col("count") > 2 * shard_size).isEmpty():
+        return dealt
+    numbered = places_in_groups(items, "lot", ["length", "_item"], "place")
+    redrawn = materialize(numbered.withColumn("lot", F.xxhash64("lot", "place")).drop("place"))
+    return deal(redrawn, "lot", shard_size, "shard")[0]
+
+
 def _breed(population: DataFrame, capacity: int, evolution: Evolution, epoch: int) -> DataFrame:
     def run_epoch(rows: pa.Table) -> pa.Table:
         shard, number = rows["shard"][0].as_py(), rows["island"][0].as_py()

@@ -1,6 +1,6 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -101,6 +101,16 @@ def test_the_packing_does_not_depend_on_the_partitioning(spark):
     assert rows_of(pack_pieces(pieces, 100, effort)) == rows_of(pack_pieces(pieces.repartition(3), 100, effort))
 
 
+def test_pieces_that_share_an_id_crowd_no_shard(spark):
+    rows = [(None if n % 3 else n, 0, 25 + n % 26) for n in range(900)]
+    pieces = local_rows(spark, rows, "doc_id bigint, piece int, length bigint")
+    effort = Evolution(shard_size=100, islands=2, epochs=1, generations=2)
+    packed = pack_pieces(pieces, 100, effort).collect()
+    assert in_order(piece[:3] for piece in packed) == in_order(rows) and checked_sequences(packed, 100)
+    assert max(Counter(piece.sequence_id >> 32 for piece in packed).values()) <= 200
+    assert rows_of(pack_pieces(pieces.repartition(3), 100, effort)) == in_order(packed)
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(cut_documents(documents_of(spark, []), 64, 0), 64).collect() == []
 
