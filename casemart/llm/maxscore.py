@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from casemart.llm.arrays import borders_of, flat_values, owners_of, ranges, runs, slice_sums
 from casemart.llm.shards import QUERIES_PER_BLOCK, all_finite, deal, hit_table, merge_hits, search_shards
 
-# Below this squared length, every inner product and each of its partial sums fits 64 bits.
-_MAX_SQUARED_LENGTH = 9.2e18
+_MAX_SCORE = 2**63 - 1
 
 # So many rows are scored in full to give a query its first threshold.
 _FIRST_ROWS = 128
@@ -22,15 +21,13 @@ _FIRST_ROWS = 128
 def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` with each ``embedding`` as ``terms`` (its places) and ``weights`` (``floor(scale * x)``).
 
-    A vector is left out if it is null, holds a null or non-finite component, or is so large that a score could
-    overflow 64 bits.
+    A vector is left out if it is null or holds a null or non-finite component. A weight beyond 64 bits becomes the
+    nearest that fits.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    return vectors.where(all_finite(F.col("embedding")) & (squared_length < _MAX_SQUARED_LENGTH)).select(
+    return vectors.where(all_finite(F.col("embedding"))).select(
         "vec_id",
         F.transform("embedding", lambda _, place: place).alias("terms"),
-        F.transform(scaled, lambda component: F.floor(component)).alias("weights"),
+        F.transform("embedding", lambda component: F.floor(component.cast("double") * scale)).alias("weights"),
     )
 
 
@@ -44,7 +41,8 @@ def top_inner_products(
     and answers a block of queries by MaxScore, and the shards' answers are merged.
 
     A query never finds its own id, and ties go to the smaller id. Repeated rows and queries count once. Those with a
-    null id or array take no part, and with fewer than ``k`` candidates all are returned.
+    null id or array take no part, and with fewer than ``k`` candidates all are returned. Sums never overflow: a score
+    beyond 64 bits counts as the largest of its sign, ``±(2**63 - 1)``.
     """
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -73,6 +71,7 @@ class _Postings:
         self.terms, self.lengths = flat_values(shard["terms"])
         self.weights, _ = flat_values(shard["weights"])
         self.starts = borders_of(self.lengths)[:-1]
+        self.heaviest = np.abs(self.weights, dtype=float).max(initial=0)
 
         order = np.argsort(self.terms, kind="stable")
         order = order[self.weights[order] != 0]
@@ -88,6 +87,17 @@ class _Postings:
         rows = np.flatnonzero(self.ids != own_id)
         if not (k := min(k, len(rows))):
             return []
+        if self.heaviest * np.abs(weights, dtype=float).sum() < _MAX_SCORE / 2:
+            rows, scores = self._contenders(rows, terms, weights, k)
+        else:
+            scores = self._wide_scores(terms, weights)[rows]
+        best = np.argsort(-scores, kind="stable")[:k]
+        return list(zip(self.ids[rows[best]].tolist(), scores[best].tolist(), strict=True))
+
+    def _contenders(
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``rows`` that MaxScore cannot rule out of the best ``k``, and their scores."""
         threshold = self._kth_score(rows[: max(k, _FIRST_ROWS)], terms, weights, k)
 
         # A term's bound is the most it can add to a score. The weakest terms, which together stay below the
@@ -113,9 +123,17 @@ class _Postings:
             _, term, weight = bounded[place]
             scores += weight * _probe(*self.lists[term], rows)
 
-        contenders = np.flatnonzero(scores >= threshold)
-        best = contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
-        return list(zip(self.ids[rows[best]].tolist(), scores[best].tolist(), strict=True))
+        competitive = scores >= threshold
+        return rows[competitive], scores[competitive]
+
+    def _wide_scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every row's score, added up in Python's integers, for a query whose sums might not fit 64 bits."""
+        scores = np.zeros(len(self.ids), object)
+        for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
+            if term in self.lists:
+                holders, their_weights = self.lists[term]
+                scores[holders] += weight * their_weights.astype(object)
+        return scores.clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
 
     def _kth_score(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> int:
         """The ``k``-th highest full score among a few ``rows``, below which no answer can lie."""

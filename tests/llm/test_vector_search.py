@@ -49,12 +49,21 @@ def test_maxscore_matches_all_pairs_of_sparse_vectors(spark, as_if_large, lowest
 
 def test_maxscore_on_awkward_vectors(spark):
     usable = [(0, [0.5, -0.001]), (1, [0.0, 0.0]), (2, [-1.0, 0.25]), (3, [1e7]), (4, []), (5, [1e7, 1.0, 1.0])]
-    given = local_rows(spark, [*usable, usable[2], *UNUSABLE, (94, [1e30, 1.0])], SCHEMA)
+    given = local_rows(spark, [*usable, usable[2], *UNUSABLE], SCHEMA)
     rows = quantize(given.withColumn("terms", F.lit(1))).withColumn("shard", F.lit("own"))
     vectors = {n: dict(enumerate(math.floor(256 * x) for x in vector)) for n, vector in usable}
     assert rows_of(top_inner_products(rows, as_queries(rows), 9)) == best_by(inner_product, vectors, vectors, 9, -1)
 
 
+def test_huge_vectors_take_part_and_no_sum_overflows(spark):
+    huge, largest = 2.0**40, 2**63 - 1
+    given = [[0.5, 0.25], [huge, 1.0], [huge, huge], [huge, -huge], [-huge, 0.0], [1e30, 1.0], [0.0, -1.0], [huge, 2.0]]
+    rows = quantize(local_rows(spark, enumerate(given), SCHEMA))
+    vectors = {n: dict(enumerate(min(int(256 * x), largest) for x in vector)) for n, vector in enumerate(given)}
+    expected = best_by(lambda a, b: max(-largest, min(inner_product(a, b), largest)), vectors, vectors, 6, sign=-1)
+    assert rows_of(top_inner_products(rows, as_queries(rows), 6, shard_size=3)) == expected
+
+
 def test_the_top_k_query_matches_its_sql(spark):
     folder = data_folder("sf0.1")
     assert_matches_sql(queries.top_inner_products(spark, folder), TOP_INNER_PRODUCTS, folder)
