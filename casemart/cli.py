@@ -20,6 +20,7 @@ from casemart.runtime import log, show
 from casemart.search.batch import SearchBatch
 from casemart.search.index import fetch_documents
 from casemart.search.ranking import search
+from casemart.search.segments import SegmentedIndex
 from casemart.session import build_session
 from casemart.sources.csv_files import CsvFolder
 from casemart.sources.folders import literal_path
@@ -90,21 +91,24 @@ def _publish(warehouse: Warehouse, _: argparse.Namespace) -> None:
 
 def _index(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """create or replace a search index; later loads keep it current"""
-    bronze.build_index(warehouse, warehouse.concepts if options.meaning else warehouse.index)
+    bronze.build_index(warehouse, _chosen_index(warehouse, options))
 
 
 def _search(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """print the best hits for a query as JSON lines"""
-    if not (warehouse.concepts if options.meaning else warehouse.index).segments():
-        raise FileNotFoundError(f"there is no such index yet; run 'index{' --meaning' * options.meaning}' first")
+    if not (index := _chosen_index(warehouse, options)).segments():
+        flag = " --meaning" * options.meaning + " --cells" * options.cells
+        raise FileNotFoundError(f"there is no such index yet; run 'index{flag}' first")
     wanted = {"report_year": options.year, "diagnosis_category": options.category}
     filters = {attribute: value for attribute, value in wanted.items() if value is not None}
-    if options.meaning:
-        found = warehouse.concepts.search(SearchBatch.of_one(warehouse.spark, options.query, filters), options.limit)
-        documents = warehouse.raw.read().selectExpr("row_id", "load_no AS segment", *wanted, "findings")
-        hits = fetch_documents(found.drop("search_id"), documents).orderBy("other_words", "hit_rank")
+    if index is warehouse.index:
+        hits = search(index, options.query, [*wanted, "findings"], filters, options.limit)
     else:
-        hits = search(warehouse.index, options.query, [*wanted, "findings"], filters, options.limit)
+        batch = SearchBatch.of_one(warehouse.spark, options.query, filters)
+        found = index.search_texts(batch, options.limit) if options.cells else index.search(batch, options.limit)
+        documents = warehouse.raw.read().selectExpr("row_id", "load_no AS segment", *wanted, "findings")
+        order = ["hit_rank"] if options.cells else ["other_words", "hit_rank"]
+        hits = fetch_documents(found.drop("search_id"), documents).orderBy(*order)
     _print(hits.withColumnRenamed("segment", "load_no"))
 
 
@@ -151,7 +155,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--set-up", help="MODULE:FUNCTION that loads the batch model, once per worker")
             added.add_argument("--batch-size", type=int, default=32, help="texts per call (default: %(default)s)")
         if run in (_index, _search):
-            added.add_argument("--meaning", action="store_true", help="by learned meaning instead of by keywords")
+            kind = added.add_mutually_exclusive_group()
+            kind.add_argument("--meaning", action="store_true", help="by learned meaning instead of by keywords")
+            kind.add_argument("--cells", action="store_true", help="by meaning, approximately, reading only near rows")
         return added
 
     command(_build, loads_files=True)
@@ -174,6 +180,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _chosen_index(warehouse: Warehouse, options: argparse.Namespace) -> SegmentedIndex:
+    if options.cells:
+        return warehouse.concept_cells
+    return warehouse.concepts if options.meaning else warehouse.index
+
+
 def _enricher(warehouse: Warehouse, options: argparse.Namespace) -> Enricher:
     if options.batch_model:
         set_up = pkgutil.resolve_name(options.set_up) if options.set_up else None

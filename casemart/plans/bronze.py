@@ -105,10 +105,10 @@ def build_index(warehouse: Warehouse, index: SegmentedIndex | None = None) -> No
 
 
 def rebuild_indexes(warehouse: Warehouse) -> None:
-    """After the raw table was replaced: build the keyword index, and the concept index if there was one."""
-    build_index(warehouse)
-    if warehouse.concepts.segments():
-        build_index(warehouse, warehouse.concepts)
+    """After the raw table was replaced: build the keyword index, and each other index that there was."""
+    for index in warehouse.indexes:
+        if index is warehouse.index or index.segments():
+            build_index(warehouse, index)
 
 
 def refresh_indexes(warehouse: Warehouse, through: int | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casemart.model import DIMENSIONS, REPORTS, REVIEW_FIELDS, Dimension, text_columns
 from casemart.operators.star import resolve_keys
-from casemart.search.concepts import ConceptIndex
+from casemart.search.concepts import ConceptCells, ConceptIndex
 from casemart.search.index import SearchIndex
 from casemart.sources.csv_files import MALFORMED
 from casemart.sources.enriched_tables import EnrichedTable
@@ -72,7 +72,8 @@ class Warehouse:
         self.enrichment_runs = Table(spark, f"{root}/bronze/enrichment_runs", "load_no int, num_rows bigint", "run_no")
         self.index = SearchIndex(spark, f"{root}/bronze/search")
         self.concepts = ConceptIndex(spark, f"{root}/bronze/concepts")
-        self.indexes = (self.index, self.concepts)
+        self.concept_cells = ConceptCells(spark, f"{root}/bronze/concept_cells")
+        self.indexes = (self.index, self.concepts, self.concept_cells)
 
         self.dimensions = {
             dimension: by_load(f"silver/{dimension.table_name}", dimension.schema) for dimension in DIMENSIONS

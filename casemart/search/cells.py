@@ -37,6 +37,11 @@ class CellPlan:
         """The number of a part of a crowded cell, which no other cell has."""
         return (F.col(cell) + 1) * self.fan_out + part
 
+    def outer_cell(self, inner_cell: str) -> tuple[Column, Column]:
+        """The ``cell`` and the ``part`` of it that an inner cell is."""
+        cell = F.floor(F.col(inner_cell) / self.fan_out).cast("int") - 1
+        return cell.alias("cell"), (F.col(inner_cell) % self.fan_out).alias("part")
+
     def trials(self, vectors: DataFrame) -> dict[int, list[float]]:
         """The embeddings to search for on trial, by ``row_id``."""
         drawn = vectors.select("row_id", "embedding").orderBy(F.xxhash64("row_id").desc())
@@ -117,7 +122,7 @@ def fit_inner_cells(residents: DataFrame, sizes: DataFrame, plan: CellPlan) -> D
     """
     part_count = F.least(F.floor(F.sqrt("residents")), F.lit(plan.fan_out))
     seeds = residents.groupBy("cell", F.pmod(F.hash("row_id"), part_count).alias("part"))
-    divisions = _divisions(seeds.agg(F.min_by("embedding", "row_id").alias("centre")), sizes)
+    divisions = gather_divisions(seeds.agg(F.min_by("embedding", "row_id").alias("centre")), sizes)
 
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     for _ in range(plan.passes):
@@ -126,7 +131,7 @@ def fit_inner_cells(residents: DataFrame, sizes: DataFrame, plan: CellPlan) -> D
         components = directions.select("cell", "part", "length", F.posexplode("embedding"))
         sums = components.groupBy("cell", "part", "pos").agg(F.sum(F.col("col") / F.col("length")).alias("sum"))
         centre = F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].cast("array<float>")
-        divisions = _divisions(sums.groupBy("cell", "part").agg(centre.alias("centre")), sizes)
+        divisions = gather_divisions(sums.groupBy("cell", "part").agg(centre.alias("centre")), sizes)
     return divisions
 
 
@@ -166,7 +171,8 @@ def nearest_inner_cells(rows: DataFrame, divisions: DataFrame) -> DataFrame:
     return paired.applyInArrow(place_block, f"{rows.schema.toDDL()}, parts array<int>")
 
 
-def _divisions(centres: DataFrame, sizes: DataFrame) -> DataFrame:
+def gather_divisions(centres: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of ``sizes`` whose ``cell`` is divided, with the ``centre`` of each ``part`` in order as ``centres``."""
     in_order = F.sort_array(F.collect_list(F.struct("part", "centre")))["centre"]
     return materialize(sizes.join(centres.groupBy("cell").agg(in_order.alias("centres")), "cell"))
 

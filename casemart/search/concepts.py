@@ -1,4 +1,4 @@
-"""The stored index that answers searches by meaning, so that they also find other wordings of the same condition."""
+"""The stored indexes that answer searches by meaning, so that they also find other wordings of the same condition."""
 
 from __future__ import annotations
 
@@ -16,17 +16,36 @@ from casemart.search.batch import SearchBatch
 from casemart.search.meanings import MEANING_SIZE, distinct_words, embed, word_vectors
 from casemart.search.postings import DOCUMENT_KEY
 from casemart.search.segments import SegmentedIndex
+from casemart.search.vector_index import VectorIndex
 from casemart.search.vectors import compare
 from casemart.sources.tables import Table
 
 
-class ConceptIndex(SegmentedIndex):
-    """A vector per word, learned from the rows of the build, and a vector per document of every segment.
+class _LearnedMeanings(SegmentedIndex):
+    """An index that learns a vector per word from the rows of its build, and embeds all texts and searches with them.
 
-    Later segments are embedded with the same word vectors, so adding one leaves all that is stored alone. A document
-    none of whose words has a vector cannot be found by meaning.
+    So adding a segment leaves all that is stored alone. A document none of whose words has a vector cannot be found.
     """
 
+    def _words(self, folder: str) -> Table:
+        return Table(self.spark, f"{folder}/words", "term string, vector array<float>, has_company boolean")
+
+    def _embedded_texts(self, folder: str, rows: DataFrame) -> DataFrame:
+        words, texts = self._words(folder), spread(rows.select("row_id", *self.attributes, self.text), "row_id")
+        if not words.parts():
+            words.replace(word_vectors(texts, self.text))
+        texts = materialize(texts.select("row_id", *self.attributes, distinct_words(self.text).alias("words")))
+        return embed(texts, words.read()).where(is_usable("embedding", MEANING_SIZE))
+
+    def _embedded_searches(self, folder: str, batch: SearchBatch) -> DataFrame:
+        asked = batch.searches.select("search_id", *batch.filters.values(), F.col("terms").alias("words"))
+        asked = embed(asked.where(F.size("words") > 0), self._words(folder).read().where("has_company"))
+        return materialize(asked.withColumnRenamed("words", "terms"))
+
+
+class ConceptIndex(_LearnedMeanings):
+    """Every document's words and learned vector. A batch of searches is compared with all of them, in one pass."""
+
     def search(self, batch: SearchBatch, limit: int = 10, all_terms: bool = False) -> DataFrame:
         """Each search's nearest documents within its filters, in two lists of ``limit`` with their ``hit_rank``.
 
@@ -45,9 +64,7 @@ class ConceptIndex(SegmentedIndex):
         words = batch.searched("words").alias("words")
         texts = documents.read().select(*DOCUMENT_KEY, *batch.filters, words, "embedding")
 
-        asked = batch.searches.select("search_id", *batch.filters.values(), F.col("terms").alias("words"))
-        asked = embed(asked.where(F.size("words") > 0), self._words(folder).read().where("has_company"))
-        asked = materialize(asked.withColumnRenamed("words", "terms"))
+        asked = self._embedded_searches(folder, batch)
         searches = asked.where(usable)
         if not (unplaced := asked.where(~usable)).isEmpty():
             searches = searches.unionByName(_placed_by_use(unplaced, texts, batch).where(usable))
@@ -58,20 +75,30 @@ class ConceptIndex(SegmentedIndex):
         ranked = top_per_group(scored, key, best_first("cosine_similarity", *DOCUMENT_KEY), limit, "hit_rank")
         return ranked.select(*key, "hit_rank", *DOCUMENT_KEY, "cosine_similarity")
 
-    def _words(self, folder: str) -> Table:
-        return Table(self.spark, f"{folder}/words", "term string, vector array<float>, has_company boolean")
-
     def _tables(self, folder: str) -> tuple[Table]:
         columns = ["row_id bigint", text_columns(self.attributes), "words array<string>", "embedding array<float>"]
         return (Table(self.spark, f"{folder}/vectors", ", ".join(filter(None, columns)), "segment"),)
 
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
-        words, (documents,) = self._words(folder), self._tables(folder)
-        texts = spread(rows.select("row_id", *self.attributes, self.text), "row_id")
-        if not words.parts():
-            words.replace(word_vectors(texts, self.text))
-        texts = materialize(texts.select("row_id", *self.attributes, distinct_words(self.text).alias("words")))
-        documents.put(embed(texts, words.read()).where(is_usable("embedding", MEANING_SIZE)), segment)
+        (documents,) = self._tables(folder)
+        documents.put(self._embedded_texts(folder, rows), segment)
+
+
+class ConceptCells(_LearnedMeanings, VectorIndex):
+    """The same learned vectors stored cell by cell, so that a search reads only those near its own."""
+
+    def search_texts(self, batch: SearchBatch, limit: int = 10) -> DataFrame:
+        """Each search's approximately nearest documents within its filters, in any wording, with their ``hit_rank``.
+
+        A search whose words are all too rare or too new to have company has no hits. :class:`ConceptIndex` answers
+        those too, by reading all documents.
+        """
+        folder = self._builds.current()
+        searches = self._embedded_searches(folder, batch).where(is_usable("embedding", MEANING_SIZE))
+        return self._search_in(folder, searches.drop("terms"), batch.filters, limit)
+
+    def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
+        super()._store(folder, self._embedded_texts(folder, rows), segment)
 
 
 def _placed_by_use(searches: DataFrame, texts: DataFrame, batch: SearchBatch) -> DataFrame:

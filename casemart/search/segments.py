@@ -1,4 +1,4 @@
-"""What the stored text indexes share: they are rebuilt as one, and grow by whole segments."""
+"""What the stored indexes share: they are rebuilt as one, and grow by whole segments."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ FILTER_ATTRIBUTES = ("diagnosis_category", "report_year")
 
 
 class SegmentedIndex(ABC):
-    """An index of one text column, with raw text ``attributes`` to filter on.
+    """An index of one text column or of its vectors, with raw text ``attributes`` to filter on.
 
     Each row is a document of its own, identified by its ``row_id`` within its segment. A rebuild writes all tables to
     a new folder, so the old index answers until the new one is complete.

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casemart.batches import unit_vectors
 from casemart.functions.membership import one_of
 from casemart.model import text_columns
 from casemart.operators.lookup import lookup
-from casemart.runtime import checkpoint, local_rows, materialize, scratch_scope
-from casemart.search.cells import CellPlan, fit_cells, fit_inner_cells, nearest_inner_cells
-from casemart.search.segments import FILTER_ATTRIBUTES
+from casemart.runtime import checkpoint, local_rows, materialize
+from casemart.search.cells import CellPlan, Cells, fit_cells, fit_inner_cells, gather_divisions, nearest_inner_cells
+from casemart.search.postings import DOCUMENT_KEY
+from casemart.search.segments import FILTER_ATTRIBUTES, SegmentedIndex
 from casemart.search.vectors import compare, nearest_rows
-from casemart.sources.builds import Builds
 from casemart.sources.tables import Table
 
 # The index is tuned to find this share of the ten nearest neighbours of its own vectors. Searches then look
@@ -31,35 +33,25 @@ SAFETY_FACTOR = 2
 PIECES_PER_CELL = 16
 
 
-class VectorIndex:
+class VectorIndex(SegmentedIndex):
     """Vectors stored cell by cell, with a census of how many in each cell have which filter attributes.
 
+    It takes rows of ``row_id``, the attributes and a usable ``embedding``. The centres are fitted on the first segment
+    that has any. Later segments go into the same cells, so adding one reads and rewrites no stored vector.
+
     A search opens its nearest cells until they hold enough rows that pass its filters. A narrow filter therefore
-    opens more cells instead of returning fewer hits, and one with few candidates is answered exactly. A rebuild
-    replaces all tables as one.
+    opens more cells instead of returning fewer hits, and one with few candidates is answered exactly.
     """
 
-    def __init__(self, spark: SparkSession, path: str, attributes: Sequence[str] = FILTER_ATTRIBUTES):
-        self.spark = spark
-        self.attributes = list(attributes)
-        self._builds = Builds(spark, path)
-
-    def build(self, vectors: DataFrame, plan: CellPlan = CellPlan()) -> None:
-        """Create or replace the index from rows of ``row_id``, the attributes and a usable ``embedding``."""
-        with self._builds.replacing() as folder, scratch_scope(self.spark):
-            rows = materialize(vectors.select("row_id", *self.attributes, "embedding"))
-            if num_rows := rows.count():
-                stored, census, centres = self._tables(folder)
-                placed, its_centres = _place(rows, num_rows, plan)
-                piece = F.pmod(F.xxhash64("row_id"), F.lit(PIECES_PER_CELL))
-                stored.replace(placed.withColumn("piece", piece).hint("rebalance", "cell", "piece"))
-                census.replace(stored.read().groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows")))
-                reach = _rows_to_search(stored.read(), census.read().join(its_centres, "cell"), plan)
-                centres.replace(its_centres.withColumn("rows_to_search", F.lit(reach)).hint("rebalance"))
+    def __init__(
+        self, spark: SparkSession, path: str, attributes: Sequence[str] = FILTER_ATTRIBUTES, plan: CellPlan = CellPlan()
+    ):
+        super().__init__(spark, path, attributes=attributes)
+        self.plan = plan
 
     def census(self) -> DataFrame:
-        """The ``num_rows`` per ``cell`` and combination of attributes."""
-        _, census, _ = self._tables(self._builds.current())
+        """The ``num_rows`` per ``segment``, ``cell`` and combination of attributes."""
+        _, census = self._tables(self._builds.current())
         return census.read()
 
     def search(self, searches: DataFrame, filters: Mapping[str, str] | None = None, limit: int = 10) -> DataFrame:
@@ -67,48 +59,104 @@ class VectorIndex:
 
         ``filters`` maps attributes to the searches' columns that restrict them, as in ``SearchBatch``.
         """
-        filters = dict(filters or {})
+        return self._search_in(self._builds.current(), searches, dict(filters or {}), limit)
+
+    def _search_in(self, folder: str, searches: DataFrame, filters: Mapping[str, str], limit: int) -> DataFrame:
         if unknown := set(filters) - set(self.attributes):
             raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {self.attributes}.")
-        stored, census, centres = (table.read() for table in self._tables(self._builds.current()))
-        (reach,) = centres.agg(F.max("rows_to_search")).first()
+        newest, centres = max(self._segments_in(folder), default=-1), self._centres(folder).read()
+        stored, census = (table.read(newest) for table in self._tables(folder))
+        located = census.join(centres, "cell")
+        (reach,) = located.agg(F.sum("num_rows") * F.max("share_to_search")).first()
         enough = max((reach or 0) * max(1, limit / TUNED_LIMIT), limit)
-        ranked = _cells_by_nearness(census.join(centres, "cell"), searches, filters)
+        ranked = _cells_by_nearness(located.select("cell", *filters, "num_rows", "embedding"), searches, filters)
         opened = ranked.where(F.col("nearer_rows") < enough).groupBy("search_id")
         probing = checkpoint(searches.join(opened.agg(F.collect_list("cell").alias("cells")), "search_id"))
 
         cells = [cell for (cell,) in probing.select(F.explode("cells")).distinct().collect()]
         hits = nearest_rows(stored.where(one_of("cell", cells)), probing, filters, limit, _in_opened_cells)
-        return hits.select("search_id", "hit_rank", "row_id", "cosine_similarity")
+        return hits.select("search_id", "hit_rank", *DOCUMENT_KEY, "cosine_similarity")
+
+    def _centres(self, folder: str) -> Table:
+        schema = "cell int, embedding array<float>, fan_out int, share_to_search double"
+        return Table(self.spark, f"{folder}/centres", schema)
 
-    def _tables(self, folder: str) -> tuple[Table, Table, Table]:
+    def _tables(self, folder: str) -> tuple[Table, Table]:
         in_cell = ", ".join(filter(None, ["cell int", text_columns(self.attributes)]))
         vector = f"{in_cell}, row_id bigint, embedding array<float>"
         return (
-            Table(self.spark, f"{folder}/vectors", vector, sort_by=["cell"]),
-            Table(self.spark, f"{folder}/census", f"{in_cell}, num_rows bigint"),
-            Table(self.spark, f"{folder}/centres", "cell int, embedding array<float>, rows_to_search bigint"),
+            Table(self.spark, f"{folder}/vectors", vector, "segment", ["cell"]),
+            Table(self.spark, f"{folder}/census", f"{in_cell}, num_rows bigint", "segment"),
         )
 
-
-def _place(rows: DataFrame, num_rows: int, plan: CellPlan) -> tuple[DataFrame, DataFrame]:
+    def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
+        (stored, census), centres = self._tables(folder), self._centres(folder)
+        rows, fitted = materialize(rows.select("row_id", *self.attributes, "embedding")), None
+        if not (num_rows := rows.count()):
+            placed = rows.withColumn("cell", F.lit(0))
+        elif centres.parts():
+            placed = _place_among(rows, centres.read(), self.plan)
+        else:
+            placed, fitted = _fit_and_place(rows, num_rows, self.plan)
+        piece = F.pmod(F.xxhash64("row_id"), F.lit(PIECES_PER_CELL))
+        stored.put(placed.withColumn("piece", piece).hint("rebalance", "cell", "piece"), segment)
+
+        written = stored.read_part(segment)
+        counts = written.groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows"))
+        if fitted is not None:
+            share = _rows_to_search(written, counts.join(fitted, "cell"), self.plan) / num_rows
+            tuned = fitted.withColumns({"fan_out": F.lit(self.plan.fan_out), "share_to_search": F.lit(share)})
+            centres.replace(tuned.hint("rebalance"))
+        # The census comes last, since it makes the segment searchable.
+        census.put(counts, segment)
+
+
+def _fit_and_place(rows: DataFrame, num_rows: int, plan: CellPlan) -> tuple[DataFrame, DataFrame]:
     """``rows`` with their ``cell``, an inner one where theirs is crowded; and each centre's ``embedding``."""
     cells = fit_cells(rows, num_rows, plan)
     centres = local_rows(rows.sparkSession, enumerate(cells.centres.tolist()), "cell int, embedding array<float>")
-    placed = materialize(rows.withColumn("cell", cells.nearest("embedding", 1)[0]))
-    blocks = F.ceil(F.count("*") / plan.crowded_rows).alias("blocks")
-    crowded = materialize(placed.groupBy("cell").agg(F.count("*").alias("residents"), blocks).where("blocks > 1"))
-    if crowded.isEmpty():
+    placed, sizes = _in_outer_cells(rows, cells, plan)
+    if (crowded := materialize(sizes.where("blocks > 1"))).isEmpty():
         return placed, centres
 
-    sized = lookup(placed, crowded, ["cell"], "left")
-    residents = materialize(sized.where("blocks IS NOT NULL"))
+    residents, others = _split(placed, crowded)
     divisions = fit_inner_cells(residents, crowded, plan)
-    moved = nearest_inner_cells(residents, divisions.withColumn("probes", F.lit(1)))
-    moved = moved.withColumn("cell", plan.inner_cell("cell", F.col("parts")[0])).select(*placed.columns)
     parts = divisions.select("cell", F.posexplode("centres"))
     inner_centres = parts.select(plan.inner_cell("cell", F.col("pos")), "col")
-    return moved.union(sized.where("blocks IS NULL").select(*placed.columns)), centres.union(inner_centres)
+    moved = _in_inner_cells(residents, divisions, plan).select(*others.columns)
+    return others.union(moved), centres.union(inner_centres)
+
+
+def _place_among(rows: DataFrame, centres: DataFrame, plan: CellPlan) -> DataFrame:
+    """``rows`` with their ``cell`` among the stored ``centres``. At most ``fan_out`` of those are collected."""
+    outer = centres.where("cell < fan_out").toArrow().sort_by("cell")
+    plan = replace(plan, fan_out=outer["fan_out"][0].as_py())
+    placed, sizes = _in_outer_cells(rows, Cells(unit_vectors(outer["embedding"])), plan)
+    inner = centres.where("cell >= fan_out").select(*plan.outer_cell("cell"), F.col("embedding").alias("centre"))
+    if inner.isEmpty():
+        return placed
+
+    divisions = gather_divisions(inner, sizes)
+    residents, others = _split(placed, divisions.drop("centres"))
+    return others.union(_in_inner_cells(residents, divisions, plan).select(*others.columns))
+
+
+def _in_outer_cells(rows: DataFrame, cells: Cells, plan: CellPlan) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``cell``; and each cell's number of ``residents`` and of the ``blocks`` that they make."""
+    placed = materialize(rows.withColumn("cell", cells.nearest("embedding", 1)[0]))
+    blocks = F.ceil(F.count("*") / plan.crowded_rows).alias("blocks")
+    return placed, placed.groupBy("cell").agg(F.count("*").alias("residents"), blocks)
+
+
+def _split(placed: DataFrame, divided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``divided`` cells, with their cell's sizes; and the other rows."""
+    sized = lookup(placed, divided, ["cell"], "left")
+    return materialize(sized.where("blocks IS NOT NULL")), sized.where("blocks IS NULL").select(*placed.columns)
+
+
+def _in_inner_cells(residents: DataFrame, divisions: DataFrame, plan: CellPlan) -> DataFrame:
+    moved = nearest_inner_cells(residents, divisions.withColumn("probes", F.lit(1)))
+    return moved.withColumn("cell", plan.inner_cell("cell", F.col("parts")[0]))
 
 
 def _cells_by_nearness(census: DataFrame, searches: DataFrame, filters: Mapping[str, str]) -> DataFrame:

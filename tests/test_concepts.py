@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 from casemart.queries import vectors
 from casemart.queries.common_sql import HISTORY, tokens
@@ -25,6 +26,11 @@ SELECT question_id, NOT list_has_any(words, terms), row_id, load_no, (diagnosis_
 FROM asked LEFT JOIN meant USING (question_id) JOIN cases ON {PASSES_FILTERS}"""
 
 
+@cache
+def hits_among_all_rows(spark, folder: str) -> list:
+    return vectors.load_concept_index(spark, folder).collect()
+
+
 def test_concept_search_finds_a_wording_that_never_meets_the_querys(spark, tmp_path):
     # Made-up findings in which each condition has two names and its own specialists and treatments.
     conditions = [
@@ -74,7 +80,7 @@ def test_concept_hits_in_other_words_stay_near_the_querys_diagnosis(spark):
 
 def test_each_load_finds_the_asked_condition_also_where_keywords_find_nothing(spark, folder):
     candidates = {row[:3]: row[3:] for row in run_sql(CANDIDATES, folder).fetchall()}
-    hits = vectors.load_concept_index(spark, folder).collect()
+    hits = hits_among_all_rows(spark, folder)
     lists, right = defaultdict(list), Counter()
     for hit in sorted(hits):
         arrived, is_right = candidates[hit.question_id, hit.other_words, hit.row_id]
@@ -93,3 +99,22 @@ def test_each_load_finds_the_asked_condition_also_where_keywords_find_nothing(sp
                 assert right[load_no, other_words] >= 0.75 * possible > 0
         last = [candidates[hit[1], hit[2], hit.row_id][0] > 0 for hit in hits if hit.load_no == max(sizes)]
         assert sum(last) / len(last) >= (1 - sizes[0] / sum(sizes.values())) / 2
+
+
+def test_the_cells_give_nearly_the_hits_of_a_full_scan_after_each_load(spark, folder):
+    arrival = {(asked, row_id): load_no for asked, _, row_id, load_no, _ in run_sql(CANDIDATES, folder).fetchall()}
+    best, found = defaultdict(list), defaultdict(list)
+    for hit in hits_among_all_rows(spark, folder):
+        best[hit.load_no, hit.question_id].append(hit.cosine_similarity)
+    for hit in sorted(vectors.load_vector_index(spark, folder).collect()):
+        found[hit.load_no, hit.question_id].append(hit)
+        assert arrival[hit.question_id, hit.row_id] <= hit.load_no
+
+    near = defaultdict(list)
+    for (load_no, question), hits in found.items():
+        cosines = sorted(best[load_no, question])[-10:]
+        assert [hit.hit_rank for hit in hits] == list(range(1, len(cosines) + 1))
+        near[load_no] += [hit.cosine_similarity >= cosines[0] - 1e-5 for hit in hits]
+    assert all(sum(flags) >= 0.9 * len(flags) for flags in near.values())
+    if folder == data_folder("sf0.01"):
+        assert len(found) >= 0.8 * len(best) > 0

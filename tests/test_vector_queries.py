@@ -96,8 +96,8 @@ def test_vector_index_returns_full_lists_of_nearly_the_best(spark, folder):
 
 
 def test_vector_index_divides_crowded_cells_and_is_rebuilt_as_one(spark, tmp_path):
-    rows, index = frame(spark, random_rows(2000)), VectorIndex(spark, str(tmp_path), ["kind"])
-    index.build(rows, CellPlan(fan_out=10, crowded_rows=60))
+    index = VectorIndex(spark, str(tmp_path), ["kind"], CellPlan(fan_out=10, crowded_rows=60))
+    index.build(rows := frame(spark, random_rows(2000)))
     sizes = [size for _, size in index.census().groupBy("cell").sum("num_rows").collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 60
 
@@ -109,6 +109,32 @@ def test_vector_index_divides_crowded_cells_and_is_rebuilt_as_one(spark, tmp_pat
     assert len(found) == len(true) and len(set(found) & set(true)) >= 0.9 * len(true)
 
 
+def test_vector_index_grows_by_segments_in_the_cells_of_its_first_rows(spark, tmp_path):
+    first, later = frame(spark, random_rows(600)), frame(spark, random_rows(900))
+    index = VectorIndex(spark, str(tmp_path), ["kind"], CellPlan(fan_out=6, crowded_rows=100, passes=1))
+    index.build(frame(spark, []))
+    index.add(first, 1)
+    index = VectorIndex(spark, str(tmp_path), ["kind"])
+    searches = frame(spark, random_rows(900)[590:610]).toDF("search_id", "wanted", "embedding")
+
+    def twins() -> list:
+        hits = index.search(searches, {"kind": "wanted"})
+        return rows_of(hits.where(f"cosine_similarity > {1 - CLOSE}"), "segment", "row_id")
+
+    with interrupt_write("census"), pytest.raises(Interrupted):
+        index.add(later, 2)
+    assert twins() == [(1, n) for n in range(590, 600)]
+    index.add(later, 2)
+    index.add(later, 2)
+    assert twins() == [(1, n) for n in range(590, 600)] + [(2, n) for n in range(590, 610)]
+
+    # The later rows begin with the first ones, which must have gone to the same cells, outer and inner.
+    sizes = index.census().groupBy("cell").pivot("segment", [1, 2]).sum("num_rows").fillna(0).collect()
+    assert all(before <= after for _, before, after in sizes) and min(sizes).cell < 6 <= max(sizes).cell
+    index.clear(1)
+    assert twins() == [(2, n) for n in range(590, 610)]
+
+
 def test_vector_index_refuses_an_undeclared_filter(spark, tmp_path):
     with pytest.raises(ValueError, match="age_range"):
         VectorIndex(spark, str(tmp_path)).search(spark.range(1), {"age_range": "wanted_age"})
