@@ -29,11 +29,18 @@ def test_a_warehouse_from_first_build_to_queries(spark, odd_folder, tmp_path, ca
     # The historical file holds one id twice.
     assert main(["check", root]) == 1
 
+    printed("index", root, "--cells")
+    # In so few texts, no word has enough company to be given a meaning.
+    assert printed("search", root, "surgery", "--cells", "--year", "2018") == []
+    cells = Warehouse(spark, root).concept_cells
+    assert {row.segment for row in cells.census().collect()} == {0, 1}
+
     raw, *_ = printed("publish", root)
     assert spark.read.parquet(raw).count() == 11
     printed("withdraw", root, "1")
     printed("load", root, str(landing), "--lexicon", lexicon)
     assert spark.read.parquet(raw).count() == 7 and printed("search", root, "neurology") == []
+    assert {row.segment for row in cells.census().collect()} == {0}
 
 
 def test_a_wrong_path_is_not_taken_for_an_empty_warehouse(spark, tmp_path, capsys):
