@@ -6,16 +6,17 @@ import json
 import os
 import re
 import string
-import struct
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from casemart.llm.arrays import binary_column, flat_bytes
+from casemart.llm.arrays import binary_column, borders_of, flat_bytes, slices_by_size
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -25,15 +26,24 @@ ID_TYPE = np.dtype("<u4")
 # A task tokenizes about this much text at a time.
 BLOCK_BYTES = 4 << 20
 
-_MAX_CACHED_WORDS = 500_000
-_MAX_CACHED_BYTES = 32
+# A task remembers the ids of this many bytes of distinct words, and hands the tokenizer about that many at a time.
+_REMEMBERED_BYTES = 3 << 20
+_CALL_BYTES = 1 << 16
 
-# A word that the tokenizer's pattern would leave whole, and that can go straight to its merges. Those spell each byte
-# as its Latin-1 character, and the unprintable ones as the characters from 256 on.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+# A word of Latin-1 letters in UTF-8, which the tokenizer's pattern would leave whole. It can go straight to the merges.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+
+# The merges spell each byte as its Latin-1 character, and the unprintable ones as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = np.array([256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)], "<u2")
+
+# Plain words are merged in strings of this many, each word closed by a byte that no UTF-8 text holds.
+_WORDS_PER_STRING = 64
+_FENCE = 0xC0
 
 _LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# The bytes that end a run of letters and are no part of a special token such as <|end_1|>.
+_AFTER_WORD = np.isin(np.arange(256), list((string.punctuation + string.whitespace).encode().translate(None, b"_|")))
 # The bytes that surely begin a character other than white space, whose own UTF-8 forms begin with C2 or E1 to E3.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
@@ -48,17 +58,19 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
     Byte-level BPE never merges across words. With such a tokenizer, texts are cut where its own pattern surely
-    cuts them, and each distinct word is tokenized once per task, which is several times faster.
+    cuts them, and only the words that are new to the task are tokenized, many in one call.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        settings = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._by_word = _keeps_words_apart(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        self._merges = Tokenizer(self._tokenizer.model)
+        self._by_word = _keeps_words_apart(settings)
+        self._fence_id = _fence_id(settings["model"]) if self._by_word else None
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text or binary column without nulls, one text after the other, and the borders between them."""
@@ -66,22 +78,51 @@ class Encoder:
         is_cut = _word_borders(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
-        known = self._cache.get
-        by_word = pa.array([known(word) or self._ids_of(word) for word in words.dictionary.to_pylist()], pa.binary())
-        ids, word_borders = flat_bytes(by_word.take(words.indices))
+        ids, word_borders = flat_bytes(self._recall_or_tokenize(binary_column(data, cuts)))
         return ids.view(ID_TYPE), word_borders[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
 
-    def _ids_of(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if self._by_word and _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
-        else:
-            ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self._cache) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_BYTES:
-            self._cache[word] = packed
-        return packed
+    def _recall_or_tokenize(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. A dictionary is in order of first appearance, so the new words close it."""
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        new = numbered.dictionary[known:]
+        of_new = (self._tokenize(new[some]) for some in slices_by_size(new, _CALL_BYTES))
+        ids = pa.concat_arrays([self._known_ids, *of_new])
+        kept = np.count_nonzero(flat_bytes(numbered.dictionary)[1][1:] <= _REMEMBERED_BYTES)
+        self._known_words, self._known_ids = numbered.dictionary[:kept], ids[:kept]
+        return ids.take(numbered.indices[known:])
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        if self._fence_id is None:
+            return self._tokenize_any(words)
+        plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        both = pa.concat_arrays([self._tokenize_plain(words.filter(plain)), self._tokenize_any(words.filter(~plain))])
+        return both.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
+
+    def _tokenize_any(self, words: pa.Array) -> pa.Array:
+        return binary_column(*_ids(self._tokenizer, [word.decode(errors="replace") for word in words.to_pylist()]))
+
+    def _tokenize_plain(self, words: pa.Array) -> pa.Array:
+        data, borders = flat_bytes(words)
+        spelled = _SYMBOLS[np.insert(data, borders[1:], _FENCE)].tobytes().decode("utf-16-le")
+        starts = (borders[:-1] + np.arange(len(words)))[::_WORDS_PER_STRING].tolist()
+        ids, _ = _ids(self._merges, [spelled[start:stop] for start, stop in pairwise([*starts, len(spelled)])])
+        fences = np.flatnonzero(ids == self._fence_id)
+        return binary_column(np.delete(ids, fences), np.append(0, fences - np.arange(len(fences))))
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    by_text = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(by_text), ID_TYPE), borders_of(np.fromiter(map(len, by_text), np.int64))
+
+
+def _fence_id(model: dict) -> int | None:
+    """The id of the fence, if the model never merges it and treats the ends of a word like any other place."""
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if "merges" not in model or any(model.get(option) for option in options):
+        return None
+    fence = chr(_FENCE)
+    return model["vocab"][fence] if [token for token in model["vocab"] if fence in token] == [fence] else None
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -100,10 +141,10 @@ def _keeps_words_apart(settings: dict) -> bool:
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
-    """Before a space that opens a word, between a letter and a stop or comma, and after a lone line break."""
+    """Before a space that opens a word, between a letter and a mark or space, and after a lone line break."""
     is_cut = np.zeros(len(data) + 1, bool)
     visible = _VISIBLE[data]
     is_cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
-    is_cut[1:-1] |= _LETTERS[data[:-1]] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[1:-1] |= _LETTERS[data[:-1]] & _AFTER_WORD[data[1:]]
     is_cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
     return is_cut

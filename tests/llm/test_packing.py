@@ -1,3 +1,4 @@
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -5,13 +6,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casemart.llm import queries
+from casemart.llm import queries, tokens
 from casemart.llm.bin_evolution import Island
 from casemart.llm.packing import Evolution, assemble_sequences, cut_documents, pack_pieces
 from casemart.llm.tokens import DEFAULT_TOKENIZER, ID_TYPE, Encoder
@@ -21,7 +23,7 @@ from tests.support import data_folder, in_order, rows_of
 
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION)
-FRAGMENTS = [*" \n\t\r.,'!1éíÀ×中\xa0\x85 　\x1c", "  ", "the", "s", "ll", "A", "...", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!<|_1éíÀ×中\xa0\x85 　\x1c", "  ", "the", "s", "ll", "A", "...", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
@@ -32,6 +34,26 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(texts):
     assert [part.tolist() for part in np.split(ids, borders[1:-1])] == expected
 
 
+def test_words_beyond_those_remembered_get_the_same_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 300)
+    monkeypatch.setattr(tokens, "_CALL_BYTES", 500)
+    encoder = Encoder(DEFINITION)
+    for text in [prose(1, 900), "", "x" * 2000, f"{prose(2, 900)} 12 中", prose(1, 900)]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize(
+    ("token", "merges", "options"), [("qÀ", ["q À"], {}), ("Ġzzq", [], {"ignore_merges": True})], ids=["fence", "whole"]
+)
+def test_words_are_merged_alone_where_a_fence_would_change_their_ids(token, merges, options):
+    # The added token is made up for the test.
+    changed = json.loads(TOKENIZER.to_str()) | {"added_tokens": []}
+    changed["model"] |= options | {"merges": [merge.split() for merge in merges] + changed["model"]["merges"]}
+    changed["model"]["vocab"][token] = len(changed["model"]["vocab"])
+    expected = Tokenizer.from_str(json.dumps(changed)).encode("a zzq b", add_special_tokens=False).ids
+    assert Encoder(json.dumps(changed)).encode(pa.array(["a zzq b"]))[0].tolist() == expected
+
+
 def test_another_kind_of_tokenizer_gets_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     expected = Tokenizer.from_str(definition).encode("One, two.\nThree", add_special_tokens=False).ids
