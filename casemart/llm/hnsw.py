@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemart.batches import list_column
 from casemart.llm.arrays import borders_of, flat_values
 from casemart.llm.shards import QUERIES_PER_BLOCK, all_finite, deal, hit_table, merge_hits, search_shards
-from casemart.llm.small_world import LOCK_STEP, NO_NODE, Graph
+from casemart.llm.small_world import LOCK_STEP, NO_NODE, Graph, narrowed
 from casemart.sources.folders import literal_path
 
 # One row per node. ``neighbours`` is flat: twice the links for the bottom layer, then the links of each layer above.
@@ -94,7 +94,8 @@ def _graph_rows(nodes: pa.Table, links: int, beam: int) -> pa.Table:
     levels = (-np.log((nodes["lot"].to_numpy() + 1.0) / 2.0**63) / np.log(links)).astype(np.int32)
     borders = borders_of((levels + 2) * links)
     flat = np.empty(borders[-1], np.int32)
-    for slots, layer in zip(_layer_slots(levels, links), Graph.build(vectors, levels, links, beam).layers, strict=True):
+    graph = Graph.build(narrowed(vectors), levels, links, beam)
+    for slots, layer in zip(_layer_slots(levels, links), graph.layers, strict=True):
         flat[slots] = layer
     return pa.table(
         {
@@ -109,17 +110,18 @@ def _graph_rows(nodes: pa.Table, links: int, beam: int) -> pa.Table:
 
 
 def _nearest(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> list[tuple[int, int, float]]:
-    levels, vec_ids = nodes["level"].to_numpy(), nodes["vec_ids"].to_pylist()
+    vectors, levels, vec_ids = _matrix(nodes), nodes["level"].to_numpy(), nodes["vec_ids"].to_pylist()
     flat, lengths = flat_values(nodes["neighbours"])
-    graph = Graph(_matrix(nodes), [flat[slots] for slots in _layer_slots(levels, lengths[0] // (levels[0] + 2))])
+    graph = Graph(narrowed(vectors), [flat[slots] for slots in _layer_slots(levels, lengths[0] // (levels[0] + 2))])
 
     hits = []
     for start in range(0, len(queries), LOCK_STEP):
         block = queries.slice(start, LOCK_STEP)
         points = _matrix(block)
-        for query_id, point, found in zip(block["query_id"].to_pylist(), points, graph.nearest(points, beam)):
+        beams = graph.nearest(narrowed(points), beam)
+        for query_id, point, found in zip(block["query_id"].to_pylist(), points, beams, strict=True):
             found = found[found != NO_NODE]
-            distances = np.sqrt(np.square(graph.vectors[found] - point).sum(axis=1)).tolist()
+            distances = np.sqrt(np.square(vectors[found] - point).sum(axis=1)).tolist()
             ranked = sorted(
                 (distance, vec_id)
                 for distance, node in zip(distances, found.tolist(), strict=True)

@@ -5,6 +5,7 @@ Many searches advance in lock step, one expansion each, so that NumPy does the w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,25 @@ NO_NODE = -1
 # So many searches run in lock step. Each marks the nodes that it has seen in a byte per node.
 LOCK_STEP = 512
 
+# An entry of a beam is one integer, so that a plain sort ranks it: the upper half of its distance as a double, then
+# its node, and in the last bit whether it is expanded. A vacant entry sorts last and reads as expanded padding.
+_VACANT = np.iinfo(np.int64).max
+
+# Neighbours are chosen among so many components of vectors at a time, which stay in a core's cache.
+_CACHED_COMPONENTS = 1 << 17
+
+# Single precision holds the squared distances of vectors whose largest components are within these bounds.
+_SINGLE_RANGE = (1e-10, 1e15)
+
+
+def narrowed(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` in single precision, which halves the memory that a walk reads, unless that would change them."""
+    largest = np.abs(vectors).max(axis=1)
+    if _SINGLE_RANGE[0] <= largest.min() and largest.max() <= _SINGLE_RANGE[1]:
+        if np.array_equal(single := vectors.astype(np.float32), vectors):
+            return single
+    return vectors
+
 
 @dataclass
 class Graph:
@@ -57,47 +77,58 @@ class Graph:
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
         """Expand the nearest open node of each beam until none is open."""
         active = np.arange(len(queries))
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        nodes[:, 0] = entries
-        distances = self._distances(queries, nodes)
-        is_open = nodes != NO_NODE
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, NO_NODE] = seen[active, entries] = True
-
-        while len(active := active[is_open[active].any(axis=1)]):
-            place = np.where(is_open[active], distances[active], np.inf).argmin(axis=1)
-            is_open[active, place] = False
-            met = layer[nodes[active, place]]
-            met[seen[active[:, None], met]] = NO_NODE
-            seen[active[:, None], met] = True
-
-            merged = np.hstack([distances[active], self._distances(queries[active], met)])
-            kept = np.arange(len(active))[:, None], np.argpartition(merged, beam - 1, axis=1)[:, :beam]
-            distances[active] = merged[kept]
-            nodes[active] = np.hstack([nodes[active], met])[kept]
-            is_open[active] = np.hstack([is_open[active], met != NO_NODE])[kept]
-        return nodes
-
-    def _distances(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Squared distances from each point to its row of ``nodes``. Only padding is infinitely far."""
-        distances = np.full(nodes.shape, np.inf)
-        real = np.nonzero(nodes != NO_NODE)
-        gaps = self.vectors[nodes[real]] - points[real[0]]
-        distances[real] = np.minimum(np.einsum("ij,ij->i", gaps, gaps), np.finfo(float).max)
-        return distances
+        beams = np.full((len(queries), beam), _VACANT)
+        beams[:, 0] = self._entries(queries, entries)
+        found = np.empty(beams.shape, np.int32)
+        # Each search's marks begin with one for the padding.
+        origins = active * (len(layer) + 1) - NO_NODE
+        unseen = np.ones(len(queries) * (len(layer) + 1), bool)
+        unseen[origins + NO_NODE] = unseen[origins + entries] = False
+
+        while len(active):
+            place = np.arange(len(active)), (beams.astype(np.int8) & 1).argmin(axis=1)
+            if (ended := beams[place] & 1 == 1).any():
+                found[active[ended]] = _nodes_of(beams[ended])
+                active, beams = active[~ended], beams[~ended]
+                continue
+            beams[place] |= 1
+            met = layer.take(_nodes_of(beams[place]), axis=0)
+            marks = (met + origins[active, None]).ravel()
+            new = np.flatnonzero(unseen.take(marks))
+            unseen[marks[new]] = False
+
+            offered = np.full(met.size, _VACANT)
+            offered[new] = self._entries(queries.take(active[new // met.shape[1]], axis=0), met.take(new))
+            beams = np.sort(np.hstack([beams, offered.reshape(met.shape)]), axis=1)[:, :beam]
+        return found
+
+    def _entries(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each of the ``nodes`` as an open entry in the beam of its point."""
+        gaps = self.vectors.take(nodes, axis=0) - points
+        return np.einsum("ij,ij->i", gaps, gaps).astype(float).view(np.int64) >> 32 << 32 | nodes << 1
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """``count`` neighbours per node: first those nearer to it than to any chosen before, then the nearest rest."""
-        distances = self._distances(self.vectors[nodes], candidates)
-        order = np.arange(len(nodes))[:, None], np.argsort(distances, axis=1)[:, : 4 * count]
-        candidates, distances = candidates[order], distances[order]
-        spokes = self.vectors[candidates] - self.vectors[nodes, None]
-        # Candidate j is nearer to candidate i than to the node if 2 * (spoke i . spoke j) exceeds |spoke i|^2.
-        shadows = 2 * (spokes @ spokes.transpose(0, 2, 1)) > distances[:, :, None]
-        passed_over = candidates == NO_NODE
+        candidates, shadows = map(np.concatenate, zip(*self._shadows(nodes, candidates, 4 * count), strict=True))
+        eligible = candidates != NO_NODE
         for place in range(candidates.shape[1] - 1):
-            passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
-        return np.take_along_axis(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :count], axis=1)
+            eligible &= ~(shadows[:, place] & eligible[:, place, None])
+        return np.take_along_axis(candidates, np.argsort(~eligible, axis=1, kind="stable")[:, :count], axis=1)
+
+    def _shadows(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> Iterator[tuple]:
+        """For a few nodes at a time: the ``count`` nearest candidates, and which later ones each of these hides."""
+        step = max(1, _CACHED_COMPONENTS // (candidates.shape[1] * self.vectors.shape[1]))
+        is_later = ~np.tri(min(count, candidates.shape[1]), dtype=bool)
+        for start in range(0, len(nodes), step):
+            hubs, some = self.vectors[nodes[start : start + step], None], candidates[start : start + step]
+            spokes = self.vectors.take(some, axis=0) - hubs
+            # Not a number sorts last, even behind a distance that has overflowed.
+            distances = np.where(some == NO_NODE, np.nan, np.einsum("nij,nij->ni", spokes, spokes))
+            order = np.arange(len(some))[:, None], np.argsort(distances, axis=1)[:, :count]
+            spokes = spokes[order]
+            # Candidate j is nearer to candidate i than to the node if 2 * (spoke i . spoke j) exceeds |spoke i|^2.
+            products = spokes @ np.ascontiguousarray(spokes.transpose(0, 2, 1))
+            yield some[order], (products > distances[order][:, :, None] / 2) & is_later
 
     def _connect(self, layer: np.ndarray, new: np.ndarray, chosen: np.ndarray) -> None:
         """Link the ``new`` nodes to their ``chosen`` neighbours and back, thinning the rows that overflow."""
@@ -116,3 +147,7 @@ class Graph:
         for start in range(0, len(overflowing), LOCK_STEP):
             rows = overflowing[start : start + LOCK_STEP]
             layer[targets[rows]] = self._diverse(targets[rows], merged[rows], width)
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1

@@ -9,7 +9,7 @@ from casemart.llm import queries
 from casemart.llm.hnsw import HnswIndex
 from casemart.llm.maxscore import quantize, top_inner_products
 from casemart.llm.queries_sql import TOP_INNER_PRODUCTS
-from casemart.llm.small_world import NO_NODE, Graph
+from casemart.llm.small_world import NO_NODE, Graph, narrowed
 from casemart.runtime import local_rows
 from tests.llm.support import given_rows
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, in_order, rows_of
@@ -83,6 +83,20 @@ def test_a_graph_finds_nine_in_ten_true_neighbours(clusters):
     assert np.mean([np.isin(wanted, found) for wanted, found in zip(true, graph.nearest(asked, 96))]) >= 0.9
 
 
+@pytest.mark.parametrize(
+    ("scale", "offset", "precision"),
+    [(1, 0, np.float32), (2.0**100, 0, np.float64), (2.0**-100, 0, np.float64), (1, 1e9, np.float64)],
+    ids=["plain", "huge", "tiny", "far"],
+)
+def test_a_graph_uses_single_precision_only_where_that_loses_no_neighbours(scale, offset, precision):
+    draw = np.random.default_rng(0)
+    vectors = draw.standard_normal((500, 8), np.float32).astype(float) * scale + offset
+    graph = Graph.build(narrowed(vectors), np.sort(draw.geometric(15 / 16, 500) - 1)[::-1], links=8, beam=32)
+    true = [np.argsort(np.linalg.norm(vectors - query, axis=1))[:10] for query in vectors[::10]]
+    recall = np.mean([np.isin(wanted, found) for wanted, found in zip(true, graph.nearest(graph.vectors[::10], 32))])
+    assert graph.vectors.dtype == precision and recall >= 0.98
+
+
 def test_a_stored_graph_index_on_awkward_vectors(spark, as_if_large, tmp_path):
     vectors = {n: [float(n % 10 + 1), float(n // 10)] for n in range(80)} | dict.fromkeys(range(100, 160), [3.0, 3.0])
     longer = {200: [1.0, 2.0, 3.0], 201: [1.0, 2.0, 5.0]}
