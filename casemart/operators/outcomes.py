@@ -60,6 +60,26 @@ def demographic_disparity(facts: DataFrame) -> DataFrame:
     )
 
 
+def masked_outcome_counts(facts: DataFrame, *keys: str, min_count: int = 11) -> DataFrame:
+    """``num_reviews`` per ``keys`` and determination beside the ``group_reviews`` of the keys, small counts as null.
+
+    A count below ``min_count`` could point to a patient. If a group's hidden counts add up to less than that, its next
+    smallest is hidden too, so that subtracting from the total reveals no small number. Other tables of the same facts
+    may still do so, and a combination without reviews has no row.
+    """
+    cells = facts.groupBy(*keys, "determination").agg(F.count("*").alias("reviews"))
+    group, reviews = Window.partitionBy(*keys), F.col("reviews")
+    total = F.sum(reviews).over(group)
+    in_smaller_cells = F.sum(reviews).over(group.orderBy(reviews, "determination")) - reviews
+    is_hidden = (reviews < min_count) | in_smaller_cells.between(1, min_count - 1)
+    return cells.select(
+        *keys,
+        "determination",
+        F.when(~is_hidden, reviews).alias("num_reviews"),
+        F.when(total >= min_count, total).alias("group_reviews"),
+    )
+
+
 def period_rollup(facts: DataFrame) -> DataFrame:
     """Reviews per determination, and their ``share``, in each four-year bin, each decade and all time."""
     periods = year_periods("report_year")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.model import DESCRIPTIVE_FIELDS, DIMENSIONS, LENGTH_LIMITS
-from casemart.operators import load_audits, quality
+from casemart.operators import changes, load_audits, quality
 from casemart.operators.reviews import admitted, clean_reviews, screen_loads
 from casemart.operators.spelling import variant_groups
 from casemart.operators.star import attach_keys
@@ -49,6 +49,11 @@ def check_delta_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_audits.trace_ids(read_reviews(spark, sf_dir), DELTA_ID_PATTERN)
 
 
+def check_load_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each delta load's mix of values is from the earlier loads', which reveals recoded or swapped fields."""
+    return changes.value_drift(clean_reviews(read_reviews(spark, sf_dir)), ["report_year", *DESCRIPTIVE_FIELDS])
+
+
 def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every load's raw rows, accounted for as facts or rejects."""
     return load_audits.reconcile_loads(read_reviews(spark, sf_dir))
@@ -60,6 +65,11 @@ def resent_review_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changes.select("row_id", "field_name", "reference_id", "stored_value", "sent_value")
 
 
+def review_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every review with the loads in which it held, to tell what was known as of any load."""
+    return changes.review_versions(read_reviews(spark, sf_dir))
+
+
 def late_arrival_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each delta load changed the figures of years that had been reported already."""
     return load_audits.restated_years(admitted(screen_loads(read_reviews(spark, sf_dir))))

@@ -4,6 +4,8 @@ from casemart.model import DESCRIPTIVE_FIELDS, DIMENSIONS, REVIEW_FIELDS
 from casemart.queries.common_sql import ALL_LOADS, FACTS, uploaded, year
 from casemart.queries.deltas_sql import SCREENED
 
+_KEY_FIELDS = ("report_year", *DESCRIPTIVE_FIELDS)
+
 CHECK_UNIQUENESS = f"""
 WITH {ALL_LOADS}
 SELECT 'Reference_ID Uniqueness Check' AS check_name, count(*) AS total_records,
@@ -42,6 +44,28 @@ SELECT reference_id, count(*) AS raw_rows, count(*) FILTER (reason IS NULL) AS f
     min(load_no) FILTER (reason IS NULL) AS fact_load_no
 FROM screened WHERE contains(reference_id, 'SAM') GROUP BY ALL"""
 
+CHECK_LOAD_DRIFT = f"""
+WITH {ALL_LOADS}, {FACTS},
+cells AS (
+    SELECT load_no, unnest({list(_KEY_FIELDS)}) AS field_name,
+        unnest([{", ".join(f"CAST({field} AS VARCHAR)" for field in _KEY_FIELDS)}]) AS value
+    FROM cleaned
+),
+counts AS (
+    SELECT loads.load_no, field_name, value, count(*) FILTER (cells.load_no = loads.load_no) AS held,
+        count(*) FILTER (cells.load_no < loads.load_no) AS held_before
+    FROM (SELECT DISTINCT load_no FROM raw) loads JOIN cells ON cells.load_no <= loads.load_no
+    WHERE loads.load_no > (SELECT min(load_no) FROM raw) GROUP BY 1, 2, 3
+),
+gains AS (
+    SELECT *, held / sum(held) OVER field - held_before / sum(held_before) OVER field AS gain
+    FROM counts WINDOW field AS (PARTITION BY load_no, field_name)
+)
+SELECT load_no, field_name, CAST(sum(held) AS BIGINT) AS num_rows, count(*) FILTER (held_before = 0) AS new_values,
+    CAST(coalesce(sum(held) FILTER (held_before = 0), 0) AS BIGINT) AS new_value_rows, sum(abs(gain)) / 2 AS drift,
+    first(value ORDER BY gain DESC, value NULLS FIRST) AS top_gainer, max(gain) AS top_gain
+FROM gains GROUP BY 1, 2"""
+
 LOAD_RECONCILIATION = f"""
 WITH {ALL_LOADS}, {FACTS}, {SCREENED},
 per_load AS (
@@ -66,6 +90,25 @@ kept AS (FROM facts QUALIFY row_number() OVER (PARTITION BY reference_id ORDER B
     for field in REVIEW_FIELDS[1:]
 )
 
+_CHANGES = ", ".join(
+    f"CASE WHEN {field} IS DISTINCT FROM lag({field}) OVER by_load THEN '{field}' END" for field in REVIEW_FIELDS[1:]
+)
+
+REVIEW_TIMELINE = f"""
+WITH {ALL_LOADS}, {FACTS},
+sent AS (
+    FROM cleaned WHERE reference_id IS NOT NULL AND report_year IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY reference_id, load_no)
+),
+compared AS (
+    SELECT *, CASE WHEN lag(load_no) OVER by_load IS NOT NULL THEN concat_ws(',', {_CHANGES}) END AS changed_fields
+    FROM sent WINDOW by_load AS (PARTITION BY reference_id ORDER BY load_no)
+)
+SELECT reference_id, CAST(row_number() OVER versions AS INTEGER) AS version_no, load_no AS valid_from_load,
+    lead(load_no) OVER versions AS valid_until_load, changed_fields, row_id, {", ".join(_KEY_FIELDS)}
+FROM compared WHERE changed_fields IS DISTINCT FROM ''
+WINDOW versions AS (PARTITION BY reference_id ORDER BY load_no)"""
+
 LATE_ARRIVAL_RESTATEMENT = f"""
 WITH {ALL_LOADS}, {FACTS},
 added AS (SELECT load_no, report_year, determination, count(*) AS added_reviews FROM facts GROUP BY ALL),

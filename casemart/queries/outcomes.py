@@ -25,6 +25,11 @@ def demographic_disparity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return outcomes.demographic_disparity(historical_facts(spark, sf_dir))
 
 
+def demographics_masked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Outcomes per year, age range and gender for outside readers, without the counts that could point to a patient."""
+    return outcomes.masked_outcome_counts(historical_facts(spark, sf_dir), "report_year", "age_range", "patient_gender")
+
+
 def period_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Outcomes per four-year bin, per decade and over all time."""
     return outcomes.period_rollup(historical_facts(spark, sf_dir))

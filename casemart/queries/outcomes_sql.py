@@ -34,6 +34,19 @@ FROM (
 )
 GROUP BY 1, 2"""
 
+DEMOGRAPHICS_MASKED = f"""
+WITH {HISTORY}, {FACTS},
+cells AS (SELECT report_year, age_range, patient_gender, determination, count(*) AS n FROM facts GROUP BY ALL),
+patients AS (
+    SELECT report_year, age_range, patient_gender, CAST(sum(n) AS BIGINT) AS total,
+        CASE WHEN sum(n) FILTER (n < 11) < 11 THEN first(determination ORDER BY n, determination) FILTER (n >= 11)
+        END AS hidden_too
+    FROM cells GROUP BY 1, 2, 3
+)
+SELECT cells.* EXCLUDE (n), CASE WHEN n >= 11 AND determination IS DISTINCT FROM hidden_too THEN n END AS num_reviews,
+    CASE WHEN total >= 11 THEN total END AS group_reviews
+FROM cells JOIN patients USING (report_year, age_range, patient_gender)"""
+
 PERIOD_ROLLUP = f"""
 WITH {HISTORY}, {FACTS}, {MEMBERS},
 labelled AS (

@@ -10,6 +10,7 @@ from casemart.model import DATE, PATIENT, Dimension
 from casemart.operators import quality
 from casemart.operators.lookup import lookup, lookup_all
 from casemart.operators.ordering import number_rows, top_per_group
+from casemart.operators.outcomes import masked_outcome_counts
 from casemart.operators.star import attach_keys, new_members
 from casemart.runtime import local_rows
 from tests.support import rows_of
@@ -100,3 +101,18 @@ def test_checks_find_what_is_wrong_with_a_broken_star(spark):
         ("dim_patient", "age_range, patient_gender", "0-9", "Male", 2),
         ("fact", "reference_id", "a", None, 2),
     ]
+
+
+def test_no_small_count_is_shown_or_follows_from_its_total(spark):
+    counts = {"large": [11, 30], "lone": [4], "one small": [3, 20, 40], "few": [2, 3, 20], "enough": [5, 6, 20]}
+    facts = [(group, f"d{n}") for group, sizes in counts.items() for n, size in enumerate(sizes) for _ in range(size)]
+    facts = local_rows(spark, facts, "kind string, determination string")
+    masked = sorted(masked_outcome_counts(facts, "kind").collect())
+    assert {group: [row.num_reviews for row in masked if row.kind == group] for group in counts} == {
+        "large": [11, 30],
+        "lone": [None],
+        "one small": [None, None, 40],
+        "few": [None, None, None],
+        "enough": [None, None, 20],
+    }
+    assert [row.kind for row in masked if row.group_reviews != sum(counts[row.kind])] == ["lone"]
