@@ -100,6 +100,10 @@ class ConceptCells(_LearnedMeanings, VectorIndex):
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
         super()._store(folder, self._embedded_texts(folder, rows), segment)
 
+    def _copy_refitted(self, old: str, folder: str, segments: list[int]) -> None:
+        self._words(folder).replace(self._words(old).read())
+        super()._copy_refitted(old, folder, segments)
+
 
 def _placed_by_use(searches: DataFrame, texts: DataFrame, batch: SearchBatch) -> DataFrame:
     """A search whose words are all too rare or too new to have company takes the mean of the texts that hold them."""

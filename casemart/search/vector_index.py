@@ -15,7 +15,7 @@ from casemart.batches import unit_vectors
 from casemart.functions.membership import one_of
 from casemart.model import text_columns
 from casemart.operators.lookup import lookup
-from casemart.runtime import checkpoint, local_rows, materialize
+from casemart.runtime import checkpoint, local_rows, materialize, scratch_scope, union_all
 from casemart.search.cells import CellPlan, Cells, fit_cells, fit_inner_cells, gather_divisions, nearest_inner_cells
 from casemart.search.postings import DOCUMENT_KEY
 from casemart.search.segments import FILTER_ATTRIBUTES, SegmentedIndex
@@ -32,12 +32,17 @@ SAFETY_FACTOR = 2
 # so well that size alone would not reveal a crowded cell.
 PIECES_PER_CELL = 16
 
+# The centres are fitted anew once later segments have put this share of all rows beyond what their cells should hold.
+# The index must grow by as much between two such fits, so all of them together cost a few times the last one.
+MAX_OVERFLOW = 0.2
+
 
 class VectorIndex(SegmentedIndex):
     """Vectors stored cell by cell, with a census of how many in each cell have which filter attributes.
 
     It takes rows of ``row_id``, the attributes and a usable ``embedding``. The centres are fitted on the first segment
-    that has any. Later segments go into the same cells, so adding one reads and rewrites no stored vector.
+    that has any. Later segments go into the same cells, so adding one reads and rewrites no stored vector, until they
+    crowd those cells and cause a :meth:`refit`.
 
     A search opens its nearest cells until they hold enough rows that pass its filters. A narrow filter therefore
     opens more cells instead of returning fewer hits, and one with few candidates is answered exactly.
@@ -49,6 +54,29 @@ class VectorIndex(SegmentedIndex):
         super().__init__(spark, path, attributes=attributes)
         self.plan = plan
 
+    def add(self, rows: DataFrame, segment: int) -> None:
+        """Index further rows, and fit the centres anew if the index has outgrown them."""
+        super().add(rows, segment)
+        if self.overflow() > MAX_OVERFLOW:
+            self.refit()
+
+    def overflow(self) -> float:
+        """The share of all rows that came after the centres were fitted and found their cell crowded."""
+        folder = self._builds.current()
+        if not (fit := self._centres(folder).read().select("fitted_through").first()):
+            return 0.0
+        at_fit = F.when(F.col("segment") <= fit.fitted_through, F.col("num_rows"))
+        cells = self.census().groupBy("cell").agg(F.sum("num_rows").alias("now"), F.sum(at_fit).alias("at_fit"))
+        excess = F.greatest(F.col("now") - F.greatest("at_fit", F.lit(self.plan.crowded_rows)), F.lit(0))
+        return cells.agg(F.sum(excess) / F.sum("now")).first()[0] or 0.0
+
+    def refit(self) -> None:
+        """Fit the centres on the stored vectors of all segments. The old cells answer until the new are complete."""
+        old = self._builds.current()
+        if segments := self._segments_in(old):
+            with self._builds.replacing() as folder, scratch_scope(self.spark):
+                self._copy_refitted(old, folder, segments)
+
     def census(self) -> DataFrame:
         """The ``num_rows`` per ``segment``, ``cell`` and combination of attributes."""
         _, census = self._tables(self._builds.current())
@@ -78,7 +106,7 @@ class VectorIndex(SegmentedIndex):
         return hits.select("search_id", "hit_rank", *DOCUMENT_KEY, "cosine_similarity")
 
     def _centres(self, folder: str) -> Table:
-        schema = "cell int, embedding array<float>, fan_out int, share_to_search double"
+        schema = "cell int, embedding array<float>, fan_out int, fitted_through int, share_to_search double"
         return Table(self.spark, f"{folder}/centres", schema)
 
     def _tables(self, folder: str) -> tuple[Table, Table]:
@@ -90,25 +118,35 @@ class VectorIndex(SegmentedIndex):
         )
 
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
+        self._store_segments(folder, rows.withColumn("segment", F.lit(segment)), [segment])
+
+    def _copy_refitted(self, old: str, folder: str, segments: list[int]) -> None:
+        stored, _ = self._tables(old)
+        self._store_segments(folder, stored.read().where(one_of("segment", segments)), segments)
+
+    def _store_segments(self, folder: str, rows: DataFrame, segments: list[int]) -> None:
         (stored, census), centres = self._tables(folder), self._centres(folder)
-        rows, fitted = materialize(rows.select("row_id", *self.attributes, "embedding")), None
+        rows, fitted = materialize(rows.select("segment", "row_id", *self.attributes, "embedding")), None
         if not (num_rows := rows.count()):
             placed = rows.withColumn("cell", F.lit(0))
         elif centres.parts():
             placed = _place_among(rows, centres.read(), self.plan)
         else:
             placed, fitted = _fit_and_place(rows, num_rows, self.plan)
-        piece = F.pmod(F.xxhash64("row_id"), F.lit(PIECES_PER_CELL))
-        stored.put(placed.withColumn("piece", piece).hint("rebalance", "cell", "piece"), segment)
+        placed = placed.withColumn("piece", F.pmod(F.xxhash64("row_id"), F.lit(PIECES_PER_CELL)))
+        for segment in segments:
+            stored.put(placed.where(F.col("segment") == segment).hint("rebalance", "cell", "piece"), segment)
 
-        written = stored.read_part(segment)
-        counts = written.groupBy("cell", *self.attributes).agg(F.count("*").alias("num_rows"))
+        written = union_all(map(stored.read_part, segments))
+        counts = written.groupBy("segment", "cell", *self.attributes).agg(F.count("*").alias("num_rows"))
         if fitted is not None:
             share = _rows_to_search(written, counts.join(fitted, "cell"), self.plan) / num_rows
-            tuned = fitted.withColumns({"fan_out": F.lit(self.plan.fan_out), "share_to_search": F.lit(share)})
+            settings = {"fan_out": self.plan.fan_out, "fitted_through": segments[-1], "share_to_search": share}
+            tuned = fitted.withColumns({name: F.lit(value) for name, value in settings.items()})
             centres.replace(tuned.hint("rebalance"))
         # The census comes last, since it makes the segment searchable.
-        census.put(counts, segment)
+        for segment in segments:
+            census.put(counts.where(F.col("segment") == segment), segment)
 
 
 def _fit_and_place(rows: DataFrame, num_rows: int, plan: CellPlan) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from casemart.queries.common_sql import HISTORY, tokens
 from casemart.queries.searches_sql import MATCHES, PASSES_FILTERS, SAVED
 from casemart.runtime import local_rows
 from casemart.search.batch import SearchBatch
-from casemart.search.concepts import ConceptIndex
+from casemart.search.concepts import ConceptCells, ConceptIndex
 from casemart.sources.datasets import read_dataset, read_history
 from tests.support import data_folder, rows_of, run_sql
 
@@ -57,6 +57,19 @@ def test_concept_search_finds_a_wording_that_never_meets_the_querys(spark, tmp_p
     assert ["podagra" in findings[row_id] for row_id in found[2, True][:5]] == [True] * 5
 
 
+def test_refitted_cells_keep_the_learned_words_and_every_segment(spark, tmp_path):
+    # Made-up findings of eight conditions.
+    findings = [f"Has illness{n}. Notes on organ{n}. Denied remedy{n}." for n in range(8)] * 20
+    reviews = local_rows(spark, enumerate(findings), "row_id bigint, findings string")
+    index = ConceptCells(spark, str(tmp_path), attributes=())
+    index.build(reviews)
+    index.add(reviews.where("row_id < 16"), 1)
+    index.refit()
+    asked = SearchBatch(local_rows(spark, [(0, "illness0")], "search_id bigint, query_text string"))
+    expected = [(0, n) for n in range(0, 160, 8)] + [(1, 0), (1, 8)]
+    assert sorted(rows_of(index.search_texts(asked, limit=22), "segment", "row_id")) == expected
+
+
 def test_concept_hits_pass_the_filters_and_are_told_apart_by_wording(spark, folder):
     sql = f"""
     WITH {HISTORY}, {SAVED}, {MATCHES}

@@ -135,6 +135,34 @@ def test_vector_index_grows_by_segments_in_the_cells_of_its_first_rows(spark, tm
     assert twins() == [(2, n) for n in range(590, 610)]
 
 
+def test_vector_index_fits_new_centres_when_later_rows_crowd_a_cell(spark, tmp_path):
+    new_topic = frame(spark, [(n, kind, [x + 3 for x in point]) for n, kind, point in random_rows(600, seed=4)])
+    index = VectorIndex(spark, str(tmp_path), ["kind"], CellPlan(crowded_rows=150, passes=1))
+    index.build(frame(spark, random_rows(100)))
+
+    def sizes(by: str) -> dict[int, int]:
+        return dict(index.census().groupBy(by).sum("num_rows").collect())
+
+    with interrupt_write("centres"), pytest.raises(Interrupted):
+        index.add(new_topic, 1)
+    assert sizes("segment") == {0: 100, 1: 600} and max(sizes("cell").values()) > 300
+    index.add(new_topic, 1)
+    assert sizes("segment") == {0: 100, 1: 600} and max(sizes("cell").values()) <= 150 and index.overflow() == 0
+
+    searches = new_topic.where("row_id < 20").toDF("search_id", "wanted", "embedding")
+    true = rows_of(exact.nearest_rows(new_topic, searches, {}), "search_id", "row_id")
+    found = rows_of(index.search(searches).where("segment = 1"), "search_id", "row_id")
+    assert len(set(found) & set(true)) >= 0.9 * len(true)
+
+
+def test_copies_that_no_centres_can_divide_cause_no_further_fit(spark, tmp_path):
+    copies = [(100 + n, *random_rows(1)[0][1:]) for n in range(300)]
+    index = VectorIndex(spark, str(tmp_path), ["kind"], CellPlan(crowded_rows=50, passes=1))
+    index.build(frame(spark, random_rows(100) + copies))
+    index.add(frame(spark, random_rows(20, seed=4)), 1)
+    assert index.segments() == [0, 1] and index.unused_folders() == []
+
+
 def test_vector_index_refuses_an_undeclared_filter(spark, tmp_path):
     with pytest.raises(ValueError, match="age_range"):
         VectorIndex(spark, str(tmp_path)).search(spark.range(1), {"age_range": "wanted_age"})
