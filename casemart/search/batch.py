@@ -74,6 +74,10 @@ class SearchBatch:
 
     def join_terms(self, rows: DataFrame, by_term: DataFrame) -> DataFrame:
         """Pair ``rows`` with the rows of ``by_term`` that have their ``term`` and whose filters they pass."""
+        return self.pair_terms(rows, by_term).where(self.passes_filters())
+
+    def pair_terms(self, rows: DataFrame, by_term: DataFrame) -> DataFrame:
+        """Pair ``rows`` with the rows of ``by_term`` that have their ``term``, whatever the filters."""
         if self.terms is not None:
             paired = rows.join(F.broadcast(by_term), "term")
         elif rows.isStreaming:
@@ -82,8 +86,12 @@ class SearchBatch:
             paired = salted.join(copied, ["term", "_salt"]).drop("_salt")
         else:
             paired = lookup(rows, materialize(by_term), ["term"])
+        return paired
+
+    def passes_filters(self) -> Column:
+        """Whether the row of such a pair passes the filters of its search."""
         passes = [F.isnull(wanted) | (F.col(wanted) == F.col(name)) for name, wanted in self.filters.items()]
-        return paired.where(reduce(and_, passes, F.lit(True)))
+        return reduce(and_, passes, F.lit(True))
 
     def matches(self, rows: DataFrame, text: str = "findings") -> DataFrame:
         """Each row once per search that it matches, with ``search_id`` and the number of ``matched_terms``.

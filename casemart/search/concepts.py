@@ -87,14 +87,24 @@ class ConceptIndex(_LearnedMeanings):
 class ConceptCells(_LearnedMeanings, VectorIndex):
     """The same learned vectors stored cell by cell, so that a search reads only those near its own."""
 
+    _extra_columns = {"words": "array<string>"}
+
     def search_texts(self, batch: SearchBatch, limit: int = 10) -> DataFrame:
         """Each search's approximately nearest documents within its filters, in any wording, with their ``hit_rank``.
 
-        A search whose words are all too rare or too new to have company has no hits. :class:`ConceptIndex` answers
-        those too, by reading all documents.
+        A search whose words are all too rare or too new to have company is placed among the documents that hold them,
+        as in :class:`ConceptIndex`. All such searches of a batch share one pass over the stored documents. Words that
+        were not learned and are in no document say nothing, so a search with only those has no hits.
         """
-        folder = self._builds.current()
-        searches = self._embedded_searches(folder, batch).where(is_usable("embedding", MEANING_SIZE))
+        self._check_filters(batch.filters)
+        folder, usable = self._builds.current(), is_usable("embedding", MEANING_SIZE)
+        asked = self._embedded_searches(folder, batch)
+        searches = asked.where(usable)
+        if not (unplaced := asked.where(~usable)).isEmpty():
+            stored, _ = self._tables(folder)
+            documents = stored.read(max(self._segments_in(folder), default=-1))
+            texts = documents.select(*DOCUMENT_KEY, *batch.filters, batch.searched("words").alias("words"), "embedding")
+            searches = searches.unionByName(materialize(_placed_by_use(unplaced, texts, batch)).where(usable))
         return self._search_in(folder, searches.drop("terms"), batch.filters, limit)
 
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
@@ -106,10 +116,14 @@ class ConceptCells(_LearnedMeanings, VectorIndex):
 
 
 def _placed_by_use(searches: DataFrame, texts: DataFrame, batch: SearchBatch) -> DataFrame:
-    """A search whose words are all too rare or too new to have company takes the mean of the texts that hold them."""
+    """A search whose words are all too rare or too new to have company takes the mean of the texts that hold them.
+
+    If any of those texts pass the search's filters, only they count.
+    """
     by_term = batch.by_term().join(searches, "search_id", "left_semi")
-    holding = batch.join_terms(texts.withColumn("term", F.explode("words")), by_term)
-    components = holding.select("search_id", F.posexplode("embedding")).groupBy("search_id", "pos")
-    means = components.agg(F.avg("col").cast("float").alias("mean")).groupBy("search_id")
+    holding = batch.pair_terms(texts.withColumn("term", F.explode("words")), by_term)
+    components = holding.select("search_id", batch.passes_filters().alias("passes"), F.posexplode("embedding"))
+    mean = F.coalesce(F.avg(F.when(F.col("passes"), F.col("col"))), F.avg("col"))
+    means = components.groupBy("search_id", "pos").agg(mean.cast("float").alias("mean")).groupBy("search_id")
     embeddings = means.agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("embedding"))
     return searches.drop("embedding").join(embeddings, "search_id")

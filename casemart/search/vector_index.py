@@ -48,6 +48,9 @@ class VectorIndex(SegmentedIndex):
     opens more cells instead of returning fewer hits, and one with few candidates is answered exactly.
     """
 
+    # The names and types of further columns to store beside each vector. Comparing vectors does not read them.
+    _extra_columns: Mapping[str, str] = {}
+
     def __init__(
         self, spark: SparkSession, path: str, attributes: Sequence[str] = FILTER_ATTRIBUTES, plan: CellPlan = CellPlan()
     ):
@@ -89,9 +92,12 @@ class VectorIndex(SegmentedIndex):
         """
         return self._search_in(self._builds.current(), searches, dict(filters or {}), limit)
 
-    def _search_in(self, folder: str, searches: DataFrame, filters: Mapping[str, str], limit: int) -> DataFrame:
+    def _check_filters(self, filters: Mapping[str, str]) -> None:
         if unknown := set(filters) - set(self.attributes):
             raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {self.attributes}.")
+
+    def _search_in(self, folder: str, searches: DataFrame, filters: Mapping[str, str], limit: int) -> DataFrame:
+        self._check_filters(filters)
         newest, centres = max(self._segments_in(folder), default=-1), self._centres(folder).read()
         stored, census = (table.read(newest) for table in self._tables(folder))
         located = census.join(centres, "cell")
@@ -102,7 +108,8 @@ class VectorIndex(SegmentedIndex):
         probing = checkpoint(searches.join(opened.agg(F.collect_list("cell").alias("cells")), "search_id"))
 
         cells = [cell for (cell,) in probing.select(F.explode("cells")).distinct().collect()]
-        hits = nearest_rows(stored.where(one_of("cell", cells)), probing, filters, limit, _in_opened_cells)
+        candidates = stored.drop(*self._extra_columns).where(one_of("cell", cells))
+        hits = nearest_rows(candidates, probing, filters, limit, _in_opened_cells)
         return hits.select("search_id", "hit_rank", *DOCUMENT_KEY, "cosine_similarity")
 
     def _centres(self, folder: str) -> Table:
@@ -111,7 +118,8 @@ class VectorIndex(SegmentedIndex):
 
     def _tables(self, folder: str) -> tuple[Table, Table]:
         in_cell = ", ".join(filter(None, ["cell int", text_columns(self.attributes)]))
-        vector = f"{in_cell}, row_id bigint, embedding array<float>"
+        extras = "".join(f", {name} {kind}" for name, kind in self._extra_columns.items())
+        vector = f"{in_cell}, row_id bigint, embedding array<float>{extras}"
         return (
             Table(self.spark, f"{folder}/vectors", vector, "segment", ["cell"]),
             Table(self.spark, f"{folder}/census", f"{in_cell}, num_rows bigint", "segment"),
@@ -126,7 +134,8 @@ class VectorIndex(SegmentedIndex):
 
     def _store_segments(self, folder: str, rows: DataFrame, segments: list[int]) -> None:
         (stored, census), centres = self._tables(folder), self._centres(folder)
-        rows, fitted = materialize(rows.select("segment", "row_id", *self.attributes, "embedding")), None
+        columns = ["segment", "row_id", *self.attributes, "embedding", *self._extra_columns]
+        rows, fitted = materialize(rows.select(*columns)), None
         if not (num_rows := rows.count()):
             placed = rows.withColumn("cell", F.lit(0))
         elif centres.parts():
@@ -137,7 +146,7 @@ class VectorIndex(SegmentedIndex):
         for segment in segments:
             stored.put(placed.where(F.col("segment") == segment).hint("rebalance", "cell", "piece"), segment)
 
-        written = union_all(map(stored.read_part, segments))
+        written = union_all(map(stored.read_part, segments)).drop(*self._extra_columns)
         counts = written.groupBy("segment", "cell", *self.attributes).agg(F.count("*").alias("num_rows"))
         if fitted is not None:
             share = _rows_to_search(written, counts.join(fitted, "cell"), self.plan) / num_rows

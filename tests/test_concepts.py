@@ -70,6 +70,39 @@ def test_refitted_cells_keep_the_learned_words_and_every_segment(spark, tmp_path
     assert sorted(rows_of(index.search_texts(asked, limit=22), "segment", "row_id")) == expected
 
 
+def test_the_cells_answer_words_that_are_too_rare_or_too_new_to_have_company(spark, tmp_path):
+    # Made-up findings of eight conditions. One names a rare drug, and one of a later segment a new disease.
+    findings = [f"Has illness{n}. Notes on organ{n}. Denied remedy{n}." for n in range(8)] * 20
+    findings[1] += " Zolmax."
+    schema = "row_id bigint, findings string"
+    index = ConceptCells(spark, str(tmp_path), attributes=())
+    index.build(local_rows(spark, enumerate(findings), schema))
+    index.add(local_rows(spark, [(162, f"{findings[2]} Blorbosis.")], schema), 1)
+    asked = local_rows(spark, enumerate(["illness0", "zolmax", "blorbosis"]), "search_id bigint, query_text string")
+
+    def conditions_found() -> Counter:
+        return Counter((hit.search_id, hit.row_id % 8) for hit in index.search_texts(SearchBatch(asked)).collect())
+
+    assert conditions_found() == {(0, 0): 10, (1, 1): 10, (2, 2): 10}
+    index.refit()
+    assert conditions_found() == {(0, 0): 10, (1, 1): 10, (2, 2): 10}
+    index.clear(1)
+    assert conditions_found() == {(0, 0): 10, (1, 1): 10}
+
+
+def test_a_rare_word_that_only_rows_outside_the_filter_hold_still_finds_rows_within_it(spark, tmp_path):
+    # Made-up findings of eight conditions. The only one that names a rare drug is from another year.
+    rows = [(n, f"Has illness{n % 8}. Notes on organ{n % 8}. Denied remedy{n % 8}.", "2016") for n in range(160)]
+    rows.append((161, f"{rows[1][1]} Zolmax.", "2015"))
+    reviews = local_rows(spark, rows, "row_id bigint, findings string, report_year string")
+    cells = ConceptCells(spark, str(tmp_path / "cells"), attributes=["report_year"])
+    scanned = ConceptIndex(spark, str(tmp_path / "scanned"), attributes=["report_year"])
+    for index, search in ((cells, cells.search_texts), (scanned, scanned.search)):
+        index.build(reviews)
+        hits = search(SearchBatch.of_one(spark, "zolmax", {"report_year": "2016"}))
+        assert sorted(rows_of(hits, "row_id")) == [(n,) for n in range(1, 80, 8)]
+
+
 def test_concept_hits_pass_the_filters_and_are_told_apart_by_wording(spark, folder):
     sql = f"""
     WITH {HISTORY}, {SAVED}, {MATCHES}
@@ -124,6 +157,7 @@ def test_the_cells_give_nearly_the_hits_of_a_full_scan_after_each_load(spark, fo
         assert arrival[hit.question_id, hit.row_id] <= hit.load_no
 
     near = defaultdict(list)
+    assert found.keys() == best.keys()
     for (load_no, question), hits in found.items():
         cosines = sorted(best[load_no, question])[-10:]
         assert [hit.hit_rank for hit in hits] == list(range(1, len(cosines) + 1))
