@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from casemart.llm.language import identify_languages
+from casemart.llm.language_model import LanguageModel
 from casemart.runtime import local_rows
 from tests.llm.support import edited, prose
 from tests.support import data_folder
@@ -45,6 +47,17 @@ def test_without_labels_every_text_with_letters_stays(spark):
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
 
 
+def test_a_short_text_stays_if_its_language_is_likely_though_not_certain(spark):
+    # Made-up texts of two languages that share a word. The shortest has only that word, and its source decides.
+    texts = [("the hotel was clean", "en")] * 12 + [("das hotel war sauber", "de")] * 4 + [("hotel", None)]
+    docs = local_rows(spark, [(n, text, lang, "a", len(text)) for n, (text, lang) in enumerate(texts)], SCHEMA)
+    identified = identify_languages(docs, LanguageModel.fit(docs), F.col("text"), F.col("source"))
+    short = identified.where("text = 'hotel'").first()
+    assert short.accepted and short.confidence < 0.9
+    kept = {row.doc_id: row.lang for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {n: lang or "en" for n, (_, lang) in enumerate(texts)}
+
+
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     assert stage_outputs(spark, local_rows(spark, [], SCHEMA), tmp_path) == [[]] * 5
 
