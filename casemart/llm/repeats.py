@@ -30,7 +30,7 @@ from casemart.llm import arrays
 from casemart.llm.bloom import sparse_join
 from casemart.llm.run_index import RunLengthIndex
 from casemart.operators.lookup import lookup
-from casemart.runtime import materialize, spread
+from casemart.runtime import fits_broadcast, materialize, spread
 
 # Rows are told apart by their id and a hash of their text, so an id may be null or used twice.
 _KEY = ["_repeats_id", "_repeats_text"]
@@ -212,13 +212,15 @@ def _crowded_matches(passages: DataFrame, search: _Search) -> DataFrame:
     holders = windows.groupBy("high", "low").agg(
         F.sum("copies").alias("total"), F.min("passage").alias("first"), F.max("passage").alias("last")
     )
-    repeated = windows.join(materialize(holders.where("total > 1")), ["high", "low"])
+    holders = materialize(holders.where("total > 1"))
+    # Spark takes the windows to be smaller than their compressed passages and would broadcast them, a row per byte.
+    repeated = windows.join(holders.hint("broadcast" if fits_broadcast(holders) else "merge"), ["high", "low"])
 
     shard_count = 1 + distinct.agg(F.sum(F.length("bytes"))).first()[0] // _INDEXED_BYTES
     shard = F.pmod(F.xxhash64("passage"), F.lit(shard_count)).alias("shard")
     twin = F.when(F.col("passage") == F.col("first"), F.col("last")).otherwise(F.col("first"))
     members = repeated.select(shard, F.explode(F.array("passage", twin)).alias("member")).distinct()
-    filled = materialize(members.toDF("shard", "passage")).join(distinct, "passage")
+    filled = materialize(members.toDF("shard", "passage")).join(distinct.hint("merge"), "passage")
     # A passage with copies enters its shard twice. As a twin may be in several shards, those must not share an index.
     starts = F.explode(F.array_repeat(F.lit(0), F.least("copies", F.lit(2)).cast("int"))).alias("start")
     matches = _indexed_matches(filled.select("*", starts, *digest("bytes")), DIGEST, search, pooled_bytes=0)

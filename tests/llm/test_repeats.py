@@ -1,11 +1,14 @@
 import hashlib
 import os
+import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casemart.llm import queries
@@ -74,6 +77,18 @@ def test_spans_match_a_count_of_all_windows(spark, as_if_large, max_shard_bytes)
     assert in_order((row[0], [*map(tuple, row[1])], *row[2:]) for row in found) == in_order(expected)
 
 
+def test_the_windows_of_crowded_passages_are_never_broadcast(spark, capsys):
+    rows = list(enumerate([prose(n, 200) for n in range(20)] * 2))
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        mark_repeats(documents_of(spark, rows), max_shard_bytes=1)
+    for call in writes.call_args_list:
+        call.args[0]._df.explain("formatted")
+    plans = capsys.readouterr().out
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput (.*)", plans)
+    assert "fingerprints" in plans and broadcasts
+    assert not [columns for columns in broadcasts if "passage#" in columns and "high#" in columns]
+
+
 def test_no_documents_give_no_rows(spark):
     assert mark_repeats(documents_of(spark, [])).collect() == []
 
