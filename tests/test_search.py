@@ -2,16 +2,18 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from casemart.queries import searches
 from casemart.queries.common_sql import HISTORY
 from casemart.queries.searches_sql import MATCHES, SAVED, SEARCH_REQUEST_CHECK, fusion_share, rank
 from casemart.runtime import local_rows
+from casemart.search import contenders
 from casemart.search import index as index_module
 from casemart.search.batch import SAVED_FILTERS, SearchBatch
 from casemart.search.index import SearchIndex
 from casemart.search.messages import check_requests, flatten_responses
-from casemart.search.ranking import score_matches, search
+from casemart.search.ranking import best_hits, score_contenders, score_matches, search
 from casemart.search.service import answer_requests
 from casemart.sources.datasets import read_dataset, read_history
 from tests.support import Interrupted, assert_same_rows, interrupt_write, make_reviews, rows_of, run_sql
@@ -135,6 +137,28 @@ def test_each_request_is_answered_as_if_it_came_alone(spark, index):
     assert max(page.num_hits for page in pages) == 40
 
 
+@pytest.mark.parametrize("shard_postings, max_held", [(10**6, 10**6), (20, 10**6), (20, 4)])
+def test_contenders_hold_both_rankings_and_few_other_matches(spark, tmp_path, monkeypatch, shard_postings, max_held):
+    monkeypatch.setattr(contenders, "POSTINGS_PER_SHARD", shard_postings)
+    monkeypatch.setattr(contenders, "MAX_HELD_LEADERS", max_held)
+    monkeypatch.setattr(contenders, "SEARCHES_PER_BLOCK", 4)
+    # Made-up findings with many equal scores.
+    findings = ["the " * (1 + n % 7) + "heart " * (n % 3) + "knee " * (n % 11 // 8) for n in range(600)]
+    reviews = make_reviews(spark, *({"findings": text, "report_year": str(n % 2)} for n, text in enumerate(findings)))
+    stored = SearchIndex(spark, str(tmp_path))
+    stored.build(reviews)
+    stored.add(reviews.where("row_id < 100"), 1)
+    queries = ["the", "heart", "the knee", "knee heart the", "heart AND knee", "heart unknown", "knee AND unknown"]
+    asked = [(10 * n + m, query, year) for n, query in enumerate(queries) for m, year in enumerate([None, "1", "9"])]
+    asked = local_rows(spark, asked, "search_id bigint, query_text string, year string").withColumn("depth", F.lit(5))
+    batch = SearchBatch(asked, {"report_year": "year"})
+
+    few, every = (score(stored.postings(batch.terms), batch).cache() for score in (score_contenders, score_matches))
+    for score in ("text_match", "cosine_similarity"):
+        assert_same_rows(best_hits(few, score, 5).collect(), best_hits(every, score, 5).collect())
+    assert shard_postings < len(findings) or few.count() <= 2 * 5 * asked.count() < every.count() / 10
+
+
 def test_json_may_repeat_a_key_in_any_session(spark, configure):
     def message(name: str, text: str):
         configure("spark.sql.variant.allowDuplicateKeys", "false")
