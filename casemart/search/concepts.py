@@ -13,7 +13,7 @@ from casemart.model import text_columns
 from casemart.operators.ordering import best_first, top_per_group
 from casemart.runtime import materialize, spread
 from casemart.search.batch import SearchBatch
-from casemart.search.meanings import MEANING_SIZE, distinct_words, embed, word_vectors
+from casemart.search.meanings import MEANING_SIZE, distinct_words, embed, in_blocks, word_vectors
 from casemart.search.postings import DOCUMENT_KEY
 from casemart.search.segments import SegmentedIndex
 from casemart.search.vector_index import VectorIndex
@@ -32,14 +32,14 @@ class _LearnedMeanings(SegmentedIndex):
 
     def _embedded_texts(self, folder: str, rows: DataFrame) -> DataFrame:
         words, texts = self._words(folder), spread(rows.select("row_id", *self.attributes, self.text), "row_id")
+        worded = in_blocks(texts.select("row_id", *self.attributes, distinct_words(self.text).alias("words")))
         if not words.parts():
-            words.replace(word_vectors(texts, self.text))
-        texts = materialize(texts.select("row_id", *self.attributes, distinct_words(self.text).alias("words")))
-        return embed(texts, words.read()).where(is_usable("embedding", MEANING_SIZE))
+            words.replace(word_vectors(texts, self.text, worded))
+        return embed(worded, words.read()).where(is_usable("embedding", MEANING_SIZE))
 
     def _embedded_searches(self, folder: str, batch: SearchBatch) -> DataFrame:
         asked = batch.searches.select("search_id", *batch.filters.values(), F.col("terms").alias("words"))
-        asked = embed(asked.where(F.size("words") > 0), self._words(folder).read().where("has_company"))
+        asked = embed(in_blocks(asked.where(F.size("words") > 0)), self._words(folder).read().where("has_company"))
         return materialize(asked.withColumnRenamed("words", "terms"))
 
 

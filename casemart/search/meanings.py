@@ -3,11 +3,13 @@
 Words that are used in the same kind of case keep the same company: a condition with its signs and remedies, under
 whichever name it appears. The sparse matrix of that company, as shifted pointwise mutual information (Levy and
 Goldberg, NeurIPS 2014), is reduced by a random projection (Achlioptas, 2003). Unlike its leading eigenvectors, that
-keeps thousands of rare conditions apart. Every step is a join or an aggregation, so the vocabulary has no limit.
+keeps thousands of rare conditions apart. No task holds all words, so the vocabulary has no limit.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.batches import list_column, row_of_elements
-from casemart.functions.text import SENTENCE, let, tokens
-from casemart.operators.lookup import lookup, lookup_all
+from casemart.functions.text import tokens
+from casemart.operators.lookup import lookup_all
 from casemart.runtime import materialize
+from casemart.search.meetings import count_meetings
 
 # Two 64-bit hashes give a word its random signs.
 MEANING_SIZE = 128
@@ -33,8 +36,9 @@ MIN_LIFT = 2.0
 # A word without such company stands for itself, with a weight that counts only in a text that has no better word.
 LONE_WEIGHT = 0.01
 
-# A task adds up the word vectors of about this many texts at a time.
+# A task adds up the word vectors of about this many texts at a time, and sorts about so many such blocks.
 TEXTS_PER_BLOCK = 4_000
+BLOCKS_PER_TASK = 16
 
 
 def distinct_words(text: str) -> Column:
@@ -42,16 +46,21 @@ def distinct_words(text: str) -> Column:
     return F.array_distinct(tokens(F.coalesce(text, F.lit(""))))
 
 
-def word_vectors(texts: DataFrame, text: str) -> DataFrame:
-    """The ``vector`` of each ``term`` that several values of the column ``text`` hold, and if it ``has_company``."""
-    mentions = texts.select(_first_mentions(text).alias("mentions"))
-    placed = mentions.select("mentions", F.posexplode_outer("mentions").alias("place", "own"))
-    near = placed.select("own", F.explode(F.slice("mentions", F.col("place") + 2, REACH)).alias("later"))
-    met = near.where("own.sentence <> later.sentence").selectExpr("own.word", "later.word AS other")
-    pairs = met.groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b")).count()
-    pairs = materialize(pairs).selectExpr("stack(2, a, b, b, a) AS (word, other)", "count")
+def in_blocks(texts: DataFrame) -> DataFrame:
+    """Store ``texts`` with a ``block`` that neighbours share, so that a block's words are told apart where they lie."""
+    return materialize(texts.withColumn("block", F.expr(f"monotonically_increasing_id() div {TEXTS_PER_BLOCK}")))
+
+
+def word_vectors(texts: DataFrame, text: str, worded: DataFrame | None = None) -> DataFrame:
+    """The ``vector`` of each ``term`` that several values of the column ``text`` hold, and if it ``has_company``.
+
+    ``worded`` may hold the texts' :func:`distinct_words` already, as ``words``.
+    """
+    worded = texts.select(distinct_words(text).alias("words")) if worded is None else worded
+    holders = materialize(worded.select(F.explode_outer("words").alias("term")).groupBy("term").count()).dropna()
+    pairs, totals = count_meetings(texts, text, holders, REACH, DOUBT, MIN_LIFT)
+    pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (word, other)", "count")
 
-    totals = materialize(pairs.groupBy("word").agg(F.sum("count").alias("total")))
     (all_meetings,) = totals.agg(F.sum("total")).first()
     sides = [(totals, ["word"]), (totals.toDF("other", "other_total"), ["other"])]
     at_least = F.col("count") - DOUBT * F.sqrt("count")
@@ -60,16 +69,15 @@ def word_vectors(texts: DataFrame, text: str) -> DataFrame:
     companies = lookup_all(frequent, sides, spread_by="pair").where(lift > 1).groupBy("word")
     companies = companies.agg(F.sort_array(F.collect_list(_companion(F.log(lift), "other"))).alias("company"))
 
-    holders = texts.select(F.explode_outer(distinct_words(text)).alias("term")).groupBy("term").count()
-    rarity = F.log((1 + texts.count()) / F.col("count"))
-    named = holders.where("count > 1").dropna().withColumn("word", F.xxhash64("term")).join(companies, "word", "left")
+    rarity = F.log((1 + worded.count()) / F.col("count"))
+    named = holders.where("count > 1").withColumn("word", F.xxhash64("term")).join(companies, "word", "left")
     company = F.coalesce("company", F.array(_companion(F.lit(LONE_WEIGHT), "word")))
     vector = F.arrow_udf(_project, "array<float>")(company, rarity)
     return named.select("term", vector.alias("vector"), F.isnotnull("company").alias("has_company"))
 
 
 def embed(texts: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add to stored ``texts`` the ``embedding`` of their ``words``: the sum of those words' ``vectors``, or zero.
+    """Add to ``texts`` :func:`in_blocks` the ``embedding`` of their ``words``: the sum of their ``vectors``, or zero.
 
     Each block of texts is joined to the vectors of its own distinct words, so a frequent word is sent once per block.
     """
@@ -78,30 +86,17 @@ def embed(texts: DataFrame, vectors: DataFrame) -> DataFrame:
         words = block["words"].combine_chunks()
         places = pc.index_in(pc.list_flatten(words), known["term"]).fill_null(-1).to_numpy()
         rows, places = row_of_elements(words)[places >= 0], places[places >= 0]
-        factors = np.asarray(pc.list_flatten(known["vector"])).reshape(-1, MEANING_SIZE).T.copy()
-        sums = np.column_stack([np.bincount(rows, factor[places], len(block)) for factor in factors])
-        return block.drop_columns("block").append_column("embedding", list_column(sums.astype(np.float32)))
-
-    blocked = texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(1 + texts.count() // TEXTS_PER_BLOCK)))
-    needed = blocked.select(F.col("block").alias("for_block"), F.explode("words").alias("term")).distinct()
-    supplied = lookup(needed, vectors, ["term"], spread_by="for_block").groupBy("for_block")
-    schema = f"{texts.schema.toNullable().toDDL()}, embedding array<float>"
-    return blocked.groupBy("block").cogroup(supplied).applyInArrow(add_up, schema)
-
-
-def _first_mentions(text: str) -> Column:
-    """The first ``sentence`` of each distinct ``word`` of a text, the words hashed and in order of sentence."""
-
-    def mentions(sentence: Column, number: Column) -> Column:
-        return F.transform(tokens(sentence), lambda word: F.struct(F.xxhash64(word).alias("word"), number.alias("at")))
-
-    def firsts(by_word: Column) -> Column:
-        return F.filter(by_word, lambda one, place: ~one["word"].eqNullSafe(F.get(by_word, place - 1)["word"]))
-
-    every = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SENTENCE), 0), mentions))
-    first = let(F.sort_array(every), firsts)
-    turned = F.transform(first, lambda one: F.struct(one["at"].alias("sentence"), one["word"].alias("word")))
-    return F.sort_array(turned)
+        factors = np.asarray(pc.list_flatten(known["vector"]), np.float64).reshape(-1, MEANING_SIZE)
+        borders = rows.searchsorted(np.arange(len(block) + 1)).tolist()
+        sums = [np.add.reduce(factors.take(places[start:stop], axis=0)) for start, stop in pairwise(borders)]
+        return block.drop_columns("block").append_column("embedding", list_column(np.array(sums, np.float32)))
+
+    blocks = 1 + texts.count() // TEXTS_PER_BLOCK
+    tasks = max(min(blocks, texts.sparkSession.sparkContext.defaultParallelism), blocks // BLOCKS_PER_TASK)
+    needed = texts.select(F.col("block").alias("for_block"), F.explode("words").alias("term")).distinct()
+    supplied = needed.join(vectors, "term").repartition(tasks, "for_block").groupBy("for_block")
+    schema = f"{texts.drop('block').schema.toNullable().toDDL()}, embedding array<float>"
+    return texts.repartition(tasks, "block").groupBy("block").cogroup(supplied).applyInArrow(add_up, schema)
 
 
 def _companion(weight: Column, word: str) -> Column:
