@@ -98,6 +98,21 @@ def rows_holding(lists: pa.Array, value: str | int) -> np.ndarray:
     return mask
 
 
+def holders_of(lists: pa.Array) -> Callable[[str], np.ndarray]:
+    """:func:`rows_holding` as a function of the value, for asking about many values after one pass over ``lists``."""
+    encoded = pc.list_flatten(lists).dictionary_encode()
+    order = np.argsort(numbers := encoded.indices.to_numpy())
+    rows = np.split(row_of_elements(lists)[order], run_borders(numbers[order])[1:])
+    holders = dict(zip(encoded.dictionary.to_pylist(), rows))
+
+    def holding(value: str) -> np.ndarray:
+        mask = np.zeros(len(lists), bool)
+        mask[holders.get(value, [])] = True
+        return mask
+
+    return holding
+
+
 def list_column(matrix: np.ndarray) -> pa.Array:
     """The rows of ``matrix`` as a column of arrays."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.batches import rows_holding
+from casemart.batches import holders_of, list_column, number_combinations, run_borders
 from casemart.functions.vectors import is_usable
 from casemart.model import text_columns
 from casemart.operators.ordering import best_first, top_per_group
@@ -55,14 +58,18 @@ class ConceptIndex(_LearnedMeanings):
         if unknown := set(batch.filters) - set(self.attributes):
             raise ValueError(f"Cannot filter on {sorted(unknown)}; the index has the attributes {self.attributes}.")
 
+        latest = {}
+
         def has_the_wording(texts: pa.RecordBatch, search: dict) -> np.ndarray:
-            held = np.array([rows_holding(texts["words"], term) for term in search["terms"]])
+            # All searches ask about one batch in turn, so its words are looked through once.
+            if latest.get("texts") is not texts:
+                latest.update(texts=texts, holding=holders_of(texts["words"]))
+            held = np.array([latest["holding"](term) for term in search["terms"]])
             return (held.all(axis=0) if all_terms else held.any(axis=0)) != search["other_words"]
 
         folder, usable = self._builds.current(), is_usable("embedding", MEANING_SIZE)
         (documents,) = self._tables(folder)
-        words = batch.searched("words").alias("words")
-        texts = documents.read().select(*DOCUMENT_KEY, *batch.filters, words, "embedding")
+        texts = documents.read().select(*DOCUMENT_KEY, *batch.filters, "words", "embedding")
 
         asked = self._embedded_searches(folder, batch)
         searches = asked.where(usable)
@@ -71,6 +78,7 @@ class ConceptIndex(_LearnedMeanings):
 
         key = ["search_id", "other_words"]
         lists = searches.withColumn("other_words", F.explode(F.lit([False, True])))
+        texts = texts.withColumn("words", batch.searched("words"))
         scored = compare(texts, lists, batch.filters, limit, has_the_wording, key)
         ranked = top_per_group(scored, key, best_first("cosine_similarity", *DOCUMENT_KEY), limit, "hit_rank")
         return ranked.select(*key, "hit_rank", *DOCUMENT_KEY, "cosine_similarity")
@@ -103,7 +111,7 @@ class ConceptCells(_LearnedMeanings, VectorIndex):
         if not (unplaced := asked.where(~usable)).isEmpty():
             stored, _ = self._tables(folder)
             documents = stored.read(max(self._segments_in(folder), default=-1))
-            texts = documents.select(*DOCUMENT_KEY, *batch.filters, batch.searched("words").alias("words"), "embedding")
+            texts = documents.select(*DOCUMENT_KEY, *batch.filters, "words", "embedding")
             searches = searches.unionByName(materialize(_placed_by_use(unplaced, texts, batch)).where(usable))
         return self._search_in(folder, searches.drop("terms"), batch.filters, limit)
 
@@ -122,8 +130,24 @@ def _placed_by_use(searches: DataFrame, texts: DataFrame, batch: SearchBatch) ->
     """
     by_term = batch.by_term().join(searches, "search_id", "left_semi")
     holding = batch.pair_terms(texts.withColumn("term", F.explode("words")), by_term)
-    components = holding.select("search_id", batch.passes_filters().alias("passes"), F.posexplode("embedding"))
-    mean = F.coalesce(F.avg(F.when(F.col("passes"), F.col("col"))), F.avg("col"))
+    holding = holding.select("search_id", batch.passes_filters().alias("passes"), "embedding")
+    schema = f"{holding.drop('embedding').schema.toNullable().toDDL()}, n bigint, sums array<double>"
+    components = holding.mapInArrow(_sum_embeddings, schema).select("search_id", "passes", "n", F.posexplode("sums"))
+    passing_sum, passing_count = (F.sum(F.when(F.col("passes"), F.col(name))) for name in ("col", "n"))
+    mean = F.coalesce(passing_sum / passing_count, F.sum("col") / F.sum("n"))
     means = components.groupBy("search_id", "pos").agg(mean.cast("float").alias("mean")).groupBy("search_id")
     embeddings = means.agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("embedding"))
     return searches.drop("embedding").join(embeddings, "search_id")
+
+
+def _sum_embeddings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each batch, the number ``n`` of the rows that are equal but for their embedding, and its ``sums``."""
+    for rows in filter(len, batches):
+        keys = rows.drop_columns("embedding")
+        groups = number_combinations(keys, keys.column_names)
+        order = np.argsort(groups, kind="stable")
+        borders = run_borders(groups[order])
+        vectors = np.asarray(pc.list_flatten(rows["embedding"])).reshape(len(rows), -1)[order]
+        sums = np.array([group.sum(axis=0, dtype=np.float64) for group in np.split(vectors, borders[1:-1])])
+        counted = keys.take(order[borders[:-1]]).append_column("n", np.diff(borders))
+        yield counted.append_column("sums", list_column(sums))

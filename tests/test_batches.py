@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from casemart.batches import best_match, best_matches
+from casemart.batches import best_match, best_matches, holders_of, rows_holding
 
 
 def test_single_precision_never_changes_the_nearest_target():
@@ -12,3 +13,10 @@ def test_single_precision_never_changes_the_nearest_target():
     seekers, targets = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True) for matrix in (seekers, targets))
     for some in (targets, targets[:40], targets[:1]):
         assert best_match(seekers, some).tolist() == best_matches(seekers, some, 1)[0].ravel().tolist()
+
+
+def test_one_pass_over_the_words_tells_the_holders_of_each():
+    lists = pa.array([["b", "a", "b"], [], None, ["c"], ["a"]], pa.list_(pa.string()))
+    for some in (lists, lists[1:3], lists[3:]):
+        holding = holders_of(some)
+        assert [holding(word).tolist() for word in "abcd"] == [rows_holding(some, word).tolist() for word in "abcd"]
