@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Collection, Iterable, Sequence
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from casemart.functions.membership import one_of
 from casemart.model import text_columns
 from casemart.runtime import collect_at_most, fits_broadcast, local_rows, materialize, run_together
-from casemart.search.postings import ANY_TERM, DOCUMENT_KEY, Postings, invert, list_schema
+from casemart.search.postings import ANY_TERM, DOCUMENT_KEY, Postings, invert, invert_by_term, list_schema
 from casemart.search.segments import SegmentedIndex
 from casemart.sources.folders import literal_path
 from casemart.sources.tables import SHORT_PAGES, Table, Write
@@ -23,6 +24,14 @@ MAX_FILTERED_HITS = 1_000
 DOCUMENTS_PER_BUCKET = 250_000
 _BUCKET_COUNTS = [4**power for power in range(7)]
 
+# A task sorts and writes as many postings as about this many documents have, into at most so many folders.
+DOCUMENTS_PER_WRITER = 60_000
+_BUCKETS_PER_WRITER = 16
+
+_DOCUMENT_OPTIONS = SHORT_PAGES | {"compression": "zstd"}
+# Parquet's second version stores the ids of a list as their differences.
+_LIST_OPTIONS = _DOCUMENT_OPTIONS | {"parquet.writer.version": "v2"}
+
 
 class SearchIndex(SegmentedIndex):
     """Posting lists by term, and the documents to show for hits.
@@ -60,19 +69,23 @@ class SearchIndex(SegmentedIndex):
         lists, order = f"{list_schema(self.attributes)}, bucket int", ["term", *self.attributes]
         documents = f"row_id bigint, {text_columns([*self.attributes, self.text])}"
         return (
-            _BucketedLists(self.spark, f"{folder}/postings", lists, "segment", order, SHORT_PAGES),
-            Table(self.spark, f"{folder}/documents", documents, "segment", ["row_id"], SHORT_PAGES),
+            _BucketedLists(self.spark, f"{folder}/postings", lists, "segment", order, _LIST_OPTIONS),
+            Table(self.spark, f"{folder}/documents", documents, "segment", ["row_id"], _DOCUMENT_OPTIONS),
         )
 
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
-        needed = 1 if fits_broadcast(rows) else rows.count() / DOCUMENTS_PER_BUCKET
-        count = next((count for count in _BUCKET_COUNTS if count >= needed), _BUCKET_COUNTS[-1])
-        bucket = count + F.crc32(F.col("term").cast("binary")) % count
-        lists = invert(rows, self.text, self.attributes).withColumn("bucket", bucket)
+        size = 1 if fits_broadcast(rows) else rows.count()
+        count = next((count for count in _BUCKET_COUNTS if count >= size / DOCUMENTS_PER_BUCKET), _BUCKET_COUNTS[-1])
         documents = rows.select("row_id", *self.attributes, self.text)
-        if count > 1:
-            # A frequent term has a list from every block, so rebalancing can split its bucket over many tasks.
-            lists, documents = lists.hint("rebalance", "bucket"), documents.repartitionByRange("row_id")
+        if count == 1:
+            lists = invert(rows, self.text, self.attributes)
+        else:
+            # Every group repeats the documents' values, so there are as few as the writers' folders allow.
+            groups = max(4, count // _BUCKETS_PER_WRITER)
+            pieces = math.ceil(size / DOCUMENTS_PER_WRITER / groups)
+            lists = invert_by_term(rows, self.text, self.attributes, groups, pieces)
+            documents = documents.repartitionByRange("row_id")
+        lists = lists.withColumn("bucket", count + F.crc32(F.col("term").cast("binary")) % count)
         list_table, document_table = self._tables(folder)
         run_together(self.spark, lambda: list_table.put(lists, segment), lambda: document_table.put(documents, segment))
 

@@ -9,7 +9,10 @@ shuffles only its own terms' postings, and its filter reaches the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casemart.batches import split_words
+from casemart.batches import number_combinations, row_of_elements, run_borders, split_words
 from casemart.functions.membership import one_of
 from casemart.model import text_columns
 from casemart.runtime import materialize, spread
@@ -31,6 +34,13 @@ DOCUMENT_KEY = ["row_id", "segment"]
 # statistics are thus those of the whole corpus.
 ANY_TERM = ""
 
+# After a shuffle, the blocks' lists are joined in steps of about this many postings.
+POSTINGS_PER_MERGE = 2_000_000
+
+# In a shuffle, a posting names its document by a 16-bit place in the block.
+_MAX_PACKED_DOCUMENTS = 1 << 15
+_DOCUMENT_COLUMNS = ["row_id", "length", "norm", "combination"]
+
 
 class Postings:
     """Posting lists as :func:`invert` gives them, with their ``segment``, restricted to ``terms`` if given."""
@@ -83,40 +93,154 @@ def invert(rows: DataFrame, text: str, attributes: Sequence[str], terms: Sequenc
     arrow_schema = to_arrow_schema(schema)
 
     def invert_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in filter(len, blocks):
-            for columns in _block_lists(block, attributes, terms):
-                arrays = [columns.get(field.name, pa.nulls(len(columns["term"]), field.type)) for field in arrow_schema]
-                yield pa.record_batch(arrays, schema=arrow_schema)
+        for texts in filter(len, blocks):
+            block = _count_terms(texts, attributes)
+            yield from _as_batches([_corpus_row(*block.size()), block.restricted(terms).lists()], arrow_schema)
+
+    return _lowered(rows, text, attributes).mapInArrow(invert_blocks, schema)
+
+
+def invert_by_term(rows: DataFrame, text: str, attributes: Sequence[str], groups: int, pieces: int) -> DataFrame:
+    """All posting lists, in ``pieces`` partitions for each of the ``groups`` into which their terms' CRC-32 falls.
 
+    The shuffle carries one row per block and group, which states a document's values once and not in each of its
+    postings. The lists of many blocks are then joined, so they are also fewer and longer than those of :func:`invert`.
+    """
+    schema = StructType.fromDDL(list_schema(attributes))
+    values = "".join(f"value_{number} array<string>, " for number in range(len(attributes)))
+    packed_schema = StructType.fromDDL(
+        f"group int, num_documents bigint, num_occurrences bigint, {values}"
+        " row_id array<bigint>, length array<int>, norm array<double>, combination array<int>,"
+        " term array<string>, holders array<int>, place array<smallint>, tf array<int>"
+    )
+    arrow_schema, packed_arrow_schema = to_arrow_schema(schema), to_arrow_schema(packed_schema)
+    step = POSTINGS_PER_MERGE
+
+    def pack(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in blocks:
+            for start in range(0, len(texts), _MAX_PACKED_DOCUMENTS):
+                block = _count_terms(texts.slice(start, _MAX_PACKED_DOCUMENTS), attributes)
+                yield from _as_batches(block.packed(groups), packed_arrow_schema)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in pairwise(run_borders(np.cumsum(pc.list_value_length(batch["tf"])) // step)):
+                packed = batch[start:stop]
+                size = [pc.sum(packed[name]).as_py() for name in ("num_documents", "num_occurrences")]
+                corpus = [_corpus_row(*size)] if any(size) else []
+                yield from _as_batches([*corpus, _joined(packed, attributes).lists()], arrow_schema)
+
+    task = F.col("group") * pieces + F.pmod(F.hash(F.get("row_id", 0)), F.lit(pieces))
+    blocks = _lowered(rows, text, attributes).mapInArrow(pack, packed_schema)
+    return blocks.repartitionById(groups * pieces, task).mapInArrow(unpack, schema)
+
+
+class _Block(NamedTuple):
+    """Some ``documents`` and their postings: a term of the ``vocabulary``, a document's place and a count each.
+
+    The postings are in order of term and then of the document's ``combination``, a row of attribute ``values``.
+    """
+
+    documents: pa.RecordBatch
+    values: dict[str, pa.Array]
+    vocabulary: pa.Array
+    term_of: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+
+    def size(self) -> tuple[int, int]:
+        lengths = self.documents["length"].to_numpy()
+        return np.count_nonzero(lengths), lengths.sum()
+
+    def restricted(self, terms: Sequence[str] | None) -> _Block:
+        if terms is None:
+            return self
+        wanted = np.asarray(pc.is_in(self.vocabulary, pa.array(terms, self.vocabulary.type)))[self.term_of]
+        return self._replace(term_of=self.term_of[wanted], places=self.places[wanted], counts=self.counts[wanted])
+
+    def lists(self) -> dict:
+        held = self.documents.take(self.places)
+        combinations = held["combination"].to_numpy()
+        borders = run_borders((self.term_of << 32) + combinations)
+        starts = borders[:-1]
+        fields = {"row_id": held["row_id"], "tf": self.counts, "length": held["length"], "norm": held["norm"]}
+        return {
+            "term": self.vocabulary.take(self.term_of[starts]),
+            **{name: column.take(combinations[starts]) for name, column in self.values.items()},
+            "num_documents": np.diff(borders),
+            "num_occurrences": np.add.reduceat(self.counts, starts, dtype=np.int64),
+            "postings": pa.ListArray.from_arrays(borders, pa.record_batch(fields).to_struct_array()),
+        }
+
+    def packed(self, groups: int) -> Iterator[dict]:
+        hashes = [zlib.crc32(term.encode()) % groups for term in self.vocabulary.to_pylist()]
+        group_of = np.array(hashes, np.int16)[self.term_of]
+        for group in range(groups):
+            own = np.flatnonzero(group_of == group)
+            is_held = np.bincount(self.places[own], minlength=len(self.documents)) > 0
+            borders = run_borders(self.term_of[own])
+            arrays = {
+                **{f"value_{number}": column for number, column in enumerate(self.values.values())},
+                **{name: self.documents[name].filter(is_held) for name in _DOCUMENT_COLUMNS},
+                "term": self.vocabulary.take(self.term_of[own[borders[:-1]]]),
+                "holders": np.diff(borders),
+                "place": (is_held.cumsum() - 1)[self.places[own]],
+                "tf": self.counts[own],
+            }
+            # The size of the corpus is kept under the empty term, whose group is the first.
+            documents, occurrences = (0, 0) if group else self.size()
+            row = {"group": [group], "num_documents": [documents], "num_occurrences": [occurrences]}
+            yield row | {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+
+
+def _lowered(rows: DataFrame, text: str, attributes: Sequence[str]) -> DataFrame:
     # If a small input is shuffled anyway, bringing equal attributes together makes the lists fewer and longer.
     documents = spread(rows.select("row_id", *attributes, text), *(attributes or ["row_id"]))
-    return documents.select("row_id", *attributes, F.lower(text).alias("_text")).mapInArrow(invert_blocks, schema)
-
-
-def _block_lists(block: pa.RecordBatch, attributes: Sequence[str], terms: Sequence[str] | None) -> Iterator[dict]:
-    combinations = np.zeros(len(block), np.int64)
-    for name in attributes:
-        values = block[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
-        combinations = np.unique(combinations * len(block) + values, return_inverse=True)[1]
-    block, combinations = block.take(np.argsort(combinations, kind="stable")), np.sort(combinations)
-
-    vocabulary, document_of, word_ids = split_words(block["_text"])
-    pairs, counts = np.unique(word_ids * len(block) + document_of, return_counts=True)
-    term_of, places = np.divmod(pairs, len(block))
-    lengths = np.bincount(document_of, minlength=len(block))
-    norms = np.sqrt(np.bincount(places, (1 + np.log(counts)) ** 2, len(block)))
-    yield {"term": [ANY_TERM], "num_documents": [np.count_nonzero(lengths)], "num_occurrences": [len(word_ids)]}
-
-    if terms is not None:
-        wanted = np.asarray(pc.is_in(vocabulary, pa.array(terms, vocabulary.type)))[term_of]
-        term_of, places, counts = term_of[wanted], places[wanted], counts[wanted]
-    starts = np.flatnonzero(np.diff(term_of * len(block) + combinations[places], prepend=-1))
-    borders = np.append(starts, len(places))
-    fields = {"row_id": block["row_id"].take(places), "tf": counts, "length": lengths[places], "norm": norms[places]}
-    yield {
-        "term": vocabulary.take(term_of[starts]),
-        **{name: block[name].take(places[starts]) for name in attributes},
-        "num_documents": np.diff(borders),
-        "num_occurrences": np.add.reduceat(counts, starts),
-        "postings": pa.ListArray.from_arrays(borders, pa.record_batch(fields).to_struct_array()),
-    }
+    return documents.select("row_id", *attributes, F.lower(text).alias("_text"))
+
+
+def _count_terms(texts: pa.RecordBatch, attributes: Sequence[str]) -> _Block:
+    combinations = number_combinations(texts, attributes)
+    texts, combinations = texts.take(np.argsort(combinations, kind="stable")), np.sort(combinations)
+    values = {name: texts[name].take(run_borders(combinations)[:-1]) for name in attributes}
+
+    vocabulary, document_of, word_ids = split_words(texts["_text"])
+    pairs, counts = np.unique(word_ids * len(texts) + document_of, return_counts=True)
+    term_of, places = np.divmod(pairs, len(texts))
+    lengths = np.bincount(document_of, minlength=len(texts))
+    norms = np.sqrt(np.bincount(places, (1 + np.log(counts)) ** 2, len(texts)))
+    documents = pa.record_batch([texts["row_id"], lengths, norms, combinations], _DOCUMENT_COLUMNS)
+    return _Block(documents, values, vocabulary, term_of, places, counts)
+
+
+def _joined(packed: pa.RecordBatch, attributes: Sequence[str]) -> _Block:
+    """Several packed blocks as one."""
+
+    def flat(name: str) -> pa.Array:
+        return pc.list_flatten(packed[name])
+
+    def pointing_into(name: str, target: str) -> np.ndarray:
+        sizes = pc.list_value_length(packed[target]).to_numpy()
+        return flat(name).to_numpy() + (sizes.cumsum() - sizes)[row_of_elements(packed[name])]
+
+    values = {name: flat(f"value_{number}") for number, name in enumerate(attributes)}
+    combinations = flat("combination").to_numpy()
+    if attributes:
+        numbers = number_combinations(pa.record_batch(values), attributes)
+        combinations = np.unique(numbers, return_index=True)[1][numbers][pointing_into("combination", "value_0")]
+    documents = pa.record_batch([flat("row_id"), flat("length"), flat("norm"), combinations], _DOCUMENT_COLUMNS)
+
+    terms, places = flat("term").dictionary_encode(), pointing_into("place", "row_id")
+    term_of = terms.indices.to_numpy().astype(np.int64).repeat(flat("holders").to_numpy())
+    order = np.argsort((term_of << 32) + combinations[places], kind="stable")
+    return _Block(documents, values, terms.dictionary, term_of[order], places[order], flat("tf").to_numpy()[order])
+
+
+def _corpus_row(num_documents: int, num_occurrences: int) -> dict:
+    return {"term": [ANY_TERM], "num_documents": [num_documents], "num_occurrences": [num_occurrences]}
+
+
+def _as_batches(tables: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in tables:
+        arrays = [columns.get(field.name, pa.nulls(len(columns["term"]), field.type)) for field in schema]
+        yield pa.record_batch(arrays, schema=schema)

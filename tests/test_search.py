@@ -10,6 +10,7 @@ from casemart.queries.searches_sql import MATCHES, SAVED, SEARCH_REQUEST_CHECK,
 from casemart.runtime import local_rows
 from casemart.search import contenders
 from casemart.search import index as index_module
+from casemart.search import postings as postings_module
 from casemart.search.batch import SAVED_FILTERS, SearchBatch
 from casemart.search.index import SearchIndex
 from casemart.search.messages import check_requests, flatten_responses
@@ -68,6 +69,22 @@ def test_a_search_lists_only_the_folders_of_its_terms(spark, index, odd_folder,
     assert_same_rows(*(search(one, "náuseas heart 頭痛", ["findings"]).collect() for one in (large, index)))
 
 
+def test_a_large_index_joins_the_lists_of_its_blocks(spark, index, odd_folder, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(index_module, "DOCUMENTS_PER_BUCKET", 100)
+    history, large = read_history(spark, odd_folder), SearchIndex(spark, str(tmp_path / "large"))
+    large.build(history)
+    lists = spark.read.parquet(*large.postings().entries().inputFiles()).select("term", *large.attributes)
+    assert lists.count() == lists.distinct().count()
+    assert_same_rows(*(one.postings().entries().drop("bucket").collect() for one in (large, index)))
+
+    monkeypatch.setattr(index_module, "DOCUMENTS_PER_WRITER", 20)
+    monkeypatch.setattr(postings_module, "POSTINGS_PER_MERGE", 50)
+    plain = SearchIndex(spark, str(tmp_path / "plain"), attributes=())
+    plain.build(history)
+    assert_same_rows(*(one.postings().entries().drop("bucket", *index.attributes).collect() for one in (plain, index)))
+    assert large.postings().corpus_size() == plain.postings().corpus_size() == index.postings().corpus_size()
+
+
 @pytest.mark.parametrize("table", ["postings", "documents"])
 def test_an_interrupted_rebuild_leaves_the_old_index_answering(spark, tmp_path, table):
     stored = SearchIndex(spark, str(tmp_path))
