@@ -96,6 +96,8 @@ class CsvFolder:
 
     def _listing(self) -> DataFrame:
         listing = self.spark.read.format("binaryFile").load(self._path)
+        # Spark plans a task for every few files, as if they were to be opened.
+        listing = listing.coalesce(2 * self.spark.sparkContext.defaultParallelism)
         return listing.select(_file_name(), "length", F.unix_micros("modificationTime").alias("modified"))
 
 

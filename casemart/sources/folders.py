@@ -7,6 +7,8 @@ import re
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Folder:
     """A folder that may not exist yet."""
@@ -39,7 +41,12 @@ def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> Data
 
     By default Spark silently skips a file that is dated a week before the newest one, as a moved or copied file may
     well be. This reader takes files of any age.
+
+    Spark also starts a task per file of a batch merely to look that file up. Unless the session limits those tasks
+    already, it is given a limit of two per core.
     """
+    if spark.conf.get(_LOOKUP_TASKS, None) is None:
+        spark.conf.set(_LOOKUP_TASKS, 2 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.option("maxFileAge", "365000d")
     return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
