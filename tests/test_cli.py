@@ -30,8 +30,9 @@ def test_a_warehouse_from_first_build_to_queries(spark, odd_folder, tmp_path, ca
     assert main(["check", root]) == 1
 
     printed("index", root, "--cells")
-    # In so few texts, no word has enough company to be given a meaning.
-    assert printed("search", root, "surgery", "--cells", "--year", "2018") == []
+    # In so few texts, no word has enough company to be given a meaning, so the texts that hold it place the search.
+    (hit,) = map(json.loads, printed("search", root, "surgery", "--cells", "--year", "2018"))
+    assert (hit["hit_rank"], hit["load_no"], hit["row_id"], hit["findings"]) == (1, 1, 0, "Neurology advised surgery.")
     cells = Warehouse(spark, root).concept_cells
     assert {row.segment for row in cells.census().collect()} == {0, 1}
 
