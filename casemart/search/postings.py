@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -123,12 +122,10 @@ def invert_by_term(rows: DataFrame, text: str, attributes: Sequence[str], groups
                 yield from _as_batches(block.packed(groups), packed_arrow_schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in pairwise(run_borders(np.cumsum(pc.list_value_length(batch["tf"])) // step)):
-                packed = batch[start:stop]
-                size = [pc.sum(packed[name]).as_py() for name in ("num_documents", "num_occurrences")]
-                corpus = [_corpus_row(*size)] if any(size) else []
-                yield from _as_batches([*corpus, _joined(packed, attributes).lists()], arrow_schema)
+        for packed in _regrouped(batches, step):
+            size = [pc.sum(packed[name]).as_py() for name in ("num_documents", "num_occurrences")]
+            corpus = [_corpus_row(*size)] if any(size) else []
+            yield from _as_batches([*corpus, _joined(packed, attributes).lists()], arrow_schema)
 
     task = F.col("group") * pieces + F.pmod(F.hash(F.get("row_id", 0)), F.lit(pieces))
     blocks = _lowered(rows, text, attributes).mapInArrow(pack, packed_schema)
@@ -213,6 +210,18 @@ def _count_terms(texts: pa.RecordBatch, attributes: Sequence[str]) -> _Block:
     return _Block(documents, values, vocabulary, term_of, places, counts)
 
 
+def _regrouped(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+    """Packed blocks in batches of about ``step`` postings, whatever batches they come in."""
+    held, postings = [], 0
+    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        held.append(row)
+        if (postings := postings + len(row["tf"][0])) >= step:
+            yield pa.concat_batches(held)
+            held, postings = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _joined(packed: pa.RecordBatch, attributes: Sequence[str]) -> _Block:
     """Several packed blocks as one."""
 
