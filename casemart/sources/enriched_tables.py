@@ -13,6 +13,9 @@ from casemart.sources.tables import Table, Write
 
 _PENDING = "pending"
 
+# These tables are nearly all text, which takes twice the room under Spark's default codec.
+_WRITE_OPTIONS = {"compression": "zstd"}
+
 
 def is_pending() -> Column:
     """Whether a row awaits enrichment. One without findings can get no sentiment, and does not."""
@@ -27,7 +30,7 @@ class EnrichedTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, {_PENDING} boolean", "load_no")
+        super().__init__(spark, path, f"{schema}, {_PENDING} boolean", "load_no", write_options=_WRITE_OPTIONS)
 
     def read(self, through: int | None = None) -> DataFrame:
         return super().read(through).drop(_PENDING)
