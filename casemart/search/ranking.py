@@ -65,10 +65,16 @@ def score_contenders(postings: Postings, batch: SearchBatch) -> DataFrame:
 def count_matches(index: SearchIndex, batch: SearchBatch, newest: int) -> DataFrame:
     """For every search: its ``num_matches`` in the whole index, and its ``new_matches`` in the segment ``newest``."""
     entries = batch.join_terms(index.postings(batch.terms).entries(), batch.by_term())
-    matches = entries.groupBy("search_id", "required", *DOCUMENT_KEY).count().where("count >= required")
-    with_unmatched = matches.unionByName(batch.searches.select("search_id"), allowMissingColumns=True)
-    return with_unmatched.groupBy("search_id").agg(
-        F.count("segment").alias("num_matches"), F.count_if(F.col("segment") == newest).alias("new_matches")
+    # Where any term will do, a match is a single bit, so 64 neighbouring ids share a row of the shuffle.
+    # A null id has no bit and counts as one.
+    span = F.when(F.col("required") > 1, F.col("row_id")).otherwise(F.shiftright("row_id", 6)).alias("span")
+    size = F.coalesce(F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(row_id & 63))"))), F.lit(1)).alias("size")
+    spans = entries.groupBy("search_id", "required", "segment", span).agg(size, F.count("*").alias("entries"))
+    unmatched = batch.searches.select("search_id", F.lit(0).alias("size"))
+    matches = spans.where("entries >= required").unionByName(unmatched, allowMissingColumns=True)
+    return matches.groupBy("search_id").agg(
+        F.sum("size").alias("num_matches"),
+        F.sum(F.when(F.col("segment") == newest, F.col("size")).otherwise(0)).alias("new_matches"),
     )
 
 

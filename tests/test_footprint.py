@@ -6,6 +6,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from casemart.plans.loads import load_rows, withdraw_load
+from casemart.runtime import local_rows
+from casemart.search.batch import SearchBatch
+from casemart.search.index import SearchIndex
+from casemart.search.ranking import count_matches
 from tests.support import make_reviews, rows_of
 
 
@@ -17,9 +21,31 @@ def stored_chunks(rows: DataFrame, column: str) -> list[pq.ColumnChunkMetaData]:
     return [chunk for chunk in chunks if chunk.path_in_schema.endswith(column)]
 
 
+def measured(rows: DataFrame, step: str, metric: str) -> int:
+    """The sum of a metric over the steps of one kind, after ``rows`` were collected without adaptive execution."""
+
+    def below(node) -> int:
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def test_texts_are_stored_tightly_also_when_a_withdrawal_rewrites_them(spark, warehouse, word_list):
     load_rows(warehouse, {1: make_reviews(spark, {}), 2: make_reviews(spark, {})}, word_list)
     withdraw_load(warehouse, 1)
     assert rows_of(warehouse.fact.read(), "load_no", "reference_id") == [(2, "R-0")]
     for table in (warehouse.raw, warehouse.fact):
         assert {chunk.compression for chunk in stored_chunks(table.read(), "findings")} == {"ZSTD"}
+
+
+def test_matches_are_counted_without_shuffling_a_row_for_each(spark, configure, tmp_path):
+    ids = [*range(-300, 300), -(2**63), 2**63 - 1, None]
+    index = SearchIndex(spark, str(tmp_path))
+    index.build(make_reviews(spark, *({"row_id": row_id, "findings": "knee pain"} for row_id in ids)))
+    index.add(make_reviews(spark, {"findings": "knee"}, {"findings": "pain"}, {"findings": "knee pain"}), 1)
+    queries = enumerate(["knee pain", "knee AND pain", "knee", "hip"])
+    configure("spark.sql.adaptive.enabled", "false")
+    counts = count_matches(index, SearchBatch(local_rows(spark, queries, "search_id bigint, query_text string")), 1)
+    assert rows_of(counts) == [(0, 606, 3), (1, 604, 1), (2, 605, 2), (3, 0, 0)]
+    assert measured(counts, "Exchange", "shuffleRecordsWritten") < 700
