@@ -28,9 +28,19 @@ _BUCKET_COUNTS = [4**power for power in range(7)]
 DOCUMENTS_PER_WRITER = 60_000
 _BUCKETS_PER_WRITER = 16
 
-_DOCUMENT_OPTIONS = SHORT_PAGES | {"compression": "zstd"}
+# Documents are stored in the order in which they come. Whatever that is, a Bloom filter on each row group's ids leads
+# a hit to its own group.
+DOCUMENTS_PER_ROW_GROUP = 16_000
+
+_DOCUMENT_OPTIONS = SHORT_PAGES | {
+    "compression": "zstd",
+    "parquet.block.row.count.limit": str(DOCUMENTS_PER_ROW_GROUP),
+    "parquet.bloom.filter.enabled#row_id": "true",
+    "parquet.bloom.filter.expected.ndv#row_id": str(DOCUMENTS_PER_ROW_GROUP),
+    "parquet.bloom.filter.fpp#row_id": "0.001",
+}
 # Parquet's second version stores the ids of a list as their differences.
-_LIST_OPTIONS = _DOCUMENT_OPTIONS | {"parquet.writer.version": "v2"}
+_LIST_OPTIONS = SHORT_PAGES | {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 class SearchIndex(SegmentedIndex):
@@ -70,7 +80,7 @@ class SearchIndex(SegmentedIndex):
         documents = f"row_id bigint, {text_columns([*self.attributes, self.text])}"
         return (
             _BucketedLists(self.spark, f"{folder}/postings", lists, "segment", order, _LIST_OPTIONS),
-            Table(self.spark, f"{folder}/documents", documents, "segment", ["row_id"], _DOCUMENT_OPTIONS),
+            Table(self.spark, f"{folder}/documents", documents, "segment", write_options=_DOCUMENT_OPTIONS),
         )
 
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
@@ -84,7 +94,6 @@ class SearchIndex(SegmentedIndex):
             groups = max(4, count // _BUCKETS_PER_WRITER)
             pieces = math.ceil(size / DOCUMENTS_PER_WRITER / groups)
             lists = invert_by_term(rows, self.text, self.attributes, groups, pieces)
-            documents = documents.repartitionByRange("row_id")
         lists = lists.withColumn("bucket", count + F.crc32(F.col("term").cast("binary")) % count)
         list_table, document_table = self._tables(folder)
         run_together(self.spark, lambda: list_table.put(lists, segment), lambda: document_table.put(documents, segment))

@@ -1,12 +1,15 @@
 """What loads, index builds and searches shuffle and write."""
 
+import re
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from casemart.plans.loads import load_rows, withdraw_load
 from casemart.runtime import local_rows
+from casemart.search import index as index_module
 from casemart.search.batch import SearchBatch
 from casemart.search.index import SearchIndex
 from casemart.search.ranking import count_matches
@@ -49,3 +52,19 @@ def test_matches_are_counted_without_shuffling_a_row_for_each(spark, configure,
     counts = count_matches(index, SearchBatch(local_rows(spark, queries, "search_id bigint, query_text string")), 1)
     assert rows_of(counts) == [(0, 606, 3), (1, 604, 1), (2, 605, 2), (3, 0, 0)]
     assert measured(counts, "Exchange", "shuffleRecordsWritten") < 700
+
+
+def test_documents_are_stored_without_a_shuffle_or_sort_and_found_in_any_order(spark, configure, monkeypatch, tmp_path):
+    monkeypatch.setattr(index_module, "DOCUMENTS_PER_BUCKET", 50_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    scattered = spark.range(100_003, numPartitions=2).selectExpr("id * 7919 % 100003 AS row_id")
+    index = SearchIndex(spark, str(tmp_path), attributes=())
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        index.build(scattered.selectExpr("row_id", "concat('case ', row_id % 100) AS findings"))
+    (documents,) = [call.args[0]._df for call in writes.call_args_list if "/documents/" in call.args[1]]
+    assert not re.search("Exchange|Sort", documents._jdf.queryExecution().executedPlan().toString())
+
+    hit = index.fetch(local_rows(spark, [(50_042, 0)], "row_id bigint, segment int"), ["findings"])
+    assert rows_of(hit) == [(50_042, 0, "case 42")]
+    assert measured(hit, "Scan parquet", "numOutputRows") <= index_module.DOCUMENTS_PER_ROW_GROUP
