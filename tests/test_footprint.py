@@ -1,10 +1,14 @@
 """What loads, index builds and searches shuffle and write."""
 
+import math
+import random
 import re
+from collections import Counter
 from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from casemart.plans.loads import load_rows, withdraw_load
@@ -12,10 +16,16 @@ from casemart.runtime import local_rows
 from casemart.search import index as index_module
 from casemart.search.batch import SearchBatch
 from casemart.search.index import SearchIndex
-from casemart.search.ranking import count_matches
+from casemart.search.ranking import count_matches, search
 from tests.support import make_reviews, rows_of
 
 
+def random_texts(count: int) -> list[str]:
+    """Texts of made-up words, a few of which repeat."""
+    chance, words = random.Random(0), [f"w{number}" for number in range(500)]
+    return [" ".join(chance.choices(words, k=chance.randrange(20, 120))) for _ in range(count)]
+
+
 def stored_chunks(rows: DataFrame, column: str) -> list[pq.ColumnChunkMetaData]:
     """One column's chunk in each row group of the files behind ``rows``."""
     files = [pq.read_metadata(urlparse(path).path) for path in rows.inputFiles()]
@@ -68,3 +78,24 @@ def test_documents_are_stored_without_a_shuffle_or_sort_and_found_in_any_order(s
     hit = index.fetch(local_rows(spark, [(50_042, 0)], "row_id bigint, segment int"), ["findings"])
     assert rows_of(hit) == [(50_042, 0, "case 42")]
     assert measured(hit, "Scan parquet", "numOutputRows") <= index_module.DOCUMENTS_PER_ROW_GROUP
+
+
+def test_norms_take_about_a_byte_per_posting_and_keep_their_precision(spark, configure, tmp_path):
+    configure("spark.sql.files.openCostInBytes", "1")
+    texts = [*random_texts(3_000), "once", "again " * 10_000]
+    index = SearchIndex(spark, str(tmp_path))
+    index.build(make_reviews(spark, *({"findings": text} for text in texts)).coalesce(1))
+    entries = index.postings().entries()
+    norms = [math.hypot(*(1 + math.log(tf) for tf in Counter(text.split()).values())) for text in texts]
+    stored = entries.select("row_id", "norm").distinct().orderBy("row_id").collect()
+    assert [row.norm for row in stored] == pytest.approx(norms, rel=1e-13, abs=0)
+    assert sum(chunk.total_compressed_size for chunk in stored_chunks(entries, "norm")) < 1.1 * entries.count()
+
+
+def test_an_index_with_plain_norms_is_refused(spark, monkeypatch, tmp_path):
+    index, schema = SearchIndex(spark, str(tmp_path)), index_module.list_schema
+    with monkeypatch.context() as older:
+        older.setattr(index_module, "list_schema", lambda names: schema(names).replace("surplus_norm", "norm"))
+        index.build(make_reviews(spark, {}))
+    with pytest.raises(Exception, match="Build it again"):
+        search(index, "heart").collect()
