@@ -40,7 +40,7 @@ ANY_TERM = ""
 # After a shuffle, the blocks' lists are joined in steps of about this many postings.
 POSTINGS_PER_MERGE = 2_000_000
 
-# In a shuffle, a posting names its document by a 16-bit place in the block.
+# In a shuffle, a posting names its document by a 16-bit gap from the previous posting's place in the block.
 _MAX_PACKED_DOCUMENTS = 1 << 15
 _DOCUMENT_COLUMNS = ["row_id", "length", "surplus_norm", "combination"]
 
@@ -109,15 +109,15 @@ def invert(rows: DataFrame, text: str, attributes: Sequence[str], terms: Sequenc
 def invert_by_term(rows: DataFrame, text: str, attributes: Sequence[str], groups: int, pieces: int) -> DataFrame:
     """All posting lists, in ``pieces`` partitions for each of the ``groups`` into which their terms' CRC-32 falls.
 
-    The shuffle carries one row per block and group, which states a document's values once and not in each of its
-    postings. The lists of many blocks are then joined, so they are also fewer and longer than those of :func:`invert`.
+    The shuffle carries one compressed row per block and group, which states a document's values once and not in each
+    of its postings. The lists of many blocks are then joined, so they are fewer and longer than :func:`invert`'s.
     """
     schema = StructType.fromDDL(list_schema(attributes))
     values = "".join(f"value_{number} array<string>, " for number in range(len(attributes)))
     packed_schema = StructType.fromDDL(
         f"group int, num_documents bigint, num_occurrences bigint, {values}"
         " row_id array<bigint>, length array<int>, surplus_norm array<double>, combination array<int>,"
-        " term array<string>, holders array<int>, place array<smallint>, tf array<int>"
+        " term array<string>, holders array<int>, gap array<smallint>, tf array<int>"
     )
     arrow_schema, packed_arrow_schema = to_arrow_schema(schema), to_arrow_schema(packed_schema)
     step = POSTINGS_PER_MERGE
@@ -126,7 +126,7 @@ def invert_by_term(rows: DataFrame, text: str, attributes: Sequence[str], groups
         for texts in blocks:
             for start in range(0, len(texts), _MAX_PACKED_DOCUMENTS):
                 block = _count_terms(texts.slice(start, _MAX_PACKED_DOCUMENTS), attributes)
-                yield from _as_batches(block.packed(groups), packed_arrow_schema)
+                yield from map(_compressed, _as_batches(block.packed(groups), packed_arrow_schema))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed in _regrouped(batches, step):
@@ -134,8 +134,8 @@ def invert_by_term(rows: DataFrame, text: str, attributes: Sequence[str], groups
             corpus = [_corpus_row(*size)] if any(size) else []
             yield from _as_batches([*corpus, _joined(packed, attributes).lists()], arrow_schema)
 
-    task = F.col("group") * pieces + F.pmod(F.hash(F.get("row_id", 0)), F.lit(pieces))
-    blocks = _lowered(rows, text, attributes).mapInArrow(pack, packed_schema)
+    task = F.col("group") * pieces + F.pmod(F.hash("first_id"), F.lit(pieces))
+    blocks = _lowered(rows, text, attributes).mapInArrow(pack, "group int, first_id bigint, block binary")
     return blocks.repartitionById(groups * pieces, task).mapInArrow(unpack, schema)
 
 
@@ -188,7 +188,7 @@ class _Block(NamedTuple):
                 **{name: self.documents[name].filter(is_held) for name in _DOCUMENT_COLUMNS},
                 "term": self.vocabulary.take(self.term_of[own[borders[:-1]]]),
                 "holders": np.diff(borders),
-                "place": (is_held.cumsum() - 1)[self.places[own]],
+                "gap": np.diff((is_held.cumsum() - 1)[self.places[own]], prepend=0),
                 "tf": self.counts[own],
             }
             # The size of the corpus is kept under the empty term, whose group is the first.
@@ -218,11 +218,20 @@ def _count_terms(texts: pa.RecordBatch, attributes: Sequence[str]) -> _Block:
     return _Block(documents, values, vocabulary, term_of, places, counts)
 
 
+def _compressed(packed: pa.RecordBatch) -> pa.RecordBatch:
+    """A packed block as a row of the shuffle. The shuffle's default codec gains little on such small numbers."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, packed.schema, options=options) as writer:
+        writer.write_batch(packed)
+    first_id = pa.array(packed["row_id"][0].values[:1].to_pylist() or [None], pa.int64())
+    return pa.record_batch({"group": packed["group"], "first_id": first_id, "block": [sink.getvalue().to_pybytes()]})
+
+
 def _regrouped(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
-    """Packed blocks in batches of about ``step`` postings, whatever batches they come in."""
+    """The packed blocks of compressed rows, in batches of about ``step`` postings whatever batches they come in."""
     held, postings = [], 0
-    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-        held.append(row)
+    for block in (block for batch in batches for block in batch["block"]):
+        held.append(row := pa.ipc.open_stream(block.as_py()).read_next_batch())
         if (postings := postings + len(row["tf"][0])) >= step:
             yield pa.concat_batches(held)
             held, postings = [], 0
@@ -236,18 +245,20 @@ def _joined(packed: pa.RecordBatch, attributes: Sequence[str]) -> _Block:
     def flat(name: str) -> pa.Array:
         return pc.list_flatten(packed[name])
 
-    def pointing_into(name: str, target: str) -> np.ndarray:
+    def starts_in(target: str, name: str) -> np.ndarray:
         sizes = pc.list_value_length(packed[target]).to_numpy()
-        return flat(name).to_numpy() + (sizes.cumsum() - sizes)[row_of_elements(packed[name])]
+        return (sizes.cumsum() - sizes)[row_of_elements(packed[name])]
 
     values = {name: flat(f"value_{number}") for number, name in enumerate(attributes)}
     combinations = flat("combination").to_numpy()
     if attributes:
         numbers = number_combinations(pa.record_batch(values), attributes)
-        combinations = np.unique(numbers, return_index=True)[1][numbers][pointing_into("combination", "value_0")]
+        first_alike = np.unique(numbers, return_index=True)[1][numbers]
+        combinations = first_alike[combinations + starts_in("value_0", "combination")]
     documents = pa.record_batch([*map(flat, _DOCUMENT_COLUMNS[:-1]), combinations], _DOCUMENT_COLUMNS)
 
-    terms, places = flat("term").dictionary_encode(), pointing_into("place", "row_id")
+    places = np.concatenate([gaps.values.to_numpy().cumsum() for gaps in packed["gap"]]) + starts_in("row_id", "gap")
+    terms = flat("term").dictionary_encode()
     term_of = terms.indices.to_numpy().astype(np.int64).repeat(flat("holders").to_numpy())
     order = np.argsort((term_of << 32) + combinations[places], kind="stable")
     return _Block(documents, values, terms.dictionary, term_of[order], places[order], flat("tf").to_numpy()[order])

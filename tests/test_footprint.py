@@ -16,6 +16,7 @@ from casemart.runtime import local_rows
 from casemart.search import index as index_module
 from casemart.search.batch import SearchBatch
 from casemart.search.index import SearchIndex
+from casemart.search.postings import invert, invert_by_term
 from casemart.search.ranking import count_matches, search
 from tests.support import make_reviews, rows_of
 
@@ -99,3 +100,13 @@ def test_an_index_with_plain_norms_is_refused(spark, monkeypatch, tmp_path):
         index.build(make_reviews(spark, {}))
     with pytest.raises(Exception, match="Build it again"):
         search(index, "heart").collect()
+
+
+def test_a_posting_takes_under_two_bytes_in_the_shuffle(spark, configure):
+    configure("spark.sql.files.openCostInBytes", "1")
+    configure("spark.sql.adaptive.enabled", "false")
+    reviews = make_reviews(spark, *({"findings": text} for text in [None, "?", *random_texts(2_000)])).coalesce(1)
+    shuffled, in_place = invert_by_term(reviews, "findings", (), groups=4, pieces=2), invert(reviews, "findings", ())
+    lists = shuffled.collect()
+    assert sorted(lists) == sorted(in_place.collect())
+    assert measured(shuffled, "Exchange", "shuffleBytesWritten") < 2 * sum(len(one.postings or ()) for one in lists)
