@@ -20,13 +20,13 @@ from casemart.sources.tables import SHORT_PAGES, Table, Write
 # Up to this many hits are fetched by a filter that lets Parquet skip all other pages.
 MAX_FILTERED_HITS = 1_000
 
-# A segment's terms are hashed into one folder for about so many documents, rounded up to one of these counts.
+# The terms of up to so many documents share one folder. Those of a larger segment are hashed into one of these counts.
 DOCUMENTS_PER_BUCKET = 250_000
 _BUCKET_COUNTS = [4**power for power in range(7)]
 
 # A task sorts and writes as many postings as about this many documents have, into at most so many folders.
 DOCUMENTS_PER_WRITER = 60_000
-_BUCKETS_PER_WRITER = 16
+_BUCKETS_PER_WRITER = 4
 
 # Documents are stored in the order in which they come. Whatever that is, a Bloom filter on each row group's ids leads
 # a hit to its own group.
@@ -86,7 +86,9 @@ class SearchIndex(SegmentedIndex):
 
     def _store(self, folder: str, rows: DataFrame, segment: int) -> None:
         size = 1 if fits_broadcast(rows) else rows.count()
-        count = next((count for count in _BUCKET_COUNTS if count >= size / DOCUMENTS_PER_BUCKET), _BUCKET_COUNTS[-1])
+        # Every folder repeats the documents' norms, so their number grows only with the root of the size.
+        needed = math.sqrt(size / DOCUMENTS_PER_BUCKET)
+        count = next((count for count in _BUCKET_COUNTS if count >= needed), _BUCKET_COUNTS[-1])
         documents = rows.select("row_id", *self.attributes, self.text)
         if count == 1:
             lists = invert(rows, self.text, self.attributes)

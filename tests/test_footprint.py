@@ -110,3 +110,15 @@ def test_a_posting_takes_under_two_bytes_in_the_shuffle(spark, configure):
     lists = shuffled.collect()
     assert sorted(lists) == sorted(in_place.collect())
     assert measured(shuffled, "Exchange", "shuffleBytesWritten") < 2 * sum(len(one.postings or ()) for one in lists)
+
+
+def test_a_segment_of_sixty_times_the_size_shuffles_its_documents_no_more_often(
+    spark, monkeypatch, tmp_path, as_if_large
+):
+    monkeypatch.setattr(index_module, "DOCUMENTS_PER_BUCKET", 3)
+    index = SearchIndex(spark, str(tmp_path))
+    with mock.patch.object(index_module, "invert_by_term", side_effect=invert_by_term) as inversions:
+        for size in (5, 300):
+            index.build(make_reviews(spark, *[{}] * size))
+            assert index.postings(["heart"]).entries({"report_year": "2016"}).count() == size
+    assert [call.args[3] for call in inversions.call_args_list] == [4, 4]
